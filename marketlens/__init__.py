@@ -10,3 +10,18 @@ serves a handful of symbols or a whole market on a cluster.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python tasks (pandas UDFs,
+    mapInPandas) run on executors that do not have the package installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

@@ -139,7 +139,7 @@ def global_index_usd_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- oracle SQL
 
-EXPORT_LINES_SQL = """
+EXPORT_LINES_CTE = """
 lines AS (SELECT * FROM quote_exports UNION ALL SELECT * FROM market_exports),
 parsed AS (
   SELECT *,
@@ -169,17 +169,17 @@ moves AS (
 """
 
 # USD close per symbol and trading day.
-USD_PRICE_EXPORT_SQL = "WITH " + EXPORT_LINES_SQL + "SELECT company_name, base_date, stock_price FROM usd"
+USD_PRICE_EXPORT_SQL = "WITH " + EXPORT_LINES_CTE + "SELECT company_name, base_date, stock_price FROM usd"
 
 # Daily moves with direction.
 DAILY_MOVE_EXPORT_SQL = (
-    "WITH " + EXPORT_LINES_SQL + "SELECT company_name, base_date, stock_price, fluctuation_value, "
+    "WITH " + EXPORT_LINES_CTE + "SELECT company_name, base_date, stock_price, fluctuation_value, "
     "CAST(sign(fluctuation_value) AS INTEGER) AS fluctuation_check FROM moves"
 )
 
 # Ten largest absolute moves per day.
 DAILY_TOP_MOVERS_SQL = (
-    "WITH " + EXPORT_LINES_SQL + """
+    "WITH " + EXPORT_LINES_CTE + """
 SELECT base_date, mover_rank, company_name, fluctuation_value, stock_price FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY base_date ORDER BY abs(fluctuation_value) DESC, company_name) AS INTEGER) AS mover_rank
   FROM moves WHERE fluctuation_value IS NOT NULL
@@ -188,7 +188,7 @@ SELECT base_date, mover_rank, company_name, fluctuation_value, stock_price FROM
 
 # Up, down and flat days per symbol.
 MOVE_DIRECTION_SUMMARY_SQL = (
-    "WITH " + EXPORT_LINES_SQL + """
+    "WITH " + EXPORT_LINES_CTE + """
 SELECT company_name, count(*) AS trading_days,
   count(*) FILTER (WHERE sign(fluctuation_value) = 1) AS up_days,
   count(*) FILTER (WHERE sign(fluctuation_value) = -1) AS down_days,
@@ -197,7 +197,7 @@ SELECT company_name, count(*) AS trading_days,
 FROM moves GROUP BY company_name"""
 )
 
-TYPED_LINES_SQL = """
+TYPED_LINES_CTE = """
 lines AS (SELECT * FROM quote_exports UNION ALL SELECT * FROM market_exports),
 typed AS (
   SELECT *,
@@ -221,13 +221,13 @@ checked AS (
 
 # Lines breaking the typed contract, one row per rule.
 QUOTE_CONTRACT_VIOLATIONS_SQL = (
-    "WITH " + TYPED_LINES_SQL + """
+    "WITH " + TYPED_LINES_CTE + """
 SELECT DISTINCT file_name, line_no, unnest(violations) AS reason, date_text FROM checked"""
 )
 
 # Typed quote table with per-symbol ids.
 TYPED_QUOTE_LOAD_SQL = (
-    "WITH " + TYPED_LINES_SQL + """,
+    "WITH " + TYPED_LINES_CTE + """,
 best AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, base_dt ORDER BY line_no, close_dec, open_dec, high_dec, low_dec, volume_text, change_text) AS rn
@@ -312,7 +312,7 @@ SELECT symbol, base_dt, closing_price, open_price, high_price, low_price, volume
 
 # Index series in USD, one column per series.
 GLOBAL_INDEX_USD_PANEL_SQL = (
-    "WITH " + EXPORT_LINES_SQL + """
+    "WITH " + EXPORT_LINES_CTE + """
 SELECT base_date,
   max(stock_price) FILTER (WHERE company_name = 'krxc') AS krxc_usd,
   max(stock_price) FILTER (WHERE company_name = 'krxq') AS krxq_usd,
