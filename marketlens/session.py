@@ -75,3 +75,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def write_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Create an empty marker file ``name`` in ``folder`` (after a step finished)."""
+    fs, hpath = _fs_path(spark, folder.rstrip("/") + "/" + name)
+    fs.create(hpath, True).close()
+
+
+def has_marker(spark: SparkSession, folder: str, name: str) -> bool:
+    return path_exists(spark, folder.rstrip("/") + "/" + name)

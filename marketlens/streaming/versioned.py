@@ -1,0 +1,69 @@
+"""Upserts into Parquet tables from streaming micro-batches.
+
+Plain Parquet has no MERGE, so every upsert writes a complete new version of
+the table under ``<root>/v=<batch id>``, built from the newest committed
+version below that id plus the batch. A version counts once its ``_SUCCESS``
+marker exists, so a stop in the middle of a write never damages the last good
+version, and replaying a batch after a restart rebuilds the same version.
+On a table format with MERGE (Delta, Iceberg) the same merge functions feed
+``MERGE INTO`` instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketlens.session import is_committed
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            try:
+                out.append(int(name[2:]))
+            except ValueError:
+                continue
+    return sorted(out)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version:012d}"
+
+
+def latest_committed(spark: SparkSession, root: str, below: int | None = None) -> str | None:
+    """Path of the newest committed version (optionally strictly below ``below``)."""
+    for v in reversed(_versions(spark, root)):
+        if below is not None and v >= below:
+            continue
+        p = version_path(root, v)
+        if is_committed(spark, p):
+            return p
+    return None
+
+
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current table: its newest committed version, or None before the first upsert."""
+    p = latest_committed(spark, root)
+    return spark.read.parquet(p) if p else None
+
+
+def upsert_version(updates: DataFrame, root: str, version: int, merge: Merge) -> None:
+    """Write version ``version`` = merge(previous committed version, updates)."""
+    spark = updates.sparkSession
+    prev = latest_committed(spark, root, below=version)
+    if prev is None:
+        merged = merge(updates.limit(0), updates)
+    else:
+        merged = merge(spark.read.parquet(prev), updates)
+    merged.write.mode("overwrite").parquet(version_path(root, version))
