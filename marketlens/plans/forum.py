@@ -173,6 +173,9 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
+    # NULL is written as \N so that empty comment text reads back as '' (a
+    # comment whose whole text is \N would read back as NULL).
+    "nullValue": "\\N",
 }
 
 

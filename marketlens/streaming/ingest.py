@@ -21,7 +21,7 @@ from marketlens.streaming.versioned import read_latest, upsert_version
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``file_glob``."""
+    """A stream of the Parquet files under ``folder`` (a path or glob) whose names match ``file_glob``."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
