@@ -170,19 +170,24 @@ def vote_labels(cleaned: DataFrame, mode: str = "mean", scorer=lexicon_score, si
     Comments without chunks (empty text) get NULL score and label. Chunking,
     scoring and voting stay in one projection, so no shuffle is needed.
     """
-    chunks = chunk_array(F.col("clean_text"), size)
-    scores = F.transform(chunks, scorer)
-    n = F.size(scores)
-    total = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + x)
+    # Successive projections, so the chunk scores are computed once per row
+    # (expressions with lambdas are not shared by subexpression elimination).
+    scored = cleaned.select("comment_id", F.transform(chunk_array(F.col("clean_text"), size), scorer).alias("_scores"))
+    sums = scored.select(
+        "comment_id",
+        F.size("_scores").alias("_n"),
+        F.aggregate("_scores", F.lit(0.0), lambda acc, x: acc + x).alias("_total"),
+    )
     if mode == "mean":
-        value, name = total / n, "mean_score"
+        value, name = F.col("_total") / F.col("_n"), "mean_score"
     elif mode == "half_sum":
-        value, name = total / 2, "half_sum"
+        value, name = F.col("_total") / 2, "half_sum"
     else:
         raise ValueError(f"unknown vote mode {mode!r}")
-    value = F.when(n > 0, value)
-    label = F.when(value >= 0.5, F.lit("positive")).when(value.isNotNull(), F.lit("negative"))
-    return cleaned.select("comment_id", n.cast("int").alias("n_chunks"), value.alias(name), label.alias("label"))
+    valued = sums.select("comment_id", "_n", F.when(F.col("_n") > 0, value).alias(name))
+    v = F.col(name)
+    label = F.when(v >= 0.5, F.lit("positive")).when(v.isNotNull(), F.lit("negative"))
+    return valued.select("comment_id", F.col("_n").cast("int").alias("n_chunks"), v, label.alias("label"))
 
 
 def vote_from_chunk_scores(scored: DataFrame, cleaned: DataFrame, mode: str = "mean") -> DataFrame:

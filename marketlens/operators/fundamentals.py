@@ -110,27 +110,57 @@ def latest_usable_payloads(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _dated_reports(reports: DataFrame, chosen: DataFrame, kind: str) -> DataFrame:
-    """Reports of the chosen payload of one kind, with a readable date, first listing per date."""
-    picked = chosen.filter(F.col("kind") == kind).select("payload_id")
-    dated = (
-        reports.filter(F.col("kind") == kind)
-        .join(picked, on="payload_id", how="left_semi")
-        .withColumn("base_dt", F.try_to_date("fiscal_date_ending", "yyyy-MM-dd"))
+def complete_companies(parsed: DataFrame) -> DataFrame:
+    return completeness(parsed).filter("complete").select("company_name")
+
+
+def chosen_reports(parsed: DataFrame, kinds=("BALANCE_SHEET", "INCOME_STATEMENT")) -> DataFrame:
+    """Reports of each complete company's latest usable payload per kind, in one pass.
+
+    Rows are partitioned by company once; the completeness flag and the chosen
+    payload come from windows over a company's few payload rows (three kinds
+    times a handful of fetches), so each body is parsed and shuffled once.
+    Returns company_name, kind, report_no, base_dt (readable dates only), fields.
+    """
+    by_company = Window.partitionBy("company_name")
+    by_kind = Window.partitionBy("company_name", "kind")
+    flags = [
+        F.max(F.when((F.col("kind") == k) & F.col("usable"), F.lit(1)).otherwise(F.lit(0))).over(by_company)
+        for k in KINDS
+    ]
+    complete = flags[0] + flags[1] + flags[2] == len(KINDS)
+    latest = F.max(F.when(F.col("usable"), F.struct("fetched_at", "payload_id"))).over(by_kind)
+    rows = (
+        parsed.select("company_name", "kind", "payload_id", "fetched_at", "usable", "reports")
+        .repartition("company_name")
+        .select("*", complete.alias("_complete"), latest.alias("_latest"))
+        .filter(
+            F.col("_complete")
+            & F.col("usable")
+            & F.col("kind").isin(list(kinds))
+            & (F.col("payload_id") == F.col("_latest.payload_id"))
+        )
+    )
+    return (
+        rows.select("company_name", "kind", F.posexplode("reports").alias("report_no", "fields"))
+        .withColumn("base_dt", F.try_to_date(F.col("fields")["fiscalDateEnding"], "yyyy-MM-dd"))
         .filter(F.col("base_dt").isNotNull())
     )
-    return dated.groupBy("company_name", "base_dt").agg(F.min_by("fields", "report_no").alias("fields"))
 
 
-def complete_companies(parsed: DataFrame) -> DataFrame:
-    return completeness(parsed).filter("complete").select("company_name")
+def _first_listing(kind: str) -> F.Column:
+    """Fields of the first listing of a quarter in the chosen payload of ``kind``."""
+    return F.min_by(F.when(F.col("kind") == kind, F.col("fields")), F.when(F.col("kind") == kind, F.col("report_no")))
 
 
-def chosen_statement_reports(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Balance-sheet and income reports of complete companies' latest usable payloads."""
-    reports = flatten_reports(parsed).join(complete_companies(parsed), on="company_name", how="left_semi")
-    chosen = latest_usable_payloads(parsed)
-    return _dated_reports(reports, chosen, "BALANCE_SHEET"), _dated_reports(reports, chosen, "INCOME_STATEMENT")
+def paired_quarters(parsed: DataFrame) -> DataFrame:
+    """Per complete company and fiscal date: the balance-sheet and income report fields
+    (NULL when that statement does not list the quarter). One aggregation, no join."""
+    reports = chosen_reports(parsed)
+    return reports.groupBy("company_name", "base_dt").agg(
+        _first_listing("BALANCE_SHEET").alias("balance"),
+        _first_listing("INCOME_STATEMENT").alias("income"),
+    )
 
 
 def line_items(parsed: DataFrame) -> DataFrame:
@@ -138,10 +168,13 @@ def line_items(parsed: DataFrame) -> DataFrame:
 
     Income items come from the income report of the same fiscal date, else NULL.
     """
-    balance, income = chosen_statement_reports(parsed)
-    b = balance.select("company_name", "base_dt", *[parse_amount(F.col("fields")[key]).alias(c) for c, key in BALANCE_ITEMS])
-    i = income.select("company_name", "base_dt", *[parse_amount(F.col("fields")[key]).alias(c) for c, key in INCOME_ITEMS])
-    return b.join(i, on=["company_name", "base_dt"], how="left").select("company_name", "base_dt", *LINE_ITEMS)
+    pairs = paired_quarters(parsed).filter(F.col("balance").isNotNull())
+    return pairs.select(
+        "company_name",
+        "base_dt",
+        *[parse_amount(F.col("balance")[key]).alias(c) for c, key in BALANCE_ITEMS],
+        *[parse_amount(F.col("income")[key]).alias(c) for c, key in INCOME_ITEMS],
+    )
 
 
 def _avg_assets(neighbour) -> F.Column:
@@ -205,14 +238,11 @@ def quarter_coverage(items: DataFrame, gap_days: int = 100) -> DataFrame:
 
 def pairing_audit(parsed: DataFrame) -> DataFrame:
     """Quarters found in only one of a company's balance-sheet and income reports."""
-    balance, income = chosen_statement_reports(parsed)
-    b = balance.select("company_name", F.col("base_dt").alias("fiscal_date"), F.lit(1).alias("_b")).distinct()
-    i = income.select("company_name", F.col("base_dt").alias("fiscal_date"), F.lit(1).alias("_i")).distinct()
-    both = b.join(i, on=["company_name", "fiscal_date"], how="full_outer")
-    return both.filter(F.col("_b").isNull() | F.col("_i").isNull()).select(
+    pairs = paired_quarters(parsed).filter(F.col("balance").isNull() | F.col("income").isNull())
+    return pairs.select(
         "company_name",
-        "fiscal_date",
-        F.when(F.col("_i").isNull(), F.lit("balance_only")).otherwise(F.lit("income_only")).alias("side"),
+        F.col("base_dt").alias("fiscal_date"),
+        F.when(F.col("income").isNull(), F.lit("balance_only")).otherwise(F.lit("income_only")).alias("side"),
     )
 
 
