@@ -11,7 +11,7 @@ map side, so repeated files cost no extra shuffle volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import (
@@ -24,7 +24,6 @@ from marketlens.functions import (
     safe_div,
     sign_int,
 )
-from marketlens.operators.ranking import number_rows
 
 PRICE_FIELDS = ("close_text", "open_text", "high_text", "low_text")
 TYPED_PRICE = "decimal(10,3)"
@@ -72,13 +71,14 @@ def usd_close(close: Column, rate: Column) -> Column:
     return F.when(rate.isNotNull(), round_half_even_binary(close * rate, 2)).otherwise(close)
 
 
-def daily_usd_lines(lines: DataFrame, usd_rates: DataFrame) -> DataFrame:
-    """The selected line per symbol and date with its USD close and exported change.
+def daily_usd_lines(lines: DataFrame, usd_rates: DataFrame, with_change: bool = True) -> DataFrame:
+    """The selected line per symbol and date with its USD close (and exported change).
 
-    Columns: symbol, base_date, line_no, close, stock_price, change_text.
+    Columns: symbol, base_date, line_no, close, stock_price[, change_text].
+    Without ``with_change`` the change text is neither carried nor read.
     """
     parsed = parse_lines(lines).filter(F.col("base_date").isNotNull() & F.col("close").isNotNull())
-    best = pick_daily_line(parsed, ["line_no", "close"], ["change_text"])
+    best = pick_daily_line(parsed, ["line_no", "close"], ["change_text"] if with_change else [])
     rates = rates_by_symbol(usd_rates)
     joined = best.join(rates, on="symbol", how="left")
     return joined.select(
@@ -87,13 +87,13 @@ def daily_usd_lines(lines: DataFrame, usd_rates: DataFrame) -> DataFrame:
         "line_no",
         "close",
         usd_close(F.col("close"), F.col("usd_per_unit")).alias("stock_price"),
-        "change_text",
+        *(["change_text"] if with_change else []),
     )
 
 
 def usd_prices(lines: DataFrame, usd_rates: DataFrame) -> DataFrame:
     """One USD close per symbol and trading day: company_name, base_date, stock_price."""
-    return daily_usd_lines(lines, usd_rates).select(
+    return daily_usd_lines(lines, usd_rates, with_change=False).select(
         F.col("symbol").alias("company_name"), "base_date", "stock_price"
     )
 
@@ -179,7 +179,9 @@ def typed_quotes(lines: DataFrame) -> DataFrame:
 
     Lines breaking the contract are rejected; among the rest each symbol and
     date keeps the smallest line number, ties to the smallest close. ``id``
-    numbers each symbol's rows 1, 2, ... in ascending date.
+    numbers each symbol's rows 1, 2, ... in ascending date; after the daily
+    selection a symbol has at most one row per calendar day, so the per-symbol
+    window holds a bounded number of rows whatever the data volume.
     """
     valid = contract_checks(lines).filter(F.size("violations") == 0)
     best = pick_daily_line(
@@ -188,7 +190,7 @@ def typed_quotes(lines: DataFrame) -> DataFrame:
         ["open_dec", "high_dec", "low_dec", "volume_text", "change_text"],
         key=("symbol", "base_dt"),
     )
-    numbered = number_rows(best, [F.col("base_dt")], partition_by=["symbol"], name="id")
+    numbered = best.withColumn("id", F.row_number().over(Window.partitionBy("symbol").orderBy("base_dt")).cast("bigint"))
     return numbered.select(
         "id",
         "symbol",
