@@ -267,3 +267,36 @@ def merge_statement_history(history: DataFrame, incoming: DataFrame) -> DataFram
     return both.groupBy("company_name", "kind", "fiscal_date").agg(win).select(
         "company_name", "kind", "fiscal_date", "_w.payload_id", "_w.fetched_at", "_w.report_no", "_w.fields"
     )
+
+
+def revisions(reports: DataFrame) -> DataFrame:
+    """Quarters that a later fetch listed again, with the fields it changed.
+
+    For each company, kind and fiscal date listed by two or more payloads, the
+    newest listing (latest fetch, ties: largest payload id; first listing
+    within a payload) is compared with the one before it. Groups hold one row
+    per fetch of that quarter, so the top-two window stays small.
+    """
+    firsts = history_reports(reports).groupBy("company_name", "kind", "fiscal_date", "payload_id", "fetched_at").agg(
+        F.min_by("fields", "report_no").alias("fields")
+    )
+    order = [F.col("fetched_at").desc(), F.col("payload_id").desc()]
+    w = Window.partitionBy("company_name", "kind", "fiscal_date").orderBy(*order)
+    top = firsts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 2)
+    pair = top.groupBy("company_name", "kind", "fiscal_date").agg(
+        F.max(F.when(F.col("_r") == 1, F.col("payload_id"))).alias("payload_id"),
+        F.max(F.when(F.col("_r") == 2, F.col("payload_id"))).alias("previous_payload_id"),
+        F.first(F.when(F.col("_r") == 1, F.col("fields")), ignorenulls=True).alias("_new"),
+        F.first(F.when(F.col("_r") == 2, F.col("fields")), ignorenulls=True).alias("_old"),
+    ).filter(F.col("previous_payload_id").isNotNull())
+    keys = F.array_sort(F.array_union(F.map_keys("_new"), F.map_keys("_old")))
+    changed = F.filter(keys, lambda k: ~F.try_element_at("_new", k).eqNullSafe(F.try_element_at("_old", k)))
+    return pair.select(
+        "company_name",
+        "kind",
+        "fiscal_date",
+        "payload_id",
+        "previous_payload_id",
+        F.size(changed).alias("changed_fields"),
+        changed.alias("changed_keys"),
+    )

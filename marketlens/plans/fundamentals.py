@@ -74,6 +74,11 @@ def statement_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("company_name", "kind", "fiscal_date", "payload_id", "fetched_at", "fields")
 
 
+def statement_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarters listed again by a later fetch, with the number and names of changed fields."""
+    return fu.revisions(statement_payload_flatten(spark, tables_dir))
+
+
 # ----------------------------------------------------------------- oracle SQL
 
 

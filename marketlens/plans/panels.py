@@ -164,6 +164,27 @@ def sentiment_panel_correlations(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def sector_volatility_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the daily positive share with every volatility index's close.
+
+    Extends the single-index sentiment panel to the market-wide and sector
+    indices: per series, dates with a close (largest close when distinct rows
+    share a date) and a non-null share are paired.
+    """
+    share = daily_positive_share(spark, tables_dir).filter(F.col("positive_percentage").isNotNull())
+    closes = (
+        volatility_table_rename(spark, tables_dir)
+        .filter(F.col("closing_price").isNotNull())
+        .groupBy("series", "base_dt")
+        .agg(F.max("closing_price").alias("close"))
+    )
+    paired = closes.join(share, on="base_dt", how="inner")
+    return paired.groupBy("series").agg(
+        stats.paired_count("close", "positive_percentage").alias("paired_days"),
+        stats.pearson("close", "positive_percentage").alias("correlation"),
+    )
+
+
 def _composite_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_move_export(spark, tables_dir).filter(
         (F.col("company_name") == NASDAQ) & F.col("fluctuation_value").isNotNull()
@@ -337,3 +358,11 @@ d AS (
 )
 SELECT count(*) AS paired_days, {_pearson_cast('positive_percentage', 'fluctuation_value')} AS correlation FROM d"""
 )
+
+# Every volatility index against the daily share.
+SECTOR_VOLATILITY_SENTIMENT_SQL = (
+    "WITH " + LABELLED_CTE + "," + INDEX_CTE + f""",
+c AS (SELECT series, date AS base_dt, max(close_price) AS close FROM vt WHERE close_price IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT c.series, c.close, sh.positive_percentage FROM c JOIN share sh ON sh.base_dt = c.base_dt WHERE sh.positive_percentage IS NOT NULL)
+SELECT series, count(*) AS paired_days, {_pearson_cast('close', 'positive_percentage')} AS correlation FROM p GROUP BY series"""
+)

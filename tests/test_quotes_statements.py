@@ -124,3 +124,35 @@ def test_payload_gate_line_items_and_ratios(spark):
     assert old.intrs_cvrg_rt is None and old.tot_ast == 54148.0
     audit = sorted(tuple(r) for r in fu.pairing_audit(parsed).collect())
     assert audit == [("Velmo", dt.date(2024, 3, 31), "balance_only")]
+
+
+def test_daily_quantiles_within_rank_tolerance(spark, data_root):
+    from marketlens.plans.quotes import daily_move_export, daily_move_quantiles
+
+    d = f"{data_root}/sf0.01"
+    values = {}
+    for r in daily_move_export(spark, d).filter("fluctuation_value IS NOT NULL").collect():
+        values.setdefault(r.base_date, []).append(r.fluctuation_value)
+    for r in daily_move_quantiles(spark, d).collect():
+        vals = sorted(values[r.base_date])
+        n = len(vals)
+        assert r.n_values == n
+        for q, est in ((0.05, r.p05), (0.5, r.p50), (0.95, r.p95)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == est]
+            assert ranks, "estimate is not one of the day's values"
+            assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_revision_report_compares_the_two_newest_fetches(spark):
+    # Payloads are made up for the test.
+    q1 = lambda assets, extra=None: {"fiscalDateEnding": "2024-03-31", "totalAssets": assets, **(extra or {})}
+    rows = [
+        _payload(1, "Velmo", "BALANCE_SHEET", [q1("10")], when=dt.datetime(2025, 1, 1)),
+        _payload(2, "Velmo", "BALANCE_SHEET", [q1("11", {"inventory": "None"})], when=dt.datetime(2025, 1, 5)),
+        _payload(3, "Velmo", "BALANCE_SHEET", [q1("12", {"inventory": "None"}), q1("99")], when=dt.datetime(2025, 1, 9)),
+        _payload(4, "Velmo", "INCOME_STATEMENT", [q1("1")]),
+    ]
+    parsed = fu.parse_payloads(spark.createDataFrame(rows, PAYLOAD_SCHEMA))
+    got = [tuple(r) for r in fu.revisions(fu.flatten_reports(parsed)).collect()]
+    assert got == [("Velmo", "BALANCE_SHEET", dt.date(2024, 3, 31), 3, 2, 1, ["totalAssets"])]
