@@ -9,7 +9,7 @@ reaches the Spark driver and no unpartitioned window is used.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -57,44 +57,43 @@ def gap_correlation(x: str, y: str) -> Column:
     return F.when((n_pair > 0) & (den > 0), (s_pair + shift) / F.sqrt(den))
 
 
+def _pairs_long(df: DataFrame, pairs: Sequence[tuple[str, str]], group_by: Sequence[str]) -> DataFrame:
+    """One row per input row and variable pair: (group..., variable_1, variable_2, _a, _b).
+
+    Keeping pairs as rows lets one narrow aggregation (four moments) serve any
+    number of pairs, instead of an aggregate expression per pair and moment.
+    """
+    arr = F.array(*[
+        F.struct(F.lit(a).alias("variable_1"), F.lit(b).alias("variable_2"), _d(a).alias("_a"), _d(b).alias("_b"))
+        for a, b in pairs
+    ])
+    return df.select(*group_by, F.explode(arr).alias("_p")).select(*group_by, "_p.*")
+
+
+def _pair_stats(df: DataFrame, pairs: Sequence[tuple[str, str]], group_by: Sequence[str]) -> DataFrame:
+    long = _pairs_long(df, pairs, group_by)
+    return long.groupBy(*group_by, "variable_1", "variable_2").agg(
+        paired_count("_a", "_b").alias("paired_rows"), pearson("_a", "_b").alias("correlation")
+    )
+
+
 def correlate_with(df: DataFrame, target: str, variables: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
     """Rows of (group..., variable_2, paired_rows, correlation) of ``target`` with each variable."""
-    aggs = []
-    for i, v in enumerate(variables):
-        aggs += [paired_count(target, v).alias(f"n{i}"), pearson(target, v).alias(f"c{i}")]
-    wide = df.groupBy(*group_by).agg(*aggs)
-    rows = F.explode(
-        F.array(*[
-            F.struct(F.lit(v).alias("variable_2"), F.col(f"n{i}").alias("paired_rows"), F.col(f"c{i}").alias("correlation"))
-            for i, v in enumerate(variables)
-        ])
-    ).alias("r")
-    return wide.select(*group_by, rows).select(*group_by, "r.*")
+    stats_ = _pair_stats(df, [(target, v) for v in variables], group_by)
+    return stats_.select(*group_by, "variable_2", "paired_rows", "correlation")
 
 
 def correlation_matrix(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     """All ordered pairs of variables with paired row counts and Pearson coefficients.
 
-    Each unordered pair is aggregated once and mirrored, in a single pass.
+    Each unordered pair is aggregated once, then mirrored.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(variables):
-        for j in range(i, len(variables)):
-            b = variables[j]
-            aggs += [paired_count(a, b).alias(f"n_{i}_{j}"), pearson(a, b).alias(f"c_{i}_{j}")]
-    wide = df.agg(*aggs)
-    for i, a in enumerate(variables):
-        for j, b in enumerate(variables):
-            lo, hi = min(i, j), max(i, j)
-            pairs.append(
-                F.struct(
-                    F.lit(a).alias("variable_1"),
-                    F.lit(b).alias("variable_2"),
-                    F.col(f"n_{lo}_{hi}").alias("paired_rows"),
-                    F.col(f"c_{lo}_{hi}").alias("correlation"),
-                )
-            )
-    return wide.select(F.explode(F.array(*pairs)).alias("r")).select("r.*")
+    pairs = [(a, variables[j]) for i, a in enumerate(variables) for j in range(i, len(variables))]
+    half = _pair_stats(df, pairs, ())
+    mirrored = half.filter(F.col("variable_1") != F.col("variable_2")).select(
+        F.col("variable_2").alias("variable_1"), F.col("variable_1").alias("variable_2"), "paired_rows", "correlation"
+    )
+    return half.unionByName(mirrored)
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -161,40 +160,47 @@ FIT_SCHEMA = T.StructType(
 
 
 def ols_moments(df: DataFrame, target: str, features: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
-    """Per group: row count, per-column value counts and means, and population
-    co-moments of every pair of (target, features). One aggregation pass."""
+    """Per group and pair (i <= j) of (target, features): the group's row count, the
+    value count and mean of column i, and the population co-moment of i and j.
+
+    One narrow aggregation over the pairs in long form; Spark aggregates it
+    partially on the map side, so each task forwards one row per group and pair.
+    """
     cols = [target, *features]
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(_d(c)).alias(f"_k{i}"), F.avg(_d(c)).alias(f"_m{i}")]
+    pairs = []
     for i in range(len(cols)):
         for j in range(i, len(cols)):
-            aggs.append(F.covar_pop(_d(cols[i]), _d(cols[j])).alias(f"_c{i}_{j}"))
-    return df.groupBy(*group_by).agg(*aggs)
+            pairs.append(F.struct(F.lit(i).alias("_i"), F.lit(j).alias("_j"), _d(cols[i]).alias("_a"), _d(cols[j]).alias("_b")))
+    long = df.select(*group_by, F.explode(F.array(*pairs)).alias("_p")).select(*group_by, "_p.*")
+    return long.groupBy(*group_by, "_i", "_j").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count("_a").alias("_k"),
+        F.avg("_a").alias("_m"),
+        F.covar_pop("_a", "_b").alias("_c"),
+    )
 
 
-def _solve(row: pd.Series, k: int) -> tuple[list[tuple], tuple]:
-    """OLS with intercept from moments of (y, x1..xk) for one group.
+def _solve(moments: pd.DataFrame, k: int) -> tuple[list[tuple], tuple]:
+    """OLS with intercept from the moments of (y, x1..xk) for one group.
 
     Returns per-term rows (const first) and the fit summary. Statistics are
     NULL when n <= k + 1, a column has no values, or the design lacks full rank.
     """
-    n = int(row["_n"])
     p = k + 1
+    n = int(moments["_n"].max())
     df_resid = n - p
     nulls_terms = [(None,) * 6] * p
     empty_fit = (n, k, None, None, None, None, None)
-    counts = [row[f"_k{i}"] for i in range(p)]
-    if n <= p or any(c is None or c == 0 for c in counts):
+    diag = moments[moments["_i"] == moments["_j"]].set_index("_i")
+    counts = [diag["_k"].get(i) for i in range(p)]
+    if n <= p or any(c is None or pd.isna(c) or c == 0 for c in counts):
+        return nulls_terms, empty_fit
+    cov = np.full((p, p), np.nan)
+    for i, j, c in zip(moments["_i"], moments["_j"], moments["_c"]):
+        cov[int(i), int(j)] = cov[int(j), int(i)] = np.nan if c is None else float(c)
+    if np.isnan(cov).any():
         return nulls_terms, empty_fit
-    cov = np.empty((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            v = row[f"_c{i}_{j}"]
-            if v is None or (isinstance(v, float) and math.isnan(v)):
-                return nulls_terms, empty_fit
-            cov[i, j] = cov[j, i] = float(v)
-    means = np.array([float(row[f"_m{i}"]) for i in range(p)])
+    means = np.array([float(diag["_m"][i]) for i in range(p)])
     sxx = cov[1:, 1:] * n
     sxy = cov[1:, 0] * n
     syy = cov[0, 0] * n
@@ -204,8 +210,7 @@ def _solve(row: pd.Series, k: int) -> tuple[list[tuple], tuple]:
     corr = sxx / np.outer(scale, scale)
     if np.linalg.matrix_rank(corr) < k:
         return nulls_terms, empty_fit
-    inv_c = np.linalg.inv(corr)
-    inv = inv_c / np.outer(scale, scale)
+    inv = np.linalg.inv(corr) / np.outer(scale, scale)
     beta = inv @ sxy
     xbar = means[1:]
     const = means[0] - beta @ xbar
@@ -228,32 +233,18 @@ def _solve(row: pd.Series, k: int) -> tuple[list[tuple], tuple]:
         adj = 1.0 - (1.0 - r2) * (n - 1) / df_resid
         if r2 < 1.0:
             f = (r2 / k) / ((1.0 - r2) / df_resid)
-            fp = f_upper_tail(f, k, df_resid)
+            fit = (n, k, df_resid, float(r2), float(adj), float(f), float(f_upper_tail(f, k, df_resid)))
         else:
-            f, fp = None, None
-        fit = (n, k, df_resid, float(r2), float(adj), None if f is None else float(f), None if fp is None else float(fp))
+            fit = (n, k, df_resid, float(r2), float(adj), None, None)
     else:
         fit = empty_fit
     return terms, fit
 
 
-def _term_rows(moments: DataFrame, features: Sequence[str], group_by: Sequence[str]) -> DataFrame:
-    k = len(features)
-    names = ["const", *features]
-    group_fields = [moments.schema[g] for g in group_by]
-    schema = T.StructType([*group_fields, T.StructField("n_obs", T.LongType()), *TERM_SCHEMA.fields])
-
-    def solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                clean = row.where(pd.notna(row), None)
-                terms, _fit = _solve(clean, k)
-                for name, term in zip(names, terms):
-                    out.append((*[row[g] for g in group_by], int(row["_n"]), name, *term))
-            yield pd.DataFrame(out, columns=schema.fieldNames())
-
-    return moments.mapInPandas(solve_batches, schema)
+def _grouped(moments: DataFrame, group_by: Sequence[str]):
+    if group_by:
+        return moments.groupBy(*group_by), list(group_by)
+    return moments.withColumn("_all", F.lit(0)).groupBy("_all"), []
 
 
 def ols_terms(df: DataFrame, target: str, features: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
@@ -262,23 +253,30 @@ def ols_terms(df: DataFrame, target: str, features: Sequence[str], group_by: Seq
     One row per group and term ('const' first): coefficient, standard error,
     t statistic, two-sided p-value and 95% interval (Student t, n - k - 1
     degrees of freedom), plus n_obs. The moments are aggregated by Spark; each
-    group's small k×k system is solved inside a task.
+    group's small k×k system is solved inside a task from its moment rows.
     """
+    k = len(features)
+    names = ["const", *features]
     moments = ols_moments(df, target, features, group_by)
-    return _term_rows(moments, features, group_by)
+    grouped, keys = _grouped(moments, group_by)
+    schema = T.StructType([*[moments.schema[g] for g in keys], T.StructField("n_obs", T.LongType()), *TERM_SCHEMA.fields])
+
+    def solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        terms, _fit = _solve(pdf, k)
+        key = [pdf[g].iloc[0] for g in keys]
+        n = int(pdf["_n"].max())
+        return pd.DataFrame([(*key, n, name, *t) for name, t in zip(names, terms)], columns=schema.fieldNames())
+
+    return grouped.applyInPandas(solve_group, schema)
 
 
 def ols_fit_summary(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """Overall fit of the pooled model: n, degrees of freedom, R², adjusted R², F and its p-value."""
     k = len(features)
-    moments = ols_moments(df, target, features)
+    grouped, _ = _grouped(ols_moments(df, target, features), ())
 
-    def solve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                _terms, fit = _solve(row.where(pd.notna(row), None), k)
-                out.append(fit)
-            yield pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
+    def solve_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        _terms, fit = _solve(pdf, k)
+        return pd.DataFrame([fit], columns=FIT_SCHEMA.fieldNames())
 
-    return moments.mapInPandas(solve_batches, FIT_SCHEMA)
+    return grouped.applyInPandas(solve_group, FIT_SCHEMA)

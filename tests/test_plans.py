@@ -29,7 +29,7 @@ JOBS = {
 }
 # Jobs that attach a one-row aggregate (means) to every row.
 ONE_ROW_ATTACH = {"ratio_mean_impute", "price_ratio_regression", "market_wide_yield_correlations"}
-PYTHON_ALLOWED = {"price_ratio_regression": "MapInPandas", "comment_sentiment_scoring": "ArrowEvalPython"}
+PYTHON_ALLOWED = {"price_ratio_regression": "FlatMapGroupsInPandas", "comment_sentiment_scoring": "ArrowEvalPython"}
 
 
 def _plan(spark, fn, d):
