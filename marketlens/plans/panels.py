@@ -71,40 +71,53 @@ def panel_with_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_wide_yield_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The panel's yield statistic for every non-yield series against both yields.
 
-    Series are restricted to spine dates with a semi join; each series is paired
-    with the (at most two per date) yield values by date, and all statistics
-    come from one grouped aggregation per (series, yield).
+    The yields become one row per spine date (bounded by the calendar, so Spark
+    can broadcast it); every other series is left-joined to it by date and all
+    statistics come from one grouped aggregation per series, with means and
+    sums of squares taken over that series' spine-date values only.
     """
     typed = typed_quote_load(spark, tables_dir).select(
         "symbol", "base_dt", F.col("closing_price").cast("double").alias("v")
     )
-    spine = typed.filter(F.col("symbol") == SPINE).select("base_dt").distinct()
-    on_spine = typed.join(spine, on="base_dt", how="left_semi")
     yield_symbols = [s for s, _ in YIELDS]
-    ys = on_spine.filter(F.col("symbol").isin(yield_symbols)).select(
-        F.col("symbol").alias("yield_symbol"), "base_dt", F.col("v").alias("y")
-    )
-    xs = on_spine.filter(~F.col("symbol").isin(yield_symbols))
-    x_stats = xs.groupBy("symbol").agg(F.avg("v").alias("mx"), (F.var_pop("v") * F.count("v")).alias("ssx"))
-    y_stats = ys.groupBy("yield_symbol").agg(F.avg("y").alias("my"), (F.var_pop("y") * F.count("y")).alias("ssy"))
-    pairs = xs.join(ys, on="base_dt", how="inner").groupBy("symbol", "yield_symbol").agg(
-        F.regr_count("v", "y").alias("paired_days"),
-        F.regr_sxy("v", "y").alias("sxy"),
-        F.regr_avgx("v", "y").alias("pmy"),
-        F.regr_avgy("v", "y").alias("pmx"),
+    names = [n for _, n in YIELDS]
+    yields = (
+        typed.filter(F.col("symbol").isin(yield_symbols))
+        .groupBy("base_dt")
+        .agg(
+            F.max(F.when(F.col("symbol") == SPINE, F.lit(True))).alias("_spine"),
+            *[F.max(F.when(F.col("symbol") == s, F.col("v"))).alias(n) for s, n in YIELDS],
+        )
+        .filter(F.col("_spine"))
     )
-    symbols = typed.select("symbol").distinct().filter(~F.col("symbol").isin(yield_symbols))
-    grid = symbols.crossJoin(F.broadcast(typed.sparkSession.createDataFrame([(s,) for s in yield_symbols], "yield_symbol string")))
-    full = (
-        grid.join(pairs, on=["symbol", "yield_symbol"], how="left")
-        .join(x_stats, on="symbol", how="left")
-        .join(F.broadcast(y_stats), on="yield_symbol", how="left")
+    y_stats = yields.agg(
+        *[F.avg(n).alias(f"{n}_my") for n in names],
+        *[(F.var_pop(n) * F.count(n)).alias(f"{n}_ssy") for n in names],
     )
-    n = F.coalesce(F.col("paired_days"), F.lit(0))
-    sxy = F.col("sxy") + F.col("paired_days") * (F.col("pmx") - F.col("mx")) * (F.col("pmy") - F.col("my"))
-    den = F.col("ssx") * F.col("ssy")
-    corr = F.when((n > 0) & (den > 0), sxy / F.sqrt(den))
-    return full.select("symbol", "yield_symbol", n.cast("bigint").alias("paired_days"), corr.alias("correlation"))
+    xs = typed.filter(~F.col("symbol").isin(yield_symbols)).join(yields, on="base_dt", how="left")
+    on_spine = F.when(F.col("_spine"), F.col("v"))
+    aggs = [F.avg(on_spine).alias("mx"), (F.var_pop(on_spine) * F.count(on_spine)).alias("ssx")]
+    for n in names:
+        aggs += [
+            F.regr_count("v", n).alias(f"{n}_n"),
+            F.regr_sxy("v", n).alias(f"{n}_sxy"),
+            F.regr_avgx("v", n).alias(f"{n}_py"),
+            F.regr_avgy("v", n).alias(f"{n}_px"),
+        ]
+    per = xs.groupBy("symbol").agg(*aggs).crossJoin(F.broadcast(y_stats))
+    rows = []
+    for s, n in YIELDS:
+        cnt = F.col(f"{n}_n")
+        sxy = F.col(f"{n}_sxy") + cnt * (F.col(f"{n}_px") - F.col("mx")) * (F.col(f"{n}_py") - F.col(f"{n}_my"))
+        den = F.col("ssx") * F.col(f"{n}_ssy")
+        rows.append(
+            F.struct(
+                F.lit(s).alias("yield_symbol"),
+                cnt.cast("bigint").alias("paired_days"),
+                F.when((cnt > 0) & (den > 0), sxy / F.sqrt(den)).alias("correlation"),
+            )
+        )
+    return per.select("symbol", F.explode(F.array(*rows)).alias("_r")).select("symbol", "_r.*")
 
 
 def _closes(typed: DataFrame, symbol: str, name: str) -> DataFrame:
