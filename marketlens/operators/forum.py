@@ -124,10 +124,13 @@ def clean_text(body: Column) -> Column:
     return F.translate(body, "\n\r|,", "   ")
 
 
-def clean_comments(capped: DataFrame) -> DataFrame:
-    """Cleaned text (original case, for scoring) and its lower-cased stored copy."""
+def clean_comments(capped: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleaned text (original case, for scoring) and its lower-cased stored copy.
+
+    ``keep`` carries further columns of the capped listing (e.g. listing_rank).
+    """
     c = clean_text(F.col("body"))
-    return capped.select("comment_id", "thread_id", c.alias("clean_text"), F.lower(c).alias("comment_content"))
+    return capped.select("comment_id", "thread_id", *keep, c.alias("clean_text"), F.lower(c).alias("comment_content"))
 
 
 def chunk_array(text: Column, size: int = CHUNK_CHARS) -> Column:
@@ -162,19 +165,23 @@ def lexicon_score(text: Column) -> Column:
     return (pos + 1).cast("double") / (pos + neg + 2).cast("double")
 
 
-def vote_labels(cleaned: DataFrame, mode: str = "mean", scorer=lexicon_score, size: int = CHUNK_CHARS) -> DataFrame:
+def vote_labels(
+    cleaned: DataFrame, mode: str = "mean", scorer=lexicon_score, size: int = CHUNK_CHARS, keep: Sequence[str] = ()
+) -> DataFrame:
     """One label per comment from its chunk scores, computed inside each row.
 
     mode 'mean': positive when the mean chunk score is at least 0.5.
     mode 'half_sum': positive when the sum of chunk scores halved is at least 0.5.
     Comments without chunks (empty text) get NULL score and label. Chunking,
-    scoring and voting stay in one projection, so no shuffle is needed.
+    scoring and voting stay in projections, so no shuffle is needed; ``keep``
+    carries further columns through.
     """
     # Successive projections, so the chunk scores are computed once per row
     # (expressions with lambdas are not shared by subexpression elimination).
-    scored = cleaned.select("comment_id", F.transform(chunk_array(F.col("clean_text"), size), scorer).alias("_scores"))
+    scored = cleaned.select("comment_id", *keep, F.transform(chunk_array(F.col("clean_text"), size), scorer).alias("_scores"))
     sums = scored.select(
         "comment_id",
+        *keep,
         F.size("_scores").alias("_n"),
         F.aggregate("_scores", F.lit(0.0), lambda acc, x: acc + x).alias("_total"),
     )
@@ -184,10 +191,10 @@ def vote_labels(cleaned: DataFrame, mode: str = "mean", scorer=lexicon_score, si
         value, name = F.col("_total") / 2, "half_sum"
     else:
         raise ValueError(f"unknown vote mode {mode!r}")
-    valued = sums.select("comment_id", "_n", F.when(F.col("_n") > 0, value).alias(name))
+    valued = sums.select("comment_id", *keep, "_n", F.when(F.col("_n") > 0, value).alias(name))
     v = F.col(name)
     label = F.when(v >= 0.5, F.lit("positive")).when(v.isNotNull(), F.lit("negative"))
-    return valued.select("comment_id", F.col("_n").cast("int").alias("n_chunks"), v, label.alias("label"))
+    return valued.select("comment_id", F.col("_n").cast("int").alias("n_chunks"), v, label.alias("label"), *keep)
 
 
 def vote_from_chunk_scores(scored: DataFrame, cleaned: DataFrame, mode: str = "mean") -> DataFrame:
@@ -207,13 +214,14 @@ def vote_from_chunk_scores(scored: DataFrame, cleaned: DataFrame, mode: str = "m
     return joined.select("comment_id", n.cast("int").alias("n_chunks"), value.alias(name), label.alias("label"))
 
 
-def collection_rows(cleaned: DataFrame, capped: DataFrame, selected: DataFrame) -> DataFrame:
-    """Collected comments with their thread's forum, creation date and year batch."""
+def collection_rows(cleaned: DataFrame, selected: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Collected comments with their thread's forum, creation date and year batch.
+
+    ``cleaned`` must carry listing_rank (``clean_comments(capped, keep=["listing_rank"])``).
+    """
     threads = selected.select("thread_id", "forum", "base_dt")
-    ranks = capped.select("comment_id", "listing_rank")
     return (
-        cleaned.join(ranks, on="comment_id", how="inner")
-        .join(threads, on="thread_id", how="inner")
+        cleaned.join(threads, on="thread_id", how="inner")
         .select(
             "comment_id",
             "forum",
@@ -222,6 +230,7 @@ def collection_rows(cleaned: DataFrame, capped: DataFrame, selected: DataFrame)
             "listing_rank",
             "comment_content",
             F.year("base_dt").alias("batch_year"),
+            *extra,
         )
     )
 

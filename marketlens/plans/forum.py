@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from marketlens.operators import forum as fo
 from marketlens.operators.ranking import number_rows
 from marketlens.operators.scoring import LexiconClassifier, score_chunks
-from marketlens.operators.sentiment import daily_positive_share
+from marketlens.operators.sentiment import positive_share
 from marketlens.session import is_committed, new_run_dir
 from marketlens.sources import read_table
 
@@ -75,26 +75,37 @@ def comment_vote_labels_half_sum(spark: SparkSession, tables_dir: str) -> DataFr
     return fo.vote_labels(comment_text_clean(spark, tables_dir), mode="half_sum")
 
 
-def collection_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The comments the daily collector gathers, without load time."""
+def _capped_clean(spark: SparkSession, tables_dir: str):
     threads, comments = _threads(spark, tables_dir), _comments(spark, tables_dir)
     selected = fo.select_daily_threads(threads)
-    capped = fo.capped_listing(comments, selected)
-    return fo.collection_rows(fo.clean_comments(capped), capped, selected)
+    cleaned = fo.clean_comments(fo.capped_listing(comments, selected), keep=["listing_rank"])
+    return cleaned, selected
+
+
+def collection_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comments the daily collector gathers, without load time."""
+    cleaned, selected = _capped_clean(spark, tables_dir)
+    return fo.collection_rows(cleaned, selected)
+
+
+def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected comments with their voted label (comment_sentiment), in one pass."""
+    cleaned, selected = _capped_clean(spark, tables_dir)
+    voted = fo.vote_labels(cleaned, keep=["thread_id", "listing_rank", "comment_content"]).withColumnRenamed(
+        "label", "comment_sentiment"
+    )
+    return fo.collection_rows(voted, selected, extra=["comment_sentiment"])
 
 
 def forum_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per forum and day: collected comments and the share voted positive."""
-    threads, comments = _threads(spark, tables_dir), _comments(spark, tables_dir)
-    selected = fo.select_daily_threads(threads)
-    capped = fo.capped_listing(comments, selected)
-    cleaned = fo.clean_comments(capped)
-    rows = fo.collection_rows(cleaned, capped, selected)
-    labels = fo.vote_labels(cleaned).select("comment_id", F.col("label").alias("comment_sentiment"))
-    joined = rows.join(labels, on="comment_id", how="left")
-    counts = joined.groupBy("forum", "base_dt").agg(F.count(F.lit(1)).alias("comments"))
-    share = daily_positive_share(joined, keys=["forum"])
-    return counts.join(share, on=["forum", "base_dt"], how="inner").select("forum", "base_dt", "comments", "positive_percentage")
+    rows = labelled_rows(spark, tables_dir)
+    counts = rows.groupBy("forum", "base_dt").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("comment_sentiment") == "positive").alias("_pos"),
+        F.count("comment_sentiment").alias("_lab"),
+    )
+    return counts.select("forum", "base_dt", "comments", positive_share("_pos", "_lab").alias("positive_percentage"))
 
 
 def daily_thread_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,9 +195,10 @@ def read_labelled_collection(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(LABELLED_FILE_SCHEMA).csv(out_dir)
 
 
-def collect_labelled_comments(rows: DataFrame, labels: DataFrame, out_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
+def collect_labelled_comments(rows: DataFrame, out_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
     """Append labelled comments yearly as CSV batches with a header, resumable.
 
+    ``rows`` are collected comments with their label in ``comment_sentiment``.
     Ids run 1..n without gaps over all rows ever written: each new batch
     continues after the rows of the batches already committed, so a restart
     re-derives the same offset and never repeats an id.
@@ -196,7 +208,7 @@ def collect_labelled_comments(rows: DataFrame, labels: DataFrame, out_dir: str,
 
     checkpoint_dir(spark)
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    staged = rows.join(labels, on="comment_id", how="left").checkpoint()
+    staged = rows.checkpoint()
     for year in _batch_years(staged):
         target = f"{out_dir.rstrip('/')}/batch_year={year}"
         if is_committed(spark, target):
@@ -220,14 +232,8 @@ def collect_labelled_comments(rows: DataFrame, labels: DataFrame, out_dir: str,
 
 def labelled_comment_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole collector (select, cap, clean, score, vote, append) and return its rows."""
-    threads, comments = _threads(spark, tables_dir), _comments(spark, tables_dir)
-    selected = fo.select_daily_threads(threads)
-    capped = fo.capped_listing(comments, selected)
-    cleaned = fo.clean_comments(capped)
-    rows = fo.collection_rows(cleaned, capped, selected)
-    labels = fo.vote_labels(cleaned).select("comment_id", F.col("label").alias("comment_sentiment"))
     out = new_run_dir(spark, "labelled_comment_collection")
-    written = collect_labelled_comments(rows, labels, out)
+    written = collect_labelled_comments(labelled_rows(spark, tables_dir), out)
     return written.select(
         "id", "load_dt", "base_dt", "comment_content", "comment_sentiment", "comment_id",
         F.col("batch_year").cast("int").alias("batch_year"),

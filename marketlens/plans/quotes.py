@@ -58,7 +58,7 @@ def move_direction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def daily_move_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+def daily_move_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of exported changes per trading day.
 
     ``percentile_approx`` keeps a mergeable quantile summary per day (partial

@@ -94,21 +94,18 @@ def test_collection_resumes_without_repeats(spark, data_root, scratch):
 
 def test_labelled_collection_ids_are_gap_free_across_restarts(spark, data_root, scratch):
     d = f"{data_root}/sf0.01"
-    threads, comments = read_table(spark, d, "forum_threads"), read_table(spark, d, "forum_comments")
-    selected = fo.select_daily_threads(threads)
-    capped = fo.capped_listing(comments, selected)
-    cleaned = fo.clean_comments(capped)
-    rows = fo.collection_rows(cleaned, capped, selected)
-    labels = fo.vote_labels(cleaned).select("comment_id", F.col("label").alias("comment_sentiment"))
+    rows = forum_plans.labelled_rows(spark, d)
     out = f"{scratch}/labelled"
     first_year = min(r[0] for r in rows.select("batch_year").distinct().collect())
-    forum_plans.collect_labelled_comments(rows.filter(F.col("batch_year") == first_year), labels, out)
-    written = forum_plans.collect_labelled_comments(rows, labels, out)
+    forum_plans.collect_labelled_comments(rows.filter(F.col("batch_year") == first_year), out)
+    written = forum_plans.collect_labelled_comments(rows, out)
     ids = sorted(r.id for r in written.select("id").collect())
     assert ids == list(range(1, rows.count() + 1))
-    want = {r.comment_id: (r.comment_content, r.comment_sentiment) for r in rows.join(labels, "comment_id", "left").collect()}
+    want = {r.comment_id: (r.comment_content, r.comment_sentiment) for r in rows.collect()}
     got = {r.comment_id: (r.comment_content, r.comment_sentiment) for r in written.collect()}
     assert got == want
+    labels = {r.comment_id: r.label for r in forum_plans.comment_vote_labels(spark, d).collect()}
+    assert all(labels[c] == s for c, (_, s) in got.items())
 
 
 def test_full_refresh_restarts_after_a_stop(spark, data_root, scratch):
