@@ -100,14 +100,18 @@ def ratio_mean_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_ratio_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """OLS of the price on the eight ratios with an intercept, after mean imputation."""
-    terms = stats.ols_terms(ratio_mean_impute(spark, tables_dir), TARGET, MATCH_RATIOS)
+    """OLS of the price on the eight ratios with an intercept, after mean imputation.
+
+    The moments of the mean-imputed table are taken straight from the matched
+    table (see ``stats.ols_moments``), so the imputed rows are never built.
+    """
+    terms = stats.ols_terms(nearest_price_match(spark, tables_dir), TARGET, MATCH_RATIOS)
     return terms.drop("n_obs")
 
 
 def price_ratio_fit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall fit of the price-on-ratios regression."""
-    return stats.ols_fit_summary(ratio_mean_impute(spark, tables_dir), TARGET, MATCH_RATIOS)
+    return stats.ols_fit_summary(nearest_price_match(spark, tables_dir), TARGET, MATCH_RATIOS)
 
 
 STAT_COLUMNS = ("coef_val", "std_err", "t_stat", "p_val", "lower_95", "upper_95")
@@ -134,8 +138,7 @@ def per_company_price_regression(spark: SparkSession, tables_dir: str) -> DataFr
     """The price-on-ratios model fitted separately for each company, gaps filled
     with that company's own column means."""
     matched = nearest_price_match(spark, tables_dir)
-    filled = stats.impute_mean(matched, VARIABLES, group_by=["company_name"])
-    return stats.ols_terms(filled, TARGET, MATCH_RATIOS, group_by=["company_name"])
+    return stats.ols_terms(matched, TARGET, MATCH_RATIOS, group_by=["company_name"])
 
 
 # ----------------------------------------------------------------- oracle SQL

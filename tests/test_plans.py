@@ -28,7 +28,7 @@ JOBS = {
     "approx_daily_commenters": forum.approx_daily_commenters,
 }
 # Jobs that attach a one-row aggregate (means) to every row.
-ONE_ROW_ATTACH = {"ratio_mean_impute", "price_ratio_regression", "market_wide_yield_correlations"}
+ONE_ROW_ATTACH = {"ratio_mean_impute", "market_wide_yield_correlations"}
 PYTHON_ALLOWED = {"price_ratio_regression": "FlatMapGroupsInPandas", "comment_sentiment_scoring": "ArrowEvalPython"}
 
 
