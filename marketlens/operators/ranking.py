@@ -72,3 +72,8 @@ def top_n_per_group(
     """
     w = Window.partitionBy(*partition_by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n)
+
+
+def best_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep the first row of each group in ``order`` (rank 1), planned as a partial top-1."""
+    return top_n_per_group(df, keys, order, 1, name="_best_rank").drop("_best_rank")

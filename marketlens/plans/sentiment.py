@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import sentiment as se
+from marketlens.operators.tables import preview
 from marketlens.sources import read_table
 from marketlens.sources.sinks import append_table, ensure_database
 
@@ -39,7 +40,7 @@ def daily_positive_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_share_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` days of the daily share, in date order."""
-    return daily_positive_share(spark, tables_dir).orderBy("base_dt").limit(n)
+    return preview(daily_positive_share(spark, tables_dir), ["base_dt"], n)
 
 
 def labelled_comment_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.util import as_col
+from marketlens.operators.ranking import number_rows
 
 SEVEN_FIELD = ("date_text", "close_text", "open_text", "high_text", "low_text", "volume_text", "change_text")
 SIX_FIELD = ("date_text", "close_text", "open_text", "high_text", "low_text", "change_text")
@@ -38,15 +39,15 @@ def read_quote_exports(spark: SparkSession, path: str, has_volume: bool = True)
         .schema(_text_schema(names))
         .csv(path)
         .withColumn("file_name", F.col("_metadata.file_name"))
+        .withColumn("_file", F.col("_metadata.file_path"))
+        .withColumn("_block", F.col("_metadata.file_block_start"))
     )
     if not has_volume:
         raw = raw.withColumn("volume_text", F.lit(None).cast("string"))
-    # Lines are numbered within each file in file order; a file is read by one
-    # task unless it is split, so numbering follows the read order per file.
-    from marketlens.operators.ranking import number_rows
-
+    # Lines are numbered within each file in file order: by the start offset of
+    # the file split that holds them, then by read order inside the split.
     ordered = raw.withColumn("_pos", F.monotonically_increasing_id())
-    numbered = number_rows(ordered, [F.col("_pos")], partition_by=["file_name"], name="line_no")
+    numbered = number_rows(ordered, [F.col("_block"), F.col("_pos")], partition_by=["_file"], name="line_no")
     return numbered.select(
         "file_name",
         F.col("line_no").cast("int").alias("line_no"),
