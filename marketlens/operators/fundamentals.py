@@ -50,15 +50,18 @@ REPORTS_TYPE = "array<map<string,string>>"
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``top`` (the body's members as text), ``reports`` and ``usable``.
+    """Add ``reports``, ``usable`` and ``top`` (the body's members as text).
 
-    ``top`` is NULL when the body is not one JSON object; ``reports`` is NULL
-    unless ``quarterlyReports`` is a list.
+    Each body is parsed once into the report list, which is NULL unless
+    ``quarterlyReports`` is a list. Only bodies without usable reports (error
+    payloads, truncated text) are parsed again as a map of members, to tell a
+    provider message from malformed JSON; ``top`` is NULL when the body is not
+    one JSON object.
     """
-    top = F.from_json("body", "map<string,string>")
-    with_top = payloads.withColumn("top", top)
-    reports = F.from_json(F.col("top")["quarterlyReports"], REPORTS_TYPE)
-    return with_top.withColumn("reports", reports).withColumn("usable", F.col("reports").isNotNull())
+    reports = F.from_json("body", f"struct<quarterlyReports: {REPORTS_TYPE}>")["quarterlyReports"]
+    with_reports = payloads.withColumn("reports", reports).withColumn("usable", F.col("reports").isNotNull())
+    top = F.when(~F.col("usable"), F.from_json("body", "map<string,string>"))
+    return with_reports.withColumn("top", top)
 
 
 def flatten_reports(parsed: DataFrame) -> DataFrame:
