@@ -123,17 +123,26 @@ def regression_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reg.select("indpn_vrbl", *[fixed_point_text(c, 6).alias(c) for c in STAT_COLUMNS])
 
 
-def write_regression_report(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Print the missing-value profile, then save the six-decimal report as CSV (const first).
+def _in_term_order(df: DataFrame) -> DataFrame:
+    """Sort regression rows 'const' first, then the features in model order."""
+    terms = ["const", *MATCH_RATIOS]
+    return df.orderBy(F.array_position(F.array(*[F.lit(t) for t in terms]), F.col("indpn_vrbl")))
 
-    Returns the profile that was printed.
-    """
+
+def write_price_ratio_regression(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Print the missing values per column, then save the regression table as CSV
+    (const first). Returns the profile that was printed."""
     profile = ratio_null_profile(spark, tables_dir)
     profile.show(truncate=False)
-    write_csv(regression_report_text(spark, tables_dir), out_dir, single_file=True)
+    write_csv(_in_term_order(price_ratio_regression(spark, tables_dir)), out_dir, single_file=True)
     return profile
 
 
+def write_regression_report(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Save the six-decimal text report as CSV, const row first."""
+    write_csv(_in_term_order(regression_report_text(spark, tables_dir)), out_dir, single_file=True)
+
+
 def per_company_price_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price-on-ratios model fitted separately for each company, gaps filled
     with that company's own column means."""
