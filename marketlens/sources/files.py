@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.functions.util import as_col
 from marketlens.operators.ranking import number_rows
 
 SEVEN_FIELD = ("date_text", "close_text", "open_text", "high_text", "low_text", "volume_text", "change_text")
@@ -143,10 +142,3 @@ def read_thread_comments(spark: SparkSession, path: str) -> DataFrame:
             F.col("_c.body").alias("body"),
         )
     )
-
-
-def with_file_symbol(df: DataFrame, file_col="file_name") -> DataFrame:
-    """Add the symbol taken from a file name column."""
-    from marketlens.functions import file_stem_symbol
-
-    return df.withColumn("symbol", file_stem_symbol(as_col(file_col)))

@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import math
 
-from pyspark.sql import functions as F
 
 from marketlens.operators import fundamentals as fu
 from marketlens.operators import quotes as q

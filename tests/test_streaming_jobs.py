@@ -1,6 +1,5 @@
 """Streaming ingests end equal to the batch jobs; resumable jobs neither repeat nor lose rows."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 
