@@ -95,9 +95,9 @@ def latest_versions(comments: DataFrame, columns: Sequence[str] = VERSION_COLUMN
     )
 
 
-def _thread_versions(comments: DataFrame, selected: DataFrame) -> DataFrame:
+def _thread_versions(comments: DataFrame, selected: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     wanted = comments.join(selected.select("thread_id"), on="thread_id", how="left_semi")
-    return latest_versions(wanted, ("comment_id", "thread_id", "position", "body"))
+    return latest_versions(wanted, ("comment_id", "thread_id", "position", "body", *extra))
 
 
 def listing_order() -> list[Column]:
@@ -112,11 +112,16 @@ def comment_listing(comments: DataFrame, selected: DataFrame) -> DataFrame:
     return ranked.select("comment_id", "thread_id", "position", F.col("listing_rank").cast("int").alias("listing_rank"), "body")
 
 
-def capped_listing(comments: DataFrame, selected: DataFrame, cap: int = COMMENT_CAP) -> DataFrame:
-    """The first ``cap`` comments of each selected thread in listing order (stubs excluded)."""
-    kept = _thread_versions(comments, selected).filter(F.col("body").isNotNull())
+def capped_listing(comments: DataFrame, selected: DataFrame, cap: int = COMMENT_CAP, extra: Sequence[str] = ()) -> DataFrame:
+    """The first ``cap`` comments of each selected thread in listing order (stubs excluded).
+
+    ``extra`` carries further columns of the kept version (e.g. created_utc).
+    """
+    kept = _thread_versions(comments, selected, extra).filter(F.col("body").isNotNull())
     top = top_n_per_group(kept, ["thread_id"], listing_order(), cap, name="listing_rank")
-    return top.select("comment_id", "thread_id", "position", F.col("listing_rank").cast("int").alias("listing_rank"), "body")
+    return top.select(
+        "comment_id", "thread_id", "position", F.col("listing_rank").cast("int").alias("listing_rank"), "body", *extra
+    )
 
 
 def clean_text(body: Column) -> Column:

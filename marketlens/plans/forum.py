@@ -108,6 +108,27 @@ def forum_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("forum", "base_dt", "comments", positive_share("_pos", "_lab").alias("positive_percentage"))
 
 
+def thread_sentiment_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per selected daily thread and UTC hour of comment creation (0-23): collected
+    comments and the share voted positive, to see sentiment swing within a day."""
+    threads, comments = _threads(spark, tables_dir), _comments(spark, tables_dir)
+    selected = fo.select_daily_threads(threads)
+    capped = fo.capped_listing(comments, selected, extra=["created_utc"])
+    cleaned = fo.clean_comments(capped, keep=["created_utc"])
+    voted = fo.vote_labels(cleaned, keep=["thread_id", "created_utc"])
+    hour = F.floor(F.pmod(F.col("created_utc"), F.lit(86400)) / 3600).cast("int").alias("comment_hour")
+    counts = voted.join(selected.select("thread_id", "forum", "base_dt"), on="thread_id", how="inner").groupBy(
+        "forum", "thread_id", "base_dt", hour
+    ).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("label") == "positive").alias("_pos"),
+        F.count("label").alias("_lab"),
+    )
+    return counts.select(
+        "forum", "thread_id", "base_dt", "comment_hour", "comments", positive_share("_pos", "_lab").alias("positive_percentage")
+    )
+
+
 def daily_thread_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per selected thread: distinct comments, stubs, commenters and comment time range."""
     return fo.thread_activity(_comments(spark, tables_dir), daily_thread_selection(spark, tables_dir))
@@ -372,3 +393,19 @@ ORPHAN_COMMENT_REPORT_SQL = """
 SELECT thread_id, count(*) AS row_count, count(DISTINCT comment_id) AS comments,
   min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
 FROM forum_comments WHERE thread_id NOT IN (SELECT thread_id FROM forum_threads) GROUP BY thread_id"""
+
+# Positive share per thread and hour of comment creation.
+THREAD_SENTIMENT_BY_HOUR_SQL = (
+    "WITH " + FORUM_CTE + """,
+r AS (
+  SELECT s.forum, s.thread_id, s.base_dt, CAST(floor((v.created_utc % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS comment_hour,
+    CASE WHEN vo.mean_score >= 0.5 THEN 'positive' WHEN vo.mean_score IS NOT NULL THEN 'negative' END AS label
+  FROM cap c JOIN vers v ON v.comment_id = c.comment_id JOIN sel s ON s.thread_id = c.thread_id
+  JOIN votes vo ON vo.comment_id = c.comment_id
+)
+SELECT forum, thread_id, base_dt, comment_hour, count(*) AS comments,
+  CASE WHEN count(label) > 0 THEN
+    CAST((count(*) FILTER (WHERE label = 'positive') * 20000 + count(label)) // (2 * count(label)) AS DECIMAL(20,0)) / 100
+  END::DECIMAL(5,2) AS positive_percentage
+FROM r GROUP BY 1, 2, 3, 4"""
+)
