@@ -94,9 +94,11 @@ def next_date_match(
 ) -> DataFrame:
     """Pair each left row with the first right row strictly after its date (no key).
 
-    Both sides are per-date series (one row per calendar day at most), so the
-    single ordered pass handles a bounded number of rows. Left rows with no
-    later right row are dropped.
+    Rows are partitioned by calendar year, so each window holds at most a year
+    of dates from each side. A left row with no later right row in its own
+    year takes the first right row of the nearest later year, read from a
+    table with one row per year. Left rows with no later right row are dropped.
+    Right rows must be unique per date.
     """
     lcols = left.columns
     lk = left.select("*", F.col(left_date).alias("_nx_date"), F.lit(0).alias("_nx_side")).filter(
@@ -107,17 +109,30 @@ def next_date_match(
         F.struct(F.col(right_date).alias("_d"), *[F.col(v) for v in right_values]).alias("_nx_r"),
         F.lit(1).alias("_nx_side"),
     ).filter(F.col("_nx_date").isNotNull())
-    both = lk.unionByName(rk, allowMissingColumns=True)
+    both = lk.unionByName(rk, allowMissingColumns=True).withColumn("_nx_year", F.year("_nx_date"))
     # Descending dates with left rows first on a shared date: the last right row
     # seen before a left row is the earliest one strictly after it.
-    w = Window.orderBy(F.col("_nx_date").desc(), F.col("_nx_side").asc()).rowsBetween(
+    w = Window.partitionBy("_nx_year").orderBy(F.col("_nx_date").desc(), F.col("_nx_side").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    marked = both.select("*", F.last("_nx_r", ignorenulls=True).over(w).alias("_nx_pick")).filter(
-        (F.col("_nx_side") == 0) & F.col("_nx_pick").isNotNull()
+    in_year = both.select("*", F.last("_nx_r", ignorenulls=True).over(w).alias("_nx_pick")).filter(F.col("_nx_side") == 0)
+    # One row per calendar year: the year's first right row, or a year that
+    # needs one. Ordered by year descending (left years first on a tie), the
+    # last right row seen before a year is the first one of a later year.
+    firsts = rk.groupBy(F.year("_nx_date").alias("_nx_year")).agg(F.min("_nx_r").alias("_nx_first"), F.lit(1).alias("_nx_side"))
+    needs = in_year.select("_nx_year").distinct().select("_nx_year", F.lit(0).alias("_nx_side"))
+    later = Window.orderBy(F.col("_nx_year").desc(), F.col("_nx_side").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    resolved = (
+        needs.unionByName(firsts, allowMissingColumns=True)
+        .select("_nx_year", "_nx_side", F.last("_nx_first", ignorenulls=True).over(later).alias("_nx_after"))
+        .filter(F.col("_nx_side") == 0)
+        .drop("_nx_side")
     )
+    marked = in_year.join(resolved, on="_nx_year", how="left").select(
+        "*", F.coalesce("_nx_pick", "_nx_after").alias("_nx_best")
+    ).filter(F.col("_nx_best").isNotNull())
     return marked.select(
-        *lcols, F.col("_nx_pick._d").alias(matched_date), *[F.col(f"_nx_pick.{v}").alias(v) for v in right_values]
+        *lcols, F.col("_nx_best._d").alias(matched_date), *[F.col(f"_nx_best.{v}").alias(v) for v in right_values]
     )
 
 

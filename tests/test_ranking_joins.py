@@ -93,3 +93,15 @@ def test_align_on_spine_keeps_spine_dates_only(spark):
     df = spark.createDataFrame(rows, "k string, d date, v double")
     got = sorted(tuple(r) for r in align_on_spine(df, "k", "d", "v", "s", ["s", "a"], ["s_v", "a_v"]).collect())
     assert got == [(D(2024, 1, 1), 1.0, 2.0), (D(2024, 1, 3), 4.0, None)]
+
+
+def test_next_date_match_across_years_against_brute_force(spark):
+    rnd = random.Random(1)
+    start = dt.date(2022, 1, 1)
+    left = sorted({start + dt.timedelta(days=rnd.randint(0, 1100)) for _ in range(400)})
+    right = sorted({start + dt.timedelta(days=rnd.randint(30, 1000)) for _ in range(60)}) + [dt.date(2025, 6, 1)]
+    L = spark.createDataFrame([(d,) for d in left], "d date")
+    R = spark.createDataFrame([(d, float(i)) for i, d in enumerate(right)], "t date, v double")
+    got = sorted((r.d, r.m) for r in next_date_match(L, "d", R, "t", ["v"], matched_date="m").collect())
+    want = sorted((d, min(t for t in right if t > d)) for d in left if any(t > d for t in right))
+    assert got == want
