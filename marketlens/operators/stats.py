@@ -168,9 +168,9 @@ def ols_moments(df: DataFrame, target: str, features: Sequence[str], group_by: S
     where both are present, centred on each column's mean over all its values:
     regr_sxy + n_pairs·(pair mean of i − mean of i)(pair mean of j − mean of j).
     Complete data is unchanged. Returns the group's row count ``_n``, the value
-    count ``_k`` and mean ``_m`` of column i (from the diagonal pair), and the
-    population co-moment ``_c``; one narrow aggregation over the pairs in long
-    form, aggregated partially on the map side, plus one for column means.
+    count ``_k`` and mean ``_m`` of column i, and the population co-moment
+    ``_c``: one narrow aggregation over the pairs in long form, aggregated
+    partially on the map side.
     """
     cols = [target, *features]
     pairs = []
@@ -178,21 +178,20 @@ def ols_moments(df: DataFrame, target: str, features: Sequence[str], group_by: S
         for j in range(i, len(cols)):
             pairs.append(F.struct(F.lit(i).alias("_i"), F.lit(j).alias("_j"), _d(cols[i]).alias("_a"), _d(cols[j]).alias("_b")))
     long = df.select(*group_by, F.explode(F.array(*pairs)).alias("_p")).select(*group_by, "_p.*")
+    # Every input row lands in every pair's group, so avg(_a) and avg(_b) there
+    # are the means of columns i and j over all their values.
     per_pair = long.groupBy(*group_by, "_i", "_j").agg(
         F.count(F.lit(1)).alias("_n"),
+        F.count("_a").alias("_k"),
+        F.avg("_a").alias("_m"),
+        F.avg("_b").alias("_mj"),
         F.regr_count("_b", "_a").alias("_np"),
         F.regr_sxy("_b", "_a").alias("_sp"),
         F.regr_avgx("_b", "_a").alias("_ai"),
         F.regr_avgy("_b", "_a").alias("_aj"),
     )
-    diag = per_pair.filter(F.col("_i") == F.col("_j")).select(
-        *group_by, F.col("_i").alias("_col"), F.col("_np").alias("_k"), F.col("_ai").alias("_mean")
-    )
-    mi = diag.select(*group_by, F.col("_col").alias("_i"), F.col("_k"), F.col("_mean").alias("_m"))
-    mj = diag.select(*group_by, F.col("_col").alias("_j"), F.col("_mean").alias("_mj"))
-    joined = per_pair.join(mi, on=[*group_by, "_i"], how="left").join(mj, on=[*group_by, "_j"], how="left")
     comoment = F.col("_sp") + F.col("_np") * (F.col("_ai") - F.col("_m")) * (F.col("_aj") - F.col("_mj"))
-    return joined.select(
+    return per_pair.select(
         *group_by, "_i", "_j", "_n", "_k", "_m",
         F.when(F.col("_np") > 0, comoment / F.col("_n")).alias("_c"),
     )
