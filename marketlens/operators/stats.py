@@ -86,14 +86,10 @@ def correlate_with(df: DataFrame, target: str, variables: Sequence[str], group_b
 def correlation_matrix(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     """All ordered pairs of variables with paired row counts and Pearson coefficients.
 
-    Each unordered pair is aggregated once, then mirrored.
+    Every ordered pair is one group of a single aggregation, so the matrix is
+    symmetric by construction and the plan reads the input once.
     """
-    pairs = [(a, variables[j]) for i, a in enumerate(variables) for j in range(i, len(variables))]
-    half = _pair_stats(df, pairs, ())
-    mirrored = half.filter(F.col("variable_1") != F.col("variable_2")).select(
-        F.col("variable_2").alias("variable_1"), F.col("variable_1").alias("variable_2"), "paired_rows", "correlation"
-    )
-    return half.unionByName(mirrored)
+    return _pair_stats(df, [(a, b) for a in variables for b in variables], ())
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@ daily positive-comment share joined to market and volatility closes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import stats
@@ -120,19 +120,23 @@ def market_wide_yield_correlations(spark: SparkSession, tables_dir: str) -> Data
     return per.select("symbol", F.explode(F.array(*rows)).alias("_r")).select("symbol", "_r.*")
 
 
-def _closes(typed: DataFrame, symbol: str, name: str) -> DataFrame:
-    return typed.filter(F.col("symbol") == symbol).select("base_dt", F.col("closing_price").alias(name))
-
-
 def market_sentiment_panel(spark: SparkSession, tables_dir: str, share: DataFrame | None = None) -> DataFrame:
-    """Two US equity closes and the daily positive share on dates present in all three."""
-    typed = typed_quote_load(spark, tables_dir)
+    """Two US equity closes and the daily positive share on dates present in all three.
+
+    Both closes come from one pivot aggregation of the typed table by date.
+    """
+    typed = typed_quote_load(spark, tables_dir).filter(F.col("symbol").isin([NASDAQ, SPY]))
     share = share if share is not None else daily_positive_share(spark, tables_dir)
-    return (
-        _closes(typed, NASDAQ, "nasdaq_closing_price")
-        .join(_closes(typed, SPY, "spy_closing_price"), on="base_dt", how="inner")
-        .join(share, on="base_dt", how="inner")
-        .select("base_dt", "nasdaq_closing_price", "spy_closing_price", "positive_percentage")
+    closes = (
+        typed.groupBy("base_dt")
+        .agg(
+            F.max(F.when(F.col("symbol") == NASDAQ, F.col("closing_price"))).alias("nasdaq_closing_price"),
+            F.max(F.when(F.col("symbol") == SPY, F.col("closing_price"))).alias("spy_closing_price"),
+        )
+        .filter(F.col("nasdaq_closing_price").isNotNull() & F.col("spy_closing_price").isNotNull())
+    )
+    return closes.join(share, on="base_dt", how="inner").select(
+        "base_dt", "nasdaq_closing_price", "spy_closing_price", "positive_percentage"
     )
 
 
@@ -157,23 +161,24 @@ def store_sentiment_panels(spark: SparkSession, tables_dir: str, database: str =
     return market, vol
 
 
-def _pair_stats(df: DataFrame, series: str, close: str) -> DataFrame:
-    return df.agg(
-        F.lit(series).alias("series"),
-        stats.paired_count(close, "positive_percentage").alias("paired_days"),
-        stats.pearson(close, "positive_percentage").alias("correlation"),
-    )
-
-
 def sentiment_panel_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of the daily share with the two equity closes and the volatility close."""
     share = daily_positive_share(spark, tables_dir)
     market = market_sentiment_panel(spark, tables_dir, share)
     vol = volatility_sentiment_panel(spark, tables_dir, share)
+
+    def stat(series: str, close: str) -> Column:
+        return F.struct(
+            F.lit(series).alias("series"),
+            stats.paired_count(close, "positive_percentage").alias("paired_days"),
+            stats.pearson(close, "positive_percentage").alias("correlation"),
+        )
+
+    equities = market.agg(F.array(stat("nasdaq", "nasdaq_closing_price"), stat("spy", "spy_closing_price")).alias("_r"))
     return (
-        _pair_stats(market, "nasdaq", "nasdaq_closing_price")
-        .unionByName(_pair_stats(market, "spy", "spy_closing_price"))
-        .unionByName(_pair_stats(vol, "vix", "vix_closing_price"))
+        equities.select(F.explode("_r").alias("_s"))
+        .select("_s.*")
+        .unionByName(vol.agg(stat("vix", "vix_closing_price").alias("_s")).select("_s.*"))
     )
 
 
