@@ -105,3 +105,22 @@ def test_next_date_match_across_years_against_brute_force(spark):
     got = sorted((r.d, r.m) for r in next_date_match(L, "d", R, "t", ["v"], matched_date="m").collect())
     want = sorted((d, min(t for t in right if t > d)) for d in left if any(t > d for t in right))
     assert got == want
+
+
+def test_number_rows_spreads_a_hot_group_over_tasks(spark):
+    # 90% of the rows share one group; the numbering sort must still split it.
+    # Partition coalescing is switched off so this small input keeps the
+    # partition layout a large one would have.
+    rows = [("hot", i % 1000, i) for i in range(9000)] + [(f"g{i}", 0, 100000 + i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "g string, pos int, id long").repartition(8)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        numbered = number_rows(df, [F.col("pos"), F.col("id")], partition_by=["g"], name="rn")
+        tasks = numbered.filter("g = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+        ranks = sorted(r.rn for r in numbered.filter("g = 'hot'").select("rn").collect())
+    finally:
+        spark.conf.set(key, before)
+    assert tasks > 1
+    assert ranks == list(range(1, 9001))
