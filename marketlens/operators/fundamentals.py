@@ -2,9 +2,10 @@
 
 A landed payload is the provider's JSON text for one company and statement kind.
 Usable payloads hold a ``quarterlyReports`` list (newest first) of objects whose
-amounts are strings. JSON is parsed inside the JVM with ``from_json``; the body
-is read as a map first so that error payloads (``{"Note": ...}``) and truncated
-text can be told apart and set aside instead of failing the run.
+amounts are strings. JSON is parsed inside the JVM with ``from_json``: each
+body once into its report list, and only bodies without usable reports a
+second time as a map of members, so that error payloads (``{"Note": ...}``)
+and truncated text can be told apart and set aside instead of failing the run.
 """
 
 from __future__ import annotations
