@@ -117,3 +117,19 @@ def test_full_refresh_restarts_after_a_stop(spark, data_root, scratch):
     assert all(not r.written for r in second if r.stage in done)
     assert all(r.written for r in second if r.stage not in done)
     assert len(second) == len(refresh.stages(out))
+
+
+def test_sentiment_stream_restart_counts_each_line_once(spark, data_root, scratch):
+    d = f"{data_root}/odd"
+    lines = read_table(spark, d, "labelled_comments")
+    first, late = lines.randomSplit([0.7, 0.3], seed=4)
+    src = f"{scratch}/src"
+    first.coalesce(1).write.parquet(f"{src}/a0")
+    stream = ingest.file_stream(spark, f"{src}/*", "*.parquet", lines.schema, max_files=1)
+    ingest.ingest_daily_sentiment(stream, f"{scratch}/t", f"{scratch}/ckpt")
+    # Lines for dates already counted arrive after a restart from the checkpoint.
+    late.coalesce(1).write.parquet(f"{src}/b0")
+    stream = ingest.file_stream(spark, f"{src}/*", "*.parquet", lines.schema, max_files=1)
+    ingest.ingest_daily_sentiment(stream, f"{scratch}/t", f"{scratch}/ckpt")
+    got = ingest.read_daily_share(spark, f"{scratch}/t")
+    assert _rows(got) == _rows(se.daily_positive_share(se.load_labelled(lines)))
