@@ -3,9 +3,10 @@
 Sources are file streams over landed Parquet, in any order and any split into
 files. Each ingest keeps exactly the state its result needs (the best line per
 symbol and day, the latest version per comment, positive and labelled counts
-per day), checkpoints it, and upserts each micro-batch into a table, so the
-final table equals the batch job over the same input and a restart neither
-loses nor repeats input.
+per day), checkpoints it, and upserts each micro-batch into a table by
+rewriting only the table partitions the batch touches, so the final table
+equals the batch job over the same input and a restart neither loses nor
+repeats input.
 """
 
 from __future__ import annotations
@@ -17,7 +18,13 @@ from marketlens.operators import forum as fo
 from marketlens.operators import quotes as q
 from marketlens.operators import sentiment as se
 from marketlens.sources.tables import table_path
-from marketlens.streaming.versioned import read_latest, upsert_version
+from marketlens.streaming.partitioned import hash_bucket, read_table, upsert
+
+
+# Buckets of the upserted tables: prices by symbol (an export file touches one
+# bucket), comments by comment id; daily counts are bucketed by month.
+PRICE_BUCKETS = 64
+COMMENT_BUCKETS = 64
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int | None = None) -> DataFrame:
@@ -63,17 +70,17 @@ def ingest_quotes(lines: DataFrame, usd_rates: DataFrame, table_root: str, check
     )
     rates = q.rates_by_symbol(usd_rates)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         priced = batch.join(rates, on="symbol", how="left").select(
             "symbol", "base_date", "line_no", "close", q.usd_close(F.col("close"), F.col("usd_per_unit")).alias("stock_price")
         )
-        upsert_version(priced, table_root, batch_id, _merge_prices)
+        upsert(priced, table_root, lambda df: hash_bucket("symbol", PRICE_BUCKETS), _merge_prices)
 
-    return _run(best.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
+    return _run(best.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, once)
 
 
 def read_price_table(spark: SparkSession, table_root: str) -> DataFrame:
-    t = read_latest(spark, table_root)
+    t = read_table(spark, table_root)
     if t is None:
         return spark.createDataFrame([], "company_name string, base_date date, stock_price double")
     return t.select(F.col("symbol").alias("company_name"), "base_date", "stock_price")
@@ -96,14 +103,14 @@ def ingest_comments(comments: DataFrame, table_root: str, checkpoint: str, once:
     version arriving after a newer one never replaces it.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(fo.latest_versions(batch, COMMENT_COLUMNS), table_root, batch_id, _merge_latest)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert(fo.latest_versions(batch, COMMENT_COLUMNS), table_root, lambda df: hash_bucket("comment_id", COMMENT_BUCKETS), _merge_latest)
 
-    return _run(comments.select(*COMMENT_COLUMNS).writeStream.foreachBatch(upsert), checkpoint, once)
+    return _run(comments.select(*COMMENT_COLUMNS).writeStream.foreachBatch(write_batch), checkpoint, once)
 
 
 def read_comment_table(spark: SparkSession, table_root: str, schema) -> DataFrame:
-    t = read_latest(spark, table_root)
+    t = read_table(spark, table_root)
     return t.select(*COMMENT_COLUMNS) if t is not None else spark.createDataFrame([], schema).select(*COMMENT_COLUMNS)
 
 
@@ -128,14 +135,14 @@ def ingest_daily_sentiment(lines: DataFrame, table_root: str, checkpoint: str, o
         F.count("comment_sentiment").alias("labelled"),
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch, table_root, batch_id, _replace_counts)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, table_root, lambda df: F.date_format("base_dt", "yyyyMM").cast("int"), _replace_counts)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, once)
 
 
 def read_daily_share(spark: SparkSession, table_root: str) -> DataFrame:
-    t = read_latest(spark, table_root)
+    t = read_table(spark, table_root)
     if t is None:
         return spark.createDataFrame([], "base_dt date, positive_percentage decimal(5,2)")
     return se.share_from_counts(t)

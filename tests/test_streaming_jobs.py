@@ -1,5 +1,8 @@
 """Streaming ingests end equal to the batch jobs; resumable jobs neither repeat nor lose rows."""
 
+import glob
+import os
+
 
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from marketlens.plans import forum as forum_plans
 from marketlens.plans import refresh
 from marketlens.sources import read_table
 from marketlens.streaming import ingest
-from marketlens.streaming.versioned import read_latest, upsert_version
+from marketlens.streaming.partitioned import hash_bucket, read_table as read_upserted, upsert
 
 
 def _rows(df):
@@ -67,15 +70,20 @@ def test_sentiment_stream_equals_batch(spark, data_root, scratch):
     assert _rows(got) == _rows(se.daily_positive_share(se.load_labelled(lines)))
 
 
-def test_versioned_upsert_replay_is_idempotent(spark, scratch):
+def test_partitioned_upsert_touches_only_its_buckets_and_replays_safely(spark, scratch):
     root = f"{scratch}/t"
     merge = lambda cur, upd: cur.join(upd.select("k"), "k", "left_anti").unionByName(upd)
-    a = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
-    b = spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string")
-    upsert_version(a, root, 0, merge)
-    upsert_version(b, root, 1, merge)
-    upsert_version(b, root, 1, merge)  # replay after a restart
-    assert _rows(read_latest(spark, root)) == [(1, "a"), (2, "c"), (3, "d")]
+    bucket = lambda df: F.col("k") % 4
+    a = spark.createDataFrame([(k, "a") for k in range(8)], "k int, v string")
+    b = spark.createDataFrame([(1, "b"), (5, "b"), (9, "b")], "k int, v string")
+    upsert(a, root, bucket, merge)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/bucket=*")}
+    upsert(b, root, bucket, merge)
+    upsert(b, root, bucket, merge)  # replay after a restart
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/bucket=*")}
+    assert _rows(read_upserted(spark, root)) == sorted([(k, "b" if k in (1, 5) else "a") for k in range(8)] + [(9, "b")])
+    untouched = [p for p in before if not p.endswith("bucket=1")]
+    assert all(before[p] == after[p] for p in untouched)
 
 
 def test_collection_resumes_without_repeats(spark, data_root, scratch):
