@@ -181,42 +181,83 @@ def line_items(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _avg_assets(neighbour) -> F.Column:
-    return (F.col("tot_ast") + neighbour) / 2
+def adjacent_average(col: str, by: str, order: str, neighbour: str = "next") -> F.Column:
+    """Mean of ``col`` and the adjacent row's ``col`` within ``by`` ordered by ``order``.
+
+    ``neighbour='next'`` uses the next newer row (NULL on each group's newest
+    row); ``'previous'`` the next older one, the textbook form. The window is
+    per group, whose rows are bounded by the number of quarters reported.
+    """
+    w = Window.partitionBy(by).orderBy(order)
+    if neighbour == "next":
+        other = F.lead(col).over(w)
+    elif neighbour == "previous":
+        other = F.lag(col).over(w)
+    else:
+        raise ValueError(f"unknown neighbour {neighbour!r}")
+    return (F.col(col) + other) / 2
+
+
+def balance_sheet_ratios() -> list[F.Column]:
+    """Debt, current, quick (current less inventory), capital and retained-earnings ratios."""
+    return [
+        safe_div("tot_lblts", "tot_ast").alias("debt_rt"),
+        safe_div("tot_crrt_ast", "tot_crrt_lblts").alias("crrt_rt"),
+        safe_div(F.col("tot_crrt_ast") - F.col("inv_stock"), F.col("tot_crrt_lblts")).alias("smpl_crrt_rt"),
+        safe_div("tot_cptl", "tot_ast").alias("cptl_rt"),
+        safe_div("rtnd_ernng", "tot_ast").alias("tot_ast_rtnd_ernng_rt"),
+    ]
+
+
+def interest_coverage() -> F.Column:
+    """Operating income over interest expense; signs are kept."""
+    return safe_div("oprtn_prft", "intrs_expns").alias("intrs_cvrg_rt")
+
+
+def turnover_ratios(neighbour: str = "next") -> list[F.Column]:
+    """Revenue over average assets (with the adjacent quarter) and over working capital."""
+    avg_assets = adjacent_average("tot_ast", "company_name", "base_dt", neighbour)
+    return [
+        safe_div(F.col("tot_revenue"), avg_assets).alias("ast_trn_rt"),
+        safe_div(F.col("tot_revenue"), F.col("tot_crrt_ast") - F.col("tot_crrt_lblts")).alias("opr_ast_trn_rt"),
+    ]
 
 
-def financial_ratios(items: DataFrame) -> DataFrame:
+def financial_ratios(items: DataFrame, neighbour: str = "next") -> DataFrame:
     """Eight ratios per company quarter, then the ten line items.
 
     Asset turnover averages this quarter's assets with the next newer quarter's
-    (NULL on each company's newest quarter). Any NULL operand or zero
-    denominator gives NULL. The neighbour window is per company, whose rows are
-    bounded by the number of quarters reported.
+    by default (NULL on each company's newest quarter). Any NULL operand or zero
+    denominator gives NULL.
     """
-    newer = F.lead("tot_ast").over(Window.partitionBy("company_name").orderBy("base_dt"))
     return items.select(
         "company_name",
         "base_dt",
-        safe_div("tot_lblts", "tot_ast").alias("debt_rt"),
-        safe_div("tot_crrt_ast", "tot_crrt_lblts").alias("crrt_rt"),
-        safe_div(F.col("tot_crrt_ast") - F.col("inv_stock"), F.col("tot_crrt_lblts")).alias("smpl_crrt_rt"),
-        safe_div("tot_cptl", "tot_ast").alias("cptl_rt"),
-        safe_div("rtnd_ernng", "tot_ast").alias("tot_ast_rtnd_ernng_rt"),
-        safe_div("oprtn_prft", "intrs_expns").alias("intrs_cvrg_rt"),
-        safe_div(F.col("tot_revenue"), _avg_assets(newer)).alias("ast_trn_rt"),
-        safe_div(F.col("tot_revenue"), F.col("tot_crrt_ast") - F.col("tot_crrt_lblts")).alias("opr_ast_trn_rt"),
+        *balance_sheet_ratios(),
+        interest_coverage(),
+        *turnover_ratios(neighbour),
         *LINE_ITEMS,
     )
 
 
 def asset_turnover_both(items: DataFrame) -> DataFrame:
     """Asset turnover with the next newer quarter and with the previous (textbook) quarter."""
-    w = Window.partitionBy("company_name").orderBy("base_dt")
-    return items.select(
-        "company_name",
-        "base_dt",
-        safe_div(F.col("tot_revenue"), _avg_assets(F.lead("tot_ast").over(w))).alias("ast_trn_rt"),
-        safe_div(F.col("tot_revenue"), _avg_assets(F.lag("tot_ast").over(w))).alias("ast_trn_prev_rt"),
+    nxt = turnover_ratios("next")[0]
+    prev = safe_div(F.col("tot_revenue"), adjacent_average("tot_ast", "company_name", "base_dt", "previous"))
+    return items.select("company_name", "base_dt", nxt, prev.alias("ast_trn_prev_rt"))
+
+
+def coerce_statements(df: DataFrame, date_col: str = "fiscalDateEnding") -> DataFrame:
+    """Parse the fiscal date (yyyy-MM-dd) and make every other column numeric.
+
+    Text that is not a number ('None', '-', junk) becomes NULL; scientific
+    notation is read.
+    """
+    return df.select(
+        *[
+            F.try_to_date(F.col(c), "yyyy-MM-dd").alias(c) if c == date_col else parse_amount(F.col(c)).alias(c)
+            for c in df.columns
+        ]
     )
 
 

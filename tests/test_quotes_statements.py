@@ -155,3 +155,9 @@ def test_revision_report_compares_the_two_newest_fetches(spark):
     parsed = fu.parse_payloads(spark.createDataFrame(rows, PAYLOAD_SCHEMA))
     got = [tuple(r) for r in fu.revisions(fu.flatten_reports(parsed)).collect()]
     assert got == [("Velmo", "BALANCE_SHEET", dt.date(2024, 3, 31), 3, 2, 1, ["totalAssets"])]
+
+
+def test_coerce_statements(spark):
+    df = spark.createDataFrame([("2024-03-31", "1.9511E+11", "None"), ("bad", "-", "12")], "fiscalDateEnding string, a string, b string")
+    got = [tuple(r) for r in fu.coerce_statements(df).collect()]
+    assert got == [(dt.date(2024, 3, 31), 1.9511e11, None), (None, None, 12.0)]
