@@ -108,8 +108,10 @@ def impute_mean(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] =
     """Replace NULLs in ``columns`` by the mean of the column's non-null values.
 
     Whole-table means are one aggregated row joined to every row (a one-row
-    broadcast); per-group means join on the group key. A column with no values
-    stays NULL.
+    broadcast). The means come from the same plan as the rows, so Spark reuses
+    its exchanges and the upstream work runs once; a scalar subquery would run
+    it a second time. Per-group means join on the group key. A column with no
+    values stays NULL.
     """
     means = df.groupBy(*group_by).agg(*[F.avg(_d(c)).alias(f"_mean_{c}") for c in columns])
     if group_by:
@@ -123,7 +125,7 @@ def impute_mean(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] =
 
 
 def attach_means(df: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Put each column's whole-table mean of non-null values on every row."""
+    """Put each column's whole-table mean of non-null values on every row (a one-row broadcast)."""
     means = df.agg(*[F.avg(_d(c)).alias(n) for c, n in zip(columns, names)])
     return df.crossJoin(F.broadcast(means))
 
