@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import checkpoint_dir
+
 
 def number_rows(
     df: DataFrame,
@@ -27,14 +29,21 @@ def number_rows(
     Equal to ``row_number().over(Window.partitionBy(*partition_by).orderBy(*order))``.
     Rows tied on every order column receive their numbers in any order among
     themselves, as with a window. The work is spread evenly whatever the group
-    sizes, and no data passes through the Spark driver.
+    sizes, and no data passes through the Spark driver. The sorted input is
+    checkpointed (a reliable checkpoint in the session's checkpoint folder).
     """
     part = list(partition_by)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    checkpoint_dir(df.sparkSession)
+    # The sorted rows are tagged with their partition and position and
+    # checkpointed once, so the partition summary and the final join read the
+    # same rows whatever partitioning adaptive execution picks for each read,
+    # and a lost executor cannot renumber a recomputed partition.
     keyed = (
         df.orderBy(*[F.col(c) for c in part], *order_cols)
         .withColumn("_ml_pid", F.spark_partition_id())
         .withColumn("_ml_idx", F.monotonically_increasing_id())
+        .checkpoint()
     )
     spans = keyed.groupBy("_ml_pid", *part).agg(
         F.min("_ml_idx").alias("_ml_first"), F.count(F.lit(1)).alias("_ml_n")

@@ -59,6 +59,7 @@ def test_scans_read_only_needed_columns(spark, data_root):
 
 def test_listing_has_no_window_over_a_whole_thread(spark, data_root):
     plan = _plan(spark, forum.thread_comment_listing, f"{data_root}/sf0.001")
-    # Ranks come from a range-partitioned sort, not a window partitioned by thread.
-    assert "rangepartitioning" in plan.lower()
+    # Ranks come from the checkpointed, range-sorted numbering (partition and
+    # position tags), not from a window partitioned by thread.
+    assert "_ml_pid" in plan and "_ml_idx" in plan
     assert not re.search(r"Window \[row_number\(\)[^\n]*partitionBy=\[thread_id", plan)
