@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from marketlens.operators import stats
 from marketlens.operators.joins import align_on_spine, next_date_match
 from marketlens.operators.ranking import number_rows
-from marketlens.plans.quotes import TYPED_LINES_CTE, EXPORT_LINES_CTE, daily_move_export, typed_quote_load
+from marketlens.operators.sentiment import positive_share
+from marketlens.plans.forum import FORUM_CTE, labelled_rows
+from marketlens.plans.quotes import TYPED_LINES_CTE, EXPORT_LINES_CTE, daily_move_export, typed_quote_load, usd_price_export
 from marketlens.plans.sentiment import LABELLED_CTE, daily_positive_share
 from marketlens.plans.volatility import INDEX_CTE, volatility_table_rename
 from marketlens.sources.sinks import ensure_database, rebuild_table, stage_table
@@ -231,6 +233,53 @@ def sentiment_next_day_correlation(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+def weekly_sentiment_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Week-over-week change of each forum's positive share, with the composite
+    index's close-to-close change over the same week beside it.
+
+    Weeks start on Monday. A forum's week pools its collected daily-thread
+    comments, so every labelled comment weighs the same whatever its day. The
+    week before is the previous calendar week (NULL when the forum collected
+    nothing then); the composite's change is 100 × (last close of the week /
+    last close of the week before − 1), NULL when either week has no close.
+    Both earlier weeks are reached by an equi-join on the week shifted by seven
+    days, so no window has to hold a whole forum or the whole calendar; the
+    weekly closes are one row per calendar week.
+    """
+    rows = labelled_rows(spark, tables_dir).withColumn("week_start", F.trunc("base_dt", "week"))
+    counts = rows.groupBy("forum", "week_start").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("comment_sentiment") == "positive").alias("_pos"),
+        F.count("comment_sentiment").alias("_lab"),
+    )
+    weekly = counts.select("forum", "week_start", "comments", positive_share("_pos", "_lab").alias("positive_percentage"))
+    before = weekly.select(
+        "forum", F.date_add("week_start", 7).alias("week_start"), F.col("positive_percentage").alias("previous_percentage")
+    )
+    closes = (
+        usd_price_export(spark, tables_dir)
+        .filter((F.col("company_name") == NASDAQ) & F.col("stock_price").isNotNull())
+        .groupBy(F.trunc("base_date", "week").alias("week_start"))
+        .agg(F.max_by(F.col("stock_price").cast("double"), "base_date").alias("close"))
+    )
+    changes = closes.join(
+        closes.select(F.date_add("week_start", 7).alias("week_start"), F.col("close").alias("_prev")), on="week_start"
+    ).select("week_start", ((F.col("close") / F.col("_prev") - 1) * 100).alias("composite_change_pct"))
+    return (
+        weekly.join(before, on=["forum", "week_start"], how="left")
+        .join(changes, on="week_start", how="left")
+        .select(
+            "forum",
+            "week_start",
+            "comments",
+            "positive_percentage",
+            "previous_percentage",
+            (F.col("positive_percentage") - F.col("previous_percentage")).alias("share_change"),
+            "composite_change_pct",
+        )
+    )
+
+
 # ----------------------------------------------------------------- oracle SQL
 
 TYPED_BEST_CTE = TYPED_LINES_CTE + """,
@@ -384,3 +433,32 @@ c AS (SELECT series, date AS base_dt, max(close_price) AS close FROM vt WHERE cl
 p AS (SELECT c.series, c.close, sh.positive_percentage FROM c JOIN share sh ON sh.base_dt = c.base_dt WHERE sh.positive_percentage IS NOT NULL)
 SELECT series, count(*) AS paired_days, {_pearson_cast('close', 'positive_percentage')} AS correlation FROM p GROUP BY series"""
 )
+
+
+# Weekly forum share, its change on the week before, and the composite's weekly change.
+WEEKLY_SENTIMENT_MOMENTUM_SQL = (
+    "WITH " + FORUM_CTE + "," + EXPORT_LINES_CTE + """,
+r AS (
+  SELECT s.forum, date_trunc('week', s.base_dt)::DATE AS week_start,
+    CASE WHEN v.mean_score >= 0.5 THEN 'positive' WHEN v.mean_score IS NOT NULL THEN 'negative' END AS label
+  FROM clean c JOIN sel s ON s.thread_id = c.thread_id JOIN votes v ON v.comment_id = c.comment_id
+),
+wk AS (
+  SELECT forum, week_start, count(*) AS comments,
+    CASE WHEN count(label) > 0 THEN
+      CAST((count(*) FILTER (WHERE label = 'positive') * 20000 + count(label)) // (2 * count(label)) AS DECIMAL(20,0)) / 100
+    END::DECIMAL(5,2) AS positive_percentage
+  FROM r GROUP BY 1, 2
+),
+cw AS (
+  SELECT date_trunc('week', base_date)::DATE AS week_start, arg_max(stock_price::DOUBLE, base_date) AS close
+  FROM usd WHERE company_name = 'usxc' AND stock_price IS NOT NULL GROUP BY 1
+)
+SELECT w.forum, w.week_start, w.comments, w.positive_percentage, p.positive_percentage AS previous_percentage,
+  w.positive_percentage - p.positive_percentage AS share_change,
+  (c.close / cp.close - 1) * 100 AS composite_change_pct
+FROM wk w
+LEFT JOIN wk p ON p.forum = w.forum AND p.week_start = w.week_start - 7
+LEFT JOIN cw c ON c.week_start = w.week_start
+LEFT JOIN cw cp ON cp.week_start = w.week_start - 7"""
+)
