@@ -1,4 +1,4 @@
-"""Labelled comments: typed load, daily positive share and surrogate ids."""
+"""Labelled comments: typed load, daily and weekly positive share, and surrogate ids."""
 
 from __future__ import annotations
 
@@ -54,6 +54,50 @@ def daily_positive_share(loaded: DataFrame, date_col: str = "base_dt", keys=())
     return counts.select(*keys, date_col, positive_share("_pos", "_lab").alias("positive_percentage"))
 
 
+def weekly_share_momentum(labelled: DataFrame, closes: DataFrame, keys=("forum",)) -> DataFrame:
+    """Per ``keys`` and Monday-started week: rows, pooled positive share, the
+    share of the calendar week before, their difference, and the index's
+    close-to-close change (percent) from the week before.
+
+    ``labelled`` has ``keys``, base_dt and comment_sentiment; ``closes`` has
+    base_date and close, one row per trading day. A week's close is that of its
+    last trading day; missing weeks leave NULLs. The week before is found by an
+    equi-join on the week shifted by seven days, not a window, so no task has to
+    hold a whole key's or the whole calendar's weeks.
+    """
+    keys = list(keys)
+    counts = labelled.groupBy(*keys, F.trunc("base_dt", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("comment_sentiment") == "positive").alias("_pos"),
+        F.count("comment_sentiment").alias("_lab"),
+    )
+    weekly = counts.select(*keys, "week_start", "comments", positive_share("_pos", "_lab").alias("positive_percentage"))
+    before = weekly.select(
+        *keys, F.date_add("week_start", 7).alias("week_start"), F.col("positive_percentage").alias("previous_percentage")
+    )
+    week_close = (
+        closes.filter(F.col("close").isNotNull() & F.col("base_date").isNotNull())
+        .groupBy(F.trunc("base_date", "week").alias("week_start"))
+        .agg(F.max_by(F.col("close").cast("double"), "base_date").alias("close"))
+    )
+    changes = week_close.join(
+        week_close.select(F.date_add("week_start", 7).alias("week_start"), F.col("close").alias("_prev")), on="week_start"
+    ).select("week_start", ((F.col("close") / F.col("_prev") - 1) * 100).alias("composite_change_pct"))
+    return (
+        weekly.join(before, on=[*keys, "week_start"], how="left")
+        .join(changes, on="week_start", how="left")
+        .select(
+            *keys,
+            "week_start",
+            "comments",
+            "positive_percentage",
+            "previous_percentage",
+            (F.col("positive_percentage") - F.col("previous_percentage")).alias("share_change"),
+            "composite_change_pct",
+        )
+    )
+
+
 def share_from_counts(counts: DataFrame) -> DataFrame:
     """Daily share from maintained per-day counts (positive, labelled)."""
     return counts.select("base_dt", positive_share("positive", "labelled").alias("positive_percentage"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import stats
 from marketlens.operators.joins import align_on_spine, next_date_match
 from marketlens.operators.ranking import number_rows
-from marketlens.operators.sentiment import positive_share
+from marketlens.operators.sentiment import weekly_share_momentum
 from marketlens.plans.forum import FORUM_CTE, labelled_rows
 from marketlens.plans.quotes import TYPED_LINES_CTE, EXPORT_LINES_CTE, daily_move_export, typed_quote_load, usd_price_export
 from marketlens.plans.sentiment import LABELLED_CTE, daily_positive_share
@@ -243,41 +243,12 @@ def weekly_sentiment_momentum(spark: SparkSession, tables_dir: str) -> DataFrame
     nothing then); the composite's change is 100 × (last close of the week /
     last close of the week before − 1), NULL when either week has no close.
     Both earlier weeks are reached by an equi-join on the week shifted by seven
-    days, so no window has to hold a whole forum or the whole calendar; the
-    weekly closes are one row per calendar week.
+    days, so no window has to hold a whole forum or the whole calendar.
     """
-    rows = labelled_rows(spark, tables_dir).withColumn("week_start", F.trunc("base_dt", "week"))
-    counts = rows.groupBy("forum", "week_start").agg(
-        F.count(F.lit(1)).alias("comments"),
-        F.count_if(F.col("comment_sentiment") == "positive").alias("_pos"),
-        F.count("comment_sentiment").alias("_lab"),
-    )
-    weekly = counts.select("forum", "week_start", "comments", positive_share("_pos", "_lab").alias("positive_percentage"))
-    before = weekly.select(
-        "forum", F.date_add("week_start", 7).alias("week_start"), F.col("positive_percentage").alias("previous_percentage")
-    )
-    closes = (
-        usd_price_export(spark, tables_dir)
-        .filter((F.col("company_name") == NASDAQ) & F.col("stock_price").isNotNull())
-        .groupBy(F.trunc("base_date", "week").alias("week_start"))
-        .agg(F.max_by(F.col("stock_price").cast("double"), "base_date").alias("close"))
-    )
-    changes = closes.join(
-        closes.select(F.date_add("week_start", 7).alias("week_start"), F.col("close").alias("_prev")), on="week_start"
-    ).select("week_start", ((F.col("close") / F.col("_prev") - 1) * 100).alias("composite_change_pct"))
-    return (
-        weekly.join(before, on=["forum", "week_start"], how="left")
-        .join(changes, on="week_start", how="left")
-        .select(
-            "forum",
-            "week_start",
-            "comments",
-            "positive_percentage",
-            "previous_percentage",
-            (F.col("positive_percentage") - F.col("previous_percentage")).alias("share_change"),
-            "composite_change_pct",
-        )
+    closes = usd_price_export(spark, tables_dir).filter(F.col("company_name") == NASDAQ).select(
+        "base_date", F.col("stock_price").alias("close")
     )
+    return weekly_share_momentum(labelled_rows(spark, tables_dir), closes, keys=["forum"])
 
 
 # ----------------------------------------------------------------- oracle SQL

@@ -1,12 +1,13 @@
 """Daily-thread titles, comment versions, cleaning, chunking and votes."""
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import functions as F
 
 from marketlens.operators import forum as fo
 from marketlens.operators.scoring import LexiconClassifier, score_chunks
-from marketlens.operators.sentiment import daily_positive_share
+from marketlens.operators.sentiment import daily_positive_share, weekly_share_momentum
 
 
 def test_daily_title_rules(spark):
@@ -118,3 +119,37 @@ def test_approx_commenters_close_to_exact(spark, data_root):
     for r in exact.collect():
         e = est[(r.forum, r.day)]
         assert (e == 0) if r.n == 0 else abs(e - r.n) <= 0.05 * r.n
+
+
+def test_weekly_share_momentum_weeks_and_gaps(spark):
+    d = dt.date
+    # Two forums; 2024-01-07 is a Sunday (week of 01-01), 01-08 a Monday.
+    rows = [
+        ("a", d(2024, 1, 2), "positive"),
+        ("a", d(2024, 1, 7), "negative"),
+        ("a", d(2024, 1, 8), "positive"),
+        ("a", d(2024, 1, 9), None),
+        ("a", d(2024, 1, 22), "negative"),
+        ("b", d(2024, 1, 8), "negative"),
+    ]
+    labelled = spark.createDataFrame(rows, "forum string, base_dt date, comment_sentiment string")
+    closes = spark.createDataFrame(
+        [(d(2024, 1, 3), 100.0), (d(2024, 1, 5), 110.0), (d(2024, 1, 10), 121.0), (d(2024, 1, 12), None),
+         (d(2024, 1, 24), 50.0)],
+        "base_date date, close double",
+    )
+    got = {
+        (r.forum, r.week_start): (r.comments, r.positive_percentage, r.previous_percentage, r.share_change, r.composite_change_pct)
+        for r in weekly_share_momentum(labelled, closes).collect()
+    }
+    dec = decimal.Decimal
+    assert set(got) == {("a", d(2024, 1, 1)), ("a", d(2024, 1, 8)), ("a", d(2024, 1, 22)), ("b", d(2024, 1, 8))}
+    assert got[("a", d(2024, 1, 1))] == (2, dec("50.00"), None, None, None)
+    c, share, prev, change, idx = got[("a", d(2024, 1, 8))]
+    assert (c, share, prev, change) == (2, dec("100.00"), dec("50.00"), dec("50.00"))
+    assert abs(idx - 10.0) < 1e-9
+    # The week of 01-15 has no comments and no close: both comparisons stay empty.
+    assert got[("a", d(2024, 1, 22))] == (1, dec("0.00"), None, None, None)
+    c, share, prev, change, idx = got[("b", d(2024, 1, 8))]
+    assert (c, share, prev, change) == (1, dec("0.00"), None, None)
+    assert abs(idx - 10.0) < 1e-9
