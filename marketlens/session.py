@@ -35,8 +35,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     Uses ``spark.checkpoint.dir`` when it is set (the cluster's shared folder).
-    When it is unset, as in local runs, a private folder is created and
-    registered so that ``DataFrame.checkpoint()`` works.
+    When it is unset on a local master, as in development and tests, a private
+    folder is created and registered so that ``DataFrame.checkpoint()`` works.
+    On a cluster an unset setting is an error: a folder on one machine is not
+    visible to the executors and would not survive losing that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
         configured = tempfile.mkdtemp(prefix="marketlens-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

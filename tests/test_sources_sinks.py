@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +12,7 @@ from marketlens.operators import quotes as q
 from marketlens.operators.joins import join_ignore_case, nearest_date_join
 from marketlens.operators.ranking import best_per_group
 from marketlens.operators.tables import ColumnRule, enforce_contract, preview, select_numeric, stack_entities
+from marketlens.session import checkpoint_dir
 from marketlens.sources import files
 from marketlens.sources.sinks import append_batches, append_table, rebuild_table, rename_table_column, write_per_symbol
 
@@ -141,3 +143,29 @@ def test_least_squares_agrees_with_mllib(spark):
     for name, coef, se in zip(["a", "b", "c"], model.coefficients, model.summary.coefficientStandardErrors[:3]):
         assert abs(ours[name].coef_val - coef) < 1e-9 and abs(ours[name].std_err - se) < 1e-9
     assert abs(ours["const"].coef_val - model.intercept) < 1e-9
+
+
+def test_checkpoint_dir_needs_a_shared_folder_on_a_cluster():
+    class _Conf:
+        def get(self, key, default=None):
+            return default
+
+    class _Context:
+        master = "spark://cluster-master:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+        def getConf(self):
+            return _Conf()
+
+    class _Session:
+        sparkContext = _Context()
+        conf = _Conf()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_dir(_Session())
+
+
+def test_checkpoint_dir_on_a_local_session(spark):
+    assert checkpoint_dir(spark)
