@@ -233,6 +233,37 @@ def sentiment_next_day_correlation(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+LEAD_LAG_DAYS = tuple(range(-5, 6))
+
+
+def sentiment_lead_lag_correlation(spark: SparkSession, tables_dir: str, offsets=LEAD_LAG_DAYS) -> DataFrame:
+    """Correlation of the daily share with the composite index's change k trading
+    days away, for each offset k: does sentiment lead the market or follow it?
+
+    Trading days are the composite's days with an exported change, numbered in
+    date order. Each share day is anchored on the first trading day after it;
+    offset 1 is that day (the next-day pairing), offset 0 the last trading day on
+    or before the share day, negative offsets earlier market days (sentiment
+    following the market), larger ones later days. Share days with no later
+    trading day are left out at every offset. Offsets are matched by an
+    equi-join on the day number, so the work is one row per share day and
+    offset.
+    """
+    share = daily_positive_share(spark, tables_dir).filter(F.col("positive_percentage").isNotNull())
+    days = number_rows(_composite_moves(spark, tables_dir), order=["base_date"], name="day_no")
+    anchored = next_date_match(share, "base_dt", days, "base_date", ["day_no"], matched_date="_next_dt")
+    shifted = anchored.select(
+        "positive_percentage",
+        F.explode(F.array(*[F.lit(int(k)) for k in offsets])).alias("offset_days"),
+        (F.col("day_no") - 1).alias("_anchor"),
+    ).select("positive_percentage", "offset_days", (F.col("_anchor") + F.col("offset_days")).alias("day_no"))
+    paired = shifted.join(days.select("day_no", "fluctuation_value"), on="day_no", how="inner")
+    return paired.groupBy("offset_days").agg(
+        stats.paired_count("positive_percentage", "fluctuation_value").alias("paired_days"),
+        stats.pearson("positive_percentage", "fluctuation_value").alias("correlation"),
+    )
+
+
 def weekly_sentiment_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Week-over-week change of each forum's positive share, with the composite
     index's close-to-close change over the same week beside it.
@@ -433,3 +464,25 @@ LEFT JOIN wk p ON p.forum = w.forum AND p.week_start = w.week_start - 7
 LEFT JOIN cw c ON c.week_start = w.week_start
 LEFT JOIN cw cp ON cp.week_start = w.week_start - 7"""
 )
+
+
+# Share against the composite change at each trading-day offset from the share day.
+SENTIMENT_LEAD_LAG_CORRELATION_SQL = (
+    "WITH " + EXPORT_LINES_CTE + "," + LABELLED_CTE + f""",
+td AS (
+  SELECT base_date, fluctuation_value, row_number() OVER (ORDER BY base_date) AS day_no
+  FROM moves WHERE company_name = 'usxc' AND fluctuation_value IS NOT NULL
+),
+sh AS (
+  SELECT s.positive_percentage, (SELECT min(td.day_no) FROM td WHERE td.base_date > s.base_dt) AS next_no
+  FROM share s WHERE s.positive_percentage IS NOT NULL
+),
+p AS (
+  SELECT o.offset_days, sh.positive_percentage, td.fluctuation_value
+  FROM sh JOIN (SELECT CAST(unnest(range(-5, 6)) AS INTEGER) AS offset_days) o ON TRUE
+  JOIN td ON td.day_no = sh.next_no - 1 + o.offset_days
+  WHERE sh.next_no IS NOT NULL
+)
+SELECT offset_days, count(*) AS paired_days, {_pearson_cast('positive_percentage', 'fluctuation_value')} AS correlation
+FROM p GROUP BY offset_days"""
+)

@@ -63,3 +63,13 @@ def test_listing_has_no_window_over_a_whole_thread(spark, data_root):
     # position tags), not from a window partitioned by thread.
     assert "_ml_pid" in plan and "_ml_idx" in plan
     assert not re.search(r"Window \[row_number\(\)[^\n]*partitionBy=\[thread_id", plan)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lead_lag_offset_one_is_the_next_day_pairing(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    by_offset = {r.offset_days: r for r in panels.sentiment_lead_lag_correlation(spark, d).collect()}
+    assert sorted(by_offset) == list(panels.LEAD_LAG_DAYS)
+    next_day = panels.sentiment_next_day_correlation(spark, d).collect()[0]
+    assert by_offset[1].paired_days == next_day.paired_days
+    assert abs(by_offset[1].correlation - next_day.correlation) < 1e-12
