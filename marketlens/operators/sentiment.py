@@ -98,6 +98,27 @@ def weekly_share_momentum(labelled: DataFrame, closes: DataFrame, keys=("forum",
     )
 
 
+def share_dispersion(shares: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per day: the number of groups with a share, the lowest and highest share,
+    their sample standard deviation (NULL for one group), and the day's close.
+
+    ``shares`` has base_dt and positive_percentage, one row per group and day
+    (rows with a NULL share are left out); ``closes`` has base_dt and close,
+    the largest close counting when a day has several. Days without a close keep
+    a NULL close.
+    """
+    spread = shares.filter(F.col("positive_percentage").isNotNull()).groupBy("base_dt").agg(
+        F.count(F.lit(1)).alias("forums"),
+        F.min("positive_percentage").alias("min_percentage"),
+        F.max("positive_percentage").alias("max_percentage"),
+        F.stddev_samp(F.col("positive_percentage").cast("double")).alias("share_stddev"),
+    )
+    day_close = closes.filter(F.col("close").isNotNull()).groupBy("base_dt").agg(F.max("close").alias("vix_closing_price"))
+    return spread.join(day_close, on="base_dt", how="left").select(
+        "base_dt", "forums", "min_percentage", "max_percentage", "share_stddev", "vix_closing_price"
+    )
+
+
 def share_from_counts(counts: DataFrame) -> DataFrame:
     """Daily share from maintained per-day counts (positive, labelled)."""
     return counts.select("base_dt", positive_share("positive", "labelled").alias("positive_percentage"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from marketlens.operators import stats
 from marketlens.operators.joins import align_on_spine, next_date_match
 from marketlens.operators.ranking import number_rows
-from marketlens.operators.sentiment import weekly_share_momentum
-from marketlens.plans.forum import FORUM_CTE, labelled_rows
+from marketlens.operators.sentiment import share_dispersion, weekly_share_momentum
+from marketlens.plans.forum import FORUM_CTE, forum_daily_sentiment, labelled_rows
 from marketlens.plans.quotes import TYPED_LINES_CTE, EXPORT_LINES_CTE, daily_move_export, typed_quote_load, usd_price_export
 from marketlens.plans.sentiment import LABELLED_CTE, daily_positive_share
 from marketlens.plans.volatility import INDEX_CTE, volatility_table_rename
@@ -264,6 +264,22 @@ def sentiment_lead_lag_correlation(spark: SparkSession, tables_dir: str, offsets
     )
 
 
+def forum_sentiment_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how far the forums' positive shares lie apart, beside the
+    volatility index close: do forums disagree more on volatile days?
+
+    Over the forums with labelled comments that day: their count, the lowest and
+    highest share, and the sample standard deviation of the shares (NULL for a
+    single forum). The volatility close (largest close when distinct rows share
+    a date) is NULL on days without one. One row per day, from a partial
+    aggregation of the per-forum daily shares.
+    """
+    closes = volatility_table_rename(spark, tables_dir).filter(F.col("series") == VIX).select(
+        "base_dt", F.col("closing_price").alias("close")
+    )
+    return share_dispersion(forum_daily_sentiment(spark, tables_dir), closes)
+
+
 def weekly_sentiment_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Week-over-week change of each forum's positive share, with the composite
     index's close-to-close change over the same week beside it.
@@ -486,3 +502,28 @@ p AS (
 SELECT offset_days, count(*) AS paired_days, {_pearson_cast('positive_percentage', 'fluctuation_value')} AS correlation
 FROM p GROUP BY offset_days"""
 )
+
+
+# Spread of the forums' daily shares beside the volatility close.
+FORUM_SENTIMENT_DISPERSION_SQL = (
+    "WITH " + FORUM_CTE + "," + INDEX_CTE + """,
+fr AS (
+  SELECT s.forum, s.base_dt, CASE WHEN v.mean_score >= 0.5 THEN 'positive' WHEN v.mean_score IS NOT NULL THEN 'negative' END AS label
+  FROM clean c JOIN sel s ON s.thread_id = c.thread_id JOIN votes v ON v.comment_id = c.comment_id
+),
+fs AS (
+  SELECT forum, base_dt,
+    CASE WHEN count(label) > 0 THEN
+      CAST((count(*) FILTER (WHERE label = 'positive') * 20000 + count(label)) // (2 * count(label)) AS DECIMAL(20,0)) / 100
+    END::DECIMAL(5,2) AS positive_percentage
+  FROM fr GROUP BY 1, 2
+),
+d AS (
+  SELECT base_dt, count(*) AS forums, min(positive_percentage) AS min_percentage, max(positive_percentage) AS max_percentage,
+    stddev_samp(positive_percentage::DOUBLE) AS share_stddev
+  FROM fs WHERE positive_percentage IS NOT NULL GROUP BY 1
+),
+v AS (SELECT date AS base_dt, max(close_price) AS vix_closing_price FROM vt WHERE series = 'VOLX' AND close_price IS NOT NULL GROUP BY 1)
+SELECT d.base_dt, d.forums, d.min_percentage, d.max_percentage, d.share_stddev, v.vix_closing_price
+FROM d LEFT JOIN v ON v.base_dt = d.base_dt"""
+)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import forum as fo
 from marketlens.operators.scoring import LexiconClassifier, score_chunks
-from marketlens.operators.sentiment import daily_positive_share, weekly_share_momentum
+from marketlens.operators.sentiment import daily_positive_share, share_dispersion, weekly_share_momentum
 
 
 def test_daily_title_rules(spark):
@@ -153,3 +153,31 @@ def test_weekly_share_momentum_weeks_and_gaps(spark):
     c, share, prev, change, idx = got[("b", d(2024, 1, 8))]
     assert (c, share, prev, change) == (1, dec("0.00"), None, None)
     assert abs(idx - 10.0) < 1e-9
+
+
+def test_share_dispersion_across_forums(spark):
+    d = dt.date
+    shares = spark.createDataFrame(
+        [
+            (d(2024, 1, 2), decimal.Decimal("40.00")),
+            (d(2024, 1, 2), decimal.Decimal("50.00")),
+            (d(2024, 1, 2), decimal.Decimal("60.00")),
+            (d(2024, 1, 2), None),
+            (d(2024, 1, 3), decimal.Decimal("75.50")),
+            (d(2024, 1, 4), None),
+        ],
+        "base_dt date, positive_percentage decimal(5,2)",
+    )
+    closes = spark.createDataFrame(
+        [(d(2024, 1, 2), 13.5), (d(2024, 1, 2), 14.0), (d(2024, 1, 3), None), (d(2024, 1, 5), 12.0)],
+        "base_dt date, close double",
+    )
+    got = {r.base_dt: r for r in share_dispersion(shares, closes).collect()}
+    assert set(got) == {d(2024, 1, 2), d(2024, 1, 3)}
+    day = got[d(2024, 1, 2)]
+    assert (day.forums, day.min_percentage, day.max_percentage, day.vix_closing_price) == (
+        3, decimal.Decimal("40.00"), decimal.Decimal("60.00"), 14.0
+    )
+    assert abs(day.share_stddev - 10.0) < 1e-12
+    one = got[d(2024, 1, 3)]
+    assert (one.forums, one.share_stddev, one.vix_closing_price) == (1, None, None)
