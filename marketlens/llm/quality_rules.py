@@ -8,50 +8,78 @@ one that is too short or repeats itself.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: A line ends as sentences, quotes and list introductions end.
 CLOSED = r"[.!?:;…。！？؟।][\"'”’»)\]]*\s*$"
-#: Rows of links: three or more separators, or a line that is nothing but a menu entry.
-MENU = r"(?:[|»›•·→].*){3}|(?: [>/] .*){3}|(?i)^\s*(?:home|menu|next|previous|back to top|skip to (?:main )?content|log ?in|sign up|read more|share this)\s*[.:>»]*\s*$"
+#: Marks that stand between the entries of a menu or a path.
+SEPARATORS = r"[|>»›•·→]"
+MENU_ENTRIES = ("home", "menu", "next", "previous", "back to top", "skip to content", "skip to main content", "log in", "login", "sign up", "read more", "share this")
 BOILERPLATE = (
-    r"(?i)all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|uses? cookies|accept (?:all )?cookies"
-    r"|enable javascript|subscribe to our newsletter|click here to|lorem ipsum|powered by wordpress"
-)
-#: A line fails with more symbols than this for each of its words.
-SYMBOLS_PER_WORD = 0.5
-#: Smallest share of the words that must be left.
+    "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "use cookies", "uses cookies", "accept cookies",
+    "accept all cookies", "enable javascript", "subscribe to our newsletter", "click here to", "lorem ipsum", "powered by wordpress",
+)
+#: A line with this many separators is navigation.
+MOST_SEPARATORS = 3
+#: A line fails with more symbols than this for each of its characters.
+SYMBOLS_PER_CHARACTER = 0.1
+#: Smallest share of the text that must be left.
 LEAST_LEFT = 0.5
+#: Bits that hold a window's place beside its hash.
+PLACE_BITS = 15
+
+
+def split_words(text: Column) -> Column:
+    """The words of a text: its runs of characters other than ASCII white space."""
+    return F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+
 
+def has_word(line: Column) -> Column:
+    """Whether a line holds anything but ASCII white space."""
+    return line.rlike(r"[^\x20\x09-\x0D]")
 
-def line_passes(line: Column) -> Column:
+
+def line_passes(line: Column, lowered: Column, symbols: Column) -> Column:
     """Whether one line stays: closed by punctuation, few symbols, no navigation, no boilerplate."""
-    few_symbols = F.regexp_count(line, F.lit(SYMBOLS)) <= SYMBOLS_PER_WORD * F.regexp_count(line, F.lit(WORD))
-    return line.rlike(CLOSED) & few_symbols & ~line.rlike(MENU) & ~line.rlike(BOILERPLATE)
+    closed = F.substring(line, -12, 12).rlike(CLOSED)
+    few_symbols = symbols <= SYMBOLS_PER_CHARACTER * F.length(line)
+    menu = F.trim(F.regexp_replace(F.substring(lowered, 1, 30), r"[.:>»\s]+", " ")).isin(*MENU_ENTRIES) | (F.regexp_count(line, F.lit(SEPARATORS)) >= MOST_SEPARATORS)
+    boilerplate = reduce(or_, [F.contains(lowered, F.lit(phrase)) for phrase in BOILERPLATE])
+    return closed & few_symbols & ~menu & ~boilerplate
+
+
+def _twice(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
+    """The members of a sorted array that are the same as a neighbour."""
+    first = F.filter(F.sequence(F.lit(0), F.size(ordered) - 2), lambda i: same(F.get(ordered, i), F.get(ordered, i + 1)))
+    pairs = F.flatten(F.transform(first, lambda i: F.array(F.get(ordered, i), F.get(ordered, i + 1))))
+    return F.when(F.size(ordered) > 1, F.array_distinct(pairs)).when(ordered.isNotNull(), F.slice(ordered, 1, 0))
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words inside 3-word windows that the text holds twice or more.
 
     Windows are sorted by their hash, so that equal ones are neighbours; of their
-    positions each covers three words less its overlap with the next.
+    places each covers three words less its overlap with the next. Hash and place
+    share one number, in long texts a pair.
     """
-    windows = F.when(
-        F.size("words") >= 3,
-        F.transform(F.slice("words", F.lit(1), F.size("words") - 2), lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))),
-    ).otherwise(F.array().cast("array<bigint>"))
-    docs = docs.withColumn("windows", windows)
-    sortable = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    none = F.array().cast("array<struct<h:bigint,i:int>>")
-    docs = docs.withColumn("ordered", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), sortable).otherwise(none)).drop("windows")
-    equal = lambda x, j: F.coalesce(F.get("ordered", j)["h"] == x["h"], F.lit(False))
-    twice = F.transform(F.filter("ordered", lambda x, i: equal(x, i - 1) | equal(x, i + 1)), lambda x: x["i"])
-    docs = docs.withColumn("places", F.sort_array(twice)).drop("ordered")
-    covered = F.transform("places", lambda p, i: F.coalesce(F.least(F.get("places", i + 1) - p, F.lit(3)), F.lit(3)))
-    return docs.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0), lambda a, b: a + b).cast("long")).drop("places")
+    count = F.greatest(F.size("words") - 2, F.lit(0))
+    docs = docs.withColumn("windows", F.transform(F.slice("words", F.lit(1), count), lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))))
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    docs = docs.withColumn("windows", F.when(repeats, F.col("windows")).otherwise(F.array().cast("array<bigint>")))
+    short = F.size("windows") < 1 << PLACE_BITS
+    docs = docs.withColumn("packed", F.when(short, F.sort_array(F.transform("windows", lambda h, i: F.shiftleft(h, PLACE_BITS).bitwiseOR(i.cast("long"))))))
+    docs = docs.withColumn("paired", F.when(~short, F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i")))))).drop("windows")
+    from_packed = F.transform(_twice(F.col("packed"), lambda x, y: F.shiftright(x.bitwiseXOR(y), PLACE_BITS) == 0), lambda x: x.bitwiseAND((1 << PLACE_BITS) - 1))
+    from_paired = F.transform(_twice(F.col("paired"), lambda x, y: x["h"] == y["h"]), lambda x: x["i"])
+    docs = docs.withColumn("places", F.sort_array(F.coalesce(from_packed, from_paired))).drop("packed", "paired")
+    covered = F.transform("places", lambda p, i: F.coalesce(F.least(F.get("places", i + 1) - p, F.lit(3)), F.lit(3)).cast("long"))
+    return docs.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b)).drop("places")
 
 
 def clean_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -59,9 +87,9 @@ def clean_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", keep: t
 
     Returns ``id``, the columns named in ``keep``, ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (under 50
-    words, or over half of the words in repeated windows), ``n_left_words`` (words
-    of the lines that pass), ``clean_text`` and ``kept``. A document is kept when
-    ``base_failed`` is false and at least ``LEAST_LEFT`` of its words are left.
+    words, or over half of the words in repeated windows), ``kept``, ``left`` (the
+    share of the characters in lines that pass) and ``clean_text``. A document is
+    kept when ``base_failed`` is false and at least ``LEAST_LEFT`` of it is left.
 
     Words are separated by ASCII white space. Blank lines are neither judged nor
     removed. A null or empty text has no words and fails. Repeated rows and ids are
@@ -70,23 +98,23 @@ def clean_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", keep: t
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     docs = docs.select(F.struct(id, *keep).alias("row"), body.alias("body"))
-    docs = docs.withColumn("words", F.regexp_extract_all("body", F.lit(WORD), F.lit(0))).withColumn("lines", F.split("body", "\n"))
-    filled = F.filter("lines", lambda line: line.rlike(WORD))
-    passing = F.filter("lines", lambda line: ~line.rlike(WORD) | line_passes(line))
+    docs = docs.withColumn("words", split_words(F.col("body"))).withColumn("lines", F.split("body", "\n"))
+    docs = docs.withColumn("lowered", F.split(F.lower("body"), "\n")).withColumn("symbols", F.transform("lines", lambda x: F.regexp_count(x, F.lit(SYMBOLS))))
+    filled = F.filter("lines", has_word)
+    passing = F.filter("lines", lambda x, i: ~has_word(x) | line_passes(x, F.get("lowered", i), F.get("symbols", i)))
     docs = docs.select(
         "row",
         "words",
+        F.length("body").alias("length"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("body", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.aggregate("symbols", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_symbols"),
         filled.alias("filled"),
         F.array_join(passing, "\n").alias("clean_text"),
     )
     docs = docs.withColumn("n_dup_lines", (F.size("filled") - F.size(F.array_distinct("filled"))).cast("long")).drop("filled")
-    docs = docs.withColumn("n_left_words", F.regexp_count("clean_text", F.lit(WORD)).cast("long"))
     docs = _repeated_words(docs).drop("words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    docs = docs.withColumn("base_failed", failed)
-    kept = ~F.col("base_failed") & (F.col("n_left_words") >= LEAST_LEFT * F.col("n_words"))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return docs.select("row.*", *counts, kept.alias("kept"), "n_left_words", "clean_text")
+    docs = docs.withColumn("base_failed", failed).withColumn("left", F.length("clean_text") / F.greatest("length", F.lit(1)))
+    kept = ~F.col("base_failed") & (F.col("left") >= LEAST_LEFT)
+    return docs.select("row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "left", "clean_text")
