@@ -13,6 +13,9 @@ from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.piece_encoding import encode_pieces
 from marketlens.llm.quality_rules import clean_lines
+from marketlens.llm.staging import Stage
+from marketlens.llm.top_products import top_products
+from marketlens.llm.web_archives import archive_records, read_bundles, write_bundles
 from marketlens.sources.tables import read_table
 
 
@@ -61,3 +64,28 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record after a round trip through seekable web archives."""
+    stage = Stage(spark, "web-archives")
+    folder = stage.path("bundles")
+    index = stage.table(write_bundles(archive_records(read_table(spark, tables_dir, "pages")), folder), "index")
+    page = lambda record: F.when(record.startswith("urn:page:"), F.substring(record, 10, 20).cast("long"))
+    held = F.col("payload").isNotNull()
+    return read_bundles(index, folder).select(
+        page(F.col("record")).alias("page_id"),
+        F.when(held, F.length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(held, F.sha1("payload")).otherwise(F.col("digest")).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding, on a grid of 1/1024."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vector = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    rows = read_table(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), vector.alias("vector"))
+    found = top_products(spark, rows, rows.where(F.col("id") % 100 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
