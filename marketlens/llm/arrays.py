@@ -82,6 +82,12 @@ def chunks(batch: pa.RecordBatch, column: str, rows: int = CHUNK_ROWS, size: int
         yield batch.slice(start)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = SPACED_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte start and end of every word, and where each row's words begin in that list."""
     inside = word_bytes[data]
@@ -89,7 +95,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = S
     start[1:] &= ~inside[:-1]
     end = inside.copy()
     end[:-1] &= ~inside[1:]
-    edges = np.unique(offsets[(offsets > 0) & (offsets < len(data))])
+    edges = distinct(offsets[(offsets > 0) & (offsets < len(data))])
     start[edges] = inside[edges]
     end[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
@@ -141,5 +147,5 @@ def word_shingles(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.n
 
 def distinct_per_row(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes, cut to 56 bits, sorted within each row, and each one's row (under 256 rows)."""
-    keyed = np.unique((rows.astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8)))
+    keyed = distinct((rows.astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8)))
     return keyed & np.uint64((1 << 56) - 1), (keyed >> np.uint64(56)).astype(np.int64)

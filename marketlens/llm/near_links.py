@@ -14,11 +14,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.arrays import distinct
 from marketlens.llm.components import connected_components
 from marketlens.llm.staging import Stage
 
@@ -43,7 +43,7 @@ def _centre_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b")).distinct()
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
+def _verify(pairs: DataFrame, sets: DataFrame, part: int, whole: int, members: Callable[[pa.Array], list[np.ndarray]]) -> DataFrame:
     """The pairs with ``whole * intersection >= part * union``, counted on the full sets."""
     small = F.least("n_a", "n_b") * whole >= F.greatest("n_a", "n_b") * part
     left = sets.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("elements").alias("set_a"))
@@ -54,9 +54,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFra
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
-                common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
+            for x, y in zip(members(batch.column("set_a")), members(batch.column("set_b")), strict=True):
+                common = len(x) + len(y) - len(distinct(np.concatenate([x, y])))
                 keep.append(whole * common >= part * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -75,42 +74,71 @@ def _rest_pairs(shared: DataFrame, components: DataFrame, sets: DataFrame, part:
     cells = cells.select("key", "id", "root", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     cells = cells.join(sets.select("id", "n", "sketch"), "id")
 
-    def similar(cell: pd.DataFrame) -> pd.DataFrame:
-        codes = np.stack([np.frombuffer(x, np.uint16) for x in cell["sketch"]])
-        ids, roots, sizes, block = (cell[c].to_numpy() for c in ("id", "root", "n", "block"))
-        least = part / whole - SLACK * np.sqrt(part / whole * (1 - part / whole) / codes.shape[1])
-        across = cell["i"].iloc[0] != cell["j"].iloc[0]
-        names, counts = np.unique(roots, return_counts=True)
-        found = []
-        done = np.zeros(len(ids), bool)
-        for name in names[np.argsort(counts, kind="stable")][:-1]:
-            for x in np.flatnonzero(roots == name):
-                others = ~done & (roots != name) & (np.minimum(sizes, sizes[x]) * whole >= np.maximum(sizes, sizes[x]) * part)
-                if across:
-                    others &= block != block[x]
-                near = np.flatnonzero(others)
-                near = near[(codes[near] == codes[x]).mean(axis=1) >= least]
-                found.append(np.stack([np.full(len(near), ids[x]), ids[near]], axis=1))
-            done |= roots == name
-        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
-        return pd.DataFrame({"a": pairs.max(axis=1), "b": pairs.min(axis=1)})
-
-    return cells.groupBy("key", "i", "j").applyInPandas(similar, "a long, b long").distinct()
-
-
-def link_similar(bands: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], stage: Stage, part: int = 4, whole: int = 5) -> DataFrame:
+    least = part / whole
+    dealt = cells.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").select("key", "i", "j", "block", "id", "root", "n", "sketch")
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches):
+            key, i, j, block, ids, roots, sizes = (table.column(c).to_numpy() for c in range(7))
+            codes = np.frombuffer(b"".join(table.column(7).to_pylist()), np.uint16).reshape(len(ids), -1)
+            lowest = least - SLACK * np.sqrt(least * (1 - least) / codes.shape[1])
+            first, step = np.arange(len(ids)), 0
+            while True:
+                step += 1
+                first = first[first + step < len(ids)]
+                second = first + step
+                same = (key[first] == key[second]) & (i[first] == i[second]) & (j[first] == j[second])
+                first, second = first[same], second[same]
+                if len(first) == 0:
+                    break
+                sized = np.minimum(sizes[first], sizes[second]) * whole >= np.maximum(sizes[first], sizes[second]) * part
+                open_pairs = sized & (roots[first] != roots[second]) & ((i[first] == j[first]) | (block[first] != block[second]))
+                x, y = first[open_pairs], second[open_pairs]
+                near = (codes[x] == codes[y]).mean(axis=1) >= lowest
+                x, y = ids[x[near]], ids[y[near]]
+                if len(x):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
+
+    return dealt.mapInArrow(similar, "a long, b long").distinct()
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of sorted ``batches``, cut only between cells (equal first three columns)."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        last = np.ones(table.num_rows, bool)
+        for c in range(3):
+            values = table.column(c).to_numpy()
+            last &= values == values[-1]
+        cut = table.num_rows - int(last.sum())
+        if cut:
+            yield table.slice(0, cut)
+        held = table.slice(cut)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def stored_sets(column: pa.Array) -> list[np.ndarray]:
+    """Sets that are stored as sorted distinct 64-bit integers."""
+    return [np.frombuffer(x.as_buffer(), np.int64) for x in column]
+
+
+def link_similar(
+    bands: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], stage: Stage, part: int = 4, whole: int = 5, members: Callable[[pa.Array], list[np.ndarray]] = stored_sets
+) -> DataFrame:
     """Components of the ids whose sets have a Jaccard similarity of ``part / whole`` or more.
 
     ``bands`` has ``key`` and ``id``; ``fetch_sets`` takes a table of ids and
-    returns ``id``, ``n``, ``elements`` (sorted distinct 64-bit integers as bytes)
-    and ``sketch`` (16-bit codes as bytes). Returns ``id`` and ``component`` for
+    returns ``id``, ``n`` (the size of its set), ``elements`` (bytes from which
+    ``members`` makes the sets' distinct integers) and ``sketch`` (16-bit codes as bytes). Returns ``id`` and ``component`` for
     linked ids only; no input rows give no output rows.
     """
     shared = stage.table(shared_keys(bands), "shared-keys")
     sets = stage.table(fetch_sets(shared.select("id").distinct()), "sets")
-    links = stage.table(_verify(_centre_pairs(shared), sets, part, whole), "centre-links")
+    links = stage.table(_verify(_centre_pairs(shared), sets, part, whole, members), "centre-links")
     first = connected_components(links, stage)
-    more = stage.table(_verify(_rest_pairs(shared, first, sets, part, whole), sets, part, whole), "further-links")
+    more = stage.table(_verify(_rest_pairs(shared, first, sets, part, whole), sets, part, whole, members), "further-links")
     if more.isEmpty():
         return first
     stars = first.select(F.col("id").alias("a"), F.col("component").alias("b"))

@@ -99,7 +99,7 @@ class _Packer:
         else:
             cuts = cuts[: max(2, len(cuts) - 2)]
         end = int(cuts[-1])
-        edges = np.unique(np.concatenate([cuts, self.first[(self.first > 0) & (self.first < end)]]))
+        edges = arrays.distinct(np.concatenate([cuts, self.first[(self.first > 0) & (self.first < end)]]))
         at, lengths = edges[:-1], np.diff(edges)
         doc = np.searchsorted(self.first, at, side="right") - 1
         sequence = np.searchsorted(cuts, at, side="right") - 1
@@ -120,7 +120,7 @@ class _Packer:
 
 def _places(doc_ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where sequences may end, at most ``STEP`` tokens apart, and the cost of each place."""
-    places = np.unique(np.concatenate([doc_ends, sentence_ends]))
+    places = arrays.distinct(np.concatenate([doc_ends, sentence_ends]))
     gaps = np.diff(places, prepend=0)
     more = (gaps - 1) // STEP
     inner = np.repeat(places - gaps, more) + STEP * ragged(np.ones(len(more), np.int64), more)

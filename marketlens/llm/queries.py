@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.language_id import fit_languages, identify_languages
 from marketlens.llm.licence_scan import scan_licences
+from marketlens.llm.line_dedup import removed_lines
 from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.piece_encoding import encode_pieces
@@ -89,3 +90,12 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_table(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), vector.alias("vector"))
     found = top_products(spark, rows, rows.where(F.col("id") % 100 == 0))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many of its lines nearly repeat a kept line, and which ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    removed = removed_lines(spark, docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
+    lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
+    joined = docs.select("doc_id", lines.alias("n_lines")).join(removed, "doc_id", "left")
+    return joined.select("doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"), "removed_lines")

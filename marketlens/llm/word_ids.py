@@ -62,7 +62,9 @@ class WordIds:
         codes, keys = pd.factorize(hash_spans(data, starts, ends))
         if len(self.keys) > self.limit:
             self._forget()
-        new = ~np.isin(keys, self.keys)
+        at = np.searchsorted(self.keys, keys)
+        new = at == len(self.keys)
+        new[~new] = self.keys[at[~new]] != keys[~new]
         if new.any():
             example = np.empty(len(keys), np.int64)
             example[codes] = np.arange(len(codes))
