@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Bytes hashed at once; small enough for the CPU's caches.
 SLICE_BYTES = 1 << 18
 #: Text bytes and rows handled at once by operators that keep arrays per batch.
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 256
 
 WHITE = np.zeros(256, bool)

@@ -41,15 +41,15 @@ def character_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def long_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     """``doc``, ``line_no`` (from 0), ``body`` (trimmed, A-Z in lower case) and its hash ``line``, of lines that can be removed."""
-    lines = docs.select(F.col(id).cast("long").alias("doc"), F.posexplode(F.split(F.col(text).cast("string"), "\n")).alias("line_no", "body"))
-    lines = lines.select("doc", "line_no", F.trim(F.lower("body")).alias("body")).where(F.length("body") >= LEAST_CHARACTERS)
+    lines = docs.select(F.col(id).cast("long").alias("doc"), F.posexplode(F.split(F.lower(F.col(text).cast("string")), "\n")).alias("line_no", "body"))
+    lines = lines.select("doc", "line_no", F.trim("body").alias("body")).where(F.length("body") >= LEAST_CHARACTERS)
     return lines.select("doc", "line_no", F.xxhash64("body").alias("line"), "body")
 
 
 def _sketch_lines(lines: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.chunks(batch, "body", rows=8192, size=1 << 20):
+            for part in arrays.chunks(batch, "body", rows=8192, size=1 << 18):
                 keys = sketches.band_keys(sketches.fill_bins(*character_shingles(part.column("body")), part.num_rows, BANDS * WIDTH), BANDS, WIDTH)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS), pa.array(keys.reshape(-1)))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], lists], ["doc", "line_no", "line", "bands"])

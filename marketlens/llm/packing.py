@@ -200,7 +200,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: st
         encode = _encoder(model)
         packer = _Packer(window, TaskContext.get().partitionId(), arrow.field(0).type, with_ids)
         for batch in batches:
-            for part in arrays.chunks(batch, "body", rows=4096):
+            for part in arrays.chunks(batch, "body", rows=4096, size=1 << 23):
                 ids, doc_ends, sentence_ends = tokenize(encode, part.column("body"), end_id)
                 packer.add(part.column("name").to_pylist(), ids, doc_ends, *_places(doc_ends, sentence_ends))
                 if len(packer.ids) >= BUFFER:

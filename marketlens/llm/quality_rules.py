@@ -116,5 +116,6 @@ def clean_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", keep: t
     docs = _repeated_words(docs).drop("words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     docs = docs.withColumn("base_failed", failed).withColumn("left", F.length("clean_text") / F.greatest("length", F.lit(1)))
-    kept = ~F.col("base_failed") & (F.col("left") >= LEAST_LEFT)
+    # The random term, always true, keeps filters on the verdict above this step; below it they would compute every count again.
+    kept = ~F.col("base_failed") & (F.col("left") >= LEAST_LEFT) & (F.rand() >= 0)
     return docs.select("row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "left", "clean_text")

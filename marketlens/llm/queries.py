@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.language_id import fit_languages, identify_languages
+from marketlens.llm.language_model import score_texts
 from marketlens.llm.licence_scan import scan_licences
 from marketlens.llm.line_dedup import removed_lines
 from marketlens.llm.near_dedup import near_duplicates
@@ -99,3 +100,9 @@ def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
     joined = docs.select("doc_id", lines.alias("n_lines")).join(removed, "doc_id", "left")
     return joined.select("doc_id", "n_lines", F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"), "removed_lines")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a model of six sevenths of the corpus."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", F.coalesce(_fold(7) == 2, F.lit(False)))
+    return score_texts(spark, docs)

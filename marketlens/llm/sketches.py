@@ -23,24 +23,27 @@ def fill_bins(elements: np.ndarray, rows: np.ndarray, n_rows: int, size: int) ->
 
     Rows without elements keep the largest value everywhere.
     """
-    bins = np.full(n_rows * size, _EMPTY, np.uint64)
+    bins = np.full((n_rows, size), _EMPTY, np.uint64)
+    open_rows, part = np.arange(n_rows), bins
     for turn in range(2 * size):
         if len(elements) == 0:
             break
         hashed = mix(elements, turn + 1)
         if turn < size:
-            place = ((hashed >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)
-            place = place.astype(np.int64)
+            place = (((hashed >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)).astype(np.int64)
             hashed *= np.uint64(0x9FB21C651E98DF25)
             hashed ^= hashed >> np.uint64(32)
         else:
             place = turn - size
-        np.minimum.at(bins, rows * size + place, (hashed & _LOW) | np.uint64(turn << 52))
-        open_rows = (bins.reshape(n_rows, size) == _EMPTY).any(axis=1)
-        rest = open_rows[rows]
-        if not rest.all():
-            elements, rows = elements[rest], rows[rest]
-    return bins.reshape(n_rows, size)
+        hashed &= _LOW
+        hashed |= np.uint64(turn << 52)
+        np.minimum.at(part.reshape(-1), rows * size + place, hashed)
+        bins[open_rows] = part
+        still = (part == _EMPTY).any(axis=1)
+        rest = still[rows]
+        elements, rows = elements[rest], (np.cumsum(still) - 1)[rows[rest]]
+        open_rows, part = open_rows[still], part[still]
+    return bins
 
 
 def band_keys(sketches: np.ndarray, bands: int, width: int) -> np.ndarray:
