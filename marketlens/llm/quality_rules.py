@@ -101,7 +101,9 @@ def clean_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", keep: t
     docs = docs.withColumn("words", split_words(F.col("body"))).withColumn("lines", F.split("body", "\n"))
     docs = docs.withColumn("lowered", F.split(F.lower("body"), "\n")).withColumn("symbols", F.transform("lines", lambda x: F.regexp_count(x, F.lit(SYMBOLS))))
     filled = F.filter("lines", has_word)
-    passing = F.filter("lines", lambda x, i: ~has_word(x) | line_passes(x, F.get("lowered", i), F.get("symbols", i)))
+    # Zipped, so that no step inside the loop over lines refers to a whole array, which Spark might compute for every line.
+    judged = F.filter(F.arrays_zip("lines", "lowered", "symbols"), lambda x: ~has_word(x["lines"]) | line_passes(x["lines"], x["lowered"], x["symbols"]))
+    passing = F.transform(judged, lambda x: x["lines"])
     docs = docs.select(
         "row",
         "words",
@@ -116,6 +118,6 @@ def clean_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", keep: t
     docs = _repeated_words(docs).drop("words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     docs = docs.withColumn("base_failed", failed).withColumn("left", F.length("clean_text") / F.greatest("length", F.lit(1)))
-    # The random term, always true, keeps filters on the verdict above this step; below it they would compute every count again.
-    kept = ~F.col("base_failed") & (F.col("left") >= LEAST_LEFT) & (F.rand() >= 0)
+    # The row number, never negative, keeps filters on the verdict above this step; below it they would compute every count again.
+    kept = F.when(F.monotonically_increasing_id() >= 0, ~F.col("base_failed") & (F.col("left") >= LEAST_LEFT)).otherwise(False)
     return docs.select("row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "left", "clean_text")
