@@ -29,6 +29,8 @@ from marketlens.llm.word_ids import ragged
 
 #: Previous words with a restaurant of their own.
 CONTEXTS = 31
+#: Words of a block that compete for them.
+BLOCK_CANDIDATES = 1024
 #: Sweeps in all, and the last ones, which are averaged.
 SWEEPS, AVERAGED = 4, 2
 #: Concentration of the context restaurants and of their parent.
@@ -98,17 +100,20 @@ class _Block:
         return np.repeat(~self.held_out, self.counts)
 
 
-def _word_counts(blocks: DataFrame) -> DataFrame:
-    """``word`` and its ``count`` in training texts, 0 for words of other texts only."""
+def _common_words(blocks: DataFrame) -> np.ndarray:
+    """The ``CONTEXTS`` commonest training words, among those that are common in some block."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             own = _Block.of(row)
             counts = np.bincount(own.tokens[own.learns()], minlength=len(own.words))
-            yield pa.RecordBatch.from_arrays([pa.array(own.words), pa.array(counts)], ["word", "count"])
+            top = np.argsort(-counts, kind="stable")[:BLOCK_CANDIDATES]
+            top = top[counts[top] > 0]
+            yield pa.RecordBatch.from_arrays([pa.array(own.words[top]), pa.array(counts[top])], ["word", "count"])
 
     rows = blocks.select("held_out", "counts", "tokens", "words").mapInArrow(count, "word long, count long")
-    return rows.groupBy("word").agg(F.sum("count").alias("count"))
+    common = rows.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.col("count").desc(), "word").limit(CONTEXTS)
+    return np.array(sorted(r.word for r in common.collect()) or [END])
 
 
 def _customers(blocks: DataFrame, common: np.ndarray) -> DataFrame:
@@ -123,7 +128,7 @@ def _customers(blocks: DataFrame, common: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(own.words[word]), pa.array(context, pa.int32()), pa.array(np.diff(edges, append=len(pairs)))], ["word", "context", "customers"])
 
     rows = blocks.select("held_out", "counts", "tokens", "words").mapInArrow(count, "word long, context int, customers long")
-    sums = rows.groupBy("word", "context").agg(F.sum("customers").alias("customers"))
+    sums = rows.repartition("word").groupBy("word", "context").agg(F.sum("customers").alias("customers"))
     return sums.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "customers"))).alias("seats"))
 
 
@@ -225,7 +230,7 @@ def _first_totals(seats: DataFrame, words: int, size: int) -> _Totals:
 
 
 def _probabilities(seats: DataFrame, samples: list[_Totals]) -> DataFrame:
-    """Per training word: the parent's probabilities in each sample, then (context, mean probability) pairs, as doubles."""
+    """Per training word: its ``count``, and as 32-bit floats the parent's probabilities in each sample, then (context, mean probability) pairs."""
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,17 +243,17 @@ def _probabilities(seats: DataFrame, samples: list[_Totals]) -> DataFrame:
                 means += (own + totals.back_off()[context] * probability[row]) / len(samples)
             counts = np.bincount(row, minlength=len(words))
             ends = np.cumsum(len(samples) + 2 * counts)
-            flat = np.empty(int(ends[-1]) if len(ends) else 0)
+            flat = np.empty(int(ends[-1]) if len(ends) else 0, np.float32)
             first = ends - 2 * counts
             for s, probability in enumerate(parents):
                 flat[first - len(samples) + s] = probability
             place = ragged(first, 2 * counts)
             flat[place[::2]], flat[place[1::2]] = context, means
-            edges = np.concatenate([[0], 8 * ends]).astype(np.int32)
+            edges = np.concatenate([[0], 4 * ends]).astype(np.int32)
             packed = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(edges), pa.py_buffer(flat)])
-            yield pa.RecordBatch.from_arrays([batch.column("word"), packed], ["word", "probabilities"])
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(np.bincount(row, customers, len(words)).astype(np.int64)), packed], ["word", "count", "probabilities"])
 
-    return seats.mapInArrow(average, "word long, probabilities binary")
+    return seats.mapInArrow(average, "word long, count long, probabilities binary")
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text", held_out: str = "held_out") -> DataFrame:
@@ -266,12 +271,11 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
     stage = Stage(spark, "language-model")
     rows = docs.select(F.col(id).cast("long").alias("doc"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
     blocks = stage.table(_blocks(rows), "blocks")
-    counts = stage.table(_word_counts(blocks), "word-counts")
-    known = counts.where(F.col("count") > 0)
-    tokens, words = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = np.array(sorted(r.word for r in known.orderBy(F.col("count").desc(), "word").limit(CONTEXTS).collect()) or [END])
+    common = _common_words(blocks)
     seats = stage.table(_customers(blocks, common), "customers")
+    words = seats.count()
     totals = _first_totals(seats, words, len(common) + 1)
+    tokens = int(totals.customers.sum())
     samples = []
     for seed in range(SWEEPS):
         samples.append(totals)
@@ -284,17 +288,16 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
         for batch in batches:
             for number, own in zip(batch.column("block").to_pylist(), batch.column("words"), strict=True):
                 own = np.frombuffer(own.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(own)], ["block", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(np.arange(len(own), dtype=np.int32)), pa.array(own)], ["block", "place", "word"])
 
     def score(block: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
         own = _Block.of(row)
         count, parents = np.zeros(len(own.words), np.int64), np.tile(even, (len(own.words), 1))
-        order = np.argsort(own.words)
-        at = order[np.searchsorted(own.words[order], entries["word"].to_numpy())]
+        at = entries["place"].to_numpy()
         count[at] = entries["count"]
-        flat = np.frombuffer(b"".join(entries["probabilities"]), np.float64)
-        ends = np.cumsum(entries["probabilities"].str.len().to_numpy(np.int64) // 8)
+        flat = np.frombuffer(b"".join(entries["probabilities"]), np.float32)
+        ends = np.cumsum(entries["probabilities"].str.len().to_numpy(np.int64) // 4)
         first = np.concatenate([[0], ends])[:-1]
         parents[at] = flat[first[:, None] + np.arange(len(samples))]
         pairs = (ends - first - len(samples)) // 2
@@ -318,6 +321,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
             "base_score": per_text(base[own.tokens]), "score": total, "perplexity": 10 ** np.minimum(-total / own.counts, 300),
         })
 
-    entries = blocks.select("block", "words").mapInArrow(members, "block long, word long").join(known.join(_probabilities(seats, samples), "word"), "word")
+    entries = blocks.select("block", "words").mapInArrow(members, "block long, place int, word long")
+    entries = entries.join(_probabilities(seats, samples), "word").drop("word")
     result = blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInPandas(score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double, perplexity double")
     return result.select(F.col("doc").alias(id), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")

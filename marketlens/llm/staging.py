@@ -26,7 +26,7 @@ class Stage:
         self._written += 1
         path = f"{self.folder}/{self._written:03d}-{name}"
         schema = frame.schema
-        frame.write.parquet(path)
+        frame.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(schema).parquet(path)
 
     def path(self, name: str) -> str:
