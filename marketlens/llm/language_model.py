@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,35 +67,42 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(block, "block long, docs array<long>, held_out array<boolean>, counts binary, tokens binary, words binary")
 
 
+def _packed(tokens: np.ndarray) -> bytes:
+    """Token numbers in few bytes: all lowest bytes first, then the next ones, compressed."""
+    return zstandard.compress(tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
 def _as_row(number: int, held: list) -> pa.RecordBatch:
     tokens, words = pd.factorize(np.concatenate([x[1] for x in held]))
     lists = [[x for part, _, _ in held for x in part.column(c).to_pylist()] for c in ("doc", "held_out")]
     counts = np.concatenate([x[2] for x in held]).astype(np.int64)
-    values = [number, *lists, counts.tobytes(), tokens.astype(np.int32).tobytes(), words.tobytes()]
+    values = [number, *lists, counts.tobytes(), _packed(tokens), words.tobytes()]
     kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], ["block", "docs", "held_out", "counts", "tokens", "words"])
 
 
+def _restaurants(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The number of the restaurant that each word leads to; rarer words share the last."""
+    at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+    return np.where(common[at] == words, at, len(common))
+
+
 @dataclass
 class _Block:
     """The arrays of one stored block."""
 
-    words: np.ndarray
     tokens: np.ndarray
     counts: np.ndarray
     held_out: np.ndarray
 
     @classmethod
     def of(cls, row: dict) -> _Block:
-        return cls(np.frombuffer(row["words"], np.int64), np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["counts"], np.int64), np.array(row["held_out"], bool))
+        planes = np.frombuffer(zstandard.decompress(row["tokens"]), np.uint8).reshape(4, -1)
+        return cls(np.ascontiguousarray(planes.T).view("<i4")[:, 0], np.frombuffer(row["counts"], np.int64), np.array(row["held_out"], bool))
 
-    def contexts(self, common: np.ndarray) -> np.ndarray:
-        """For every token, the number of the restaurant that the word before it leads to."""
-        at = np.minimum(np.searchsorted(common, self.words), len(common) - 1)
-        own = np.where(common[at] == self.words, at, len(common))
-        after = own[self.tokens]
-        end = own[self.tokens[-1]]
-        return np.concatenate([[end], after[:-1]])
+    def contexts(self, restaurants: np.ndarray) -> np.ndarray:
+        """For every token, the restaurant that the word before it leads to; the first one follows an end."""
+        return np.roll(restaurants[self.tokens], 1)
 
     def learns(self) -> np.ndarray:
         return np.repeat(~self.held_out, self.counts)
@@ -105,11 +113,11 @@ def _common_words(blocks: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            own = _Block.of(row)
-            counts = np.bincount(own.tokens[own.learns()], minlength=len(own.words))
+            own, words = _Block.of(row), np.frombuffer(row["words"], np.int64)
+            counts = np.bincount(own.tokens[own.learns()], minlength=len(words))
             top = np.argsort(-counts, kind="stable")[:BLOCK_CANDIDATES]
             top = top[counts[top] > 0]
-            yield pa.RecordBatch.from_arrays([pa.array(own.words[top]), pa.array(counts[top])], ["word", "count"])
+            yield pa.RecordBatch.from_arrays([pa.array(words[top]), pa.array(counts[top])], ["word", "count"])
 
     rows = blocks.select("held_out", "counts", "tokens", "words").mapInArrow(count, "word long, count long")
     common = rows.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.col("count").desc(), "word").limit(CONTEXTS)
@@ -121,11 +129,11 @@ def _customers(blocks: DataFrame, common: np.ndarray) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            own = _Block.of(row)
-            pairs = np.sort((own.tokens.astype(np.int64) * (len(common) + 1) + own.contexts(common))[own.learns()])
+            own, words = _Block.of(row), np.frombuffer(row["words"], np.int64)
+            pairs = np.sort((own.tokens.astype(np.int64) * (len(common) + 1) + own.contexts(_restaurants(words, common)))[own.learns()])
             edges = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])) if len(pairs) else np.zeros(0, np.int64)
             word, context = np.divmod(pairs[edges], len(common) + 1)
-            yield pa.RecordBatch.from_arrays([pa.array(own.words[word]), pa.array(context, pa.int32()), pa.array(np.diff(edges, append=len(pairs)))], ["word", "context", "customers"])
+            yield pa.RecordBatch.from_arrays([pa.array(words[word]), pa.array(context, pa.int32()), pa.array(np.diff(edges, append=len(pairs)))], ["word", "context", "customers"])
 
     rows = blocks.select("held_out", "counts", "tokens", "words").mapInArrow(count, "word long, context int, customers long")
     sums = rows.repartition("word").groupBy("word", "context").agg(F.sum("customers").alias("customers"))
@@ -288,13 +296,14 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
         for batch in batches:
             for number, own in zip(batch.column("block").to_pylist(), batch.column("words"), strict=True):
                 own = np.frombuffer(own.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(np.arange(len(own), dtype=np.int32)), pa.array(own)], ["block", "place", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(np.arange(len(own), dtype=np.int32)), pa.array(_restaurants(own, common), pa.int32()), pa.array(own)], ["block", "place", "restaurant", "word"])
 
     def score(block: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
         own = _Block.of(row)
-        count, parents = np.zeros(len(own.words), np.int64), np.tile(even, (len(own.words), 1))
-        at = entries["place"].to_numpy()
+        size, at = int(own.tokens.max()) + 1, entries["place"].to_numpy()
+        count, parents, restaurants = np.zeros(size, np.int64), np.tile(even, (size, 1)), np.full(size, len(common))
+        restaurants[at] = entries["restaurant"]
         count[at] = entries["count"]
         flat = np.frombuffer(b"".join(entries["probabilities"]), np.float32)
         ends = np.cumsum(entries["probabilities"].str.len().to_numpy(np.int64) // 4)
@@ -306,7 +315,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
         order = np.argsort(key)
         key, seen = np.append(key[order], -1), np.append(flat[place[1::2]][order], 0)
 
-        context = own.contexts(common)
+        context = own.contexts(restaurants)
         wanted = own.tokens.astype(np.int64) * (len(common) + 1) + context
         near = np.searchsorted(key[:-1], wanted)
         chance = np.where(key[near] == wanted, seen[near], 0)
@@ -321,7 +330,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
             "base_score": per_text(base[own.tokens]), "score": total, "perplexity": 10 ** np.minimum(-total / own.counts, 300),
         })
 
-    entries = blocks.select("block", "words").mapInArrow(members, "block long, place int, word long")
+    entries = blocks.select("block", "words").mapInArrow(members, "block long, place int, restaurant int, word long")
     entries = entries.join(_probabilities(seats, samples), "word").drop("word")
-    result = blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInPandas(score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double, perplexity double")
+    result = blocks.drop("words").groupBy("block").cogroup(entries.groupBy("block")).applyInPandas(score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double, perplexity double")
     return result.select(F.col("doc").alias(id), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
