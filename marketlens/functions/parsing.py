@@ -33,8 +33,8 @@ def parse_dashed_date(text) -> Column:
 
 
 def parse_number(text) -> Column:
-    """Export prices such as '2,655.28' as double; '-' and other junk become NULL."""
-    return F.regexp_replace(as_col(text), ",", "").try_cast("double")
+    """Export prices such as '2,655.28' as double; '-', 'NaN', '12d' and other junk become NULL."""
+    return _plain_number(F.regexp_replace(as_col(text), ",", ""))
 
 
 def parse_percent(text, drop_commas: bool = True) -> Column:
@@ -42,7 +42,12 @@ def parse_percent(text, drop_commas: bool = True) -> Column:
     c = F.regexp_replace(as_col(text), "%", "")
     if drop_commas:
         c = F.regexp_replace(c, ",", "")
-    return c.try_cast("double")
+    return _plain_number(c)
+
+
+def _plain_number(text: Column) -> Column:
+    t = F.trim(text)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def parse_amount(text) -> Column:
@@ -51,8 +56,7 @@ def parse_amount(text) -> Column:
     Integers, decimals and scientific notation such as '1.9511E+11' are read;
     'None', '-' and any other text become NULL.
     """
-    t = F.trim(as_col(text))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return _plain_number(as_col(text))
 
 
 def parse_first_date(text, formats=COMMENT_DATE_FORMATS) -> Column:

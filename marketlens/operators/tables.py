@@ -46,8 +46,8 @@ def enforce_contract(df: DataFrame, contract: Mapping[str, ColumnRule], strict:
     others = [c for c in df.columns if c not in contract]
     out = df.select(*others, *casted, violations.alias("violations"))
     if strict:
-        failed = F.when(F.size("violations") > 0, F.raise_error(F.concat(F.lit("contract violated: "), F.array_join("violations", ", "))))
-        out = out.withColumn("_check", failed).drop("_check")
+        failure = F.raise_error(F.concat(F.lit("contract violated: "), F.array_join("violations", ", "))).cast("boolean")
+        out = out.where(F.when(F.size("violations") > 0, failure).otherwise(True))
     return out
 
 

@@ -67,6 +67,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, through the Hadoop file system of the session."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def any_file(spark: SparkSession, pattern: str) -> bool:
+    """Whether some file matches a path pattern, through the Hadoop file system of the session."""
+    fs, hpath = _fs_path(spark, pattern)
+    return len(fs.globStatus(hpath) or []) > 0
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")

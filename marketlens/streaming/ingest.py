@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import forum as fo
 from marketlens.operators import quotes as q
 from marketlens.operators import sentiment as se
+from marketlens.session import is_folder
 from marketlens.sources.tables import table_path
 from marketlens.streaming.partitioned import hash_bucket, read_table, upsert
 
@@ -36,8 +37,11 @@ def file_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_fi
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream a landed table (its schema taken from the file footer)."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
+    """Stream a landed table, one file or a folder of part files (its schema taken from a file footer)."""
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return file_stream(spark, path, "*", schema, max_files)
     return file_stream(spark, tables_dir, f"{name}.parquet", schema, max_files)
 
 

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import checkpoint_dir, path_exists
+from marketlens.session import any_file, checkpoint_dir
 
 BUCKET = "bucket"
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -29,9 +29,14 @@ def hash_bucket(col: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
+def _has_rows(spark: SparkSession, root: str) -> bool:
+    """Whether an upsert to ``root`` has finished; one stopped before that leaves an empty folder at most."""
+    return any_file(spark, f"{root.rstrip('/')}/{BUCKET}=*/part-*")
+
+
 def read_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The current table without its bucket column, or None before the first upsert."""
-    if not path_exists(spark, root):
+    if not _has_rows(spark, root):
         return None
     return spark.read.parquet(root).drop(BUCKET)
 
@@ -40,7 +45,7 @@ def upsert(updates: DataFrame, root: str, bucket_of: Callable[[DataFrame], Colum
     """Merge ``updates`` into the table at ``root``, rewriting only touched buckets."""
     spark = updates.sparkSession
     checkpoint_dir(spark)
-    if path_exists(spark, root):
+    if _has_rows(spark, root):
         touched = updates.select(bucket_of(updates).alias(BUCKET)).distinct()
         current = spark.read.parquet(root).join(touched, on=BUCKET, how="left_semi").drop(BUCKET)
     else:
