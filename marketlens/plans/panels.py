@@ -24,10 +24,10 @@ PANEL_COLUMNS = tuple(f"{n}_closing" for _, n in PANEL_SERIES)
 NASDAQ, SPY, VIX = "usxc", "usxb", "VOLX"
 
 
-def yield_equity_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two Treasury yields and three US equity closes on the 2-year yield's calendar."""
-    typed = typed_quote_load(spark, tables_dir)
-    panel = align_on_spine(
+def _aligned_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel's rows without their numbers."""
+    typed = typed_quote_load(spark, tables_dir, equities=False)
+    return align_on_spine(
         typed,
         key="symbol",
         date="base_dt",
@@ -36,7 +36,11 @@ def yield_equity_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
         keys=[s for s, _ in PANEL_SERIES],
         names=list(PANEL_COLUMNS),
     )
-    numbered = number_rows(panel, [F.col("base_dt")], name="id")
+
+
+def yield_equity_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two Treasury yields and three US equity closes on the 2-year yield's calendar."""
+    numbered = number_rows(_aligned_series(spark, tables_dir), [F.col("base_dt")], name="id")
     return numbered.select("id", "base_dt", *PANEL_COLUMNS)
 
 
@@ -49,7 +53,7 @@ def rebuild_yield_panel(spark: SparkSession, tables_dir: str, database: str = "a
 def yield_equity_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each yield against each equity over the panel, centred and scaled on all of
     each column's own values; one row, decimal(10,3)."""
-    panel = yield_equity_panel(spark, tables_dir)
+    panel = _aligned_series(spark, tables_dir)
     cols = [
         stats.gap_correlation(f"{x}_closing", f"{y}_closing").cast("decimal(10,3)").alias(f"{x}_{y}")
         for _, x in YIELDS
@@ -127,7 +131,7 @@ def market_sentiment_panel(spark: SparkSession, tables_dir: str, share: DataFram
 
     Both closes come from one pivot aggregation of the typed table by date.
     """
-    typed = typed_quote_load(spark, tables_dir).filter(F.col("symbol").isin([NASDAQ, SPY]))
+    typed = typed_quote_load(spark, tables_dir, equities=False).filter(F.col("symbol").isin([NASDAQ, SPY]))
     share = share if share is not None else daily_positive_share(spark, tables_dir)
     closes = (
         typed.groupBy("base_dt")
@@ -206,7 +210,7 @@ def sector_volatility_sentiment(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _composite_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_move_export(spark, tables_dir).filter(
+    return daily_move_export(spark, tables_dir, equities=False).filter(
         (F.col("company_name") == NASDAQ) & F.col("fluctuation_value").isNotNull()
     ).select(F.col("base_date"), "fluctuation_value")
 
@@ -292,7 +296,7 @@ def weekly_sentiment_momentum(spark: SparkSession, tables_dir: str) -> DataFrame
     Both earlier weeks are reached by an equi-join on the week shifted by seven
     days, so no window has to hold a whole forum or the whole calendar.
     """
-    closes = usd_price_export(spark, tables_dir).filter(F.col("company_name") == NASDAQ).select(
+    closes = usd_price_export(spark, tables_dir, equities=False).filter(F.col("company_name") == NASDAQ).select(
         "base_date", F.col("stock_price").alias("close")
     )
     return weekly_share_momentum(labelled_rows(spark, tables_dir), closes, keys=["forum"])

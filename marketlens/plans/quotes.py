@@ -11,19 +11,20 @@ from marketlens.sources import read_table
 from marketlens.sources.sinks import ensure_database, rebuild_table, write_per_symbol
 
 
-def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All export lines: equities and market-wide series."""
-    return q.quote_lines(read_table(spark, tables_dir, "quote_exports"), read_table(spark, tables_dir, "market_exports"))
+def export_lines(spark: SparkSession, tables_dir: str, equities: bool = True) -> DataFrame:
+    """All export lines: market-wide series and, unless ``equities`` is false, equities."""
+    market = read_table(spark, tables_dir, "market_exports")
+    return q.quote_lines(read_table(spark, tables_dir, "quote_exports"), market) if equities else q.quote_lines(market)
 
 
-def usd_price_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usd_price_export(spark: SparkSession, tables_dir: str, equities: bool = True) -> DataFrame:
     """One USD close per symbol and trading day (company_name, base_date, stock_price)."""
-    return q.usd_prices(export_lines(spark, tables_dir), read_table(spark, tables_dir, "usd_rates"))
+    return q.usd_prices(export_lines(spark, tables_dir, equities), read_table(spark, tables_dir, "usd_rates"))
 
 
-def daily_move_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_move_export(spark: SparkSession, tables_dir: str, equities: bool = True) -> DataFrame:
     """USD close with the export's own daily change and its direction (-1, 0, 1)."""
-    return q.daily_moves(export_lines(spark, tables_dir), read_table(spark, tables_dir, "usd_rates"))
+    return q.daily_moves(export_lines(spark, tables_dir, equities), read_table(spark, tables_dir, "usd_rates"))
 
 
 def write_usd_prices(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
@@ -76,9 +77,9 @@ def daily_move_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1
     )
 
 
-def typed_quote_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def typed_quote_load(spark: SparkSession, tables_dir: str, equities: bool = True) -> DataFrame:
     """Typed quote table with decimal(10,3) prices and per-symbol ids."""
-    return q.typed_quotes(export_lines(spark, tables_dir))
+    return q.typed_quotes(export_lines(spark, tables_dir, equities))
 
 
 def rebuild_typed_quotes(spark: SparkSession, tables_dir: str, database: str = "raw_data") -> DataFrame:
@@ -132,7 +133,7 @@ GLOBAL_INDEX_SERIES = ("krxc", "krxq", "jpxc", "cnxs", "usxc", "usxb", "usxi")
 
 def global_index_usd_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market-wide index series in USD by date across markets; gaps stay NULL."""
-    prices = usd_price_export(spark, tables_dir).filter(F.col("company_name").isin(list(GLOBAL_INDEX_SERIES)))
+    prices = usd_price_export(spark, tables_dir, equities=False).filter(F.col("company_name").isin(list(GLOBAL_INDEX_SERIES)))
     cols = [F.max(F.when(F.col("company_name") == s, F.col("stock_price"))).alias(f"{s}_usd") for s in GLOBAL_INDEX_SERIES]
     return prices.groupBy("base_date").agg(*cols)
 
