@@ -1,40 +1,36 @@
 """Scores texts with a hierarchical Pitman-Yor language model trained on the corpus.
 
-Every common previous word is a restaurant, all rarer ones share one, and all of them
-order from one parent restaurant, whose own dishes come from an even choice of words.
-A word's customers are its occurrences after a context; tables they open are customers
-of the parent. Seatings are sampled by Gibbs sweeps: given the totals of the sweep
-before, the seatings of different words are independent, so a sweep is one map over
-the vocabulary and one small sum. Probabilities are averaged over the last sweeps.
+Every previous word is a restaurant, and all of them order from one parent restaurant,
+whose own dishes come from an even choice of words. A word's customers are its
+occurrences after a previous word; tables they open are customers of the parent.
+Seatings are sampled in sweeps: given the tables of the sweep before, the seatings of
+different pairs of words are independent, so a sweep joins the pairs with the table of
+restaurants and sums their new tables. Probabilities are averaged over the last sweeps.
+A pair that occurs once always has one table and takes no part in the sweeps.
 
 Texts are tokenized once into blocks with a vocabulary of their own. Counts and
-probabilities travel to blocks by word, never by token.
+probabilities travel to blocks by word and by pair of words, never by token.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import arrays
 from marketlens.llm.staging import Stage
-from marketlens.llm.word_ids import ragged
 
-#: Previous words with a restaurant of their own.
-CONTEXTS = 31
-#: Words of a block that compete for them.
-BLOCK_CANDIDATES = 1024
 #: Sweeps in all, and the last ones, which are averaged.
 SWEEPS, AVERAGED = 4, 2
-#: Concentration of the context restaurants and of their parent.
+#: Concentration of the previous words' restaurants and of their parent.
 STRENGTH, PARENT_STRENGTH = 1.0, 1.0
 #: Tokens of a block.
 BLOCK_TOKENS = 1 << 21
@@ -81,12 +77,6 @@ def _as_row(number: int, held: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], ["block", "docs", "held_out", "counts", "tokens", "words"])
 
 
-def _restaurants(words: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The number of the restaurant that each word leads to; rarer words share the last."""
-    at = np.minimum(np.searchsorted(common, words), len(common) - 1)
-    return np.where(common[at] == words, at, len(common))
-
-
 @dataclass
 class _Block:
     """The arrays of one stored block."""
@@ -100,44 +90,28 @@ class _Block:
         planes = np.frombuffer(zstandard.decompress(row["tokens"]), np.uint8).reshape(4, -1)
         return cls(np.ascontiguousarray(planes.T).view("<i4")[:, 0], np.frombuffer(row["counts"], np.int64), np.array(row["held_out"], bool))
 
-    def contexts(self, restaurants: np.ndarray) -> np.ndarray:
-        """For every token, the restaurant that the word before it leads to; the first one follows an end."""
-        return np.roll(restaurants[self.tokens], 1)
+    def pairs(self) -> np.ndarray:
+        """For every token, the numbers of the word before it and of its own word in one; the first token follows an end."""
+        tokens = self.tokens.astype(np.int64)
+        return np.roll(tokens, 1) << 32 | tokens
 
     def learns(self) -> np.ndarray:
         return np.repeat(~self.held_out, self.counts)
 
 
-def _common_words(blocks: DataFrame) -> np.ndarray:
-    """The ``CONTEXTS`` commonest training words, among those that are common in some block."""
+def _block_pairs(blocks: DataFrame, learnt: bool) -> DataFrame:
+    """Each block's distinct pairs of words, or those of its training texts only: ``block``, ``at`` (the pair's number in it), ``context``, ``word`` and ``customers``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             own, words = _Block.of(row), np.frombuffer(row["words"], np.int64)
-            counts = np.bincount(own.tokens[own.learns()], minlength=len(words))
-            top = np.argsort(-counts, kind="stable")[:BLOCK_CANDIDATES]
-            top = top[counts[top] > 0]
-            yield pa.RecordBatch.from_arrays([pa.array(words[top]), pa.array(counts[top])], ["word", "count"])
-
-    rows = blocks.select("held_out", "counts", "tokens", "words").mapInArrow(count, "word long, count long")
-    common = rows.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.col("count").desc(), "word").limit(CONTEXTS)
-    return np.array(sorted(r.word for r in common.collect()) or [END])
-
-
-def _customers(blocks: DataFrame, common: np.ndarray) -> DataFrame:
-    """Per training word, its restaurants and its customers in each."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            own, words = _Block.of(row), np.frombuffer(row["words"], np.int64)
-            pairs = np.sort((own.tokens.astype(np.int64) * (len(common) + 1) + own.contexts(_restaurants(words, common)))[own.learns()])
+            pairs = np.sort(own.pairs()[own.learns()] if learnt else own.pairs())
             edges = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])) if len(pairs) else np.zeros(0, np.int64)
-            word, context = np.divmod(pairs[edges], len(common) + 1)
-            yield pa.RecordBatch.from_arrays([pa.array(words[word]), pa.array(context, pa.int32()), pa.array(np.diff(edges, append=len(pairs)))], ["word", "context", "customers"])
+            at = pairs[edges]
+            columns = [np.full(len(at), row["block"]), at, words[at >> 32], words[at & 0xFFFFFFFF], np.diff(edges, append=len(pairs))]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["block", "at", "context", "word", "customers"])
 
-    rows = blocks.select("held_out", "counts", "tokens", "words").mapInArrow(count, "word long, context int, customers long")
-    sums = rows.repartition("word").groupBy("word", "context").agg(F.sum("customers").alias("customers"))
-    return sums.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "customers"))).alias("seats"))
+    return blocks.select("block", "held_out", "counts", "tokens", "words").mapInArrow(count, "block long, at long, context long, word long, customers long")
 
 
 def seat(customers: np.ndarray, appeal: np.ndarray, discount: float, key: np.ndarray, seed: int) -> np.ndarray:
@@ -165,60 +139,38 @@ def seat(customers: np.ndarray, appeal: np.ndarray, discount: float, key: np.nda
     return tables
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Totals:
-    """What the seatings of all words share: customers and tables of each restaurant, and of the parent."""
+    """What all seatings share: the number of words, all customers and tables of the parent, and the discounts."""
 
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: float
     words: int
+    ordered: int
+    parent_tables: int
     discount: float
     parent_discount: float
 
-    def back_off(self) -> np.ndarray:
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
+    def even(self) -> float:
+        """The parent's appeal of a new table for any one word, unseen ones being one word more."""
+        return (PARENT_STRENGTH + self.parent_discount * self.parent_tables) / (self.words + 1)
 
+    def probability(self) -> Column:
+        """The parent's probability of each row of the restaurants as a word."""
+        return (F.col("ordered") - self.parent_discount * F.col("parent_tables") + self.even()) / (PARENT_STRENGTH + self.ordered)
 
-def _seatings(words: np.ndarray, row: np.ndarray, context: np.ndarray, customers: np.ndarray, totals: _Totals, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables of each (word, context), tables of each word in the parent, and the parent's probability of each word."""
-    key = words.view(np.uint64)
-    pair_key = arrays.mix(key[row] + context.astype(np.uint64), 17)
-    tables = np.ones(len(row))
-    even = (PARENT_STRENGTH + totals.parent_discount * totals.parent_tables) / (totals.words + 1)
-    for turn in range(2):
-        ordered = np.bincount(row, tables, len(words))
-        parent = seat(ordered, np.full(len(words), even), totals.parent_discount, key, 2 * seed + turn)
-        probability = (ordered - totals.parent_discount * parent + even) / (PARENT_STRENGTH + totals.tables.sum())
-        if turn == 0:
-            appeal = (STRENGTH + totals.discount * totals.tables[context]) * probability[row]
-            tables = seat(customers, appeal, totals.discount, pair_key, 2 * seed)
-    return tables, parent, probability
+    def new_table(self) -> Column:
+        """The weight of a new table in each row of the restaurants."""
+        return STRENGTH + self.discount * F.col("tables")
 
 
-def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    seats = batch.column("seats")
-    flat = seats.flatten()
-    row = np.repeat(np.arange(batch.num_rows), np.diff(seats.offsets.to_numpy()))
-    return batch.column("word").to_numpy(), row, flat.field("context").to_numpy(), flat.field("customers").to_numpy()
+def _by_word(pairs: DataFrame, customers: Column, tables: Column) -> DataFrame:
+    """Per word, ``count`` and ``tables`` of its restaurant, and how many tables everywhere ``ordered`` it."""
+    as_context = F.struct(F.col("context").alias("word"), customers.alias("count"), tables.alias("tables"), F.lit(0).cast("long").alias("ordered"))
+    as_word = F.struct("word", F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("tables"), tables.alias("ordered"))
+    return _summed(pairs.select(F.explode(F.array(as_context, as_word)).alias("s")).select("s.*"))
 
 
-def _sweep(seats: DataFrame, totals: _Totals, seed: int) -> _Totals:
-    size = len(totals.tables)
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size + 1)
-        for batch in batches:
-            words, row, context, customers = _unpack(batch)
-            tables, parent, _ = _seatings(words, row, context, customers, totals, seed)
-            sums += np.append(np.bincount(context, tables, size), parent.sum())
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(sums)], ["place", "tables"])
-
-    rows = seats.mapInArrow(sweep, "place long, tables double").groupBy("place").agg(F.sum("tables").alias("tables")).collect()
-    sums = np.zeros(size + 1)
-    for place, tables in rows:
-        sums[place] = tables
-    return _Totals(totals.customers, sums[:-1], sums[-1], totals.words, totals.discount, totals.parent_discount)
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("count", "tables", "ordered")))
 
 
 def _discount(once: int | None, twice: int | None) -> float:
@@ -226,42 +178,41 @@ def _discount(once: int | None, twice: int | None) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
 
 
-def _first_totals(seats: DataFrame, words: int, size: int) -> _Totals:
-    """Totals with one table for each word and context; discounts from how many of them occur once and twice."""
-    pairs = seats.select(F.explode("seats").alias("s")).select("s.*")
-    rows = pairs.groupBy("context").agg(F.sum("customers"), F.count("*"), F.sum((F.col("customers") == 1).cast("long")), F.sum((F.col("customers") == 2).cast("long"))).collect()
-    spread = seats.agg(F.sum((F.size("seats") == 1).cast("long")), F.sum((F.size("seats") == 2).cast("long"))).first()
-    customers, tables = np.zeros(size), np.zeros(size)
-    for context, guests, distinct, _, _ in rows:
-        customers[context], tables[context] = guests, distinct
-    return _Totals(customers, tables, float(words), words, _discount(sum(r[3] for r in rows), sum(r[4] for r in rows)), _discount(*spread))
+def _once_and_twice(rows: DataFrame, column: str) -> tuple[int | None, int | None]:
+    return tuple(rows.agg(*(F.sum((F.col(column) == n).cast("long")) for n in (1, 2))).first())
+
+
+def _seat_words(restaurants: DataFrame, totals: _Totals, seed: int) -> DataFrame:
+    """``restaurants`` with each word's sampled ``parent_tables``."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, ordered = batch.column("word").to_numpy(), batch.column("ordered").to_numpy()
+            tables = seat(ordered, np.full(len(word), totals.even()), totals.parent_discount, word.view(np.uint64), seed)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables.astype(np.int64))], [*batch.schema.names, "parent_tables"])
+
+    return restaurants.select("word", "count", "tables", "ordered").mapInArrow(sample, "word long, count long, tables long, ordered long, parent_tables long")
 
 
-def _probabilities(seats: DataFrame, samples: list[_Totals]) -> DataFrame:
-    """Per training word: its ``count``, and as 32-bit floats the parent's probabilities in each sample, then (context, mean probability) pairs."""
+def _seat_pairs(repeated: DataFrame, restaurants: DataFrame, totals: _Totals, seed: int, averaged: bool) -> DataFrame:
+    """``repeated`` pairs with newly sampled ``tables``, which are added to ``seated`` if the sweep is ``averaged``."""
 
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, row, context, customers = _unpack(batch)
-            parents, means = [], np.zeros(len(row))
-            for seed, totals in enumerate(samples):
-                tables, _, probability = _seatings(words, row, context, customers, totals, SWEEPS + seed)
-                parents.append(probability)
-                own = (customers - totals.discount * tables) / (STRENGTH + totals.customers[context])
-                means += (own + totals.back_off()[context] * probability[row]) / len(samples)
-            counts = np.bincount(row, minlength=len(words))
-            ends = np.cumsum(len(samples) + 2 * counts)
-            flat = np.empty(int(ends[-1]) if len(ends) else 0, np.float32)
-            first = ends - 2 * counts
-            for s, probability in enumerate(parents):
-                flat[first - len(samples) + s] = probability
-            place = ragged(first, 2 * counts)
-            flat[place[::2]], flat[place[1::2]] = context, means
-            edges = np.concatenate([[0], 4 * ends]).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(edges), pa.py_buffer(flat)])
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(np.bincount(row, customers, len(words)).astype(np.int64)), packed], ["word", "count", "probabilities"])
-
-    return seats.mapInArrow(average, "word long, count long, probabilities binary")
+            context, word, customers, seated, appeal = (c.to_numpy() for c in batch.columns)
+            key = arrays.mix(word.view(np.uint64) + arrays.mix(context.view(np.uint64), 17), 17)
+            tables = seat(customers, appeal, totals.discount, key, seed).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables), pa.array(seated + tables * averaged)], ["context", "word", "customers", "tables", "seated"])
+
+    rooms = restaurants.select(F.col("word").alias("context"), totals.new_table().alias("new_table"))
+    joined = repeated.join(rooms, "context").join(restaurants.select("word", totals.probability().alias("probability")), "word")
+    appeal = (F.col("new_table") * F.col("probability")).alias("appeal")
+    return joined.select("context", "word", "customers", "seated", appeal).mapInArrow(sample, "context long, word long, customers long, tables long, seated long")
+
+
+def _with_sums(totals: _Totals, restaurants: DataFrame) -> _Totals:
+    ordered, parent_tables = restaurants.agg(F.sum("ordered"), F.sum("parent_tables")).first()
+    return replace(totals, ordered=ordered or 0, parent_tables=parent_tables or 0)
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text", held_out: str = "held_out") -> DataFrame:
@@ -279,58 +230,66 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
     stage = Stage(spark, "language-model")
     rows = docs.select(F.col(id).cast("long").alias("doc"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
     blocks = stage.table(_blocks(rows), "blocks")
-    common = _common_words(blocks)
-    seats = stage.table(_customers(blocks, common), "customers")
-    words = seats.count()
-    totals = _first_totals(seats, words, len(common) + 1)
-    tokens = int(totals.customers.sum())
-    samples = []
-    for seed in range(SWEEPS):
-        samples.append(totals)
-        totals = _sweep(seats, totals, seed)
-    samples = [*samples, totals][-AVERAGED:]
-    even = np.array([(PARENT_STRENGTH + t.parent_discount * t.parent_tables) / (words + 1) / (PARENT_STRENGTH + t.tables.sum()) for t in samples])
-    back_off = np.stack([t.back_off() for t in samples])
+    pairs = stage.table(_block_pairs(blocks, learnt=True).groupBy("context", "word").agg(F.sum("customers").alias("customers")), "pairs")
+    first = stage.table(_by_word(pairs, F.col("customers"), F.lit(1).cast("long")), "first-restaurants")
+    words, tokens, ordered = (x or 0 for x in first.agg(F.count("*"), F.sum("count"), F.sum("ordered")).first())
+    totals = _Totals(words, ordered, words, _discount(*_once_and_twice(pairs, "customers")), _discount(*_once_and_twice(first, "ordered")))
+    restaurants = stage.table(_seat_words(first, totals, 0), "restaurants")
+    totals = _with_sums(totals, restaurants)
+    repeated, samples = pairs.where("customers > 1").withColumn("seated", F.lit(0).cast("long")), []
+    for sweep in range(1, SWEEPS + 1):
+        repeated = stage.table(_seat_pairs(repeated, restaurants, totals, sweep, sweep > SWEEPS - AVERAGED), "tables")
+        more = _by_word(repeated.where("tables > 1"), F.lit(0).cast("long"), F.col("tables") - 1)
+        restaurants = stage.table(_seat_words(_summed(first.unionByName(more)), totals, sweep), "restaurants")
+        totals = _with_sums(totals, restaurants)
+        samples = [*samples, (restaurants, totals)][-AVERAGED:]
+
+    seats = pairs.where("customers = 1").select("context", "word", F.lit(1 - totals.discount).alias("value"))
+    seats = seats.unionByName(repeated.select("context", "word", (F.col("customers") - totals.discount / AVERAGED * F.col("seated")).alias("value")))
+    pair = F.xxhash64("context", "word").alias("pair")
+    known_pairs = _block_pairs(blocks, learnt=False).select("block", "at", pair).join(seats.select(pair, "value"), "pair")
+
+    known = first.select("word", F.col("count").cast("double").alias("value"))
+    for i, (sample, sums) in enumerate(samples):
+        back_off = sums.new_table() / (STRENGTH + F.col("count"))
+        known = known.join(sample.select("word", sums.probability().alias(f"parent{i}"), back_off.alias(f"back_off{i}")), "word")
+    known = known.select("word", "value", F.array(*(f"{c}{i}" for c in ("parent", "back_off") for i in range(AVERAGED))).alias("chances"))
+    unseen = np.array([sums.even() / (PARENT_STRENGTH + sums.ordered) for _, sums in samples] + [1.0] * AVERAGED)
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, own in zip(batch.column("block").to_pylist(), batch.column("words"), strict=True):
                 own = np.frombuffer(own.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(np.arange(len(own), dtype=np.int32)), pa.array(_restaurants(own, common), pa.int32()), pa.array(own)], ["block", "place", "restaurant", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(-1 - np.arange(len(own))), pa.array(own)], ["block", "at", "word"])
 
-    def score(block: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        row = block.iloc[0]
+    def score(block: pa.Table, entries: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
         own = _Block.of(row)
-        size, at = int(own.tokens.max()) + 1, entries["place"].to_numpy()
-        count, parents, restaurants = np.zeros(size, np.int64), np.tile(even, (size, 1)), np.full(size, len(common))
-        restaurants[at] = entries["restaurant"]
-        count[at] = entries["count"]
-        flat = np.frombuffer(b"".join(entries["probabilities"]), np.float32)
-        ends = np.cumsum(entries["probabilities"].str.len().to_numpy(np.int64) // 4)
-        first = np.concatenate([[0], ends])[:-1]
-        parents[at] = flat[first[:, None] + np.arange(len(samples))]
-        pairs = (ends - first - len(samples)) // 2
-        place = ragged(first + len(samples), 2 * pairs)
-        key = np.repeat(at, pairs) * (len(common) + 1) + flat[place[::2]].astype(np.int64)
-        order = np.argsort(key)
-        key, seen = np.append(key[order], -1), np.append(flat[place[1::2]][order], 0)
-
-        context = own.contexts(restaurants)
-        wanted = own.tokens.astype(np.int64) * (len(common) + 1) + context
-        near = np.searchsorted(key[:-1], wanted)
-        chance = np.where(key[near] == wanted, seen[near], 0)
-        fresh = np.flatnonzero(key[near] != wanted)
-        chance[fresh] = (back_off[:, context[fresh]].T * parents[own.tokens[fresh]]).mean(axis=1)
+        size, at, value = int(own.tokens.max()) + 1, entries["at"].to_numpy(), entries["value"].to_numpy()
+        place = -1 - at[at < 0]
+        count, chances = np.zeros(size), np.tile(unseen, (size, 1))
+        count[place] = value[at < 0]
+        chances[place] = entries["chances"].combine_chunks().flatten().to_numpy().reshape(-1, len(unseen))
+        at, value = at[at >= 0], value[at >= 0]
+        order = np.argsort(at)
+        at, value = np.append(at[order], 1 << 62), np.append(value[order], 0)
+
+        wanted = own.pairs()
+        near = np.searchsorted(at, wanted)
+        before = wanted >> 32
+        chance = np.where(at[near] == wanted, value[near], 0) / (STRENGTH + count[before])
+        for i in range(AVERAGED):
+            chance += chances[before, AVERAGED + i] * chances[own.tokens, i] / AVERAGED
         edges = np.cumsum(own.counts) - own.counts
         per_text = lambda values: np.add.reduceat(values, edges)
         base = np.log10((count + 1) / (tokens + 1 * (words + 1)))
         total = per_text(np.log10(chance))
-        return pd.DataFrame({
-            "doc": pd.array(row["docs"], "Int64"), "held_out": own.held_out, "n_tokens": own.counts, "n_known": per_text((count > 0)[own.tokens].astype(np.int64)),
+        return pa.table({
+            "doc": pa.array(row["docs"], pa.int64()), "held_out": own.held_out, "n_tokens": own.counts, "n_known": per_text((count > 0)[own.tokens].astype(np.int64)),
             "base_score": per_text(base[own.tokens]), "score": total, "perplexity": 10 ** np.minimum(-total / own.counts, 300),
         })
 
-    entries = blocks.select("block", "words").mapInArrow(members, "block long, place int, restaurant int, word long")
-    entries = entries.join(_probabilities(seats, samples), "word").drop("word")
-    result = blocks.drop("words").groupBy("block").cogroup(entries.groupBy("block")).applyInPandas(score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double, perplexity double")
+    entries = blocks.select("block", "words").mapInArrow(members, "block long, at long, word long").join(known, "word").select("block", "at", "value", "chances")
+    entries = entries.unionByName(known_pairs.select("block", "at", "value", F.lit(None).cast("array<double>").alias("chances")))
+    result = blocks.drop("words").groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double, perplexity double")
     return result.select(F.col("doc").alias(id), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")

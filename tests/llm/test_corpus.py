@@ -119,6 +119,14 @@ def test_language_model_counts_and_prefers_known_phrases(spark):
     assert rows[99].score > rows[98].score
 
 
+def test_rare_previous_words_have_a_restaurant_of_their_own(spark):
+    # Made-up phrases: 200 previous words, all equally common, each with one follower of its own.
+    texts = [(i, " ".join(f"a{i % 200} b{i % 200}" for _ in range(3)), False) for i in range(800)]
+    tests = [(1000 + i, f"a{i} b{i}", True) for i in range(200)] + [(2000 + i, f"a{i} b{(i + 1) % 200}", True) for i in range(200)]
+    rows = {r.doc_id: r.score for r in score_texts(spark, spark.createDataFrame(texts + tests, "doc_id long, text string, held_out boolean")).collect()}
+    assert all(rows[1000 + i] > rows[2000 + i] + 1.5 for i in range(200))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, held_out boolean")
     assert near_duplicates(spark, docs).count() == removed_lines(spark, docs).count() == score_texts(spark, docs).count() == scan_licences(docs).count() == 0
