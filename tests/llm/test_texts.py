@@ -7,6 +7,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.piece_encoding import CharacterMap, encode_pieces
 from marketlens.llm.quality_rules import clean_lines
@@ -56,6 +57,14 @@ def test_navigation_and_boilerplate_lines_go(spark):
     assert not rows[2].kept and rows[2].left < 0.1
 
 
+def test_training_sequences_hold_their_tokens(spark, docs):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = corpus_pipeline.packed(spark, docs.where("doc_id = 5"), "").orderBy("start").collect()
+    assert [x for p in pieces for x in p.ids] == [*tokenizer.encode(TEXTS[5], add_special_tokens=False).ids, 1]
+
+
 def test_packing_holds_every_id_once(docs):
     from tokenizers import Tokenizer
 
