@@ -100,6 +100,11 @@ def _thread_versions(comments: DataFrame, selected: DataFrame, extra: Sequence[s
     return latest_versions(wanted, ("comment_id", "thread_id", "position", "body", *extra))
 
 
+def listed_comments(comments: DataFrame, selected: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Latest non-stub version of every comment of the selected threads, without ranks."""
+    return _thread_versions(comments, selected, extra).filter(F.col("body").isNotNull())
+
+
 def listing_order() -> list[Column]:
     """Listing order of a thread: position, then comment id."""
     return [F.col("position").asc(), F.col("comment_id").asc()]
@@ -107,7 +112,7 @@ def listing_order() -> list[Column]:
 
 def comment_listing(comments: DataFrame, selected: DataFrame) -> DataFrame:
     """Latest non-stub version of every comment of the selected threads, ranked 1.. per thread."""
-    kept = _thread_versions(comments, selected).filter(F.col("body").isNotNull())
+    kept = listed_comments(comments, selected)
     ranked = number_rows(kept, listing_order(), partition_by=["thread_id"], name="listing_rank")
     return ranked.select("comment_id", "thread_id", "position", F.col("listing_rank").cast("int").alias("listing_rank"), "body")
 
@@ -117,7 +122,7 @@ def capped_listing(comments: DataFrame, selected: DataFrame, cap: int = COMMENT_
 
     ``extra`` carries further columns of the kept version (e.g. created_utc).
     """
-    kept = _thread_versions(comments, selected, extra).filter(F.col("body").isNotNull())
+    kept = listed_comments(comments, selected, extra)
     top = top_n_per_group(kept, ["thread_id"], listing_order(), cap, name="listing_rank")
     return top.select(
         "comment_id", "thread_id", "position", F.col("listing_rank").cast("int").alias("listing_rank"), "body", *extra

@@ -99,7 +99,11 @@ def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forum_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per forum and day: collected comments and the share voted positive."""
-    rows = labelled_rows(spark, tables_dir)
+    return daily_share(labelled_rows(spark, tables_dir))
+
+
+def daily_share(rows: DataFrame) -> DataFrame:
+    """Per forum and day of labelled ``rows``: their number and the share voted positive."""
     counts = rows.groupBy("forum", "base_dt").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_if(F.col("comment_sentiment") == "positive").alias("_pos"),
@@ -108,21 +112,24 @@ def forum_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("forum", "base_dt", "comments", positive_share("_pos", "_lab").alias("positive_percentage"))
 
 
+def voted_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every comment of the selected daily threads, however long the thread, with its
+    voted label (comment_sentiment), creation time and the thread's forum and date."""
+    selected = daily_thread_selection(spark, tables_dir)
+    listed = fo.listed_comments(_comments(spark, tables_dir), selected, extra=["created_utc"])
+    voted = fo.vote_labels(fo.clean_comments(listed, keep=["created_utc"]), keep=["thread_id", "created_utc"])
+    labelled = voted.withColumnRenamed("label", "comment_sentiment")
+    return labelled.join(selected.select("thread_id", "forum", "base_dt"), on="thread_id", how="inner")
+
+
 def thread_sentiment_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per selected daily thread and UTC hour of comment creation (0-23): collected
+    """Per selected daily thread and UTC hour of comment creation (0-23): all its
     comments and the share voted positive, to see sentiment swing within a day."""
-    threads, comments = _threads(spark, tables_dir), _comments(spark, tables_dir)
-    selected = fo.select_daily_threads(threads)
-    capped = fo.capped_listing(comments, selected, extra=["created_utc"])
-    cleaned = fo.clean_comments(capped, keep=["created_utc"])
-    voted = fo.vote_labels(cleaned, keep=["thread_id", "created_utc"])
     hour = F.floor(F.pmod(F.col("created_utc"), F.lit(86400)) / 3600).cast("int").alias("comment_hour")
-    counts = voted.join(selected.select("thread_id", "forum", "base_dt"), on="thread_id", how="inner").groupBy(
-        "forum", "thread_id", "base_dt", hour
-    ).agg(
+    counts = voted_comments(spark, tables_dir).groupBy("forum", "thread_id", "base_dt", hour).agg(
         F.count(F.lit(1)).alias("comments"),
-        F.count_if(F.col("label") == "positive").alias("_pos"),
-        F.count("label").alias("_lab"),
+        F.count_if(F.col("comment_sentiment") == "positive").alias("_pos"),
+        F.count("comment_sentiment").alias("_lab"),
     )
     return counts.select(
         "forum", "thread_id", "base_dt", "comment_hour", "comments", positive_share("_pos", "_lab").alias("positive_percentage")
@@ -316,6 +323,9 @@ votes AS (
 )
 """
 
+# The same with every listed comment.
+ALL_COMMENTS_CTE = FORUM_CTE.replace(" WHERE listing_rank <= 300", "")
+
 # Selected daily threads.
 DAILY_THREAD_SELECTION_SQL = "WITH " + FORUM_CTE + "SELECT * FROM sel"
 
@@ -396,7 +406,7 @@ FROM forum_comments WHERE thread_id NOT IN (SELECT thread_id FROM forum_threads)
 
 # Positive share per thread and hour of comment creation.
 THREAD_SENTIMENT_BY_HOUR_SQL = (
-    "WITH " + FORUM_CTE + """,
+    "WITH " + ALL_COMMENTS_CTE + """,
 r AS (
   SELECT s.forum, s.thread_id, s.base_dt, CAST(floor((v.created_utc % 86400 + 86400) % 86400 / 3600) AS INTEGER) AS comment_hour,
     CASE WHEN vo.mean_score >= 0.5 THEN 'positive' WHEN vo.mean_score IS NOT NULL THEN 'negative' END AS label

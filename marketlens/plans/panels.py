@@ -10,7 +10,7 @@ from marketlens.operators import stats
 from marketlens.operators.joins import align_on_spine, next_date_match
 from marketlens.operators.ranking import number_rows
 from marketlens.operators.sentiment import share_dispersion, weekly_share_momentum
-from marketlens.plans.forum import FORUM_CTE, forum_daily_sentiment, labelled_rows
+from marketlens.plans.forum import ALL_COMMENTS_CTE, daily_share, voted_comments
 from marketlens.plans.quotes import TYPED_LINES_CTE, EXPORT_LINES_CTE, daily_move_export, typed_quote_load, usd_price_export
 from marketlens.plans.sentiment import LABELLED_CTE, daily_positive_share
 from marketlens.plans.volatility import INDEX_CTE, volatility_table_rename
@@ -281,17 +281,17 @@ def forum_sentiment_dispersion(spark: SparkSession, tables_dir: str) -> DataFram
     closes = volatility_table_rename(spark, tables_dir).filter(F.col("series") == VIX).select(
         "base_dt", F.col("closing_price").alias("close")
     )
-    return share_dispersion(forum_daily_sentiment(spark, tables_dir), closes)
+    return share_dispersion(daily_share(voted_comments(spark, tables_dir)), closes)
 
 
 def weekly_sentiment_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Week-over-week change of each forum's positive share, with the composite
     index's close-to-close change over the same week beside it.
 
-    Weeks start on Monday. A forum's week pools its collected daily-thread
+    Weeks start on Monday. A forum's week pools all its daily-thread
     comments, so every labelled comment weighs the same whatever its day. The
-    week before is the previous calendar week (NULL when the forum collected
-    nothing then); the composite's change is 100 × (last close of the week /
+    week before is the previous calendar week (NULL when the forum had
+    none then); the composite's change is 100 × (last close of the week /
     last close of the week before − 1), NULL when either week has no close.
     Both earlier weeks are reached by an equi-join on the week shifted by seven
     days, so no window has to hold a whole forum or the whole calendar.
@@ -299,7 +299,7 @@ def weekly_sentiment_momentum(spark: SparkSession, tables_dir: str) -> DataFrame
     closes = usd_price_export(spark, tables_dir, equities=False).filter(F.col("company_name") == NASDAQ).select(
         "base_date", F.col("stock_price").alias("close")
     )
-    return weekly_share_momentum(labelled_rows(spark, tables_dir), closes, keys=["forum"])
+    return weekly_share_momentum(voted_comments(spark, tables_dir), closes, keys=["forum"])
 
 
 # ----------------------------------------------------------------- oracle SQL
@@ -459,7 +459,7 @@ SELECT series, count(*) AS paired_days, {_pearson_cast('close', 'positive_percen
 
 # Weekly forum share, its change on the week before, and the composite's weekly change.
 WEEKLY_SENTIMENT_MOMENTUM_SQL = (
-    "WITH " + FORUM_CTE + "," + EXPORT_LINES_CTE + """,
+    "WITH " + ALL_COMMENTS_CTE + "," + EXPORT_LINES_CTE + """,
 r AS (
   SELECT s.forum, date_trunc('week', s.base_dt)::DATE AS week_start,
     CASE WHEN v.mean_score >= 0.5 THEN 'positive' WHEN v.mean_score IS NOT NULL THEN 'negative' END AS label
@@ -510,7 +510,7 @@ FROM p GROUP BY offset_days"""
 
 # Spread of the forums' daily shares beside the volatility close.
 FORUM_SENTIMENT_DISPERSION_SQL = (
-    "WITH " + FORUM_CTE + "," + INDEX_CTE + """,
+    "WITH " + ALL_COMMENTS_CTE + "," + INDEX_CTE + """,
 fr AS (
   SELECT s.forum, s.base_dt, CASE WHEN v.mean_score >= 0.5 THEN 'positive' WHEN v.mean_score IS NOT NULL THEN 'negative' END AS label
   FROM clean c JOIN sel s ON s.thread_id = c.thread_id JOIN votes v ON v.comment_id = c.comment_id

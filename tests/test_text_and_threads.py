@@ -2,12 +2,14 @@
 
 import datetime as dt
 import decimal
+import shutil
 
 from pyspark.sql import functions as F
 
 from marketlens.operators import forum as fo
 from marketlens.operators.scoring import LexiconClassifier, score_chunks
 from marketlens.operators.sentiment import daily_positive_share, share_dispersion, weekly_share_momentum
+from marketlens.plans import forum, panels
 
 
 def test_daily_title_rules(spark):
@@ -59,6 +61,22 @@ def test_latest_version_and_listing(spark):
     assert sorted(r.comment_id for r in capped) == [1, 3]
 
 
+def test_sentiment_reads_every_comment_of_a_long_thread(spark, data_root, scratch):
+    # Comments are made up for the test: 300 positive ones, then 100 negative ones.
+    for name in ("quote_exports", "market_exports", "usd_rates", "index_history"):
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", f"{scratch}/{name}.parquet")
+    created = int(dt.datetime(2024, 3, 5, 12, tzinfo=dt.timezone.utc).timestamp())
+    thread = [(7, "f", "Daily Discussion Thread for March 5, 2024", created)]
+    spark.createDataFrame(thread, "thread_id long, forum string, title string, created_utc long").write.parquet(f"{scratch}/forum_threads.parquet")
+    comments = [_c(i, 7, i, "buy calls moon" if i < 300 else "sell puts") for i in range(400)]
+    spark.createDataFrame(comments, COMMENT_SCHEMA).write.parquet(f"{scratch}/forum_comments.parquet")
+    hour = forum.thread_sentiment_by_hour(spark, scratch).first()
+    week = panels.weekly_sentiment_momentum(spark, scratch).first()
+    assert [(r.comments, str(r.positive_percentage)) for r in (hour, week)] == [(400, "75.00")] * 2
+    assert str(panels.forum_sentiment_dispersion(spark, scratch).first().min_percentage) == "75.00"
+    assert forum.forum_daily_sentiment(spark, scratch).first().comments == 300
+
+
 def test_clean_and_chunk_boundaries(spark):
     body = "a,b|c\r\nd"
     emoji = "😀" * 600
