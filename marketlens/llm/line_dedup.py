@@ -21,15 +21,18 @@ from marketlens.llm.near_links import link_similar
 from marketlens.llm.staging import Stage
 from marketlens.llm.word_ids import ragged
 
-#: Characters of a shingle, and of the shortest line that can be removed: shorter ones repeat in any prose.
-SHINGLE, LEAST_CHARACTERS = 8, 32
+#: Characters of a shingle; a shorter line is one shingle.
+SHINGLE = 8
 #: 8 bands of 3 of the 24 coordinates find a pair of similarity 0.8 with probability 0.995.
 BANDS, WIDTH = 8, 3
+#: Matches texts with a word.
+WORD = r"[^\x20\x09-\x0D]"
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def character_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every ``SHINGLE`` characters in a row of each text, repeats included, and their rows."""
+    column = pc.utf8_rpad(column, SHINGLE, "\0")
     data, _ = arrays.text_bytes(column)
     codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = pc.utf8_length(column).to_numpy().astype(np.int64)
@@ -39,10 +42,10 @@ def character_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[ragged(np.cumsum(sizes) - sizes, counts)], np.repeat(np.arange(len(sizes)), counts)
 
 
-def long_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """``doc``, ``line_no`` (from 0), ``body`` (trimmed, A-Z in lower case) and its hash ``line``, of lines that can be removed."""
+def word_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
+    """``doc``, ``line_no`` (from 0), ``body`` (trimmed, A-Z in lower case) and its hash ``line``, of all lines with a word."""
     lines = docs.select(F.col(id).cast("long").alias("doc"), F.posexplode(F.split(F.lower(F.col(text).cast("string")), "\n")).alias("line_no", "body"))
-    lines = lines.select("doc", "line_no", F.trim("body").alias("body")).where(F.length("body") >= LEAST_CHARACTERS)
+    lines = lines.select("doc", "line_no", F.trim("body").alias("body")).where(F.col("body").rlike(WORD))
     return lines.select("doc", "line_no", F.xxhash64("body").alias("line"), "body")
 
 
@@ -80,13 +83,14 @@ def removed_lines(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text
 
     Lines are compared without outer blanks and in lower case; two with four fifths of
     their 8-character runs in common are linked, and the linked lines' first one, by id
-    and line number, is kept. Lines under 32 characters always stay.
+    and line number, is kept. Equal lines are linked whatever their length, and lines
+    without a word always stay.
 
     A null text has no lines. Rows without an id come after all others. A row that
     repeats an id repeats its verdicts. Other columns are ignored.
     """
     stage = Stage(spark, "line-dedup")
-    lines = long_lines(docs, id, text)
+    lines = word_lines(docs, id, text)
     found = stage.table(_sketch_lines(lines), "lines")
     place = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "line_no")
     classes = stage.table(found.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("places"), F.first("bands").alias("bands")), "classes")
@@ -106,5 +110,5 @@ def drop_lines(docs: DataFrame, removed: DataFrame, id: str = "doc_id", text: st
     gone = removed.groupBy(F.col(id).alias("_line_doc")).agg(F.collect_set("line_no").alias("_gone"))
     joined = docs.join(gone, docs[id].cast("long").eqNullSafe(gone["_line_doc"]), "left")
     left = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains("_gone", i.cast("long"))), "\n")
-    emptied = F.col("_gone").isNotNull() & ~left.rlike(r"[^\x20\x09-\x0D]")
+    emptied = F.col("_gone").isNotNull() & ~left.rlike(WORD)
     return joined.where(~emptied).select(*(F.when(F.col("_gone").isNull(), docs[c]).otherwise(left).alias(c) if c == text else docs[c] for c in docs.columns))

@@ -56,9 +56,14 @@ def test_near_lines_go_and_the_first_stays(spark):
     line = "The quick brown fox jumps over the lazy dog near the old river bank every single morning"
     docs = spark.createDataFrame([(1, f"{line}\nshort"), (2, f"{line}!\nshort\nSomething else that is long enough to be compared with others"), (3, line), (4, None)], "doc_id long, text string")
     removed = removed_lines(spark, docs)
-    assert sorted(map(tuple, removed.collect())) == [(2, 0, 1, 0), (3, 0, 1, 0)]
+    assert sorted(map(tuple, removed.collect())) == [(2, 0, 1, 0), (2, 1, 1, 1), (3, 0, 1, 0)]
     left = {r.doc_id: r.text for r in drop_lines(docs, removed).collect()}
-    assert left == {1: f"{line}\nshort", 2: "short\nSomething else that is long enough to be compared with others", 4: None}
+    assert left == {1: f"{line}\nshort", 2: "Something else that is long enough to be compared with others", 4: None}
+
+
+def test_equal_lines_of_any_length_go(spark):
+    docs = spark.createDataFrame([(1, "a\n\nHome page\nab"), (2, "home page \n\nA\nabc\n \t"), (3, "日\nb"), (4, "日\n\t")], "doc_id long, text string")
+    assert sorted(map(tuple, removed_lines(spark, docs).collect())) == [(2, 0, 1, 2), (2, 2, 1, 0), (4, 0, 3, 0)]
 
 
 def test_languages_of_held_out_texts(spark):
