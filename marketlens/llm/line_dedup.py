@@ -1,7 +1,9 @@
 """Removal of lines that nearly repeat a line found elsewhere.
 
-Lines are sets of character shingles. Equal lines are one class; classes are
-sketched, share a band's key with high probability when they are similar, are
+Lines are sets of character shingles. Short lines need short shingles, so that one
+changed character leaves most of them alone; long lines need long ones, since long
+texts of one language share most short runs. Lines of middle length are compared
+with both. Equal lines are one class; classes are sketched, share a band's key with high probability when they are similar, are
 compared on their full sets and joined into components by distributed union-find.
 Of every component the first line in the order of documents stays.
 """
@@ -17,29 +19,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import arrays, sketches
+from marketlens.llm.components import connected_components
 from marketlens.llm.near_links import link_similar
 from marketlens.llm.staging import Stage
 from marketlens.llm.word_ids import ragged
 
-#: Characters of a shingle; a shorter line is one shingle.
-SHINGLE = 8
-#: 8 bands of 3 of the 24 coordinates find a pair of similarity 0.8 with probability 0.995.
-BANDS, WIDTH = 8, 3
+#: Characters of a shingle in short lines and in long ones; a line below that is one shingle.
+SHORT_SHINGLE, LONG_SHINGLE = 4, 8
+#: Characters from which a line is compared as a long one, and from which it is no longer compared as a short one.
+LONG_FROM, SHORT_BELOW = 192, 256
+#: 42 bands of 6 of the 252 coordinates find a pair of similarity 0.8 with probability 0.999997.
+BANDS, WIDTH = 42, 6
 #: Matches texts with a word.
 WORD = r"[^\x20\x09-\x0D]"
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def character_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every ``SHINGLE`` characters in a row of each text, repeats included, and their rows."""
-    column = pc.utf8_rpad(column, SHINGLE, "\0")
+def character_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every ``size`` (a power of two) characters in a row of each text, repeats included, and their rows."""
+    column = pc.utf8_rpad(column, size, "\0")
     data, _ = arrays.text_bytes(column)
     codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = pc.utf8_length(column).to_numpy().astype(np.int64)
-    for step, factor in zip((1, 2, 4), _FACTORS, strict=True):
-        codes = codes[:-step] * factor + codes[step:]
-    counts = np.maximum(sizes - SHINGLE + 1, 0)
-    return codes[ragged(np.cumsum(sizes) - sizes, counts)], np.repeat(np.arange(len(sizes)), counts)
+    for turn in range(size.bit_length() - 1):
+        codes = codes[: -(1 << turn)] * _FACTORS[turn] + codes[1 << turn :]
+    counts = sizes - size + 1
+    return arrays.mix(codes[ragged(np.cumsum(sizes) - sizes, counts)]), np.repeat(np.arange(len(sizes)), counts)
 
 
 def word_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
@@ -49,40 +54,74 @@ def word_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
     return lines.select("doc", "line_no", F.xxhash64("body").alias("line"), "body")
 
 
-def _sketch_lines(lines: DataFrame) -> DataFrame:
+def _nodes(classes: DataFrame) -> DataFrame:
+    """Each class of lines as one node per shingle length it is compared with: ``line``, ``id``, ``shingle`` and ``body``."""
+    short = F.when(F.length("body") < SHORT_BELOW, F.struct(F.col("line").alias("id"), F.lit(SHORT_SHINGLE).alias("shingle")))
+    long = F.when(F.length("body") >= LONG_FROM, F.struct(F.xxhash64("line").alias("id"), F.lit(LONG_SHINGLE).alias("shingle")))
+    return classes.select("line", "body", F.explode(F.array_compact(F.array(short, long))).alias("node")).select("line", "node.id", "node.shingle", "body")
+
+
+def _by_shingle(batch: pa.RecordBatch, **limits: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for part in arrays.chunks(batch, "body", **limits):
+        for size in (SHORT_SHINGLE, LONG_SHINGLE):
+            own = part.filter(pc.equal(part.column("shingle"), size))
+            if own.num_rows:
+                yield size, own
+
+
+def _band_keys(nodes: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.chunks(batch, "body", rows=8192, size=1 << 18):
-                keys = sketches.band_keys(sketches.fill_bins(*character_shingles(part.column("body")), part.num_rows, BANDS * WIDTH), BANDS, WIDTH)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * BANDS), pa.array(keys.reshape(-1)))
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], lists], ["doc", "line_no", "line", "bands"])
+            for size, part in _by_shingle(batch, rows=2048, size=1 << 18):
+                keys = sketches.band_keys(sketches.fill_bins(*character_shingles(part.column("body"), size), part.num_rows, BANDS * WIDTH), BANDS, WIDTH)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(np.repeat(part.column("id").to_numpy(), BANDS))], ["key", "id"])
 
-    return lines.mapInArrow(sketch, "doc long, line_no int, line long, bands array<long>")
+    return nodes.select("id", "shingle", "body").mapInArrow(sketch, "key long, id long")
 
 
-def _fetch_lines(lines: DataFrame, ids: DataFrame) -> DataFrame:
+def _fetch_lines(nodes: DataFrame, ids: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.chunks(batch, "body"):
-                elements, rows = arrays.distinct_per_row(*character_shingles(part.column("body")))
+            for size, part in _by_shingle(batch):
+                elements, rows = arrays.distinct_per_row(*character_shingles(part.column("body"), size))
                 codes = sketches.short_codes(sketches.fill_bins(elements, rows, part.num_rows, BANDS * WIDTH))
-                sizes = np.bincount(rows, minlength=part.num_rows)
-                yield pa.RecordBatch.from_arrays([part.column("line"), pa.array(sizes), part.column("body").cast(pa.binary()), pa.array([x.tobytes() for x in codes], pa.binary())], ["id", "n", "elements", "sketch"])
+                marked = pc.binary_join_element_wise(chr(size), part.column("body"), "").cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.bincount(rows, minlength=part.num_rows)), marked, pa.array([x.tobytes() for x in codes], pa.binary())], ["id", "n", "elements", "sketch"])
 
-    wanted = lines.select("line", "body").join(ids.select(F.col("id").alias("line")), "line", "left_semi").dropDuplicates(["line"])
-    return wanted.mapInArrow(sets, "id long, n long, elements binary, sketch binary")
+    return nodes.select("id", "shingle", "body").join(ids, "id", "left_semi").mapInArrow(sets, "id long, n long, elements binary, sketch binary")
 
 
 def _sets_of(column: pa.Array) -> list[np.ndarray]:
-    shingles, rows = character_shingles(column.cast(pa.string()))
-    return [arrays.distinct(x) for x in np.split(shingles, np.searchsorted(rows, np.arange(1, len(column))))] if len(column) else []
+    """The sets of lines that stand behind a character with the length of their shingles."""
+    marked = column.cast(pa.string())
+    marks, bodies, sets = pc.utf8_slice_codeunits(marked, 0, 1), pc.utf8_slice_codeunits(marked, 1), [np.zeros(0, np.uint64)] * len(column)
+    for size in (SHORT_SHINGLE, LONG_SHINGLE):
+        places = np.flatnonzero(pc.equal(marks, chr(size)).to_numpy(zero_copy_only=False))
+        if len(places):
+            shingles, rows = character_shingles(bodies.take(pa.array(places)), size)
+            for place, own in zip(places, np.split(shingles, np.searchsorted(rows, np.arange(1, len(places)))), strict=True):
+                sets[place] = arrays.distinct(own)
+    return sets
+
+
+def _linked_lines(nodes: DataFrame, linked: DataFrame, stage: Stage) -> DataFrame:
+    """``line`` and ``component`` of linked lines; a line that is linked by both of its nodes joins their components."""
+    # A component's smallest id has no row of its own in ``linked``.
+    linked = linked.unionByName(linked.select(F.col("component").alias("id"), "component")).distinct()
+    ends = nodes.select("line", "id").join(linked, "id").groupBy("line").agg(F.min("component").alias("component"), F.max("component").alias("other"))
+    ends = stage.table(ends, "linked-lines")
+    bridges = ends.where("component < other").select(F.col("component").alias("a"), F.col("other").alias("b"))
+    if bridges.isEmpty():
+        return ends.select("line", "component")
+    joined = connected_components(bridges, stage).select(F.col("id").alias("component"), F.col("component").alias("root"))
+    return ends.join(joined, "component", "left").select("line", F.coalesce("root", "component").alias("component"))
 
 
 def removed_lines(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The lines of ``docs`` that nearly repeat a kept one: ``id``, ``line_no`` (from 0), ``kept_id`` and ``kept_line_no``.
 
     Lines are compared without outer blanks and in lower case; two with four fifths of
-    their 8-character runs in common are linked, and the linked lines' first one, by id
+    their runs of 4 characters in common (8 in long lines) are linked, and the linked lines' first one, by id
     and line number, is kept. Equal lines are linked whatever their length, and lines
     without a word always stay.
 
@@ -91,13 +130,13 @@ def removed_lines(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text
     """
     stage = Stage(spark, "line-dedup")
     lines = word_lines(docs, id, text)
-    found = stage.table(_sketch_lines(lines), "lines")
+    found = stage.table(lines.drop("body"), "lines")
     place = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "line_no")
-    classes = stage.table(found.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("places"), F.first("bands").alias("bands")), "classes")
-    bands = classes.select(F.explode("bands").alias("key"), F.col("line").alias("id"))
-    linked = link_similar(bands, lambda ids: _fetch_lines(lines, ids), stage, members=_sets_of)
+    classes = stage.table(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("places"), F.first("body").alias("body")), "classes")
+    nodes = _nodes(classes)
+    linked = _linked_lines(nodes, link_similar(_band_keys(nodes), lambda ids: _fetch_lines(nodes, ids), stage, members=_sets_of), stage)
 
-    similar = classes.join(linked.withColumnRenamed("id", "line"), "line", "left").where(F.col("component").isNotNull() | (F.col("places") > 1))
+    similar = classes.join(linked, "line", "left").where(F.col("component").isNotNull() | (F.col("places") > 1))
     similar = similar.select("line", F.coalesce("component", "line").alias("component"), "first")
     kept = similar.groupBy("component").agg(F.min("first").alias("kept"))
     repeated = similar.join(kept, "component").select("line", "kept")

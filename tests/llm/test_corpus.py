@@ -66,6 +66,15 @@ def test_equal_lines_of_any_length_go(spark):
     assert sorted(map(tuple, removed_lines(spark, docs).collect())) == [(2, 0, 1, 2), (2, 2, 1, 0), (4, 0, 3, 0)]
 
 
+def test_lines_with_one_changed_character_go(spark):
+    draw = random.Random(4)
+    make = lambda size: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(size - 2)).join("<>")
+    lines = [make(size) for size in (40, 45, 50, 60, 77, 120, 191, 200, 255, 256, 300, 900) for _ in range(5)]
+    changed = [f"{line[: len(line) // 2]}#{line[len(line) // 2 + 1 :]}" for line in lines]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(changed))], "doc_id long, text string")
+    assert sorted(map(tuple, removed_lines(spark, docs).collect())) == [(2, i, 1, i) for i in range(len(lines))]
+
+
 def test_languages_of_held_out_texts(spark):
     draw = random.Random(3)
     words = {"en": "the of and house river walking thing there".split(), "de": "der und ich schule straße nicht haben über".split()}
