@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.fill_middle import move_middles, restored_text
 from marketlens.llm.language_id import fit_languages, identify_languages
 from marketlens.llm.language_model import score_texts
 from marketlens.llm.licence_scan import scan_licences
@@ -16,7 +17,9 @@ from marketlens.llm.packing import pack_documents
 from marketlens.llm.piece_encoding import encode_pieces
 from marketlens.llm.quality_rules import clean_lines
 from marketlens.llm.staging import Stage
+from marketlens.llm.token_alignment import align_tokens, rate_links
 from marketlens.llm.top_products import top_products
+from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.llm.web_archives import archive_records, read_bundles, write_bundles
 from marketlens.sources.tables import read_table
 
@@ -106,3 +109,31 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is under a model of six sevenths of the corpus."""
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", F.coalesce(_fold(7) == 2, F.lit(False)))
     return score_texts(spark, docs)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    learned = lambda table: read_table(spark, tables_dir, table).where(_fold(5) != 0)
+    docs = read_table(spark, tables_dir, "documents")
+    scored = score_toxicity(docs, fit_toxicity(learned("documents"), learned("labels")))
+    return scored.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "begins", "ends"
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document's tokens line up between a byte-level BPE and a SentencePiece model."""
+    docs = read_table(spark, tables_dir, "documents")
+    aligned = align_tokens(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return rate_links(spark, aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, and a check that the text can be restored."""
+    moved = move_middles(read_table(spark, tables_dir, "documents"))
+    digest = lambda c: F.sha2(c.cast("binary"), 256)
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
