@@ -6,12 +6,14 @@ and whole-stage code generation.
 
 from marketlens.functions.parsing import (
     file_stem_symbol,
+    lower_each,
     parse_amount,
     parse_dashed_date,
     parse_first_date,
     parse_load_timestamp,
     parse_number,
     parse_percent,
+    parse_volume,
     utc_date_of_epoch,
 )
 from marketlens.functions.formatting import fixed_point_text, percent_text, round_half_even_binary
@@ -19,12 +21,14 @@ from marketlens.functions.arith import nan_to_null, safe_div, sign_int
 
 __all__ = [
     "file_stem_symbol",
+    "lower_each",
     "parse_amount",
     "parse_dashed_date",
     "parse_first_date",
     "parse_load_timestamp",
     "parse_number",
     "parse_percent",
+    "parse_volume",
     "utc_date_of_epoch",
     "fixed_point_text",
     "percent_text",

@@ -45,6 +45,23 @@ def parse_percent(text, drop_commas: bool = True) -> Column:
     return _plain_number(c)
 
 
+# What the letter behind a traded volume stands for.
+VOLUME_UNITS = {"K": 1e3, "M": 1e6, "B": 1e9}
+
+
+def parse_volume(text) -> Column:
+    """Traded volume such as '460.09M' or '12,500' as a number; '-' and other text become NULL."""
+    plain = F.trim(F.regexp_replace(as_col(text), ",", ""))
+    unit = F.substring(plain, -1, 1)
+    scaled = F.coalesce(*[F.when(unit == letter, _plain_number(F.regexp_replace(plain, ".$", "")) * size) for letter, size in VOLUME_UNITS.items()])
+    return F.when(unit.isin(list(VOLUME_UNITS)), scaled).otherwise(_plain_number(plain))
+
+
+def lower_each(text) -> Column:
+    """Lower case, one character for one: a capital I with a dot becomes 'i', and every capital sigma a plain one."""
+    return F.lower(F.translate(as_col(text), "\u0130\u03a3", "i\u03c3"))
+
+
 def _plain_number(text: Column) -> Column:
     t = F.trim(text)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
@@ -65,6 +82,18 @@ def parse_first_date(text, formats=COMMENT_DATE_FORMATS) -> Column:
     return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
 
 
+def parse_first_timestamp(text, formats=COMMENT_DATE_FORMATS) -> Column:
+    """Date and time of day, without a time zone; the date is in the first of ``formats`` that fits.
+
+    A blank or a 'T' stands between the two; seconds and their fraction may be missing,
+    and so may the whole time of day, which then is midnight.
+    """
+    parts = F.split(F.trim(F.regexp_replace(as_col(text), r"^(\S*[0-9])T([0-9])", "$1 $2")), " +", 2)
+    day, time = parse_first_date(parts[0], formats), F.coalesce(F.get(parts, F.lit(1)), F.lit("00:00:00"))
+    complete = F.when(time.rlike(r"^[0-9]{1,2}:[0-9]{2}$"), F.concat(time, F.lit(":00"))).when(time.rlike(r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"), time)
+    return F.concat_ws(" ", day.cast("string"), complete).try_cast("timestamp_ntz")
+
+
 def parse_load_timestamp(text) -> Column:
     """'yyyy-MM-dd HH:mm:ss[.ffffff]' or with 'T', as a timestamp without time zone."""
     c = as_col(text)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import utc_date_of_epoch
+from marketlens.functions import lower_each, utc_date_of_epoch
 from marketlens.operators.ranking import number_rows, top_n_per_group
 
 # English month names as they appear in daily thread titles.
@@ -81,18 +81,19 @@ def audit_daily_titles(threads: DataFrame, selected: DataFrame) -> DataFrame:
 VERSION_COLUMNS = ("comment_id", "thread_id", "parent_id", "position", "author", "body", "score", "created_utc", "fetched_at")
 
 
-def latest_versions(comments: DataFrame, columns: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
+def latest_versions(comments: DataFrame, columns: Sequence[str] = VERSION_COLUMNS, over_all: Sequence[Column] = ()) -> DataFrame:
     """One row per comment_id: the latest fetch, ties to the highest score, then the
-    smallest body with NULL first. Exact repeats collapse into one version."""
+    smallest body with NULL first. Exact repeats collapse into one version. ``over_all``
+    adds aggregates over all versions of the comment."""
     rank = F.struct(
         (-F.unix_micros("fetched_at")).alias("_f"),
         (-F.col("score").cast("bigint")).alias("_s"),
         F.col("body").alias("_b"),
     )
     keep = [c for c in columns if c != "comment_id"]
-    return comments.groupBy("comment_id").agg(F.min_by(F.struct(*keep), rank).alias("_v")).select(
-        "comment_id", *[F.col(f"_v.{c}").alias(c) for c in keep]
-    )
+    versions = comments.groupBy("comment_id").agg(F.min_by(F.struct(*keep), rank).alias("_v"), *over_all)
+    others = [c for c in versions.columns if c not in ("comment_id", "_v")]
+    return versions.select("comment_id", *[F.col(f"_v.{c}").alias(c) for c in keep], *others)
 
 
 def _thread_versions(comments: DataFrame, selected: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -129,6 +130,19 @@ def capped_listing(comments: DataFrame, selected: DataFrame, cap: int = COMMENT_
     )
 
 
+def unseen_comments(listed: DataFrame, written: DataFrame, order: Sequence[Column], cap: int = COMMENT_CAP) -> DataFrame:
+    """Comments that a dataset lacks: each thread's first ones in ``order``, until it has ``cap``.
+
+    ``written`` holds the dataset's comment_id and thread_id; what a thread already has
+    there counts towards its cap.
+    """
+    fresh = listed.join(written.select("comment_id"), on="comment_id", how="left_anti")
+    first = top_n_per_group(fresh, ["thread_id"], order, cap, name="_place")
+    held = written.groupBy("thread_id").agg(F.count(F.lit(1)).alias("_held"))
+    fits = F.col("_place") + F.coalesce("_held", F.lit(0)) <= cap
+    return first.join(held, on="thread_id", how="left").filter(fits).select(*listed.columns)
+
+
 def clean_text(body: Column) -> Column:
     """Line feeds, carriage returns and pipes become one space each; commas are deleted."""
     return F.translate(body, "\n\r|,", "   ")
@@ -140,7 +154,7 @@ def clean_comments(capped: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``keep`` carries further columns of the capped listing (e.g. listing_rank).
     """
     c = clean_text(F.col("body"))
-    return capped.select("comment_id", "thread_id", *keep, c.alias("clean_text"), F.lower(c).alias("comment_content"))
+    return capped.select("comment_id", "thread_id", *keep, c.alias("clean_text"), lower_each(c).alias("comment_content"))
 
 
 def chunk_array(text: Column, size: int = CHUNK_CHARS) -> Column:
@@ -246,32 +260,41 @@ def collection_rows(cleaned: DataFrame, selected: DataFrame, extra: Sequence[str
 
 
 def thread_activity(comments: DataFrame, selected: DataFrame) -> DataFrame:
-    """Per selected thread: distinct comments, stubs, authors and comment time range."""
+    """Per selected thread: distinct comments, stubs, authors and comment time range.
+
+    Each comment's versions are folded once, into its latest version and the range of
+    its times, so the comments are read once.
+    """
     rows = comments.join(selected.select("thread_id"), on="thread_id", how="left_semi")
-    times = rows.groupBy("thread_id").agg(
-        F.min("created_utc").alias("first_comment_utc"), F.max("created_utc").alias("last_comment_utc")
-    )
-    latest = latest_versions(rows, ("comment_id", "thread_id", "author", "body"))
+    times = [F.min("created_utc").alias("_first"), F.max("created_utc").alias("_last")]
+    latest = latest_versions(rows, ("comment_id", "thread_id", "author", "body"), times)
     counts = latest.groupBy("thread_id").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_if(F.col("body").isNull()).alias("stubs"),
         F.count_distinct("author").alias("authors"),
+        F.min("_first").alias("first_comment_utc"),
+        F.max("_last").alias("last_comment_utc"),
     )
-    return (
-        selected.select("thread_id", "forum", "base_dt")
-        .join(counts, on="thread_id", how="left")
-        .join(times, on="thread_id", how="left")
-        .select(
-            "thread_id",
-            "forum",
-            "base_dt",
-            F.coalesce("comments", F.lit(0)).cast("bigint").alias("comments"),
-            F.coalesce("stubs", F.lit(0)).cast("bigint").alias("stubs"),
-            F.coalesce("authors", F.lit(0)).cast("bigint").alias("authors"),
-            "first_comment_utc",
-            "last_comment_utc",
-        )
-    )
+    none = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("comments", "stubs", "authors")]
+    joined = selected.select("thread_id", "forum", "base_dt").join(counts, on="thread_id", how="left")
+    return joined.select("thread_id", "forum", "base_dt", *none, "first_comment_utc", "last_comment_utc")
+
+
+def company_mentions(comments: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Comments that name a company by its cashtag, one row per comment and company.
+
+    ``comments`` has comment_id, created_utc and body; ``symbols`` lists company_name by
+    symbol, many to many. A cashtag is a dollar sign and the ASCII letters behind it, in
+    any case. Returns company_name, comment_id, base_dt (UTC date) and the voted label of
+    the whole comment. Comments without a cashtag are dropped before anything is scored.
+    """
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("body", F.lit(r"\$([A-Za-z]+)"), F.lit(1)), lambda t: F.upper(t)))
+    tagged = comments.select("comment_id", utc_date_of_epoch("created_utc").alias("base_dt"), "body", tags.alias("_tags")).filter(F.size("_tags") > 0)
+    cleaned = tagged.select("comment_id", "base_dt", "_tags", clean_text(F.col("body")).alias("clean_text"))
+    voted = vote_labels(cleaned, keep=["base_dt", "_tags"])
+    names = symbols.select(F.upper("symbol").alias("_tag"), "company_name").distinct()
+    named = voted.select("comment_id", "base_dt", "label", F.explode("_tags").alias("_tag")).join(names, "_tag")
+    return named.select("company_name", "comment_id", "base_dt", "label").distinct()
 
 
 def orphan_comments(comments: DataFrame, threads: DataFrame) -> DataFrame:
@@ -293,7 +316,9 @@ def approx_commenters(comments: DataFrame, threads: DataFrame, lg_k: int = 14) -
     sketches are then joined to threads and merged per forum and day.
     """
     day = utc_date_of_epoch("created_utc").alias("comment_day")
-    sketches = comments.groupBy("thread_id", day).agg(F.hll_sketch_agg("author", lg_k).alias("_s"))
+    # Sketches pass over empty texts, but an empty name is an author too.
+    author = F.concat(F.lit("@"), F.col("author"))
+    sketches = comments.groupBy("thread_id", day).agg(F.hll_sketch_agg(author, lg_k).alias("_s"))
     joined = sketches.join(threads.select("thread_id", "forum"), on="thread_id", how="inner")
     return joined.groupBy("forum", "comment_day").agg(
         F.hll_sketch_estimate(F.hll_union_agg("_s")).cast("double").alias("commenters_est")

@@ -10,7 +10,7 @@ and truncated text can be told apart and set aside instead of failing the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import parse_amount, safe_div
@@ -53,16 +53,25 @@ REPORTS_TYPE = "array<map<string,string>>"
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``reports``, ``usable`` and ``top`` (the body's members as text).
 
-    Each body is parsed once into the report list, which is NULL unless
-    ``quarterlyReports`` is a list. Only bodies without usable reports (error
-    payloads, truncated text) are parsed again as a map of members, to tell a
-    provider message from malformed JSON; ``top`` is NULL when the body is not
-    one JSON object.
+    Each body is parsed once into the report list, which is NULL unless the body is
+    one JSON object whose ``quarterlyReports`` is a list. The body is read as a member
+    of an outer object that has another member behind it, since the parser would
+    otherwise stop at the object's end and overlook text after it. Only bodies without
+    usable reports are parsed again: lists that hold something else than objects
+    element by element, and the rest as a map of members, to tell a provider message
+    from malformed JSON; ``top`` is NULL when the body is not one JSON object.
     """
-    reports = F.from_json("body", f"struct<quarterlyReports: {REPORTS_TYPE}>")["quarterlyReports"]
-    with_reports = payloads.withColumn("reports", reports).withColumn("usable", F.col("reports").isNotNull())
-    top = F.when(~F.col("usable"), F.from_json("body", "map<string,string>"))
-    return with_reports.withColumn("top", top)
+    with_reports = payloads.withColumn("reports", _whole_object("body", f"struct<quarterlyReports: {REPORTS_TYPE}>")["quarterlyReports"])
+    elements = F.when(F.col("reports").isNull(), _whole_object("body", "struct<quarterlyReports: array<string>>")["quarterlyReports"])
+    mixed = F.transform(elements, lambda e: F.from_json(e, "map<string,string>"))
+    with_reports = with_reports.withColumn("reports", F.coalesce("reports", mixed)).withColumn("usable", F.col("reports").isNotNull())
+    return with_reports.withColumn("top", F.when(~F.col("usable"), _whole_object("body", "map<string,string>")))
+
+
+def _whole_object(text: str, kind: str) -> Column:
+    """``text`` parsed as one JSON object of type ``kind``; NULL if anything else stands in it."""
+    outer = F.from_json(F.concat(F.lit('{"object":'), F.col(text), F.lit(',"end":true}')), f"struct<object: {kind}, end: boolean>")
+    return F.when(outer["end"] & F.ltrim(F.translate(F.col(text), "\n\r\t", "   ")).startswith("{"), outer["object"])
 
 
 def flatten_reports(parsed: DataFrame) -> DataFrame:
@@ -121,37 +130,32 @@ def complete_companies(parsed: DataFrame) -> DataFrame:
 def chosen_reports(parsed: DataFrame, kinds=("BALANCE_SHEET", "INCOME_STATEMENT")) -> DataFrame:
     """Reports of each complete company's latest usable payload per kind, in one pass.
 
-    Rows are partitioned by company once; the completeness flag and the chosen
-    payload come from windows over a company's few payload rows (three kinds
-    times a handful of fetches), so each body is parsed and shuffled once.
+    One aggregation per company keeps the reports of the latest fetch of each wanted
+    kind (ties: largest id) and only a flag for the others. It runs before the shuffle
+    too, so older fetches never travel.
     Returns company_name, kind, report_no, base_dt (readable dates only), fields.
     """
-    by_company = Window.partitionBy("company_name")
-    by_kind = Window.partitionBy("company_name", "kind")
-    flags = [
-        F.max(F.when((F.col("kind") == k) & F.col("usable"), F.lit(1)).otherwise(F.lit(0))).over(by_company)
-        for k in KINDS
-    ]
-    complete = flags[0] + flags[1] + flags[2] == len(KINDS)
-    latest = F.max(F.when(F.col("usable"), F.struct("fetched_at", "payload_id"))).over(by_kind)
-    rows = (
-        parsed.select("company_name", "kind", "payload_id", "fetched_at", "usable", "reports")
-        .repartition("company_name")
-        .select("*", complete.alias("_complete"), latest.alias("_latest"))
-        .filter(
-            F.col("_complete")
-            & F.col("usable")
-            & F.col("kind").isin(list(kinds))
-            & (F.col("payload_id") == F.col("_latest.payload_id"))
-        )
-    )
+    fetch = F.struct("fetched_at", "payload_id")
+    of_kind = lambda k: (F.col("kind") == k) & F.col("usable")
+    latest = [F.max_by("reports", F.when(of_kind(k), fetch)).alias(k) for k in kinds]
+    flags = [F.max(of_kind(k)).alias(f"_has_{k}") for k in KINDS]
+    companies = parsed.groupBy("company_name").agg(*latest, *flags)
+    for k in KINDS:
+        companies = companies.filter(f"_has_{k}")
     return (
-        rows.select("company_name", "kind", F.posexplode("reports").alias("report_no", "fields"))
+        companies.select("company_name", F.explode(F.concat(*[_listed(k) for k in kinds])).alias("_r"))
+        .select("company_name", "_r.*")
         .withColumn("base_dt", F.try_to_date(F.col("fields")["fiscalDateEnding"], "yyyy-MM-dd"))
         .filter(F.col("base_dt").isNotNull())
     )
 
 
+def _listed(kind: str) -> Column:
+    """The reports in the column ``kind``, with their kind and place; none where it is NULL."""
+    reports = F.coalesce(F.col(kind), F.array().cast(REPORTS_TYPE))
+    return F.transform(reports, lambda fields, i: F.struct(F.lit(kind).alias("kind"), i.alias("report_no"), fields.alias("fields")))
+
+
 def _first_listing(kind: str) -> F.Column:
     """Fields of the first listing of a quarter in the chosen payload of ``kind``."""
     return F.min_by(F.when(F.col("kind") == kind, F.col("fields")), F.when(F.col("kind") == kind, F.col("report_no")))
@@ -181,6 +185,22 @@ def line_items(parsed: DataFrame) -> DataFrame:
     )
 
 
+def valuation_quarters(parsed: DataFrame) -> DataFrame:
+    """Equity, shares and earnings per company and balance-sheet quarter reported in US dollars.
+
+    Quarters and amounts are chosen and read as in ``line_items``.
+    """
+    pairs = paired_quarters(parsed).filter(F.col("balance").isNotNull())
+    in_dollars = F.coalesce(F.col("balance")["reportedCurrency"], F.lit("USD")) == "USD"
+    return pairs.filter(in_dollars).select(
+        "company_name",
+        "base_dt",
+        parse_amount(F.col("balance")["totalShareholderEquity"]).alias("tot_cptl"),
+        parse_amount(F.col("balance")["commonStockSharesOutstanding"]).alias("shares"),
+        parse_amount(F.col("income")["netIncome"]).alias("earnings"),
+    )
+
+
 def adjacent_average(col: str, by: str, order: str, neighbour: str = "next") -> F.Column:
     """Mean of ``col`` and the adjacent row's ``col`` within ``by`` ordered by ``order``.
 

@@ -1,4 +1,4 @@
-"""Joins by date: nearest as-of match, exact case-insensitive match, spine alignment.
+"""Joins by date: nearest and latest as-of match, exact case-insensitive match, spine alignment.
 
 Spark has no as-of join in the DataFrame API. ``nearest_date_join`` stacks both
 sides, then per key carries the last right-hand row forward along ascending
@@ -84,6 +84,48 @@ def nearest_date_join(
     )
 
 
+def latest_date_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    left_date: str,
+    right_key: str,
+    right_date: str,
+    right_values: Sequence[str],
+    matched_date: str = "matched_date",
+    max_days: int | None = None,
+    fold_case: bool = True,
+) -> DataFrame:
+    """Give each left row the right row of the same key with the latest date on or before its own.
+
+    A right row counts for ``max_days`` days, or until the next one if that is None.
+    Later right rows never count. Left rows without a match keep NULLs in
+    ``matched_date`` and ``right_values``. Right rows must be unique per key and date.
+    Both sides are stacked and the last right row is carried forward, so no pairs are
+    formed; right rows of keys that the left side lacks are dropped first.
+    """
+    norm = F.lower if fold_case else (lambda c: c)
+    lk = left.select(norm(F.col(left_key)).alias("_lj_key"), F.col(left_date).alias("_lj_date"), F.lit(1).alias("_lj_side"), F.struct("*").alias("_lj_left"))
+    rk = right.select(
+        norm(F.col(right_key)).alias("_lj_key"),
+        F.col(right_date).alias("_lj_date"),
+        F.lit(0).alias("_lj_side"),
+        F.struct(F.col(right_date).alias("_d"), *[F.col(v) for v in right_values]).alias("_lj_right"),
+    ).filter(F.col("_lj_key").isNotNull() & F.col("_lj_date").isNotNull())
+    rk = rk.join(lk.select("_lj_key").distinct(), on="_lj_key", how="left_semi")
+    upto = Window.partitionBy("_lj_key").orderBy("_lj_date", "_lj_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = (
+        lk.unionByName(rk, allowMissingColumns=True)
+        .withColumn("_lj_found", F.last("_lj_right", ignorenulls=True).over(upto))
+        .filter(F.col("_lj_side") == 1)
+    )
+    fits = F.col("_lj_date").isNotNull() if max_days is None else F.datediff("_lj_date", "_lj_found._d") <= max_days
+    match = F.when(fits, F.col("_lj_found"))
+    return found.withColumn("_lj_found", match).select(
+        "_lj_left.*", F.col("_lj_found._d").alias(matched_date), *[F.col(f"_lj_found.{v}").alias(v) for v in right_values]
+    )
+
+
 def next_date_match(
     left: DataFrame,
     left_date: str,

@@ -19,6 +19,7 @@ from marketlens.functions import (
     parse_dashed_date,
     parse_number,
     parse_percent,
+    parse_volume,
     percent_text,
     round_half_even_binary,
     safe_div,
@@ -235,6 +236,55 @@ def merge_price_history(history: DataFrame, incoming: DataFrame) -> DataFrame:
     return pick_daily_line(both, HISTORY_ORDER, HISTORY_PAYLOAD, key=("symbol", "base_dt"))
 
 
+def monthly_bars(history: DataFrame) -> DataFrame:
+    """Calendar-month bars of a daily price history, in the export's own currency.
+
+    First and last prices are minima and maxima by date, so a month is folded in one
+    partial aggregation without sorting its days. Missing values are passed over;
+    a column without any in the month is NULL.
+    """
+    return history.groupBy("symbol", F.trunc("base_dt", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("trading_days"),
+        F.min_by("open_price", F.when(F.col("open_price").isNotNull(), F.col("base_dt"))).alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("closing_price", F.when(F.col("closing_price").isNotNull(), F.col("base_dt"))).alias("close_price"),
+        F.sum(parse_volume("volume")).alias("volume"),
+    )
+
+
+def change_disagreements(history: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Days whose exported change differs from the change between closes by more than ``tolerance``.
+
+    Each day is compared with the symbol's latest earlier one, however long ago; a
+    symbol has one row per trading day, so its window is bounded by the calendar.
+    """
+    days = Window.partitionBy("symbol").orderBy("base_dt")
+    rows = history.select(
+        "symbol", "base_dt", F.lag("base_dt").over(days).alias("previous_dt"), "fluctuation_value",
+        "closing_price", F.lag("closing_price").over(days).alias("_previous"),
+    )
+    change = safe_div(F.col("closing_price") - F.col("_previous"), F.col("_previous")) * 100
+    compared = rows.select("symbol", "base_dt", "previous_dt", "fluctuation_value", change.alias("computed_change"))
+    return compared.filter(F.abs(F.col("fluctuation_value") - F.col("computed_change")) > tolerance)
+
+
+def file_moves(lines: DataFrame, usd_rates: DataFrame) -> DataFrame:
+    """Every readable line of downloaded quote files as a USD close with its exported change.
+
+    Unlike ``daily_moves``, a date that a file lists again keeps all its lines.
+    """
+    parsed = parse_lines(lines).filter(F.col("base_date").isNotNull() & F.col("close").isNotNull())
+    move = parse_percent("change_text")
+    return parsed.join(rates_by_symbol(usd_rates), on="symbol", how="left").select(
+        F.col("symbol").alias("company_name"),
+        "base_date",
+        usd_close(F.col("close"), F.col("usd_per_unit")).alias("stock_price"),
+        move.alias("fluctuation_value"),
+        sign_int(move).alias("fluctuation_check"),
+    )
+
+
 def coverage_report(lines: DataFrame) -> DataFrame:
     """Per export file: lines, unparseable lines, distinct and repeated dates, range, layout."""
     parsed = parse_lines(lines)

@@ -71,6 +71,11 @@ def _pairs_long(df: DataFrame, pairs: Sequence[tuple[str, str]], group_by: Seque
 
 
 def _pair_stats(df: DataFrame, pairs: Sequence[tuple[str, str]], group_by: Sequence[str]) -> DataFrame:
+    if not group_by:
+        # A row of NULLs pairs with nothing, and gives every pair its row even if ``df`` is empty.
+        names = dict.fromkeys(c for pair in pairs for c in pair)
+        nothing = df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(c) for c in names])
+        df = df.select(*[_d(c).alias(c) for c in names]).unionByName(nothing)
     long = _pairs_long(df, pairs, group_by)
     return long.groupBy(*group_by, "variable_1", "variable_2").agg(
         paired_count("_a", "_b").alias("paired_rows"), pearson("_a", "_b").alias("correlation")
@@ -86,10 +91,13 @@ def correlate_with(df: DataFrame, target: str, variables: Sequence[str], group_b
 def correlation_matrix(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     """All ordered pairs of variables with paired row counts and Pearson coefficients.
 
-    Every ordered pair is one group of a single aggregation, so the matrix is
-    symmetric by construction and the plan reads the input once.
+    Each unordered pair is one group of a single aggregation; its result is then
+    listed in both orders.
     """
-    return _pair_stats(df, [(a, b) for a in variables for b in variables], ())
+    half = _pair_stats(df, [(a, b) for i, a in enumerate(variables) for b in variables[i:]], ())
+    order = lambda first, second: F.struct(F.col(first).alias("variable_1"), F.col(second).alias("variable_2"))
+    both = F.array_distinct(F.array(order("variable_1", "variable_2"), order("variable_2", "variable_1")))
+    return half.select(F.explode(both).alias("_o"), "paired_rows", "correlation").select("_o.*", "paired_rows", "correlation")
 
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -203,6 +211,7 @@ def _solve(moments: pd.DataFrame, k: int) -> tuple[list[tuple], tuple]:
     """
     p = k + 1
     n = int(moments["_n"].max())
+    moments = moments[moments["_n"] > 0]
     df_resid = n - p
     nulls_terms = [(None,) * 6] * p
     empty_fit = (n, k, None, None, None, None, None)
@@ -259,7 +268,9 @@ def _solve(moments: pd.DataFrame, k: int) -> tuple[list[tuple], tuple]:
 def _grouped(moments: DataFrame, group_by: Sequence[str]):
     if group_by:
         return moments.groupBy(*group_by), list(group_by)
-    return moments.withColumn("_all", F.lit(0)).groupBy("_all"), []
+    # The pooled model has a result for an empty table too, so one group always exists.
+    nothing = moments.sparkSession.range(1).select(*[F.lit(0).cast(f.dataType).alias(f.name) for f in moments.schema.fields])
+    return moments.unionByName(nothing).withColumn("_all", F.lit(0)).groupBy("_all"), []
 
 
 def ols_terms(df: DataFrame, target: str, features: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
@@ -285,6 +296,23 @@ def ols_terms(df: DataFrame, target: str, features: Sequence[str], group_by: Seq
     return grouped.applyInPandas(solve_group, schema)
 
 
+def linear_predictions(train: DataFrame, rows: DataFrame, target: str, features: Sequence[str], name: str = "prediction") -> DataFrame:
+    """``rows`` with the value that a model fitted to ``train`` alone gives each of them.
+
+    A missing feature takes its mean over ``train``, in both tables. The fit is that of
+    ``ols_terms``; where it has no coefficients, every prediction is NULL. The model is
+    one row of coefficients and means, sent to every task.
+    """
+    terms = ols_terms(train, target, features)
+    one = lambda term: F.max(F.when(F.col("indpn_vrbl") == term, F.col("coef_val")))
+    model = terms.agg(one("const").alias("_const"), *[one(f).alias(f"_coef_{f}") for f in features])
+    means = train.agg(*[F.avg(_d(f)).alias(f"_mean_{f}") for f in features])
+    value = F.col("_const")
+    for f in features:
+        value = value + F.col(f"_coef_{f}") * F.coalesce(_d(f), F.col(f"_mean_{f}"))
+    return rows.crossJoin(F.broadcast(model.crossJoin(means))).select(*[F.col(c) for c in rows.columns], value.alias(name))
+
+
 def ols_fit_summary(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """Overall fit of the pooled model: n, degrees of freedom, R², adjusted R², F and its p-value."""
     k = len(features)

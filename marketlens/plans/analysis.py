@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import fixed_point_text
 from marketlens.operators import stats
+from marketlens.operators.fundamentals import valuation_quarters
+from marketlens.operators.growth import daily_valuation, yearly_growth
 from marketlens.operators.joins import join_ignore_case, nearest_date_join
-from marketlens.plans.fundamentals import PAYLOADS_CTE, financial_ratio_build
+from marketlens.plans.fundamentals import PAYLOADS_CTE, amount_sql, financial_ratio_build, parsed_payloads, statement_line_items
 from marketlens.plans.quotes import EXPORT_LINES_CTE, usd_price_export
 from marketlens.sources.sinks import write_csv
 
@@ -32,10 +34,13 @@ TARGET = "stock_price"
 def nearest_price_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company quarter with that company's USD close nearest in days (either
     direction, earlier date on ties); both dates kept."""
-    ratios = financial_ratio_build(spark, tables_dir).select("company_name", "base_dt", *MATCH_RATIOS)
-    prices = usd_price_export(spark, tables_dir)
+    return match_prices(financial_ratio_build(spark, tables_dir), usd_price_export(spark, tables_dir))
+
+
+def match_prices(ratios: DataFrame, prices: DataFrame) -> DataFrame:
+    """The nearest-date match of a ratio table and a price table, in the matched table's columns."""
     matched = nearest_date_join(
-        ratios,
+        ratios.select("company_name", "base_dt", *MATCH_RATIOS),
         prices,
         left_key="company_name",
         left_date="base_dt",
@@ -70,7 +75,12 @@ def nearest_match_distance_summary(spark: SparkSession, tables_dir: str) -> Data
 
 def price_ratio_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of the price with itself and each ratio, pooled over companies."""
-    rows = stats.correlate_with(nearest_price_match(spark, tables_dir), TARGET, VARIABLES)
+    return matched_correlations(nearest_price_match(spark, tables_dir))
+
+
+def matched_correlations(matched: DataFrame) -> DataFrame:
+    """Correlations of the price with each variable of the matched table."""
+    rows = stats.correlate_with(matched, TARGET, VARIABLES)
     return rows.select(F.lit(TARGET).alias("variable_1"), "variable_2", "correlation")
 
 
@@ -105,8 +115,7 @@ def price_ratio_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     The moments of the mean-imputed table are taken straight from the matched
     table (see ``stats.ols_moments``), so the imputed rows are never built.
     """
-    terms = stats.ols_terms(nearest_price_match(spark, tables_dir), TARGET, MATCH_RATIOS)
-    return terms.drop("n_obs")
+    return stats.ols_terms(nearest_price_match(spark, tables_dir), TARGET, MATCH_RATIOS).drop("n_obs")
 
 
 def price_ratio_fit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,8 +128,12 @@ STAT_COLUMNS = ("coef_val", "std_err", "t_stat", "p_val", "lower_95", "upper_95"
 
 def regression_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The regression table rendered as fixed-point text with six decimals."""
-    reg = price_ratio_regression(spark, tables_dir)
-    return reg.select("indpn_vrbl", *[fixed_point_text(c, 6).alias(c) for c in STAT_COLUMNS])
+    return matched_report(nearest_price_match(spark, tables_dir))
+
+
+def matched_report(matched: DataFrame) -> DataFrame:
+    """The regression of the matched table as fixed-point text."""
+    return stats.ols_terms(matched, TARGET, MATCH_RATIOS).select("indpn_vrbl", *[fixed_point_text(c, 6).alias(c) for c in STAT_COLUMNS])
 
 
 def _in_term_order(df: DataFrame) -> DataFrame:
@@ -150,6 +163,42 @@ def per_company_price_regression(spark: SparkSession, tables_dir: str) -> DataFr
     return stats.ols_terms(matched, TARGET, MATCH_RATIOS, group_by=["company_name"])
 
 
+def daily_valuation_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's market value, price to book and price to earnings on every trading
+    day, from the quarter last reported by then."""
+    quarters = valuation_quarters(parsed_payloads(spark, tables_dir))
+    return daily_valuation(quarters, usd_price_export(spark, tables_dir))
+
+
+def yearly_growth_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company quarter's growth over a year in revenue, profit and assets, beside its shares' return."""
+    return yearly_growth(statement_line_items(spark, tables_dir), usd_price_export(spark, tables_dir))
+
+
+# Matches from this date on test the price model; earlier ones train it.
+BACKTEST_START = "2024-01-01"
+
+
+def price_model_backtest(spark: SparkSession, tables_dir: str, start: str = BACKTEST_START) -> DataFrame:
+    """Share prices matched from ``start`` on, as the price-on-ratios model of earlier matches estimates them."""
+    matched = nearest_price_match(spark, tables_dir)
+    later = F.col("stock_base_dt") >= F.lit(start).cast("date")
+    rows = stats.linear_predictions(matched.filter(~later), matched.filter(later), TARGET, MATCH_RATIOS, "predicted_price")
+    return rows.select("company_name", "base_dt", "stock_base_dt", "stock_price", "predicted_price")
+
+
+def price_model_errors(spark: SparkSession, tables_dir: str, start: str = BACKTEST_START) -> DataFrame:
+    """One row: the model's mean absolute error, and that of always naming the mean training price."""
+    matched = nearest_price_match(spark, tables_dir)
+    mean = matched.filter(F.col("stock_base_dt") < F.lit(start).cast("date")).agg(F.avg(TARGET).alias("_mean"))
+    tested = price_model_backtest(spark, tables_dir, start).crossJoin(F.broadcast(mean))
+    return tested.agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.avg(F.abs(F.col(TARGET) - F.col("predicted_price"))).alias("model_error"),
+        F.avg(F.abs(F.col(TARGET) - F.col("_mean"))).alias("mean_price_error"),
+    )
+
+
 # ----------------------------------------------------------------- oracle SQL
 
 MATCH_CTE = (
@@ -245,3 +294,46 @@ RATIO_MEAN_IMPUTE_SQL = (
     + ", ".join(f"coalesce({v}, avg({v}) OVER ()) AS {v}" for v in VARIABLES)
     + " FROM matched"
 )
+
+# Valuation per company and trading day.
+DAILY_VALUATION_PANEL_SQL = (
+    "WITH " + PAYLOADS_CTE + "," + EXPORT_LINES_CTE + """,
+q AS (
+  SELECT b.company_name, b.base_dt, """
+    + ", ".join(f"{amount_sql(key, source)} AS {name}" for name, key, source in (("tot_cptl", "totalShareholderEquity", "b.fields"), ("shares", "commonStockSharesOutstanding", "b.fields"), ("earnings", "netIncome", "i.fields")))
+    + """
+  FROM (SELECT * FROM firsts WHERE kind = 'BALANCE_SHEET') b
+  LEFT JOIN (SELECT * FROM firsts WHERE kind = 'INCOME_STATEMENT') i ON i.company_name = b.company_name AND i.base_dt = b.base_dt
+  WHERE coalesce(b.fields['reportedCurrency'], 'USD') = 'USD'
+),
+y AS (
+  SELECT *, lead(base_dt) OVER w AS next_dt,
+    CASE WHEN count(earnings) OVER four = 4 AND base_dt - lag(base_dt, 3) OVER w <= 300 THEN sum(earnings) OVER four END AS year_earnings
+  FROM q WINDOW w AS (PARTITION BY company_name ORDER BY base_dt), four AS (PARTITION BY company_name ORDER BY base_dt ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)
+)
+SELECT y.company_name, u.base_date, y.base_dt AS fiscal_dt, u.stock_price, u.stock_price * shares AS market_value,
+  CASE WHEN tot_cptl <> 0 THEN u.stock_price * shares / tot_cptl END AS price_to_book,
+  CASE WHEN year_earnings <> 0 THEN u.stock_price * shares / year_earnings END AS price_to_earnings
+FROM y JOIN usd u ON u.company_name = lower(y.company_name) AND u.base_date >= y.base_dt AND (y.next_dt IS NULL OR u.base_date < y.next_dt)"""
+)
+
+
+def _growth_sql(column: str) -> str:
+    return f"CASE WHEN b.{column} > 0 THEN 100 * (a.{column} - b.{column}) / b.{column} END"
+
+
+# Yearly growth of company quarters, every earlier quarter compared.
+YEARLY_GROWTH_PANEL_SQL = (
+    "WITH " + PAYLOADS_CTE + "," + EXPORT_LINES_CTE + f""",
+q AS (
+  SELECT i.*, (
+    SELECT arg_max(u.stock_price, u.base_date) FROM usd u
+    WHERE u.company_name = lower(i.company_name) AND u.base_date BETWEEN i.base_dt - 7 AND i.base_dt
+  ) AS stock_price
+  FROM items i
+)
+SELECT a.company_name, a.base_dt, b.base_dt AS prior_dt, {_growth_sql("tot_revenue")} AS revenue_growth,
+  {_growth_sql("oprtn_prft")} AS profit_growth, {_growth_sql("tot_ast")} AS asset_growth, {_growth_sql("stock_price")} AS price_return
+FROM q a JOIN q b ON a.company_name = b.company_name AND a.base_dt - b.base_dt BETWEEN 350 AND 380
+QUALIFY row_number() OVER (PARTITION BY a.company_name, a.base_dt ORDER BY b.base_dt DESC) = 1"""
+)

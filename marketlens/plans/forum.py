@@ -4,17 +4,21 @@ sentiment labels, yearly collection and data-quality reports."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions import utc_date_of_epoch
 from marketlens.operators import forum as fo
 from marketlens.operators.ranking import number_rows
 from marketlens.operators.scoring import LexiconClassifier, score_chunks
 from marketlens.operators.sentiment import positive_share
-from marketlens.session import is_committed, new_run_dir
+from marketlens.plans.quotes import EXPORT_LINES_CTE, daily_move_export
+from marketlens.session import checkpoint_dir, committed_folders, is_committed, new_run_dir
 from marketlens.sources import read_table
+from marketlens.sources.batches import read_batches
 
 
 def _threads(spark, d):
@@ -154,33 +158,50 @@ def approx_daily_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ yearly collection
 
 
-def _batch_years(rows: DataFrame) -> list[int]:
-    """The distinct batch years (one small row per calendar year)."""
-    return sorted(r[0] for r in rows.select("batch_year").distinct().collect() if r[0] is not None)
+# Where the collectors keep their rows: one folder per year of threads and batch.
+BATCHES = "batch_year=*/batch=*"
 
+COLLECTION_SCHEMA = T.StructType(
+    [
+        T.StructField("comment_id", T.LongType()),
+        T.StructField("forum", T.StringType()),
+        T.StructField("thread_id", T.LongType()),
+        T.StructField("base_dt", T.DateType()),
+        T.StructField("listing_rank", T.IntegerType()),
+        T.StructField("comment_content", T.StringType()),
+        T.StructField("load_dt", T.TimestampType()),
+    ]
+)
 
-def collect_daily_comments(rows: DataFrame, out_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    """Append each year's collected comments as one batch under ``out_dir/batch_year=Y``.
 
-    A year whose batch committed earlier is skipped, so rerunning after a stop
-    neither repeats nor loses thread days; an interrupted year is rewritten
-    whole. Rows are stamped with this run's load time. The rows are
-    checkpointed once so each year's batch reads them instead of recomputing
-    the listing. Returns the whole dataset as written.
+def _new_batches(rows: DataFrame, written: DataFrame, out_dir: str) -> Iterator[tuple[DataFrame, str]]:
+    """What ``rows`` add to the dataset in ``out_dir``, as one batch and its folder per year.
+
+    Rows are compared with the dataset comment by comment, so late comments of a written
+    year form another batch of it, and rows that are there already are left out. They are
+    checkpointed once, so each year's batch reads them instead of computing them again.
     """
     spark = rows.sparkSession
-    from marketlens.session import checkpoint_dir
-
     checkpoint_dir(spark)
+    fresh = fo.unseen_comments(rows, written, [F.col("listing_rank").asc()]).filter(F.col("batch_year").isNotNull()).checkpoint()
+    # One small row per calendar year.
+    for year in sorted(r[0] for r in fresh.select("batch_year").distinct().collect()):
+        folder = f"{out_dir.rstrip('/')}/batch_year={year}"
+        yield fresh.filter(F.col("batch_year") == year), f"{folder}/batch={len(committed_folders(spark, f'{folder}/batch=*')):06d}"
+
+
+def collect_daily_comments(rows: DataFrame, out_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Append the collected comments that the dataset in ``out_dir`` lacks, one batch per year.
+
+    Batches written earlier never change. After a stop, a rerun adds what is missing: a
+    year whose batch was not committed is written again, the others have nothing new.
+    Rows are stamped with this run's load time. Returns the whole dataset.
+    """
+    spark = rows.sparkSession
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    staged = rows.checkpoint()
-    for year in _batch_years(staged):
-        target = f"{out_dir.rstrip('/')}/batch_year={year}"
-        if is_committed(spark, target):
-            continue
-        batch = staged.filter(F.col("batch_year") == year).drop("batch_year")
-        batch.withColumn("load_dt", F.lit(load_ts).cast("timestamp")).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(out_dir)
+    for batch, folder in _new_batches(rows, read_batches(spark, out_dir, BATCHES, COLLECTION_SCHEMA), out_dir):
+        batch.drop("batch_year").withColumn("load_dt", F.lit(load_ts).cast("timestamp")).write.mode("overwrite").parquet(folder)
+    return read_batches(spark, out_dir, BATCHES, COLLECTION_SCHEMA)
 
 
 def daily_comment_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,6 +222,7 @@ LABELLED_FILE_SCHEMA = T.StructType(
         T.StructField("comment_content", T.StringType()),
         T.StructField("comment_sentiment", T.StringType()),
         T.StructField("comment_id", T.LongType()),
+        T.StructField("thread_id", T.LongType()),
     ]
 )
 
@@ -220,42 +242,32 @@ CSV_OPTIONS = {
 
 def read_labelled_collection(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read back the labelled comment CSV batches with their declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(LABELLED_FILE_SCHEMA).csv(out_dir)
+    return read_batches(spark, out_dir, BATCHES, LABELLED_FILE_SCHEMA, "csv", CSV_OPTIONS)
 
 
 def collect_labelled_comments(rows: DataFrame, out_dir: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    """Append labelled comments yearly as CSV batches with a header, resumable.
+    """Append labelled comments that the dataset lacks as CSV batches with a header, one per year.
 
-    ``rows`` are collected comments with their label in ``comment_sentiment``.
-    Ids run 1..n without gaps over all rows ever written: each new batch
-    continues after the rows of the batches already committed, so a restart
-    re-derives the same offset and never repeats an id.
+    ``rows`` are collected comments with their label in ``comment_sentiment``. Ids run
+    1..n without gaps over all rows ever written: each batch continues after the largest
+    id in the dataset, whichever year it belongs to. Otherwise like ``collect_daily_comments``.
     """
     spark = rows.sparkSession
-    from marketlens.session import checkpoint_dir
-
-    checkpoint_dir(spark)
     load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    staged = rows.checkpoint()
-    for year in _batch_years(staged):
-        target = f"{out_dir.rstrip('/')}/batch_year={year}"
-        if is_committed(spark, target):
-            continue
-        done = [f"{out_dir.rstrip('/')}/batch_year={y}" for y in _batch_years(staged) if y < year]
-        offset = sum(read_labelled_collection(spark, p).count() for p in done if is_committed(spark, p))
-        batch = staged.filter(F.col("batch_year") == year)
+    for batch, folder in _new_batches(rows, read_labelled_collection(spark, out_dir), out_dir):
+        largest = read_labelled_collection(spark, out_dir).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
         order = [F.col("base_dt"), F.col("thread_id"), F.col("listing_rank"), F.col("comment_id")]
-        numbered = number_rows(batch, order, name="_seq")
-        out = numbered.select(
-            (F.col("_seq") + F.lit(offset)).alias("id"),
+        out = number_rows(batch, order, name="_seq").select(
+            (F.col("_seq") + F.lit(largest)).alias("id"),
             F.lit(load_ts).cast("timestamp").alias("load_dt"),
             "base_dt",
             "comment_content",
             "comment_sentiment",
             "comment_id",
+            "thread_id",
         )
-        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(target)
-    return spark.read.options(**CSV_OPTIONS).schema(LABELLED_FILE_SCHEMA).csv(out_dir)
+        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    return read_labelled_collection(spark, out_dir)
 
 
 def labelled_comment_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,6 +280,59 @@ def labelled_comment_collection(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+INCREMENT_SCHEMA = T.StructType([f for f in COLLECTION_SCHEMA.fields if f.name in ("comment_id", "thread_id", "base_dt", "comment_content")])
+
+
+def collect_increment(threads: DataFrame, comments: DataFrame, out_dir: str, run_year: int) -> DataFrame:
+    """Add the comments known by the end of ``run_year`` that no earlier run collected.
+
+    Each run is one batch, partitioned by the year of its threads: late comments for past
+    years are added beside the older batches, which never change. A finished run is not
+    repeated; one that was stopped starts over. Returns the whole dataset.
+    """
+    spark = comments.sparkSession
+    stored = lambda: read_batches(spark, out_dir, "run_year=*", INCREMENT_SCHEMA)
+    folder = f"{out_dir.rstrip('/')}/run_year={run_year}"
+    if not is_committed(spark, folder):
+        selected = fo.select_daily_threads(threads)
+        known = comments.filter(_fetch_year() <= run_year)
+        fresh = fo.unseen_comments(fo.listed_comments(known, selected), stored(), fo.listing_order())
+        rows = fo.clean_comments(fresh).join(selected.select("thread_id", "base_dt"), on="thread_id")
+        batch = rows.select("comment_id", "thread_id", "base_dt", "comment_content", F.year("base_dt").alias("batch_year"))
+        batch.write.mode("overwrite").partitionBy("batch_year").parquet(folder)
+    return stored()
+
+
+def _fetch_year() -> Column:
+    return F.year(utc_date_of_epoch(F.unix_seconds("fetched_at")))
+
+
+def incremental_comment_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the collector once per year of crawling, oldest first, and return the dataset it built."""
+    threads, comments = _threads(spark, tables_dir), _comments(spark, tables_dir)
+    out = new_run_dir(spark, "incremental_comment_collection")
+    # One small row per calendar year.
+    for year in sorted(r[0] for r in comments.select(_fetch_year()).distinct().collect()):
+        collect_increment(threads, comments, out, year)
+    columns = ["comment_id", "thread_id", "base_dt", "comment_content"]
+    dataset = read_batches(spark, out, "run_year=*", INCREMENT_SCHEMA)
+    run_year = F.col("run_year").cast("int") if "run_year" in dataset.columns else F.lit(None).cast("int")
+    return dataset.select(*columns, run_year.alias("run_year"))
+
+
+def ticker_mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the companies that comments name by their ticker: how often, how positively,
+    and how their shares moved."""
+    comments = fo.latest_versions(_comments(spark, tables_dir), ("comment_id", "body", "created_utc")).filter(F.col("body").isNotNull())
+    mentions = fo.company_mentions(comments, read_table(spark, tables_dir, "statement_payloads"))
+    days = mentions.groupBy("company_name", "base_dt").agg(
+        F.count(F.lit(1)).alias("mentions"), F.count_if(F.col("label") == "positive").alias("_positive")
+    )
+    moves = daily_move_export(spark, tables_dir).select(F.col("company_name").alias("_name"), F.col("base_date").alias("base_dt"), "fluctuation_value")
+    moved = days.withColumn("_name", F.lower("company_name")).join(moves, on=["_name", "base_dt"], how="left")
+    return moved.select("company_name", "base_dt", "mentions", positive_share("_positive", "mentions").alias("positive_percentage"), "fluctuation_value")
+
+
 # ----------------------------------------------------------------- oracle SQL
 
 _TITLE_RE = "Daily Discussion Thread for (" + "|".join(fo.MONTHS) + ") ([0-9]{1,2}), (2023|2024)"
@@ -419,3 +484,18 @@ SELECT forum, thread_id, base_dt, comment_hour, count(*) AS comments,
   END::DECIMAL(5,2) AS positive_percentage
 FROM r GROUP BY 1, 2, 3, 4"""
 )
+
+# Companies named by ticker, per day.
+TICKER_MENTION_SENTIMENT_SQL = (
+    "WITH " + EXPORT_LINES_CTE + "," + FORUM_CTE.replace("WHERE thread_id IN (SELECT thread_id FROM sel)", "").replace(" WHERE listing_rank <= 300", "") + """,
+tags AS (SELECT comment_id, unnest(list_distinct(list_transform(regexp_extract_all(body, '\\$([A-Za-z]+)', 1), lambda t: upper(t)))) AS tag FROM cap),
+named AS (SELECT DISTINCT t.comment_id, p.company_name FROM tags t JOIN statement_payloads p ON upper(p.symbol) = t.tag),
+days AS (
+  SELECT n.company_name, DATE '1970-01-01' + CAST(floor(v.created_utc / 86400) AS INTEGER) AS base_dt,
+    count(*) AS mentions, count(*) FILTER (WHERE vo.mean_score >= 0.5) AS positive
+  FROM named n JOIN vers v ON v.comment_id = n.comment_id JOIN votes vo ON vo.comment_id = n.comment_id GROUP BY 1, 2
+)
+SELECT d.company_name, d.base_dt, d.mentions,
+  (CAST((positive * 20000 + mentions) // (2 * mentions) AS DECIMAL(20,0)) / 100)::DECIMAL(5,2) AS positive_percentage, m.fluctuation_value
+FROM days d LEFT JOIN moves m ON m.company_name = lower(d.company_name) AND m.base_date = d.base_dt"""
+)

@@ -11,6 +11,10 @@ from marketlens.sources import read_table
 from marketlens.sources.sinks import write_csv
 
 
+# Columns of the ratio table, as stored.
+RATIO_COLUMNS = ("company_name", "base_dt", *fu.RATIOS, *fu.LINE_ITEMS)
+
+
 def parsed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fu.parse_payloads(read_table(spark, tables_dir, "statement_payloads"))
 
@@ -82,8 +86,9 @@ def statement_revision_report(spark: SparkSession, tables_dir: str) -> DataFrame
 # ----------------------------------------------------------------- oracle SQL
 
 
-def _amount(key: str) -> str:
-    v = f"trim(fields['{key}'])"
+def amount_sql(key: str, fields: str = "fields") -> str:
+    """SQL of a statement amount as a number; text that is none gives NULL."""
+    v = f"trim({fields}['{key}'])"
     return (
         f"CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
         f"THEN TRY_CAST({v} AS DOUBLE) END"
@@ -127,12 +132,12 @@ firsts AS (
 ),
 bal AS (
   SELECT company_name, base_dt,
-""" + ",\n".join(f"    {_amount(k)} AS {c}" for c, k in fu.BALANCE_ITEMS) + """
+""" + ",\n".join(f"    {amount_sql(k)} AS {c}" for c, k in fu.BALANCE_ITEMS) + """
   FROM firsts WHERE kind = 'BALANCE_SHEET'
 ),
 inc AS (
   SELECT company_name, base_dt,
-""" + ",\n".join(f"    {_amount(k)} AS {c}" for c, k in fu.INCOME_ITEMS) + """
+""" + ",\n".join(f"    {amount_sql(k)} AS {c}" for c, k in fu.INCOME_ITEMS) + """
   FROM firsts WHERE kind = 'INCOME_STATEMENT'
 ),
 items AS (

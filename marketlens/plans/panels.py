@@ -3,6 +3,8 @@ daily positive-comment share joined to market and volatility closes."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from marketlens.operators.ranking import number_rows
 from marketlens.operators.sentiment import share_dispersion, weekly_share_momentum
 from marketlens.plans.forum import ALL_COMMENTS_CTE, daily_share, voted_comments
 from marketlens.plans.quotes import TYPED_LINES_CTE, EXPORT_LINES_CTE, daily_move_export, typed_quote_load, usd_price_export
+from marketlens.plans.raw_schema import RAW_SCHEMA, rebuild_series
 from marketlens.plans.sentiment import LABELLED_CTE, daily_positive_share
 from marketlens.plans.volatility import INDEX_CTE, volatility_table_rename
 from marketlens.sources.sinks import ensure_database, rebuild_table, stage_table
@@ -24,9 +27,8 @@ PANEL_COLUMNS = tuple(f"{n}_closing" for _, n in PANEL_SERIES)
 NASDAQ, SPY, VIX = "usxc", "usxb", "VOLX"
 
 
-def _aligned_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The panel's rows without their numbers."""
-    typed = typed_quote_load(spark, tables_dir, equities=False)
+def align_series(typed: DataFrame) -> DataFrame:
+    """The panel's rows, without their numbers, from typed quotes."""
     return align_on_spine(
         typed,
         key="symbol",
@@ -38,22 +40,35 @@ def _aligned_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _aligned_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return align_series(typed_quote_load(spark, tables_dir, equities=False))
+
+
+def numbered_panel(aligned: DataFrame) -> DataFrame:
+    """The panel with an id that counts its rows in date order."""
+    return number_rows(aligned, [F.col("base_dt")], name="id").select("id", "base_dt", *PANEL_COLUMNS)
+
+
 def yield_equity_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two Treasury yields and three US equity closes on the 2-year yield's calendar."""
-    numbered = number_rows(_aligned_series(spark, tables_dir), [F.col("base_dt")], name="id")
-    return numbered.select("id", "base_dt", *PANEL_COLUMNS)
+    return numbered_panel(_aligned_series(spark, tables_dir))
 
 
-def rebuild_yield_panel(spark: SparkSession, tables_dir: str, database: str = "analytics") -> DataFrame:
-    """Create the analytics schema if missing and drop and recreate the panel table."""
+def rebuild_yield_panel(spark: SparkSession, tables_dir: str, database: str = "analytics", raw_database: str = RAW_SCHEMA) -> DataFrame:
+    """Load the five series as typed tables, then recreate the panel table from them."""
+    series = reduce(DataFrame.unionByName, rebuild_series(spark, tables_dir, raw_database).values())
     ensure_database(spark, database)
-    return rebuild_table(yield_equity_panel(spark, tables_dir), f"{database}.yield_equity_panel")
+    return rebuild_table(numbered_panel(align_series(series)), f"{database}.yield_equity_panel")
 
 
 def yield_equity_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each yield against each equity over the panel, centred and scaled on all of
     each column's own values; one row, decimal(10,3)."""
-    panel = _aligned_series(spark, tables_dir)
+    return panel_correlations(_aligned_series(spark, tables_dir))
+
+
+def panel_correlations(panel: DataFrame) -> DataFrame:
+    """The one-row correlation table of a yield and equity panel."""
     cols = [
         stats.gap_correlation(f"{x}_closing", f"{y}_closing").cast("decimal(10,3)").alias(f"{x}_{y}")
         for _, x in YIELDS
@@ -63,14 +78,14 @@ def yield_equity_correlations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def store_yield_correlations(spark: SparkSession, tables_dir: str, database: str = "analytics") -> DataFrame:
-    """Rebuild the panel table, then store the one-row correlation table."""
-    rebuild_yield_panel(spark, tables_dir, database)
-    return rebuild_table(yield_equity_correlations(spark, tables_dir), f"{database}.yield_equity_correlations")
+    """Rebuild the panel table, then store the one-row correlation table of what it holds."""
+    panel = rebuild_yield_panel(spark, tables_dir, database)
+    return rebuild_table(panel_correlations(panel), f"{database}.yield_equity_correlations")
 
 
 def panel_with_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The panel with each column's whole-panel mean attached to every row."""
-    panel = yield_equity_panel(spark, tables_dir).drop("id")
+    panel = _aligned_series(spark, tables_dir).select("base_dt", *PANEL_COLUMNS)
     return stats.attach_means(panel, PANEL_COLUMNS, [c.replace("_closing", "_mean") for c in PANEL_COLUMNS])
 
 
@@ -245,21 +260,24 @@ def sentiment_lead_lag_correlation(spark: SparkSession, tables_dir: str, offsets
     days away, for each offset k: does sentiment lead the market or follow it?
 
     Trading days are the composite's days with an exported change, numbered in
-    date order. Each share day is anchored on the first trading day after it;
-    offset 1 is that day (the next-day pairing), offset 0 the last trading day on
-    or before the share day, negative offsets earlier market days (sentiment
-    following the market), larger ones later days. Share days with no later
-    trading day are left out at every offset. Offsets are matched by an
+    date order. Each share day is anchored on the last trading day on or before it,
+    which is offset 0; offset 1 is the first one after it (the next-day pairing),
+    negative offsets are earlier market days (sentiment following the market), larger
+    ones later days. A share day counts at every offset that has a trading day. Offsets are matched by an
     equi-join on the day number, so the work is one row per share day and
     offset.
     """
     share = daily_positive_share(spark, tables_dir).filter(F.col("positive_percentage").isNotNull())
     days = number_rows(_composite_moves(spark, tables_dir), order=["base_date"], name="day_no")
     anchored = next_date_match(share, "base_dt", days, "base_date", ["day_no"], matched_date="_next_dt")
-    shifted = anchored.select(
+    # Share days from the last trading day on have none after them.
+    last = days.agg(F.max("base_date").alias("_last"), F.max("day_no").alias("_anchor"))
+    ended = share.crossJoin(F.broadcast(last)).filter(F.col("base_dt") >= F.col("_last")).select("positive_percentage", "_anchor")
+    anchors = anchored.select("positive_percentage", (F.col("day_no") - 1).alias("_anchor")).unionByName(ended)
+    shifted = anchors.select(
         "positive_percentage",
         F.explode(F.array(*[F.lit(int(k)) for k in offsets])).alias("offset_days"),
-        (F.col("day_no") - 1).alias("_anchor"),
+        "_anchor",
     ).select("positive_percentage", "offset_days", (F.col("_anchor") + F.col("offset_days")).alias("day_no"))
     paired = shifted.join(days.select("day_no", "fluctuation_value"), on="day_no", how="inner")
     return paired.groupBy("offset_days").agg(
@@ -269,19 +287,20 @@ def sentiment_lead_lag_correlation(spark: SparkSession, tables_dir: str, offsets
 
 
 def forum_sentiment_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day, how far the forums' positive shares lie apart, beside the
-    volatility index close: do forums disagree more on volatile days?
-
-    Over the forums with labelled comments that day: their count, the lowest and
-    highest share, and the sample standard deviation of the shares (NULL for a
-    single forum). The volatility close (largest close when distinct rows share
-    a date) is NULL on days without one. One row per day, from a partial
-    aggregation of the per-forum daily shares.
+    """Per Monday-started week, how far the forums' positive shares lie apart, beside the
+    volatility index's highest close: do forums disagree more in volatile weeks?
+
+    Over the forums with labelled comments that week: their count, the lowest and
+    highest pooled share, and the sample standard deviation of the shares (NULL for a
+    single forum). ``base_dt`` is the week's Monday. Few forums open a thread on the
+    same day, so single days would hardly ever have two shares to compare.
     """
+    week = F.trunc("base_dt", "week").alias("base_dt")
     closes = volatility_table_rename(spark, tables_dir).filter(F.col("series") == VIX).select(
-        "base_dt", F.col("closing_price").alias("close")
+        week, F.col("closing_price").alias("close")
     )
-    return share_dispersion(daily_share(voted_comments(spark, tables_dir)), closes)
+    votes = voted_comments(spark, tables_dir).select("forum", week, "comment_sentiment")
+    return share_dispersion(daily_share(votes), closes)
 
 
 def weekly_sentiment_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -494,25 +513,25 @@ td AS (
   FROM moves WHERE company_name = 'usxc' AND fluctuation_value IS NOT NULL
 ),
 sh AS (
-  SELECT s.positive_percentage, (SELECT min(td.day_no) FROM td WHERE td.base_date > s.base_dt) AS next_no
+  SELECT s.positive_percentage, (SELECT count(*) FROM td WHERE td.base_date <= s.base_dt) AS anchor
   FROM share s WHERE s.positive_percentage IS NOT NULL
 ),
 p AS (
   SELECT o.offset_days, sh.positive_percentage, td.fluctuation_value
   FROM sh JOIN (SELECT CAST(unnest(range(-5, 6)) AS INTEGER) AS offset_days) o ON TRUE
-  JOIN td ON td.day_no = sh.next_no - 1 + o.offset_days
-  WHERE sh.next_no IS NOT NULL
+  JOIN td ON td.day_no = sh.anchor + o.offset_days
 )
 SELECT offset_days, count(*) AS paired_days, {_pearson_cast('positive_percentage', 'fluctuation_value')} AS correlation
 FROM p GROUP BY offset_days"""
 )
 
 
-# Spread of the forums' daily shares beside the volatility close.
+# Spread of the forums' weekly shares beside the volatility close.
 FORUM_SENTIMENT_DISPERSION_SQL = (
     "WITH " + ALL_COMMENTS_CTE + "," + INDEX_CTE + """,
 fr AS (
-  SELECT s.forum, s.base_dt, CASE WHEN v.mean_score >= 0.5 THEN 'positive' WHEN v.mean_score IS NOT NULL THEN 'negative' END AS label
+  SELECT s.forum, CAST(date_trunc('week', s.base_dt) AS DATE) AS base_dt,
+    CASE WHEN v.mean_score >= 0.5 THEN 'positive' WHEN v.mean_score IS NOT NULL THEN 'negative' END AS label
   FROM clean c JOIN sel s ON s.thread_id = c.thread_id JOIN votes v ON v.comment_id = c.comment_id
 ),
 fs AS (
@@ -527,7 +546,7 @@ d AS (
     stddev_samp(positive_percentage::DOUBLE) AS share_stddev
   FROM fs WHERE positive_percentage IS NOT NULL GROUP BY 1
 ),
-v AS (SELECT date AS base_dt, max(close_price) AS vix_closing_price FROM vt WHERE series = 'VOLX' AND close_price IS NOT NULL GROUP BY 1)
+v AS (SELECT CAST(date_trunc('week', date) AS DATE) AS base_dt, max(close_price) AS vix_closing_price FROM vt WHERE series = 'VOLX' AND close_price IS NOT NULL GROUP BY 1)
 SELECT d.base_dt, d.forums, d.min_percentage, d.max_percentage, d.share_stddev, v.vix_closing_price
 FROM d LEFT JOIN v ON v.base_dt = d.base_dt"""
 )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import quotes as q
 from marketlens.operators.ranking import top_n_per_group
+from marketlens.operators.risk import risk_report
 from marketlens.sources import read_table
+from marketlens.sources.files import read_quote_folder
 from marketlens.sources.sinks import ensure_database, rebuild_table, write_per_symbol
 
 
@@ -112,6 +114,33 @@ def quote_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly bars of open, high, low, close and traded volume per symbol."""
+    return q.monthly_bars(quote_history_upsert(spark, tables_dir))
+
+
+def exported_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose exported daily change disagrees with the closes: missing days and mistyped prices."""
+    return q.change_disagreements(quote_history_upsert(spark, tables_dir))
+
+
+def symbol_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's volatility, beta against the composite index and deepest fall from an earlier high."""
+    return risk_report(daily_move_export(spark, tables_dir), benchmark="usxc")
+
+
+def load_quote_folder(folder: str, usd_rates: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """USD closes and daily moves straight from a folder of downloaded quote files.
+
+    With ``out_dir``, they are also written as one CSV folder per symbol, and those of
+    the symbols in ``folder`` replaced.
+    """
+    moves = q.file_moves(read_quote_folder(usd_rates.sparkSession, folder), usd_rates)
+    if out_dir is not None:
+        write_per_symbol(moves, out_dir, key="company_name")
+    return moves
+
+
 def quote_intraday_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open-to-close percent change per symbol and day, as text."""
     return q.intraday_change(export_lines(spark, tables_dir))
@@ -325,3 +354,43 @@ SELECT base_date,
 FROM usd WHERE company_name IN ('krxc', 'krxq', 'jpxc', 'cnxs', 'usxc', 'usxb', 'usxi')
 GROUP BY base_date"""
 )
+
+HISTORY_CTE = "hist AS (" + QUOTE_HISTORY_UPSERT_SQL + ")"
+
+# Monthly bars.
+MONTHLY_PRICE_BARS_SQL = (
+    "WITH " + HISTORY_CTE + """,
+v AS (
+  SELECT *, replace(volume, ',', '') AS t, regexp_full_match(replace(volume, ',', ''), '([0-9]+\\.?[0-9]*|\\.[0-9]+)[KMB]?') AS ok FROM hist
+)
+SELECT symbol, CAST(date_trunc('month', base_dt) AS DATE) AS month_start, count(*) AS trading_days,
+  arg_min(open_price, base_dt) FILTER (WHERE open_price IS NOT NULL) AS open_price, max(high_price) AS high_price,
+  min(low_price) AS low_price, arg_max(closing_price, base_dt) AS close_price,
+  sum(CASE WHEN ok THEN CAST(regexp_replace(t, '[KMB]$', '') AS DOUBLE)
+    * CASE right(t, 1) WHEN 'K' THEN 1e3 WHEN 'M' THEN 1e6 WHEN 'B' THEN 1e9 ELSE 1 END END) AS volume
+FROM v GROUP BY 1, 2"""
+)
+
+# Exported changes that disagree with the closes.
+EXPORTED_CHANGE_AUDIT_SQL = (
+    "WITH " + HISTORY_CTE + """,
+p AS (
+  SELECT *, lag(base_dt) OVER w AS previous_dt, lag(closing_price) OVER w AS pc FROM hist WINDOW w AS (PARTITION BY symbol ORDER BY base_dt)
+),
+c AS (SELECT *, CASE WHEN pc <> 0 THEN (closing_price - pc) / pc * 100 END AS computed_change FROM p)
+SELECT symbol, base_dt, previous_dt, fluctuation_value, computed_change FROM c WHERE abs(fluctuation_value - computed_change) > 0.01"""
+)
+
+# Volatility, beta and deepest fall.
+SYMBOL_RISK_REPORT_SQL = (
+    "WITH " + EXPORT_LINES_CTE + """,
+m AS (
+  SELECT m.*, i.fluctuation_value AS ix, max(m.stock_price) OVER (PARTITION BY m.company_name ORDER BY m.base_date) AS high
+  FROM moves m LEFT JOIN moves i ON i.company_name = 'usxc' AND i.base_date = m.base_date
+)
+SELECT company_name, count(fluctuation_value) AS move_days, stddev_samp(fluctuation_value) AS volatility,
+  regr_count(fluctuation_value, ix) AS paired_days,
+  CASE WHEN regr_count(fluctuation_value, ix) >= 2 AND regr_sxx(fluctuation_value, ix) > 0 THEN regr_slope(fluctuation_value, ix) END AS beta,
+  max(CASE WHEN high > 0 THEN 100 * (1 - stock_price / high) END) AS max_drawdown
+FROM m GROUP BY company_name"""
+)

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import stats
-from marketlens.plans import analysis, fundamentals, panels, quotes, sentiment, volatility
+from marketlens.plans import analysis, forum, fundamentals, panels, quotes, sentiment, volatility
 from marketlens.session import has_marker, new_run_dir, write_marker
 
-STAGE_MARKER = "_STAGE_DONE"
 from marketlens.sources.sinks import write_csv, write_per_symbol
 
+STAGE_MARKER = "_STAGE_DONE"
+
 Stage = tuple[str, str, Callable[[SparkSession, str, str], None], Callable[[SparkSession, str], DataFrame]]
 
 
@@ -71,6 +72,27 @@ def stages(out_root: str) -> list[Stage]:
             .unionByName(agg(v, "vix", "vix_closing_price"))
         )
 
+    def yield_panel(spark, d):
+        return panels.numbered_panel(panels.align_series(stored("quotes/typed")(spark, d)))
+
+    def yield_correlations(spark, d):
+        return panels.panel_correlations(stored("analytics/yield_panel")(spark, d))
+
+    def price_matches(spark, _d):
+        read = lambda name, columns: spark.read.option("header", True).schema(columns).csv(_stage_root(out_root, name))
+        ratios = read("statements/ratios", ", ".join(f"{c} {'string' if c == 'company_name' else 'date' if c == 'base_dt' else 'double'}" for c in fundamentals.RATIO_COLUMNS))
+        prices = read("quotes/usd_prices", "company_name string, base_date date, stock_price double")
+        return analysis.match_prices(ratios, prices.select("company_name", "base_date", "stock_price"))
+
+    def price_correlations(spark, d):
+        return analysis.matched_correlations(stored("analytics/price_matches")(spark, d))
+
+    def regression_report(spark, d):
+        return analysis.matched_report(stored("analytics/price_matches")(spark, d))
+
+    def collect(spark, d, out):
+        forum.collect_labelled_comments(forum.labelled_rows(spark, d), out)
+
     def csv_per_symbol(build):
         return lambda spark, d, out: write_per_symbol(build(spark, d), out, key="company_name")
 
@@ -85,14 +107,16 @@ def stages(out_root: str) -> list[Stage]:
         ("volatility/table", "parquet", _parquet(volatility.volatility_table_rename), None),
         ("statements/ratios", "csv", csv(fundamentals.financial_ratio_build), None),
         ("statements/completeness", "parquet", _parquet(fundamentals.statement_completeness_gate), None),
+        ("comments/collection", "csv", collect, None),
         ("comments/daily_share", "parquet", _parquet(sentiment.daily_positive_share), None),
-        ("analytics/yield_panel", "parquet", _parquet(panels.yield_equity_panel), None),
-        ("analytics/yield_correlations", "parquet", _parquet(panels.yield_equity_correlations), None),
+        ("analytics/yield_panel", "parquet", _parquet(yield_panel), None),
+        ("analytics/yield_correlations", "parquet", _parquet(yield_correlations), None),
         ("analytics/market_sentiment", "parquet", _parquet(market_sentiment), None),
         ("analytics/volatility_sentiment", "parquet", _parquet(volatility_sentiment), None),
         ("analytics/sentiment_correlations", "parquet", _parquet(sentiment_correlations), None),
-        ("analytics/price_ratio_correlations", "csv", csv(analysis.price_ratio_correlations, single=True), None),
-        ("analytics/regression_report", "csv", csv(analysis.regression_report_text, single=True), None),
+        ("analytics/price_matches", "parquet", _parquet(price_matches), None),
+        ("analytics/price_ratio_correlations", "csv", csv(price_correlations, single=True), None),
+        ("analytics/regression_report", "csv", csv(regression_report, single=True), None),
     ]
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import sentiment as se
+from marketlens.operators.classifier import accuracy_report, fit_sentiment, score_sentiment
 from marketlens.operators.tables import preview
+from marketlens.session import new_run_dir
 from marketlens.sources import read_table
-from marketlens.sources.sinks import append_table, ensure_database
+from marketlens.sources.sinks import append_table, ensure_database, write_csv
 
 
 def labelled_comment_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,6 +51,31 @@ def labelled_comment_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.number_labelled(labelled_comment_load(spark, tables_dir))
 
 
+TRAINING_YEAR, TEST_YEAR = 2023, 2024
+
+
+def sentiment_classifier_training(
+    spark: SparkSession, tables_dir: str, model_dir: str | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """Train a classifier on one year's labelled comments and score the next year's new texts.
+
+    The model is stored in ``model_dir`` (else a new run folder), from where
+    ``PipelineModel.load`` reads it for scoring. With ``report_dir``, the accuracy on the
+    test year is written there beside that of always naming the commoner label.
+    """
+    labelled = labelled_comment_load(spark, tables_dir).filter(F.col("comment_sentiment").isin("positive", "negative"))
+    train, test = (labelled.filter(F.year("base_dt") == year) for year in (TRAINING_YEAR, TEST_YEAR))
+    model = fit_sentiment(train)
+    if model is not None:
+        path = model_dir or new_run_dir(spark, "sentiment_classifier")
+        model.write().overwrite().save(path)
+        model = PipelineModel.load(path)
+    unseen = test.join(train.select("comment_content"), "comment_content", "left_anti")
+    if report_dir is not None:
+        write_csv(accuracy_report(score_sentiment(unseen, model)), report_dir, single_file=True)
+    return score_sentiment(unseen.select("comment_content").distinct(), model)
+
+
 # ----------------------------------------------------------------- oracle SQL
 
 LABELLED_CTE = r"""

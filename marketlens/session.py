@@ -84,6 +84,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a path pattern whose Spark write finished, in order of their paths."""
+    fs, hpath = _fs_path(spark, pattern.rstrip("/") + "/_SUCCESS")
+    return sorted(str(found.getPath().getParent()) for found in fs.globStatus(hpath) or [])
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

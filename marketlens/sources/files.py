@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.parsing import COMMENT_DATE_FORMATS, parse_first_date, parse_first_timestamp
 from marketlens.operators.ranking import number_rows
 
 SEVEN_FIELD = ("date_text", "close_text", "open_text", "high_text", "low_text", "volume_text", "change_text")
@@ -60,6 +61,26 @@ def read_quote_exports(spark: SparkSession, path: str, has_volume: bool = True)
     )
 
 
+def read_quote_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of downloaded quote files with and without a volume field in one run.
+
+    Fields are read by position as text. A file has no volume if none of its lines has a
+    seventh field; its last field then is the change. Dot-files are skipped, as Spark
+    does with hidden files. Columns are those of ``read_quote_exports`` without line
+    numbers, which would need the lines of a file in one order.
+    """
+    lines = (
+        spark.read.option("header", True).option("encoding", "UTF-8").schema(_text_schema(SEVEN_FIELD)).csv(path)
+        .withColumn("file_name", F.col("_metadata.file_name")).withColumn("_file", F.col("_metadata.file_path"))
+    )
+    layouts = lines.groupBy("_file").agg((F.count("change_text") > 0).alias("_seven"))
+    return lines.join(layouts, "_file").select(
+        "file_name", "date_text", "close_text", "open_text", "high_text", "low_text",
+        F.when(F.col("_seven"), F.col("volume_text")).alias("volume_text"),
+        F.when(F.col("_seven"), F.col("change_text")).otherwise(F.col("volume_text")).alias("change_text"),
+    )
+
+
 def load_typed_csv(spark: SparkSession, path: str, schema: T.StructType, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Bulk-load a headed CSV into a declared schema; any line that does not fit fails the load."""
     return (
@@ -76,13 +97,21 @@ def load_csv_auto_dates(
     path: str,
     columns: Sequence[str],
     date_columns: Sequence[str] = (),
-    formats: Sequence[str] = ("yyyy-MM-dd", "MM/dd/yyyy", "yyyy/MM/dd", "yyyyMMdd"),
+    time_columns: Sequence[str] = (),
+    formats: Sequence[str] = COMMENT_DATE_FORMATS,
 ) -> DataFrame:
-    """Read a headed CSV as text, strip surrounding quotes, and detect date formats per value."""
+    """Read a headed CSV as text, strip surrounding quotes, and detect date and time formats per value.
+
+    Dates are read in the first of ``formats`` that fits. Times are read in the same date
+    formats with a time of day behind them, after a blank or a 'T' and with or without
+    seconds and their fraction; a date alone is its midnight. Other text becomes NULL.
+    """
     df = spark.read.option("header", True).option("quote", '"').schema(_text_schema(columns)).csv(path)
     out = df
     for c in date_columns:
-        out = out.withColumn(c, F.coalesce(*[F.try_to_date(F.col(c), f) for f in formats]))
+        out = out.withColumn(c, parse_first_date(c, formats))
+    for c in time_columns:
+        out = out.withColumn(c, parse_first_timestamp(c, formats))
     return out
 
 

@@ -6,6 +6,9 @@ Writes go through Spark's commit protocol: a folder counts as written once its
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,15 +63,31 @@ def ensure_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
 
-def rebuild_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Drop and recreate a table from ``df`` (CTAS), then return a scan of it."""
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.mode("overwrite").format("parquet")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
-    return spark.table(name)
+def rebuild_tables(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Recreate tables from ``frames``, by name, and return scans of them.
+
+    All are written under names of their own first, and only when every write has
+    finished do they take the places of the old ones. So a failed run leaves the old
+    tables as they were, and a frame may read the table that it replaces.
+    """
+    written = {}
+    try:
+        for name, frame in frames.items():
+            aside = f"{name}_{uuid.uuid4().hex[:12]}"
+            written[name] = aside
+            frame.write.format("parquet").saveAsTable(aside)
+        for name, frame in frames.items():
+            frame.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+            frame.sparkSession.sql(f"ALTER TABLE {written.pop(name)} RENAME TO {name}")
+    finally:
+        for name, aside in written.items():
+            frames[name].sparkSession.sql(f"DROP TABLE IF EXISTS {aside}")
+    return {name: frame.sparkSession.table(name) for name, frame in frames.items()}
+
+
+def rebuild_table(df: DataFrame, name: str) -> DataFrame:
+    """Recreate one table from ``df`` and return a scan of it; see ``rebuild_tables``."""
+    return rebuild_tables({name: df})[name]
 
 
 def append_table(df: DataFrame, name: str) -> None:
