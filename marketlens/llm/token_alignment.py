@@ -32,7 +32,9 @@ from marketlens.llm.staging import Stage
 from marketlens.llm.word_ids import WordIds, ragged, word_pieces
 
 #: A long text takes part as several, begun at common ends at least this many tokens apart.
-STRETCH = 512
+STRETCH = 96
+#: A pair is frequent if it makes up at least one in so many of all pairs that rows hold.
+FREQUENT = 50_000
 
 
 def merge_tokens(a_ends: np.ndarray, b_ends: np.ndarray, a_first: np.ndarray, b_first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -163,23 +165,30 @@ def _only(ids: np.ndarray, at: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray
 
 def _stretches(a_ends: np.ndarray, b_ends: np.ndarray, a_first: np.ndarray, b_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where texts begin, and the common ends inside long ones at which they can be cut apart."""
-    inner = np.arange(STRETCH, len(a_ends), STRETCH)
-    at = np.searchsorted(b_ends, a_ends[inner - 1]) if len(b_ends) else inner[:0]
-    common = b_ends[np.minimum(at, len(b_ends) - 1)] == a_ends[inner - 1] if len(b_ends) else np.zeros(0, bool)
-    both = np.unique(np.concatenate([np.stack([a_first, b_first]), np.stack([inner[common], at[common] + 1])], axis=1), axis=1)
-    return both[0], both[1]
+    edges = [np.stack([a_first, b_first])]
+    open_at = np.arange(STRETCH, len(a_ends), STRETCH)
+    # Most places are common ends; the others look at the next few tokens.
+    for step in range(8):
+        at = np.searchsorted(b_ends, a_ends[open_at - 1])
+        common = b_ends[at] == a_ends[open_at - 1]
+        edges.append(np.stack([open_at[common], at[common] + 1]))
+        open_at = open_at[~common] + 1
+        open_at = open_at[open_at < len(a_ends)]
+    a, at = np.unique(np.concatenate([e[0] for e in edges]), return_index=True)
+    return a, np.concatenate([e[1] for e in edges])[at]
 
 
 def _pairs(a_link: np.ndarray, a: np.ndarray, b: np.ndarray, a_first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct linked id pairs (A's id in the upper 32 bits), their numbers of links, and where each text's begin."""
     row = np.searchsorted(a_first, a_link, side="right") - 1
-    pair = a.astype(np.int64) << 32 | b
-    order = np.lexsort((pair, row))
-    row, pair = row[order], pair[order]
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (pair[1:] != pair[:-1])
+    # Row and both ids fit one number, as a batch has few rows and ids stay below a million.
+    links = np.sort((row << 40) | (a.astype(np.int64) << 20) | b)
+    new = np.ones(len(links), bool)
+    new[1:] = links[1:] != links[:-1]
     at = np.flatnonzero(new)
-    return pair[at], np.diff(np.append(at, len(row))), np.searchsorted(row[at], np.arange(len(a_first)))
+    found = links[at]
+    pair = (found >> 20 & 0xFFFFF) << 32 | found & 0xFFFFF
+    return pair, np.diff(np.append(at, len(links))), np.searchsorted(found >> 40, np.arange(len(a_first)))
 
 
 @lru_cache(1)
@@ -225,9 +234,9 @@ def rate_links(spark: SparkSession, aligned: DataFrame) -> DataFrame:
     ``count_sum`` adds up their pairs' counts, and ``n_best`` counts the links whose pair
     no other pair of the same A id exceeds. Rows without pairs get zeros.
 
-    Pairs are counted before they are shuffled. The counts go to every task only while
-    they are small by Spark's own measure; beyond it rows are joined by pair, and Spark
-    splits the partitions of frequent pairs.
+    Pairs are counted before they are shuffled. The counts of frequent pairs, of which
+    there can be no more than ``FREQUENT``, go to every task; only links of rarer pairs
+    are joined by pair, so no pair fills a task.
     """
     stage = Stage(spark, "token-links")
     rows = stage.table(aligned.withColumn("_row", F.monotonically_increasing_id()), "aligned")
@@ -241,7 +250,10 @@ def rate_links(spark: SparkSession, aligned: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("count")).alias("count_sum"),
     ]
-    by_row = linked.join(judged, "pair").groupBy("_row").agg(*sums)
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    near = linked.join(F.broadcast(judged.where(F.col("count") * FREQUENT >= total)), "pair", "left")
+    rare = near.where(F.col("best").isNull()).select("_row", "pair", "times").join(judged, "pair")
+    by_row = near.where(F.col("best").isNotNull()).unionByName(rare).groupBy("_row").agg(*sums)
     found = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_links", "n_best", "count_sum")]
     kept = [c for c in aligned.columns if c not in ("pairs", "times")]
     return rows.select("_row", *kept).join(by_row, "_row", "left").select(*kept, *found)
