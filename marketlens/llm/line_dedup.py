@@ -28,8 +28,8 @@ from marketlens.llm.word_ids import ragged
 SHORT_SHINGLE, LONG_SHINGLE = 4, 8
 #: Characters from which a line is compared as a long one, and from which it is no longer compared as a short one.
 LONG_FROM, SHORT_BELOW = 192, 256
-#: 42 bands of 6 of the 252 coordinates find a pair of similarity 0.8 with probability 0.999997.
-BANDS, WIDTH = 42, 6
+#: 28 bands of 6 of the 168 coordinates find a pair of similarity 0.8 with probability 0.9998.
+BANDS, WIDTH = 28, 6
 #: Matches texts with a word.
 WORD = r"[^\x20\x09-\x0D]"
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -73,10 +73,13 @@ def _band_keys(nodes: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size, part in _by_shingle(batch, rows=2048, size=1 << 18):
-                keys = sketches.band_keys(sketches.fill_bins(*character_shingles(part.column("body"), size), part.num_rows, BANDS * WIDTH), BANDS, WIDTH)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(np.repeat(part.column("id").to_numpy(), BANDS))], ["key", "id"])
+                shingles, rows = character_shingles(part.column("body"), size)
+                # The 56 bits that the lines' stored sketches rest on too.
+                keys = sketches.band_keys(sketches.fill_bins(shingles >> np.uint64(8), rows, part.num_rows, BANDS * WIDTH), BANDS, WIDTH)
+                bands = np.tile(np.arange(BANDS, dtype=np.int32), part.num_rows)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(bands), pa.array(np.repeat(part.column("id").to_numpy(), BANDS))], ["key", "band", "id"])
 
-    return nodes.select("id", "shingle", "body").mapInArrow(sketch, "key long, id long")
+    return nodes.select("id", "shingle", "body").mapInArrow(sketch, "key long, band int, id long")
 
 
 def _fetch_lines(nodes: DataFrame, ids: DataFrame) -> DataFrame:
@@ -133,8 +136,9 @@ def removed_lines(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text
     found = stage.table(lines.drop("body"), "lines")
     place = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "line_no")
     classes = stage.table(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("places"), F.first("body").alias("body")), "classes")
+    stage.release()
     nodes = _nodes(classes)
-    linked = _linked_lines(nodes, link_similar(_band_keys(nodes), lambda ids: _fetch_lines(nodes, ids), stage, members=_sets_of), stage)
+    linked = _linked_lines(nodes, link_similar(_band_keys(nodes), lambda ids: _fetch_lines(nodes, ids), stage, WIDTH, members=_sets_of), stage)
 
     similar = classes.join(linked, "line", "left").where(F.col("component").isNotNull() | (F.col("places") > 1))
     similar = similar.select("line", F.coalesce("component", "line").alias("component"), "first")

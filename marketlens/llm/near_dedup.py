@@ -82,8 +82,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id: str = "doc_id", te
     digest = ["n", "digest", "digest2"]
     filled = rows.where((F.col("n") > 0) & F.col("id").isNotNull())
     classes = stage.table(filled.groupBy(*digest).agg(F.min("id").alias("first"), F.first("bands").alias("bands")), "classes")
-    bands = classes.select(F.explode("bands").alias("key"), F.col("first").alias("id"))
-    linked = link_similar(bands, lambda ids: _fetch_sets(docs, id, text, shingle, ids), stage, part, whole)
+    bands = classes.select(F.posexplode("bands").alias("band", "key"), F.col("first").alias("id"))
+    linked = link_similar(bands, lambda ids: _fetch_sets(docs, id, text, shingle, ids), stage, WIDTH, part, whole)
 
     several = filled.groupBy("id").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where(F.col("low") < F.col("high"))
     bridges = stage.table(filled.join(several, "id").join(classes, digest).select(F.col("id").alias("a"), F.col("first").alias("b")), "repeated-ids")

@@ -3,10 +3,10 @@
 Sets whose sketches agree in a whole band share that band's key. A key's sets
 are first compared with one centre only, the set that shares the most with all
 others, which links a group of near copies with as many comparisons as it has
-members. What that leaves apart is compared pair by pair through the sketches,
-in cells of bounded size, and only pairs of different components that look
-similar enough go on to the exact comparison. So no group is expanded into all
-its pairs and no link is given up to a cap.
+members. What that leaves apart meets in cells of bounded size. There the sketches
+tell which sets of different components may be similar; those are compared in full,
+and a link is written only if it joins two components. So a group yields fewer links
+than it has members, no pairs are written out, and no link is given up to a cap.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ SLACK = 4.5
 
 
 def shared_keys(bands: DataFrame) -> DataFrame:
-    """Rows of ``bands`` (``key``, ``id``) whose key belongs to two ids or more, with the key's row count."""
+    """Rows of ``bands`` (``key``, ``band``, ``id``) whose key belongs to two ids or more, with the key's row count."""
     of_key = Window.partitionBy("key")
-    counted = bands.select("key", "id", F.min("id").over(of_key).alias("low"), F.max("id").over(of_key).alias("high"), F.count("*").over(of_key).alias("members"))
-    return counted.where(F.col("low") < F.col("high")).select("key", "id", "members")
+    counted = bands.select("key", "band", "id", F.min("id").over(of_key).alias("low"), F.max("id").over(of_key).alias("high"), F.count("*").over(of_key).alias("members"))
+    return counted.where(F.col("low") < F.col("high")).select("key", "band", "id", "members")
 
 
 def _centre_pairs(shared: DataFrame) -> DataFrame:
@@ -53,53 +53,97 @@ def _verify(pairs: DataFrame, sets: DataFrame, part: int, whole: int, members: C
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(members(batch.column("set_a")), members(batch.column("set_b")), strict=True):
-                common = len(x) + len(y) - len(distinct(np.concatenate([x, y])))
-                keep.append(whole * common >= part * (len(x) + len(y) - common))
+            keep = [_similar(x, y, part, whole) for x, y in zip(members(batch.column("set_a")), members(batch.column("set_b")), strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return full.mapInArrow(compare, "a long, b long")
 
 
-def _rest_pairs(shared: DataFrame, components: DataFrame, sets: DataFrame, part: int, whole: int) -> DataFrame:
-    """Pairs that share a key, lie in different components and have similar sketches."""
+def _cells(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of every key that still spans several components, dealt to cells (``key``, ``i``, ``j``)."""
     of_key = Window.partitionBy("key")
     root = F.coalesce("component", "id")
-    split = shared.join(components, "id", "left").select("key", "id", "members", root.alias("root"))
+    split = shared.join(components, "id", "left").select("key", "band", "id", "members", root.alias("root"))
     split = split.select("*", F.min("root").over(of_key).alias("low"), F.max("root").over(of_key).alias("high")).where(F.col("low") < F.col("high"))
     blocks = F.ceil(F.col("members") / CELL_ROWS).cast("int")
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    cells = split.select("key", "id", "root", mine.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    cells = cells.select("key", "id", "root", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    cells = cells.join(sets.select("id", "n", "sketch"), "id")
+    cells = split.select("key", "band", "id", "root", mine.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    return cells.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "band", "block", "id", "root")
 
+
+def _similar_rows(table: pa.Table, width: int, part: int, whole: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows of one cell, of different components, whose sketches look similar; and how similar.
+
+    A pair meets in every cell whose band it shares; it counts in the first one only.
+    """
+    key, i, j, band, block, _, roots, sizes = (table.column(c).to_numpy() for c in range(8))
+    codes = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(len(key), -1)
     least = part / whole
-    dealt = cells.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").select("key", "i", "j", "block", "id", "root", "n", "sketch")
+    lowest = least - SLACK * np.sqrt(least * (1 - least) / codes.shape[1])
+    first, step, found = np.arange(len(key)), 0, []
+    while True:
+        step += 1
+        first = first[first + step < len(key)]
+        second = first + step
+        same = (key[first] == key[second]) & (i[first] == i[second]) & (j[first] == j[second])
+        first, second = first[same], second[same]
+        if len(first) == 0:
+            break
+        sized = np.minimum(sizes[first], sizes[second]) * whole >= np.maximum(sizes[first], sizes[second]) * part
+        open_pairs = sized & (roots[first] != roots[second]) & ((i[first] == j[first]) | (block[first] != block[second]))
+        x, y = first[open_pairs], second[open_pairs]
+        equal = codes[x] == codes[y]
+        near = equal.mean(axis=1)
+        here = (near >= lowest) & (equal.reshape(len(x), codes.shape[1] // width, width).all(axis=2).argmax(axis=1) == band[x])
+        found.append((x[here], y[here], near[here]))
+    x, y, near = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
+    return x, y, near
+
+
+def _joining_pairs(x: np.ndarray, y: np.ndarray, near: np.ndarray, roots: np.ndarray, sets: list[np.ndarray], part: int, whole: int) -> Iterator[tuple[int, int]]:
+    """Of the given pairs of rows, enough similar ones to join all components that similar pairs connect."""
+    label = np.unique(roots, return_inverse=True)[1]
+    order = np.argsort(-near, kind="stable")
+    x, y, turn = x[order], y[order], 64
+    while len(x):
+        for a, b in zip(x[:turn].tolist(), y[:turn].tolist(), strict=True):
+            if label[a] != label[b] and _similar(sets[a], sets[b], part, whole):
+                label[label == label[b]] = label[a]
+                yield a, b
+        x, y, turn = x[turn:], y[turn:], 2 * turn
+        apart = label[x] != label[y]
+        x, y = x[apart], y[apart]
+
+
+def _similar(x: np.ndarray, y: np.ndarray, part: int, whole: int) -> bool:
+    common = len(x) + len(y) - len(distinct(np.concatenate([x, y])))
+    return whole * common >= part * (len(x) + len(y) - common)
+
+
+def _rest_links(shared: DataFrame, components: DataFrame, sets: DataFrame, width: int, part: int, whole: int, members: Callable[[pa.Array], list[np.ndarray]], stage: Stage) -> DataFrame:
+    """Similar pairs that join components which the centres left apart."""
+    cell = ["key", "i", "j"]
+    placed = ["band", "block", "id", "root", "n"]
+    dealt = lambda rows, *more: rows.repartition(*cell).sortWithinPartitions(*cell).select(*cell, *placed, "sketch", *more)
+    kinds = "key long, i int, j int, band int, block int, id long, root long"
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches):
+            x, y, _ = _similar_rows(table, width, part, whole)
+            yield from table.select([*cell, *placed[:-1]]).take(pa.array(np.union1d(x, y).astype(np.int64))).to_batches()
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_cells(batches):
-            key, i, j, block, ids, roots, sizes = (table.column(c).to_numpy() for c in range(7))
-            codes = np.frombuffer(b"".join(table.column(7).to_pylist()), np.uint16).reshape(len(ids), -1)
-            lowest = least - SLACK * np.sqrt(least * (1 - least) / codes.shape[1])
-            first, step = np.arange(len(ids)), 0
-            while True:
-                step += 1
-                first = first[first + step < len(ids)]
-                second = first + step
-                same = (key[first] == key[second]) & (i[first] == i[second]) & (j[first] == j[second])
-                first, second = first[same], second[same]
-                if len(first) == 0:
-                    break
-                sized = np.minimum(sizes[first], sizes[second]) * whole >= np.maximum(sizes[first], sizes[second]) * part
-                open_pairs = sized & (roots[first] != roots[second]) & ((i[first] == j[first]) | (block[first] != block[second]))
-                x, y = first[open_pairs], second[open_pairs]
-                near = (codes[x] == codes[y]).mean(axis=1) >= lowest
-                x, y = ids[x[near]], ids[y[near]]
-                if len(x):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], ["a", "b"])
-
-    return dealt.mapInArrow(similar, "a long, b long").distinct()
+            ids, roots = table.column("id").to_numpy(), table.column("root").to_numpy()
+            elements = pa.concat_arrays(table.column("elements").chunks)
+            found = np.array(list(_joining_pairs(*_similar_rows(table, width, part, whole), roots, members(elements), part, whole)), np.int64).reshape(-1, 2)
+            a, b = ids[found[:, 0]], ids[found[:, 1]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+
+    sketched = _cells(shared, components).join(sets.select("id", "n", "sketch"), "id")
+    # Only members with a likely partner are sent on with their full sets.
+    likely = stage.table(dealt(sketched).mapInArrow(candidates, kinds), "likely-members")
+    return dealt(likely.join(sets, "id"), "elements").mapInArrow(links, "a long, b long").distinct()
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -125,11 +169,12 @@ def stored_sets(column: pa.Array) -> list[np.ndarray]:
 
 
 def link_similar(
-    bands: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], stage: Stage, part: int = 4, whole: int = 5, members: Callable[[pa.Array], list[np.ndarray]] = stored_sets
+    bands: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], stage: Stage, width: int, part: int = 4, whole: int = 5, members: Callable[[pa.Array], list[np.ndarray]] = stored_sets
 ) -> DataFrame:
     """Components of the ids whose sets have a Jaccard similarity of ``part / whole`` or more.
 
-    ``bands`` has ``key`` and ``id``; ``fetch_sets`` takes a table of ids and
+    ``bands`` has ``key``, ``band`` (its number) and ``id``, a band being ``width``
+    coordinates of the sketch; ``fetch_sets`` takes a table of ids and
     returns ``id``, ``n`` (the size of its set), ``elements`` (bytes from which
     ``members`` makes the sets' distinct integers) and ``sketch`` (16-bit codes as bytes). Returns ``id`` and ``component`` for
     linked ids only; no input rows give no output rows.
@@ -138,7 +183,7 @@ def link_similar(
     sets = stage.table(fetch_sets(shared.select("id").distinct()), "sets")
     links = stage.table(_verify(_centre_pairs(shared), sets, part, whole, members), "centre-links")
     first = connected_components(links, stage)
-    more = stage.table(_verify(_rest_pairs(shared, first, sets, part, whole), sets, part, whole, members), "further-links")
+    more = stage.table(_rest_links(shared, first, sets, width, part, whole, members, stage), "further-links")
     if more.isEmpty():
         return first
     stars = first.select(F.col("id").alias("a"), F.col("component").alias("b"))

@@ -8,6 +8,8 @@ the loss of an executor only the last step runs again. The folder comes from
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import new_run_dir
@@ -29,6 +31,15 @@ class Stage:
         frame.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(schema).parquet(path)
 
+    def release(self) -> None:
+        """Let Spark delete the shuffle files of steps that are stored and done.
+
+        Spark does so once their plans have left the driver's memory, which may take as
+        long as the driver has memory to spare; until then the files fill the executors' disks.
+        """
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+
     def path(self, name: str) -> str:
         """A folder of this run that the caller writes itself."""
         return f"{self.folder}/{name}"

@@ -15,7 +15,8 @@ from marketlens.llm.language_model import score_texts
 from marketlens.llm.licence_scan import scan_licences
 from marketlens.llm.licence_templates import NOTICES
 from marketlens.llm.line_dedup import drop_lines, removed_lines
-from marketlens.llm.near_dedup import near_duplicates
+from marketlens.llm.near_dedup import WIDTH, _fetch_sets, near_duplicates, sketch_documents
+from marketlens.llm.near_links import link_similar
 from marketlens.llm.staging import Stage
 from marketlens.llm.top_products import top_products
 from marketlens.llm.web_archives import archive_records, find_records, read_bundles, write_bundles
@@ -52,6 +53,31 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in rows.items()} == {i: (len(sets[i]), root[i], root[i] == i) for i in root}
 
 
+def test_links_grow_with_a_group_not_with_its_square(spark):
+    # Made-up near copies: each has its own edits, so many are similar to others but not to one centre.
+    draw = random.Random(7)
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"x{draw.randrange(99)}" if draw.random() < 0.025 else w for w in words) for _ in range(300)]
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in (t.split() for t in texts)]
+    links = [(a, b) for a in range(300) for b in range(a) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    root = _groups(range(300), links)
+    rows = {}
+    stage = Stage(spark, "test-links")
+
+    def stored(frame, name):
+        rows[name] = rows.get(name, 0) + frame.count()
+        return Stage.table(stage, frame, name)
+
+    stage.table = stored
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sketched = sketch_documents(docs, "doc_id", "text", 4)
+    bands = sketched.selectExpr("posexplode(bands) as (band, key)", "id")
+    found = link_similar(bands, lambda ids: _fetch_sets(docs, "doc_id", "text", 4, ids), stage, WIDTH)
+    component = {r.id: r.component for r in found.collect()}
+    assert {i: component.get(i, i) for i in root} == root
+    assert rows["further-links"] < 300 and len(links) > 3000
+
+
 def test_near_lines_go_and_the_first_stays(spark):
     line = "The quick brown fox jumps over the lazy dog near the old river bank every single morning"
     docs = spark.createDataFrame([(1, f"{line}\nshort"), (2, f"{line}!\nshort\nSomething else that is long enough to be compared with others"), (3, line), (4, None)], "doc_id long, text string")
