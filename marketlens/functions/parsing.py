@@ -91,7 +91,7 @@ def parse_first_timestamp(text, formats=COMMENT_DATE_FORMATS) -> Column:
     parts = F.split(F.trim(F.regexp_replace(as_col(text), r"^(\S*[0-9])T([0-9])", "$1 $2")), " +", 2)
     day, time = parse_first_date(parts[0], formats), F.coalesce(F.get(parts, F.lit(1)), F.lit("00:00:00"))
     complete = F.when(time.rlike(r"^[0-9]{1,2}:[0-9]{2}$"), F.concat(time, F.lit(":00"))).when(time.rlike(r"^[0-9]{1,2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"), time)
-    return F.concat_ws(" ", day.cast("string"), complete).try_cast("timestamp_ntz")
+    return F.concat(day.cast("string"), F.lit(" "), complete).try_cast("timestamp_ntz")
 
 
 def parse_load_timestamp(text) -> Column:

@@ -79,6 +79,12 @@ def any_file(spark: SparkSession, pattern: str) -> bool:
     return len(fs.globStatus(hpath) or []) > 0
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has written, through the Hadoop file system of the session."""
+    fs, hpath = _fs_path(spark, folder)
+    fs.delete(hpath, True)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")

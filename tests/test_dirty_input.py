@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.functions.parsing import parse_number, parse_percent
+from marketlens.functions.parsing import lower_each, parse_number, parse_percent
+from marketlens.operators import forum as fo
+from marketlens.operators import fundamentals as fu
 from marketlens.operators.tables import ColumnRule, enforce_contract
 from marketlens.streaming.ingest import table_stream
 from marketlens.streaming.partitioned import hash_bucket, read_table, upsert
@@ -41,3 +43,29 @@ def test_a_strict_contract_fails_on_a_broken_row(spark):
     assert enforce_contract(rows.where(F.col("n") == "1"), rule, strict=True).count() == 1
     with pytest.raises(Exception, match="contract violated"):
         enforce_contract(rows, rule, strict=True).count()
+
+
+def test_a_body_is_one_object_and_nothing_else(spark):
+    # Bodies are made up for the test.
+    bodies = {
+        1: '{"quarterlyReports": [{"a": "1", "B": null}]}', 2: ' \n{"quarterlyReports": [] } \n', 3: '{"quarterlyReports": [{"a": "1"}]} trailing',
+        4: '{"quarterlyReports": [{"a": "1"}]}{}', 5: '{"quarterlyReports": [{"a": "1"}, 7]}', 6: '{"quarterlyReports": {"a": "1"}}', 7: '{"Note": "later"}',
+        8: '{"quarterlyReports": [{"a"', 9: '[{"quarterlyReports": []}]', 10: "", 11: '{"Note": "later"} x',
+    }
+    payloads = spark.createDataFrame([(i, "Velmo", "CASH_FLOW", None, b) for i, b in bodies.items()], "payload_id long, company_name string, kind string, fetched_at timestamp, body string")
+    parsed = fu.parse_payloads(payloads)
+    assert sorted((r.payload_id, r.report_no, r.fields) for r in fu.flatten_reports(parsed).collect() if r.payload_id != 5) == [(1, 0, {"a": "1", "B": None})]
+    assert fu.flatten_reports(parsed).filter("payload_id = 5").count() == 2
+    reasons = {r.payload_id: (r.reason, r.message) for r in fu.quarantine_payloads(parsed).collect()}
+    assert reasons == {6: ("no_quarterly_reports", None), 7: ("no_quarterly_reports", "later"), **dict.fromkeys((3, 4, 8, 9, 10, 11), ("malformed_json", None))}
+
+
+def test_lower_case_keeps_one_character_for_one(spark):
+    row = spark.createDataFrame([("\u0130\u03a3 \u039f\u03a3 A\u00c9",)], "t string").select(lower_each("t")).first()
+    assert row[0] == "i\u03c3 \u03bf\u03c3 a\u00e9"
+
+
+def test_an_empty_name_is_a_commenter(spark):
+    comments = spark.createDataFrame([(1, 0, ""), (1, 0, "a"), (1, 0, None)], "thread_id long, created_utc long, author string")
+    threads = spark.createDataFrame([(1, "f")], "thread_id long, forum string")
+    assert fo.approx_commenters(comments, threads).first().commenters_est == pytest.approx(2, rel=0.05)

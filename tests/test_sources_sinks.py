@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from marketlens.operators import quotes as q
 from marketlens.operators.joins import join_ignore_case, nearest_date_join
 from marketlens.operators.ranking import best_per_group
 from marketlens.operators.tables import ColumnRule, enforce_contract, preview, select_numeric, stack_entities
+from marketlens.plans.quotes import load_quote_folder
 from marketlens.session import checkpoint_dir
 from marketlens.sources import files
 from marketlens.sources.sinks import append_batches, append_table, rebuild_table, rename_table_column, write_per_symbol
 
-HEADER = '﻿"날짜","종가","시가","고가","저가","거래량","변동 %"'
+#: Headers and rows of quote files are made up for the tests; fields are read by their place.
+HEADER = '\ufeff"Day","Last","First","Top","Bottom","Traded","Move"'
 
 
 def _write(path, text, newline="\n"):
@@ -27,22 +30,43 @@ def _write(path, text, newline="\n"):
 def test_read_quote_exports(spark, scratch):
     folder = f"{scratch}/exports"
     os.makedirs(folder)
-    _write(f"{folder}/KOSPI.csv", HEADER + '\n"2023- 12- 28","2,655.28","2,616.27","2,655.28","2,611.72","460.09M","1.60%"\n"2023- 12- 27","2,613.50","2,600.00","2,620.00","2,590.00","400.00M","0.00%"', newline="\r\n")
+    _write(f"{folder}/Velmo.csv", HEADER + '\n"2022- 05- 17","4,100.50","4,000.00","4,200.00","3,900.75","12.50K","-3.25%"\n"2022- 05- 16","4,238.24","4,300.00","4,310.00","4,150.00","1.20B","0.00%"', newline="\r\n")
     _write(f"{folder}/.DS_Store", "not a csv")
     got = files.read_quote_exports(spark, folder).orderBy("line_no").collect()
     assert [(r.file_name, r.line_no, r.date_text, r.close_text, r.volume_text, r.change_text) for r in got] == [
-        ("KOSPI.csv", 1, "2023- 12- 28", "2,655.28", "460.09M", "1.60%"),
-        ("KOSPI.csv", 2, "2023- 12- 27", "2,613.50", "400.00M", "0.00%"),
+        ("Velmo.csv", 1, "2022- 05- 17", "4,100.50", "12.50K", "-3.25%"),
+        ("Velmo.csv", 2, "2022- 05- 16", "4,238.24", "1.20B", "0.00%"),
     ]
-    rates = spark.createDataFrame([("kospi", "KRW", 0.00073438)], "symbol string, currency string, usd_per_unit double")
-    price = q.usd_prices(files.read_quote_exports(spark, folder), rates).filter("base_date = '2023-12-28'").first()
-    assert price.stock_price == 1.95
+    rates = spark.createDataFrame([("velmo", "XXX", 0.01)], "symbol string, currency string, usd_per_unit double")
+    price = q.usd_prices(files.read_quote_exports(spark, folder), rates).filter("base_date = '2022-05-17'").first()
+    assert price.stock_price == 41.01
 
     six = f"{scratch}/yields"
     os.makedirs(six)
-    _write(f"{six}/UST2Y=X.csv", '"Date","Close","Open","High","Low","Change %"\n"2024- 01- 02","3.878","3.877","3.885","3.870","-0.05%"\n')
+    _write(f"{six}/LOAN5=X.csv", '"Day","Last","First","Top","Bottom","Move"\n"2022- 05- 17","1.234","1.230","1.250","1.200","0.75%"\n')
     row = files.read_quote_exports(spark, six, has_volume=False).first()
-    assert (row.file_name, row.volume_text, row.change_text) == ("UST2Y=X.csv", None, "-0.05%")
+    assert (row.file_name, row.volume_text, row.change_text) == ("LOAN5=X.csv", None, "0.75%")
+
+    # Both layouts in one folder, one file without a change on a line.
+    for name in ("Velmo.csv", "LOAN5=X.csv"):
+        shutil.copyfile(f"{folder if name == 'Velmo.csv' else six}/{name}", f"{scratch}/{name}")
+    _write(f"{scratch}/Orbex.csv", HEADER + '\n"2022- 05- 17","7.00","7.00","7.00","7.00","5K",""\n"2022- 05- 16","6.00","6.00","6.00","6.00","4K","1.00%"\n')
+    rows = files.read_quote_folder(spark, f"{scratch}/*.csv").collect()
+    assert sorted((r.file_name, r.close_text, r.volume_text, r.change_text) for r in rows) == [
+        ("LOAN5=X.csv", "1.234", None, "0.75%"), ("Orbex.csv", "6.00", "4K", "1.00%"), ("Orbex.csv", "7.00", "5K", None),
+        ("Velmo.csv", "4,100.50", "12.50K", "-3.25%"), ("Velmo.csv", "4,238.24", "1.20B", "0.00%"),
+    ]
+
+
+def test_quote_folder_becomes_one_output_per_symbol(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    _write(f"{scratch}/in/Velmo.csv", HEADER + '\n"2022- 05- 17","100","1","1","1","1K","-3.25%"\n"2022- 05- 17","200","1","1","1","1K","0.00%"\n"junk","1","1","1","1","1K","1%"\n')
+    rates = spark.createDataFrame([("VELMO", "XXX", 0.5)], "symbol string, currency string, usd_per_unit double")
+    day = dt.date(2022, 5, 17)
+    for _ in range(2):
+        moves = load_quote_folder(f"{scratch}/in", rates, f"{scratch}/out")
+    assert sorted(tuple(r) for r in moves.collect()) == [("velmo", day, 50.0, -3.25, -1), ("velmo", day, 100.0, 0.0, 0)]
+    assert spark.read.option("header", True).csv(f"{scratch}/out/symbol_part=velmo").count() == 2
 
 
 def test_read_statement_and_thread_files(spark, scratch):
@@ -72,6 +96,18 @@ def test_typed_and_auto_date_csv(spark, scratch):
     assert got == [("1", dt.date(2024, 3, 14)), ("2", dt.date(2024, 3, 15))]
 
 
+def test_times_are_detected_beside_dates(spark, scratch):
+    texts = ["2024-03-14 09:05:06.5", "03/14/2024T9:05", "20240314", "2024/03/14 25:00:00", "soon", "2024-03-14 x"]
+    _write(f"{scratch}/times.csv", "LOAD_DT\n" + "\n".join(f'"{t}"' for t in texts) + "\n")
+    got = [r[0] for r in files.load_csv_auto_dates(spark, f"{scratch}/times.csv", ["LOAD_DT"], time_columns=["LOAD_DT"]).collect()]
+    assert got == [dt.datetime(2024, 3, 14, 9, 5, 6, 500_000), dt.datetime(2024, 3, 14, 9, 5), dt.datetime(2024, 3, 14), None, None, None]
+
+
+def test_inferred_csv(spark, scratch):
+    _write(f"{scratch}/small.csv", "a,b\n1,x\n2,y\n")
+    assert files.read_csv_inferred(spark, f"{scratch}/small.csv").dtypes == [("a", "int"), ("b", "string")]
+
+
 def test_write_per_symbol_replaces_only_written_symbols(spark, scratch):
     out = f"{scratch}/per_symbol"
     a = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "company_name string, stock_price double")
