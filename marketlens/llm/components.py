@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, stage: Stage, left: str = "a", right:
     """
     a, b = F.col(left), F.col(right)
     links = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    links = stage.table(links, "links")
+    renew = stage.versions("links")
+    links = renew(links)
     before = None
     while True:
         both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -33,7 +34,7 @@ def connected_components(edges: DataFrame, stage: Stage, left: str = "a", right:
         roots = larger.groupBy("high").agg(F.min("low").alias("least"))
         pairs = larger.join(roots, "high")
         turned = pairs.select(F.explode(F.array(F.struct(F.col("high"), F.col("least")), F.struct(F.col("low").alias("high"), F.col("least")))).alias("e"))
-        links = stage.table(turned.select("e.high", F.col("e.least").alias("low")).where(F.col("high") != F.col("low")).distinct(), "links")
+        links = renew(turned.select("e.high", F.col("e.least").alias("low")).where(F.col("high") != F.col("low")).distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("high").alias("id"), F.col("low").alias("component"))

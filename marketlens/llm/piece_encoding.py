@@ -176,7 +176,7 @@ def encode_pieces(docs: DataFrame, model: str, id: str = "doc_id", text: str = "
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(blob)
         for batch in batches:
-            for part in arrays.chunks(batch, "body", rows=4096, size=1 << 23):
+            for part in arrays.chunks(batch, "body", rows=1024):
                 ids, begins, ends, at = encoder.encode(part.column("body"))
                 edges = pa.array(at, pa.int32())
                 lists = [pa.ListArray.from_arrays(edges, pa.array(x, pa.int32())) for x in (ids, begins, ends)]

@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SYMBOLS = r"[#*$%&|<>]"
-#: A line ends as sentences, quotes and list introductions end.
-CLOSED = r"[.!?:;…。！？؟।][\"'”’»)\]]*\s*$"
+#: Marks that end sentences, quotes and list introductions, and what may stand behind them.
+CLOSING_MARKS = ".!?:;…。！？؟।"
+AFTER_CLOSING = " \t\r\f\v\"'”’»)]"
 #: Marks that stand between the entries of a menu or a path.
 SEPARATORS = r"[|>»›•·→]"
 MENU_ENTRIES = ("home", "menu", "next", "previous", "back to top", "skip to content", "skip to main content", "log in", "login", "sign up", "read more", "share this")
+#: A line that is one of those entries, whatever blanks and marks stand around its words.
+MENU_LINE = r"^[.:>»\s]*(?:" + "|".join(entry.replace(" ", r"[.:>»\s]+") for entry in MENU_ENTRIES) + r")[.:>»\s]*$"
 BOILERPLATE = (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "use cookies", "uses cookies", "accept cookies",
     "accept all cookies", "enable javascript", "subscribe to our newsletter", "click here to", "lorem ipsum", "powered by wordpress",
@@ -47,9 +50,9 @@ def has_word(line: Column) -> Column:
 
 def line_passes(line: Column, lowered: Column, symbols: Column) -> Column:
     """Whether one line stays: closed by punctuation, few symbols, no navigation, no boilerplate."""
-    closed = F.substring(line, -12, 12).rlike(CLOSED)
+    closed = F.substring(F.rtrim(line, F.lit(AFTER_CLOSING)), -1, 1).isin(*CLOSING_MARKS)
     few_symbols = symbols <= SYMBOLS_PER_CHARACTER * F.length(line)
-    menu = F.trim(F.regexp_replace(F.substring(lowered, 1, 30), r"[.:>»\s]+", " ")).isin(*MENU_ENTRIES) | (F.regexp_count(line, F.lit(SEPARATORS)) >= MOST_SEPARATORS)
+    menu = lowered.rlike(MENU_LINE) | (F.regexp_count(line, F.lit(SEPARATORS)) >= MOST_SEPARATORS)
     boilerplate = reduce(or_, [F.contains(lowered, F.lit(phrase)) for phrase in BOILERPLATE])
     return closed & few_symbols & ~menu & ~boilerplate
 

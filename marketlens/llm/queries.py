@@ -56,13 +56,14 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every document and of its decoded text, as counts and digests."""
+    """Piece ids of every document, their byte spans and its decoded text, as counts and digests."""
     pieces = encode_pieces(read_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
     return pieces.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.xxhash64("begins", "ends").alias("spans_hash"),
     )
 
 
@@ -89,7 +90,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten largest inner products of every hundredth embedding, on a grid of 1/1024."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    finite = (F.size("embedding") > 0) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     vector = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
     rows = read_table(spark, tables_dir, "embeddings").where(finite).select(F.col("vec_id").alias("id"), vector.alias("vector"))
     found = top_products(spark, rows, rows.where(F.col("id") % 100 == 0))

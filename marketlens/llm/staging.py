@@ -9,10 +9,11 @@ the loss of an executor only the last step runs again. The folder comes from
 from __future__ import annotations
 
 import gc
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.session import new_run_dir
+from marketlens.session import delete_folder, new_run_dir
 
 
 class Stage:
@@ -31,6 +32,19 @@ class Stage:
         frame.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(schema).parquet(path)
 
+    def versions(self, name: str) -> Callable[[DataFrame], DataFrame]:
+        """A writer like ``table`` for one that a loop renews: each version replaces the one before."""
+        before = []
+
+        def write(frame: DataFrame) -> DataFrame:
+            stored = self.table(frame, name)
+            for path in before:
+                delete_folder(self.spark, path)
+            before[:] = [f"{self.folder}/{self._written:03d}-{name}"]
+            return stored
+
+        return write
+
     def release(self) -> None:
         """Let Spark delete the shuffle files of steps that are stored and done.
 

@@ -106,10 +106,10 @@ def top_products(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k:
     Rows with the query's own id take no part; with equal scores the smaller id comes
     first; a query with fewer partners gets them all. Repeated rows of ``vectors`` each
     take a rank; repeated rows of ``queries`` count once. Rows with a null id, vector or
-    component take no part, and an empty table gives no rows.
+    component and vectors without components take no part, and an empty table gives no rows.
     """
     stage = Stage(spark, "top-products")
-    whole = F.col("id").isNotNull() & F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    whole = F.col("id").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull())
     typed = lambda rows: rows.select(F.col("id").cast("long").alias("id"), F.col("vector").cast("array<bigint>").alias("vector")).where(whole)
     buckets = stage.table(_blocks(typed(vectors), BUCKET), "buckets")
     asked = stage.table(_blocks(typed(queries).dropDuplicates(["id"]), QUERIES).select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")), "queries")

@@ -138,7 +138,7 @@ def test_archives_round_trip(spark):
 @pytest.mark.parametrize("spread", [1, 40])
 def test_top_products_equal_all_products(spark, spread):
     draw = random.Random(spread)
-    rows = [(i, [draw.randrange(-99, 99) * draw.randrange(1, spread + 1) for _ in range(6)]) for i in range(300)] + [(300, [5] * 6), (301, [5] * 6), (302, None)]
+    rows = [(i, [draw.randrange(-99, 99) * draw.randrange(1, spread + 1) for _ in range(6)]) for i in range(300)] + [(300, [5] * 6), (301, [5] * 6), (302, None), (303, [])]
     table = spark.createDataFrame(rows, "id long, vector array<long>")
     found = {(r.query_id, r["rank"], r.id, r.score) for r in top_products(spark, table, table.where("id % 20 = 0"), k=5).collect()}
     expected = set()

@@ -1,6 +1,7 @@
 """Quality rules, packing and piece encoding against plain Python on small built texts."""
 
 import os
+import random
 import re
 import zlib
 
@@ -57,6 +58,33 @@ def test_navigation_and_boilerplate_lines_go(spark):
     assert not rows[2].kept and rows[2].left < 0.1
 
 
+def test_whole_lines_are_judged(spark):
+    # Made-up lines: good sentences with long blanks behind them, a menu entry before a sentence, and padded menu entries.
+    padded = "".join(f"This is sentence number {i} about the old river bank.{' ' * 13}\n" for i in range(12))
+    text = f"{padded}Home{' ' * 30}is where the quiet people of the river live.\n  Back   to top {'.' * 40}\nHe said so (\"now.\")   \n"
+    row = clean_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.clean_text == text.replace(f"  Back   to top {'.' * 40}\n", "") and row.left > 0.9
+
+
+def test_the_pipeline_runs_from_documents_to_sequences(spark, scratch):
+    # Made-up documents; the extra columns bear names that the steps use themselves.
+    draw = random.Random(6)
+    words = {"en": "the of and house river walking thing there old".split(), "de": "der und ich schule straße nicht haben über alt".split()}
+    make = lambda lang, n=120: " ".join(f"{draw.choice(words[lang])}{draw.choice(['', 'en', 'ing'])}" for _ in range(n)).capitalize() + "."
+    rows = [(i, make(lang), lang) for i, lang in enumerate(["en", "de"] * 30)]
+    copied = rows[0][1].replace(" of", " off", 1)
+    rows += [(100, copied, "en"), (101, f"{make('en')}\nHome", "en"), (102, None, "en"), (103, "", None), (104, "zq xj " * 300, None), (105, "Short.", "en")]
+    schema = "doc_id long, text string, lang string, n_chars long, score int, rejected int, kept int, n_words int, component string"
+    spark.createDataFrame([(i, t, lang, len(t or ""), 1, 2, 3, 4, None) for i, t, lang in rows], schema).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    for _, step in corpus_pipeline.STAGES[:-1]:
+        docs = step(spark, docs, scratch)
+        assert docs.schema.simpleString() == spark.read.parquet(f"{scratch}/documents.parquet").schema.simpleString()
+    pieces = corpus_pipeline.run(spark, scratch).collect()
+    assert {p.doc_id for p in pieces} == {*range(60), 101}
+    assert all(len(p.ids) == p.length for p in pieces)
+
+
 def test_training_sequences_hold_their_tokens(spark, docs):
     from tokenizers import Tokenizer
 
