@@ -231,7 +231,6 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
     rows = docs.select(F.col(id).cast("long").alias("doc"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
     blocks = stage.table(_blocks(rows), "blocks")
     pairs = stage.table(_block_pairs(blocks, learnt=True).groupBy("context", "word").agg(F.sum("customers").alias("customers")), "pairs")
-    stage.release()
     first = stage.table(_by_word(pairs, F.col("customers"), F.lit(1).cast("long")), "first-restaurants")
     words, tokens, ordered = (x or 0 for x in first.agg(F.count("*"), F.sum("count"), F.sum("ordered")).first())
     totals = _Totals(words, ordered, words, _discount(*_once_and_twice(pairs, "customers")), _discount(*_once_and_twice(first, "ordered")))
@@ -245,7 +244,6 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
         restaurants = stage.table(_seat_words(_summed(first.unionByName(more)), totals, sweep), "restaurants")
         totals = _with_sums(totals, restaurants)
         samples = [*samples, (restaurants, totals)][-AVERAGED:]
-        stage.release()
 
     seats = pairs.where("customers = 1").select("context", "word", F.lit(1 - totals.discount).alias("value"))
     seats = seats.unionByName(repeated.select("context", "word", (F.col("customers") - totals.discount / AVERAGED * F.col("seated")).alias("value")))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import distinct
 from marketlens.llm.components import connected_components
+from marketlens.llm.sketches import BAND_BITS
 from marketlens.llm.staging import Stage
 
 #: Members of a key compared in one task; larger keys are split into cells of two such blocks.
@@ -29,10 +30,10 @@ SLACK = 4.5
 
 
 def shared_keys(bands: DataFrame) -> DataFrame:
-    """Rows of ``bands`` (``key``, ``band``, ``id``) whose key belongs to two ids or more, with the key's row count."""
+    """Rows of ``bands`` (``key``, ``id``) whose key belongs to two ids or more, with the key's row count."""
     of_key = Window.partitionBy("key")
-    counted = bands.select("key", "band", "id", F.min("id").over(of_key).alias("low"), F.max("id").over(of_key).alias("high"), F.count("*").over(of_key).alias("members"))
-    return counted.where(F.col("low") < F.col("high")).select("key", "band", "id", "members")
+    counted = bands.select("key", "id", F.min("id").over(of_key).alias("low"), F.max("id").over(of_key).alias("high"), F.count("*").over(of_key).alias("members"))
+    return counted.where(F.col("low") < F.col("high")).select("key", "id", "members")
 
 
 def _centre_pairs(shared: DataFrame) -> DataFrame:
@@ -63,12 +64,12 @@ def _cells(shared: DataFrame, components: DataFrame) -> DataFrame:
     """The members of every key that still spans several components, dealt to cells (``key``, ``i``, ``j``)."""
     of_key = Window.partitionBy("key")
     root = F.coalesce("component", "id")
-    split = shared.join(components, "id", "left").select("key", "band", "id", "members", root.alias("root"))
+    split = shared.join(components, "id", "left").select("key", "id", "members", root.alias("root"))
     split = split.select("*", F.min("root").over(of_key).alias("low"), F.max("root").over(of_key).alias("high")).where(F.col("low") < F.col("high"))
     blocks = F.ceil(F.col("members") / CELL_ROWS).cast("int")
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    cells = split.select("key", "band", "id", "root", mine.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    return cells.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "band", "block", "id", "root")
+    cells = split.select("key", "id", "root", mine.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    return cells.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "root")
 
 
 def _similar_rows(table: pa.Table, width: int, part: int, whole: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,7 +77,7 @@ def _similar_rows(table: pa.Table, width: int, part: int, whole: int) -> tuple[n
 
     A pair meets in every cell whose band it shares; it counts in the first one only.
     """
-    key, i, j, band, block, _, roots, sizes = (table.column(c).to_numpy() for c in range(8))
+    key, i, j, block, _, roots, sizes = (table.column(c).to_numpy() for c in range(7))
     codes = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(len(key), -1)
     least = part / whole
     lowest = least - SLACK * np.sqrt(least * (1 - least) / codes.shape[1])
@@ -94,7 +95,7 @@ def _similar_rows(table: pa.Table, width: int, part: int, whole: int) -> tuple[n
         x, y = first[open_pairs], second[open_pairs]
         equal = codes[x] == codes[y]
         near = equal.mean(axis=1)
-        here = (near >= lowest) & (equal.reshape(len(x), codes.shape[1] // width, width).all(axis=2).argmax(axis=1) == band[x])
+        here = (near >= lowest) & (equal.reshape(len(x), codes.shape[1] // width, width).all(axis=2).argmax(axis=1) == key[x] & (1 << BAND_BITS) - 1)
         found.append((x[here], y[here], near[here]))
     x, y, near = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 3
     return x, y, near
@@ -123,9 +124,9 @@ def _similar(x: np.ndarray, y: np.ndarray, part: int, whole: int) -> bool:
 def _rest_links(shared: DataFrame, components: DataFrame, sets: DataFrame, width: int, part: int, whole: int, members: Callable[[pa.Array], list[np.ndarray]], stage: Stage) -> DataFrame:
     """Similar pairs that join components which the centres left apart."""
     cell = ["key", "i", "j"]
-    placed = ["band", "block", "id", "root", "n"]
+    placed = ["block", "id", "root", "n"]
     dealt = lambda rows, *more: rows.repartition(*cell).sortWithinPartitions(*cell).select(*cell, *placed, "sketch", *more)
-    kinds = "key long, i int, j int, band int, block int, id long, root long"
+    kinds = "key long, i int, j int, block int, id long, root long"
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_cells(batches):
@@ -173,7 +174,7 @@ def link_similar(
 ) -> DataFrame:
     """Components of the ids whose sets have a Jaccard similarity of ``part / whole`` or more.
 
-    ``bands`` has ``key``, ``band`` (its number) and ``id``, a band being ``width``
+    ``bands`` has ``key`` (see ``sketches.band_keys``) and ``id``, a band being ``width``
     coordinates of the sketch; ``fetch_sets`` takes a table of ids and
     returns ``id``, ``n`` (the size of its set), ``elements`` (bytes from which
     ``members`` makes the sets' distinct integers) and ``sketch`` (16-bit codes as bytes). Returns ``id`` and ``component`` for

@@ -46,12 +46,20 @@ def fill_bins(elements: np.ndarray, rows: np.ndarray, n_rows: int, size: int) ->
     return bins
 
 
+#: Low bits of a band's key that hold the number of the band.
+BAND_BITS = 8
+
+
 def band_keys(sketches: np.ndarray, bands: int, width: int) -> np.ndarray:
-    """One 64-bit key per band of ``width`` coordinates; equal bands give equal keys."""
+    """One 64-bit key per band of ``width`` coordinates; equal bands give equal keys.
+
+    The lowest ``BAND_BITS`` bits of a key are the band's number.
+    """
     out = np.zeros((len(sketches), bands), np.uint64)
     for j in range(width):
         out = mix(out + sketches[:, j : bands * width : width], j + 1)
-    return mix(out + np.arange(bands, dtype=np.uint64), 99).astype(np.int64)
+    number = np.arange(bands, dtype=np.uint64)
+    return (mix(out + number, 99) >> np.uint64(BAND_BITS) << np.uint64(BAND_BITS) | number).astype(np.int64)
 
 
 def short_codes(sketches: np.ndarray) -> np.ndarray:

@@ -8,13 +8,16 @@ the loss of an executor only the last step runs again. The folder comes from
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import delete_folder, new_run_dir
 
+#: Has Spark delete a query's shuffle files as soon as it is done. Else they fill the
+#: executors' disks for as long as the driver has memory to spare.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Stage:
     """Writes named tables under one fresh run folder and reads them back."""
@@ -29,7 +32,12 @@ class Stage:
         self._written += 1
         path = f"{self.folder}/{self._written:03d}-{name}"
         schema = frame.schema
-        frame.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(CLEAN_UP, "false")
+        self.spark.conf.set(CLEAN_UP, "true")
+        try:
+            frame.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(CLEAN_UP, before)
         return self.spark.read.schema(schema).parquet(path)
 
     def versions(self, name: str) -> Callable[[DataFrame], DataFrame]:
@@ -45,15 +53,6 @@ class Stage:
 
         return write
 
-    def release(self) -> None:
-        """Let Spark delete the shuffle files of steps that are stored and done.
-
-        Spark does so once their plans have left the driver's memory, which may take as
-        long as the driver has memory to spare; until then the files fill the executors' disks.
-        """
-        gc.collect()
-        self.spark.sparkContext._jvm.System.gc()
-
     def path(self, name: str) -> str:
         """A folder of this run that the caller writes itself."""
         return f"{self.folder}/{name}"

@@ -71,7 +71,7 @@ def test_links_grow_with_a_group_not_with_its_square(spark):
     stage.table = stored
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sketched = sketch_documents(docs, "doc_id", "text", 4)
-    bands = sketched.selectExpr("posexplode(bands) as (band, key)", "id")
+    bands = sketched.selectExpr("explode(bands) as key", "id")
     found = link_similar(bands, lambda ids: _fetch_sets(docs, "doc_id", "text", 4, ids), stage, WIDTH)
     component = {r.id: r.component for r in found.collect()}
     assert {i: component.get(i, i) for i in root} == root
