@@ -297,6 +297,40 @@ def company_mentions(comments: DataFrame, symbols: DataFrame) -> DataFrame:
     return named.select("company_name", "comment_id", "base_dt", "label").distinct()
 
 
+def market_calls(comments: DataFrame) -> DataFrame:
+    """Comments whose mood calls a rise (1) or a fall (-1): author, base_dt (UTC date) and call.
+
+    A voted score of exactly one half, and a comment without text, calls nothing.
+    """
+    cleaned = comments.select("comment_id", "author", utc_date_of_epoch("created_utc").alias("base_dt"), clean_text(F.col("body")).alias("clean_text"))
+    mood = F.round("mean_score", 9)
+    calls = vote_labels(cleaned, keep=["author", "base_dt"]).select("author", "base_dt", F.signum(mood - 0.5).cast("int").alias("call"))
+    return calls.filter(F.col("call") != 0)
+
+
+def weekly_words(comments: DataFrame, top: int = 20) -> DataFrame:
+    """Each Monday-started week's words whose share of comments rose most on the week before.
+
+    ``comments`` has created_utc and body. A word is a run of letters in lower case and
+    counts once per comment. The rise is measured as the two-proportion z score; words
+    that did not rise, and weeks after one without comments, give no rows.
+    """
+    week = F.trunc(utc_date_of_epoch("created_utc"), "week").alias("week_start")
+    words = comments.select(week, F.array_distinct(F.regexp_extract_all(lower_each("body"), F.lit(r"\p{L}+"), F.lit(0))).alias("_words"))
+    sizes = words.groupBy("week_start").agg(F.count(F.lit(1)).alias("_n"))
+    counts = words.select("week_start", F.explode("_words").alias("word")).groupBy("week_start", "word").agg(F.count(F.lit(1)).alias("comments"))
+    shifted = F.date_add("week_start", 7).alias("week_start")
+    before = counts.select(shifted, "word", F.col("comments").alias("previous_comments"))
+    weeks = sizes.join(sizes.select(shifted, F.col("_n").alias("_m")), "week_start")
+    rows = counts.join(weeks, "week_start").join(before, ["week_start", "word"], "left").fillna(0, ["previous_comments"])
+    a, b, n, m = (F.col(c).cast("double") for c in ("comments", "previous_comments", "_n", "_m"))
+    share = (a + b) / (n + m)
+    score = F.when(share < 1, F.round((a / n - b / m) / F.sqrt(share * (1 - share) * (1 / n + 1 / m)), 6))
+    rising = rows.select("week_start", "word", "comments", "previous_comments", score.alias("score")).filter(F.col("score") > 0)
+    ranked = top_n_per_group(rising, ["week_start"], [F.col("score").desc(), F.col("word").asc()], top, name="word_rank")
+    return ranked.select("week_start", "word_rank", "word", "comments", "previous_comments", "score")
+
+
 def orphan_comments(comments: DataFrame, threads: DataFrame) -> DataFrame:
     """Comment rows whose thread is missing, summarised per missing thread."""
     orphans = comments.join(threads.select("thread_id"), on="thread_id", how="left_anti")

@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 
 from marketlens.functions import utc_date_of_epoch
 from marketlens.operators import forum as fo
+from marketlens.operators.joins import next_date_match
 from marketlens.operators.ranking import number_rows
 from marketlens.operators.scoring import LexiconClassifier, score_chunks
 from marketlens.operators.sentiment import positive_share
-from marketlens.plans.quotes import EXPORT_LINES_CTE, daily_move_export
+from marketlens.plans.quotes import EXPORT_LINES_CTE, QUOTE_HISTORY_UPSERT_SQL, daily_move_export, index_moves
 from marketlens.session import checkpoint_dir, committed_folders, is_committed, new_run_dir
 from marketlens.sources import read_table
 from marketlens.sources.batches import read_batches
@@ -320,17 +321,47 @@ def incremental_comment_collection(spark: SparkSession, tables_dir: str) -> Data
     return dataset.select(*columns, run_year.alias("run_year"))
 
 
+def _latest_comments(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Every crawled comment, whatever its thread, in its latest version; stubs are left out."""
+    return fo.latest_versions(_comments(spark, tables_dir), ("comment_id", "body", *columns)).filter(F.col("body").isNotNull())
+
+
+def company_mention_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company and day, the comments that name it by its ticker (mentions) and the positive ones (positive)."""
+    mentions = fo.company_mentions(_latest_comments(spark, tables_dir, "created_utc"), read_table(spark, tables_dir, "statement_payloads"))
+    return mentions.groupBy("company_name", "base_dt").agg(
+        F.count(F.lit(1)).alias("mentions"), F.count_if(F.col("label") == "positive").alias("positive")
+    )
+
+
 def ticker_mention_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the companies that comments name by their ticker: how often, how positively,
     and how their shares moved."""
-    comments = fo.latest_versions(_comments(spark, tables_dir), ("comment_id", "body", "created_utc")).filter(F.col("body").isNotNull())
-    mentions = fo.company_mentions(comments, read_table(spark, tables_dir, "statement_payloads"))
-    days = mentions.groupBy("company_name", "base_dt").agg(
-        F.count(F.lit(1)).alias("mentions"), F.count_if(F.col("label") == "positive").alias("_positive")
-    )
+    days = company_mention_days(spark, tables_dir).withColumn("_name", F.lower("company_name"))
     moves = daily_move_export(spark, tables_dir).select(F.col("company_name").alias("_name"), F.col("base_date").alias("base_dt"), "fluctuation_value")
-    moved = days.withColumn("_name", F.lower("company_name")).join(moves, on=["_name", "base_dt"], how="left")
-    return moved.select("company_name", "base_dt", "mentions", positive_share("_positive", "mentions").alias("positive_percentage"), "fluctuation_value")
+    moved = days.join(moves, on=["_name", "base_dt"], how="left")
+    return moved.select("company_name", "base_dt", "mentions", positive_share("positive", "mentions").alias("positive_percentage"), "fluctuation_value")
+
+
+def commenter_track_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each commenter's mood called the composite index's next move right.
+
+    Calls are counted per author and day before they meet the market; a day's next
+    trading day is looked up once for all comments of that day.
+    """
+    comments = _latest_comments(spark, tables_dir, "author", "created_utc").filter(F.col("author").isNotNull())
+    calls = fo.market_calls(comments).groupBy("author", "base_dt").agg(F.count(F.lit(1)).alias("_all"), F.count_if(F.col("call") == 1).alias("_up"))
+    days = next_date_match(calls.select("base_dt").distinct(), "base_dt", index_moves(spark, tables_dir), "base_date", ["fluctuation_value"])
+    move = F.col("fluctuation_value")
+    right = F.when(move > 0, F.col("_up")).when(move < 0, F.col("_all") - F.col("_up")).otherwise(0)
+    record = calls.join(days, on="base_dt").groupBy("author").agg(F.sum("_all").alias("calls"), F.sum(right).alias("right_calls"))
+    return record.select("author", "calls", "right_calls", positive_share("right_calls", "calls").alias("right_percentage"))
+
+
+def forum_trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words whose use in comments rose most each week."""
+    written = _latest_comments(spark, tables_dir, "created_utc").filter(~F.col("body").isin("[deleted]", "[removed]"))
+    return fo.weekly_words(written)
 
 
 # ----------------------------------------------------------------- oracle SQL
@@ -485,17 +516,55 @@ SELECT forum, thread_id, base_dt, comment_hour, count(*) AS comments,
 FROM r GROUP BY 1, 2, 3, 4"""
 )
 
+_ALL_VERSIONS_CTE = FORUM_CTE.replace("WHERE thread_id IN (SELECT thread_id FROM sel)", "").replace(" WHERE listing_rank <= 300", "")
+
 # Companies named by ticker, per day.
-TICKER_MENTION_SENTIMENT_SQL = (
-    "WITH " + EXPORT_LINES_CTE + "," + FORUM_CTE.replace("WHERE thread_id IN (SELECT thread_id FROM sel)", "").replace(" WHERE listing_rank <= 300", "") + """,
+COMPANY_MENTION_DAYS_SQL = (
+    "WITH " + _ALL_VERSIONS_CTE + """,
 tags AS (SELECT comment_id, unnest(list_distinct(list_transform(regexp_extract_all(body, '\\$([A-Za-z]+)', 1), lambda t: upper(t)))) AS tag FROM cap),
-named AS (SELECT DISTINCT t.comment_id, p.company_name FROM tags t JOIN statement_payloads p ON upper(p.symbol) = t.tag),
-days AS (
-  SELECT n.company_name, DATE '1970-01-01' + CAST(floor(v.created_utc / 86400) AS INTEGER) AS base_dt,
-    count(*) AS mentions, count(*) FILTER (WHERE vo.mean_score >= 0.5) AS positive
-  FROM named n JOIN vers v ON v.comment_id = n.comment_id JOIN votes vo ON vo.comment_id = n.comment_id GROUP BY 1, 2
+named AS (SELECT DISTINCT t.comment_id, p.company_name FROM tags t JOIN statement_payloads p ON upper(p.symbol) = t.tag)
+SELECT n.company_name, DATE '1970-01-01' + CAST(floor(v.created_utc / 86400) AS INTEGER) AS base_dt,
+  count(*) AS mentions, count(*) FILTER (WHERE vo.mean_score >= 0.5) AS positive
+FROM named n JOIN vers v ON v.comment_id = n.comment_id JOIN votes vo ON vo.comment_id = n.comment_id GROUP BY 1, 2"""
 )
+
+# The same with the day's share price move.
+TICKER_MENTION_SENTIMENT_SQL = (
+    "WITH " + EXPORT_LINES_CTE + ", days AS (" + COMPANY_MENTION_DAYS_SQL + """)
 SELECT d.company_name, d.base_dt, d.mentions,
   (CAST((positive * 20000 + mentions) // (2 * mentions) AS DECIMAL(20,0)) / 100)::DECIMAL(5,2) AS positive_percentage, m.fluctuation_value
 FROM days d LEFT JOIN moves m ON m.company_name = lower(d.company_name) AND m.base_date = d.base_dt"""
 )
+
+# Each commenter's right calls of the composite index's next move.
+COMMENTER_TRACK_RECORD_SQL = (
+    "WITH " + _ALL_VERSIONS_CTE + ", h AS (" + QUOTE_HISTORY_UPSERT_SQL + """),
+td AS (SELECT base_dt, fluctuation_value AS f FROM h WHERE symbol = 'usxc' AND fluctuation_value IS NOT NULL),
+c AS (
+  SELECT v.author, DATE '1970-01-01' + CAST(floor(v.created_utc / 86400) AS INTEGER) AS d, sign(round(o.mean_score, 9) - 0.5) AS call
+  FROM votes o JOIN vers v ON v.comment_id = o.comment_id WHERE v.author IS NOT NULL AND round(o.mean_score, 9) <> 0.5
+),
+j AS (SELECT c.author, c.call, td.f FROM c ASOF JOIN td ON td.base_dt > c.d)
+SELECT author, count(*) AS calls, count(*) FILTER (WHERE sign(f) = call) AS right_calls,
+  (CAST((count(*) FILTER (WHERE sign(f) = call) * 20000 + count(*)) // (2 * count(*)) AS DECIMAL(20,0)) / 100)::DECIMAL(5,2) AS right_percentage
+FROM j GROUP BY author"""
+)
+
+# Words whose share of comments rose most.
+FORUM_TRENDING_WORDS_SQL = (
+    "WITH " + _ALL_VERSIONS_CTE + r""",
+k AS (
+  SELECT v.comment_id, CAST(date_trunc('week', DATE '1970-01-01' + CAST(floor(v.created_utc / 86400) AS INTEGER)) AS DATE) AS w, v.body
+  FROM vers v WHERE v.body IS NOT NULL AND v.body NOT IN ('[deleted]', '[removed]')
+),
+n AS (SELECT w, count(*) AS n FROM k GROUP BY 1),
+t AS (SELECT w, unnest(list_distinct(regexp_extract_all(lower(body), '\p{L}+'))) AS word FROM k),
+a AS (SELECT w, word, count(*) AS a FROM t GROUP BY 1, 2),
+s AS (
+  SELECT a.w, a.word, a.a, coalesce(b.a, 0) AS b, n.n, m.n AS m, (a.a + coalesce(b.a, 0))::DOUBLE / (n.n + m.n) AS p
+  FROM a JOIN n ON n.w = a.w JOIN n m ON m.w = a.w - 7 LEFT JOIN a b ON b.w = a.w - 7 AND b.word = a.word
+),
+z AS (SELECT *, CASE WHEN p < 1 THEN round((a / n - b / m) / sqrt(p * (1 - p) * (1 / n + 1 / m)), 6) END AS score FROM s)
+SELECT w AS week_start, CAST(row_number() OVER (PARTITION BY w ORDER BY score DESC, word) AS INTEGER) AS word_rank, word, a AS comments, b AS previous_comments, score
+FROM z WHERE score > 0 QUALIFY word_rank <= 20"""
+)

@@ -95,9 +95,9 @@ def quote_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame
     return q.contract_violations(export_lines(spark, tables_dir))
 
 
-def quote_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quote_history_upsert(spark: SparkSession, tables_dir: str, equities: bool = True) -> DataFrame:
     """The per-symbol daily price history after merging every export line."""
-    lines = export_lines(spark, tables_dir)
+    lines = export_lines(spark, tables_dir, equities)
     rows = q.history_rows(lines)
     empty = rows.limit(0)
     merged = q.merge_price_history(empty, rows)
@@ -114,6 +114,12 @@ def quote_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def index_moves(spark: SparkSession, tables_dir: str, symbol: str = "usxc") -> DataFrame:
+    """The trading days of a market-wide index (base_date) and its exported change on each."""
+    history = quote_history_upsert(spark, tables_dir, equities=False).filter(F.col("symbol") == symbol)
+    return history.filter(F.col("fluctuation_value").isNotNull()).select(F.col("base_dt").alias("base_date"), "fluctuation_value")
+
+
 def monthly_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly bars of open, high, low, close and traded volume per symbol."""
     return q.monthly_bars(quote_history_upsert(spark, tables_dir))

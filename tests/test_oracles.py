@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import diff, duck_connection
 
-PLAN_MODULES = ("quotes", "fundamentals", "analysis", "volatility", "sentiment", "panels", "forum", "streams", "raw_schema")
+PLAN_MODULES = ("quotes", "fundamentals", "analysis", "volatility", "sentiment", "panels", "forum", "streams", "raw_schema", "screening")
 
 
 def _cases():
