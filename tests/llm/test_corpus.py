@@ -121,6 +121,11 @@ def test_licences_named_and_quoted(spark):
     assert rows[4].n_base == 2 and rows[5].labels == ""
 
 
+def test_each_notice_is_told_from_the_others(spark):
+    texts = spark.createDataFrame([(label, f"// Some file\n{text}\ncode()") for label, text in NOTICES.items()], "doc_id string, text string")
+    assert {r.doc_id: [s.label for s in r.spans] for r in scan_licences(texts).collect()} == {label: [label] for label in NOTICES}
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a b", "x" * 1500), (2, None, "x" * 1500), (3, "u", None), (4, "u", "é" * 10), (5, "u", "é" * 10), (6, "u", "y\r\n\r\n" * 400)]
     stage = Stage(spark, "test-archives")
