@@ -102,8 +102,10 @@ def market_wide_yield_correlations(spark: SparkSession, tables_dir: str) -> Data
     )
     yield_symbols = [s for s, _ in YIELDS]
     names = [n for _, n in YIELDS]
+    # Yields are market-wide series, so they are taken without reading the equities again.
+    market = typed_quote_load(spark, tables_dir, equities=False).select("symbol", "base_dt", F.col("closing_price").cast("double").alias("v"))
     yields = (
-        typed.filter(F.col("symbol").isin(yield_symbols))
+        market.filter(F.col("symbol").isin(yield_symbols))
         .groupBy("base_dt")
         .agg(
             F.max(F.when(F.col("symbol") == SPINE, F.lit(True))).alias("_spine"),
