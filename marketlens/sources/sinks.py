@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import delete_folder
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """UTF-8 CSV with a header, ISO dates and no index column, replacing ``path``.
@@ -66,25 +68,33 @@ def ensure_database(spark: SparkSession, name: str) -> None:
 def rebuild_tables(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Recreate tables from ``frames``, by name, and return scans of them.
 
-    All are written under names of their own first, and only when every write has
-    finished do they take the places of the old ones. So a failed run leaves the old
-    tables as they were, and a frame may read the table that it replaces.
+    Each is written to a folder of its own in its database's location, and only when
+    every write has finished do the names lead to the new folders. So a failed run leaves
+    the old tables as they were, and a frame may read the table that it replaces. Folders
+    of replaced tables stay, so queries that still read them can finish.
     """
-    written = {}
+    written: dict[str, str] = {}
     try:
         for name, frame in frames.items():
-            aside = f"{name}_{uuid.uuid4().hex[:12]}"
-            written[name] = aside
-            frame.write.format("parquet").saveAsTable(aside)
-        for name, frame in frames.items():
-            frame.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
-            frame.sparkSession.sql(f"ALTER TABLE {written.pop(name)} RENAME TO {name}")
-    finally:
-        for name, aside in written.items():
-            frames[name].sparkSession.sql(f"DROP TABLE IF EXISTS {aside}")
+            written[name] = _fresh_location(frame.sparkSession, name)
+            frame.write.parquet(written[name])
+    except BaseException:
+        for name, path in written.items():
+            delete_folder(frames[name].sparkSession, path)
+        raise
+    for name, frame in frames.items():
+        frame.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+        frame.sparkSession.sql(f"CREATE TABLE {name} USING parquet LOCATION '{written[name]}'")
     return {name: frame.sparkSession.table(name) for name, frame in frames.items()}
 
 
+def _fresh_location(spark: SparkSession, name: str) -> str:
+    """A new folder for a table, in the location of its database."""
+    database, _, table = name.rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{location.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
+
+
 def rebuild_table(df: DataFrame, name: str) -> DataFrame:
     """Recreate one table from ``df`` and return a scan of it; see ``rebuild_tables``."""
     return rebuild_tables({name: df})[name]
