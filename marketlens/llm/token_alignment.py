@@ -220,7 +220,7 @@ def align_tokens(docs: DataFrame, a_tokenizer: str, b_tokenizer: str, id: str =
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_model, b_model)
         for batch in batches:
-            for part in arrays.chunks(batch, "body", rows=4096):
+            for part in arrays.chunks(batch, "body", rows=2048, size=1 << 19):
                 yield pa.RecordBatch.from_arrays([part.column("name"), *aligner.align(part.column("body")).values()], schema=arrow)
 
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))

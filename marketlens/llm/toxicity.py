@@ -222,10 +222,9 @@ def fit_toxicity(
 
     ``labels`` gives documents a ``label`` of 0 or 1; other values and documents without
     a row are not used, nor are texts of more than ``longest`` characters. One task
-    trains on the sample, which these two bounds keep small. Without rows of both labels
-    the model gives every text the label that there is, or 0.
+    trains on the sample, which these two bounds keep small. Where only one label is
+    known the model gives every text that label, and without any labelled text 0.
     """
-    spark = docs.sparkSession
     known = labels.select(F.col(id).alias("name"), F.col(label).cast("int").alias("mark")).where("name is not null and mark in (0, 1)")
     sizes = {r.mark: r["count"] for r in known.groupBy("mark").count().collect()}
     order = F.xxhash64(F.col("name").cast("string"))
@@ -235,16 +234,17 @@ def fit_toxicity(
     texts = docs.select(F.col(id).alias("name"), F.col(text).cast("string").alias("body")).where(F.length("body") <= longest)
     rows = texts.join(chosen, "name").select("mark", "body", order.alias("place"))
     shares = tuple(sizes.get(mark, 0) / max(sum(sizes.values()), 1) for mark in (0, 1))
-
     arrow = to_arrow_schema(rows.schema)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, arrow).sort_by([("place", "ascending"), ("body", "ascending")])
+        if table.num_rows == 0:
+            return
         model = train(pa.concat_arrays(table.column("body").chunks), table.column("mark").to_numpy() == 1, shares)
         yield pa.RecordBatch.from_pydict({"model": [model.to_bytes()]})
 
     fitted = rows.repartition(1).mapInArrow(fit, "model binary").first() if len(sizes) == 2 else None
-    return ToxicityModel.from_bytes(bytes(fitted.model)) if fitted else _constant(1 in sizes)
+    return ToxicityModel.from_bytes(bytes(fitted.model)) if fitted else _constant(set(sizes) == {1})
 
 
 def _constant(toxic: bool) -> ToxicityModel:

@@ -151,8 +151,8 @@ def test_odd_texts_have_a_toxicity(spark, docs):
     rows = _labelled(spark)
     scored = score_toxicity(docs, fit_toxicity(rows.drop("toxic"), rows.drop("text"))).collect()
     assert len(scored) == docs.count() and all(0 <= r.score < 0.5 and r.begins == [] for r in scored)
-    for none, score in ((rows.where("toxic = 0"), 0), (rows.where("toxic = 1"), 1), (rows.limit(0), 0)):
-        assert {round(r.score) for r in score_toxicity(docs, fit_toxicity(none, none)).collect()} == {score}
+    for texts, labels, score in ((rows, rows.where("toxic = 0"), 0), (rows, rows.where("toxic = 1"), 1), (rows, rows.limit(0), 0), (rows.limit(0), rows, 0)):
+        assert {round(r.score) for r in score_toxicity(docs, fit_toxicity(texts, labels)).collect()} == {score}
 
 
 def test_no_rows_give_no_rows(spark, docs):
