@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+from marketlens.llm import top_products as products
 from marketlens.llm.language_id import fit_languages, identify_languages
 from marketlens.llm.language_model import score_texts
 from marketlens.llm.licence_scan import scan_licences
@@ -153,6 +154,20 @@ def test_top_products_equal_all_products(spark, spread):
     assert found == expected
 
 
+def test_queries_keep_only_their_best_partners_of_each_tile(spark, monkeypatch):
+    for name, value in {"BUCKET": 8, "QUERIES": 4, "TILES": 3, "TILE_BUCKETS": 20, "TILE_QUERIES": 2}.items():
+        monkeypatch.setattr(products, name, value)
+    candidates, tiles = [], products._best_in_tiles
+    monkeypatch.setattr(products, "_best_in_tiles", lambda *args: candidates.append(tiles(*args)) or candidates[-1])
+    draw = random.Random(3)
+    vectors = {i: [draw.randrange(-99, 99) for _ in range(6)] for i in range(400)}
+    table = spark.createDataFrame(list(vectors.items()), "id long, vector array<long>")
+    found = top_products(spark, table, table.where("id % 20 = 0"), k=2).where("rank = 2").collect()
+    score = lambda q, i: sum(a * b for a, b in zip(vectors[q], vectors[i], strict=True))
+    assert {r.query_id: (-r.score, r.id) for r in found} == {q: sorted((-score(q, i), i) for i in vectors if i != q)[1] for q in range(0, 400, 20)}
+    assert candidates[-1].groupBy("query_id").count().where("count > 2 * 3").count() == 0
+
+
 def test_language_model_counts_and_prefers_known_phrases(spark):
     texts = [(i, "the cat sat on the mat", False) for i in range(30)] + [(50, None, False), (98, "mat the on sat cat the", True), (99, "The cat sat on the mat", True), (100, "unseen words", True)]
     rows = {r.doc_id: r for r in score_texts(spark, spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")).collect()}
