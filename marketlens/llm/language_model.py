@@ -8,8 +8,11 @@ different pairs of words are independent, so a sweep joins the pairs with the ta
 restaurants and sums their new tables. Probabilities are averaged over the last sweeps.
 A pair that occurs once always has one table and takes no part in the sweeps.
 
-Texts are tokenized once into blocks with a vocabulary of their own. Counts and
-probabilities travel to blocks by word and by pair of words, never by token.
+Texts are tokenized once into blocks with a vocabulary of their own. Each block deals its
+distinct pairs of words, as arrays of hashes, to parts that add up all blocks' counts and
+answer with the totals. From then on only pairs that occur more than once are rows, and
+only until the last sweep: a seating follows from a pair's count and its two restaurants,
+so blocks repeat the seatings of their own pairs when they score.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ STRENGTH, PARENT_STRENGTH = 1.0, 1.0
 BLOCK_TOKENS = 1 << 21
 #: The word that ends each text; a text's first word follows it.
 END = 0
+_BLOCK = "block long, docs array<long>, held_out array<boolean>, counts binary, tokens binary, words binary"
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
         if held:
             yield _as_row(number, held)
 
-    return docs.mapInArrow(block, "block long, docs array<long>, held_out array<boolean>, counts binary, tokens binary, words binary")
+    return docs.mapInArrow(block, _BLOCK)
 
 
 def _packed(tokens: np.ndarray) -> bytes:
@@ -90,28 +94,95 @@ class _Block:
         planes = np.frombuffer(zstandard.decompress(row["tokens"]), np.uint8).reshape(4, -1)
         return cls(np.ascontiguousarray(planes.T).view("<i4")[:, 0], np.frombuffer(row["counts"], np.int64), np.array(row["held_out"], bool))
 
-    def pairs(self) -> np.ndarray:
-        """For every token, the numbers of the word before it and of its own word in one; the first token follows an end."""
-        tokens = self.tokens.astype(np.int64)
-        return np.roll(tokens, 1) << 32 | tokens
-
     def learns(self) -> np.ndarray:
         return np.repeat(~self.held_out, self.counts)
 
 
-def _block_pairs(blocks: DataFrame, learnt: bool) -> DataFrame:
-    """Each block's distinct pairs of words, or those of its training texts only: ``block``, ``at`` (the pair's number in it), ``context``, ``word`` and ``customers``."""
+class _Pairs:
+    """The distinct pairs of words in a block: numbers of ``before`` and ``own`` word in its vocabulary, the pair of each token and a hash."""
+
+    def __init__(self, block: _Block, words: np.ndarray):
+        tokens = block.tokens.astype(np.int64)
+        distinct, self.of_token = np.unique(np.roll(tokens, 1) << 32 | tokens, return_inverse=True)
+        self.before, self.own = distinct >> 32, distinct & 0xFFFFFFFF
+        self.key = pair_key(words[self.before], words[self.own])
+
+
+def pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return arrays.mix(word.view(np.uint64) + arrays.mix(context.view(np.uint64), 17), 17)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, _Pairs]]:
+    for row in (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
+        yield row, _Pairs(_Block.of(row), np.frombuffer(row["words"], np.int64))
+
+
+def _with_totals(blocks: DataFrame) -> DataFrame:
+    """``blocks`` with ``totals``: for each distinct pair of a block, twice its number of customers in all training texts, and one more in one of its blocks."""
+    parts = max(1, blocks.count())
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, pairs in _rows(batches):
+            customers = np.bincount(pairs.of_token[_Block.of(row).learns()], minlength=len(pairs.key))
+            order = np.argsort(pairs.key)
+            key, customers = pairs.key[order], customers[order].astype(np.int32)
+            edges = np.searchsorted((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+            held = [(part, key[i:j].tobytes(), customers[i:j].tobytes()) for part, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if i < j]
+            columns = [pa.array([x[c] for x in held], kind) for c, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(held), row["block"]), pa.int64())], ["part", "keys", "customers", "block"])
+
+    def add_up(part: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in part["keys"]]
+        customers = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in part["customers"]]).astype(np.int64)
+        _, first, of_key = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        totals = 2 * np.bincount(of_key, weights=customers).astype(np.int64)[of_key]
+        totals[first] += 1
+        answers = np.split(totals, np.cumsum([len(x) for x in keys])[:-1])
+        return pa.table({"block": part["block"], "part": part["part"], "totals": pa.array([zstandard.compress(x.tobytes()) for x in answers], pa.binary())})
+
+    def attach(block: pa.Table, answers: pa.Table) -> pa.Table:
+        (_, pairs), = _rows(iter(block.combine_chunks().to_batches()))
+        totals = np.empty(len(pairs.key), np.int64)
+        totals[np.argsort(pairs.key)] = np.concatenate([np.frombuffer(zstandard.decompress(x.as_py()), np.int64) for x in answers.sort_by("part")["totals"]])
+        return block.append_column("totals", pa.array([zstandard.compress(totals.tobytes())], pa.binary()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            own, words = _Block.of(row), np.frombuffer(row["words"], np.int64)
-            pairs = np.sort(own.pairs()[own.learns()] if learnt else own.pairs())
-            edges = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])) if len(pairs) else np.zeros(0, np.int64)
-            at = pairs[edges]
-            columns = [np.full(len(at), row["block"]), at, words[at >> 32], words[at & 0xFFFFFFFF], np.diff(edges, append=len(pairs))]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["block", "at", "context", "word", "customers"])
+    dealt = blocks.mapInArrow(deal, "part long, keys binary, customers binary, block long")
+    answers = dealt.groupBy("part").applyInArrow(add_up, "block long, part long, totals binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(attach, _BLOCK + ", totals binary")
 
-    return blocks.select("block", "held_out", "counts", "tokens", "words").mapInArrow(count, "block long, at long, context long, word long, customers long")
+
+def _totals_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair's customers in all training texts, and whether this block speaks for the pair."""
+    totals = np.frombuffer(zstandard.decompress(row["totals"]), np.int64)
+    return totals >> 1, (totals & 1 == 1) & (totals > 1)
+
+
+def _first_restaurants(blocks: DataFrame) -> DataFrame:
+    """Per word, its restaurant with one table for each following word; see ``_by_word``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, pairs in _rows(batches):
+            words = np.frombuffer(row["words"], np.int64)
+            customers, speaks = _totals_of(row)
+            before, own = pairs.before[speaks], pairs.own[speaks]
+            sums = [np.bincount(at, weights=w, minlength=len(words)).astype(np.int64) for at, w in ((before, customers[speaks]), (before, None), (own, None))]
+            known = (sums[1] > 0) | (sums[2] > 0)
+            yield pa.RecordBatch.from_arrays([pa.array(x[known]) for x in (words, *sums)], ["word", "count", "tables", "ordered"])
+
+    return _summed(blocks.mapInArrow(add_up, "word long, count long, tables long, ordered long"))
+
+
+def _repeated_pairs(blocks: DataFrame) -> DataFrame:
+    """Pairs of words that occur more than once in training texts: ``context``, ``word`` and ``customers``."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, pairs in _rows(batches):
+            words = np.frombuffer(row["words"], np.int64)
+            customers, speaks = _totals_of(row)
+            kept = speaks & (customers > 1)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (words[pairs.before[kept]], words[pairs.own[kept]], customers[kept])], ["context", "word", "customers"])
+
+    return blocks.mapInArrow(select, "context long, word long, customers long")
 
 
 def seat(customers: np.ndarray, appeal: np.ndarray, discount: float, key: np.ndarray, seed: int) -> np.ndarray:
@@ -162,10 +233,11 @@ class _Totals:
         return STRENGTH + self.discount * F.col("tables")
 
 
-def _by_word(pairs: DataFrame, customers: Column, tables: Column) -> DataFrame:
-    """Per word, ``count`` and ``tables`` of its restaurant, and how many tables everywhere ``ordered`` it."""
-    as_context = F.struct(F.col("context").alias("word"), customers.alias("count"), tables.alias("tables"), F.lit(0).cast("long").alias("ordered"))
-    as_word = F.struct("word", F.lit(0).cast("long").alias("count"), F.lit(0).cast("long").alias("tables"), tables.alias("ordered"))
+def _by_word(pairs: DataFrame, tables: Column) -> DataFrame:
+    """What ``tables`` of pairs add to the restaurants: per word, ``tables`` in its own one, and how many tables everywhere ``ordered`` it."""
+    none = F.lit(0).cast("long")
+    as_context = F.struct(F.col("context").alias("word"), none.alias("count"), tables.alias("tables"), none.alias("ordered"))
+    as_word = F.struct("word", none.alias("count"), none.alias("tables"), tables.alias("ordered"))
     return _summed(pairs.select(F.explode(F.array(as_context, as_word)).alias("s")).select("s.*"))
 
 
@@ -173,13 +245,12 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("count", "tables", "ordered")))
 
 
-def _discount(once: int | None, twice: int | None) -> float:
-    once, twice = once or 0, twice or 0
+def _discount(once: int, twice: int) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
 
 
-def _once_and_twice(rows: DataFrame, column: str) -> tuple[int | None, int | None]:
-    return tuple(rows.agg(*(F.sum((F.col(column) == n).cast("long")) for n in (1, 2))).first())
+def _times(rows: DataFrame, column: str, number: int) -> int:
+    return rows.where(F.col(column) == number).count()
 
 
 def _seat_words(restaurants: DataFrame, totals: _Totals, seed: int) -> DataFrame:
@@ -194,20 +265,19 @@ def _seat_words(restaurants: DataFrame, totals: _Totals, seed: int) -> DataFrame
     return restaurants.select("word", "count", "tables", "ordered").mapInArrow(sample, "word long, count long, tables long, ordered long, parent_tables long")
 
 
-def _seat_pairs(repeated: DataFrame, restaurants: DataFrame, totals: _Totals, seed: int, averaged: bool) -> DataFrame:
-    """``repeated`` pairs with newly sampled ``tables``, which are added to ``seated`` if the sweep is ``averaged``."""
+def _seat_pairs(repeated: DataFrame, restaurants: DataFrame, totals: _Totals, seed: int) -> DataFrame:
+    """``repeated`` pairs that got more than one of the newly sampled ``tables``."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            context, word, customers, seated, appeal = (c.to_numpy() for c in batch.columns)
-            key = arrays.mix(word.view(np.uint64) + arrays.mix(context.view(np.uint64), 17), 17)
-            tables = seat(customers, appeal, totals.discount, key, seed).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables), pa.array(seated + tables * averaged)], ["context", "word", "customers", "tables", "seated"])
+            context, word, customers, appeal = (c.to_numpy() for c in batch.columns)
+            tables = seat(customers, appeal, totals.discount, pair_key(context, word), seed).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x[tables > 1]) for x in (context, word, tables)], ["context", "word", "tables"])
 
     rooms = restaurants.select(F.col("word").alias("context"), totals.new_table().alias("new_table"))
     joined = repeated.join(rooms, "context").join(restaurants.select("word", totals.probability().alias("probability")), "word")
     appeal = (F.col("new_table") * F.col("probability")).alias("appeal")
-    return joined.select("context", "word", "customers", "seated", appeal).mapInArrow(sample, "context long, word long, customers long, tables long, seated long")
+    return joined.select("context", "word", "customers", appeal).mapInArrow(sample, "context long, word long, tables long")
 
 
 def _with_sums(totals: _Totals, restaurants: DataFrame) -> _Totals:
@@ -229,58 +299,54 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
     """
     stage = Stage(spark, "language-model")
     rows = docs.select(F.col(id).cast("long").alias("doc"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
-    blocks = stage.table(_blocks(rows), "blocks")
-    pairs = stage.table(_block_pairs(blocks, learnt=True).groupBy("context", "word").agg(F.sum("customers").alias("customers")), "pairs")
-    first = stage.table(_by_word(pairs, F.col("customers"), F.lit(1).cast("long")), "first-restaurants")
-    words, tokens, ordered = (x or 0 for x in first.agg(F.count("*"), F.sum("count"), F.sum("ordered")).first())
-    totals = _Totals(words, ordered, words, _discount(*_once_and_twice(pairs, "customers")), _discount(*_once_and_twice(first, "ordered")))
+    renew = stage.versions("blocks")
+    blocks = renew(_with_totals(renew(_blocks(rows))))
+    repeated = stage.table(_repeated_pairs(blocks), "repeated-pairs")
+    first = stage.table(_first_restaurants(blocks), "first-restaurants")
+    words, tokens, pairs, ordered = (x or 0 for x in first.agg(F.count("*"), F.sum("count"), F.sum("tables"), F.sum("ordered")).first())
+    discount = _discount(pairs - repeated.count(), _times(repeated, "customers", 2))
+    totals = _Totals(words, ordered, words, discount, _discount(_times(first, "ordered", 1), _times(first, "ordered", 2)))
     restaurants = stage.table(_seat_words(first, totals, 0), "restaurants")
     totals = _with_sums(totals, restaurants)
-    repeated, samples = pairs.where("customers > 1").withColumn("seated", F.lit(0).cast("long")), []
-    renew = stage.versions("tables")
+    samples = [(restaurants, totals)]
     for sweep in range(1, SWEEPS + 1):
-        repeated = renew(_seat_pairs(repeated, restaurants, totals, sweep, sweep > SWEEPS - AVERAGED))
-        more = _by_word(repeated.where("tables > 1"), F.lit(0).cast("long"), F.col("tables") - 1)
+        more = _by_word(_seat_pairs(repeated, restaurants, totals, sweep), F.col("tables") - 1)
         restaurants = stage.table(_seat_words(_summed(first.unionByName(more)), totals, sweep), "restaurants")
         totals = _with_sums(totals, restaurants)
-        samples = [*samples, (restaurants, totals)][-AVERAGED:]
-
-    seats = pairs.where("customers = 1").select("context", "word", F.lit(1 - totals.discount).alias("value"))
-    seats = seats.unionByName(repeated.select("context", "word", (F.col("customers") - totals.discount / AVERAGED * F.col("seated")).alias("value")))
-    pair = F.xxhash64("context", "word").alias("pair")
-    known_pairs = _block_pairs(blocks, learnt=False).select("block", "at", pair).join(seats.select(pair, "value"), "pair")
+        samples = [*samples, (restaurants, totals)][-AVERAGED - 1 :]
 
+    # Each averaged sweep seated the pairs by the restaurants of the sweep before it.
     known = first.select("word", F.col("count").cast("double").alias("value"))
     for i, (sample, sums) in enumerate(samples):
-        back_off = sums.new_table() / (STRENGTH + F.col("count"))
-        known = known.join(sample.select("word", sums.probability().alias(f"parent{i}"), back_off.alias(f"back_off{i}")), "word")
-    known = known.select("word", "value", F.array(*(f"{c}{i}" for c in ("parent", "back_off") for i in range(AVERAGED))).alias("chances"))
-    unseen = np.array([sums.even() / (PARENT_STRENGTH + sums.ordered) for _, sums in samples] + [1.0] * AVERAGED)
+        known = known.join(sample.select("word", sums.probability().alias(f"parent{i}"), sums.new_table().alias(f"new_table{i}")), "word")
+    known = known.select("word", "value", F.array(*(f"{c}{i}" for c in ("parent", "new_table") for i in range(len(samples)))).alias("chances"))
+    unseen = np.array([sums.even() / (PARENT_STRENGTH + sums.ordered) for _, sums in samples] + [STRENGTH] * len(samples))
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, own in zip(batch.column("block").to_pylist(), batch.column("words"), strict=True):
                 own = np.frombuffer(own.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(-1 - np.arange(len(own))), pa.array(own)], ["block", "at", "word"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(np.arange(len(own))), pa.array(own)], ["block", "at", "word"])
 
     def score(block: pa.Table, entries: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        own = _Block.of(row)
-        size, at, value = int(own.tokens.max()) + 1, entries["at"].to_numpy(), entries["value"].to_numpy()
-        place = -1 - at[at < 0]
+        (row, pairs), = _rows(iter(block.combine_chunks().to_batches()))
+        own, (customers, _) = _Block.of(row), _totals_of(row)
+        size, place = len(row["words"]) // 8, entries["at"].to_numpy()
         count, chances = np.zeros(size), np.tile(unseen, (size, 1))
-        count[place] = value[at < 0]
+        count[place] = entries["value"].to_numpy()
         chances[place] = entries["chances"].combine_chunks().flatten().to_numpy().reshape(-1, len(unseen))
-        at, value = at[at >= 0], value[at >= 0]
-        order = np.argsort(at)
-        at, value = np.append(at[order], 1 << 62), np.append(value[order], 0)
-
-        wanted = own.pairs()
-        near = np.searchsorted(at, wanted)
-        before = wanted >> 32
-        chance = np.where(at[near] == wanted, value[near], 0) / (STRENGTH + count[before])
+        parent, new_table = chances[:, : AVERAGED + 1], chances[:, AVERAGED + 1 :]
+
+        chance = customers.astype(np.float64)
+        repeated = np.flatnonzero(customers > 1)
+        chance[customers == 1] -= discount
+        before, word = pairs.before[repeated], pairs.own[repeated]
         for i in range(AVERAGED):
-            chance += chances[before, AVERAGED + i] * chances[own.tokens, i] / AVERAGED
+            seated = seat(customers[repeated], new_table[before, i] * parent[word, i], discount, pairs.key[repeated], SWEEPS - AVERAGED + 1 + i)
+            chance[repeated] -= discount * seated / AVERAGED
+        for i in range(1, AVERAGED + 1):
+            chance += new_table[pairs.before, i] * parent[pairs.own, i] / AVERAGED
+        chance = (chance / (STRENGTH + count[pairs.before]))[pairs.of_token]
         edges = np.cumsum(own.counts) - own.counts
         per_text = lambda values: np.add.reduceat(values, edges)
         base = np.log10((count + 1) / (tokens + 1 * (words + 1)))
@@ -291,6 +357,5 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
         })
 
     entries = blocks.select("block", "words").mapInArrow(members, "block long, at long, word long").join(known, "word").select("block", "at", "value", "chances")
-    entries = entries.unionByName(known_pairs.select("block", "at", "value", F.lit(None).cast("array<double>").alias("chances")))
-    result = blocks.drop("words").groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double, perplexity double")
+    result = blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double, perplexity double")
     return result.select(F.col("doc").alias(id), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")

@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+from marketlens.llm import language_model
 from marketlens.llm import top_products as products
 from marketlens.llm.language_id import fit_languages, identify_languages
 from marketlens.llm.language_model import score_texts
@@ -187,6 +188,16 @@ def test_rare_previous_words_have_a_restaurant_of_their_own(spark):
     assert all(rows[1000 + i] > rows[2000 + i] + 1.5 for i in range(200))
 
 
+def test_blocks_count_their_pairs_of_words_together(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 1)
+    texts = spark.createDataFrame([(1, False, "a b c"), (2, False, "a b d"), (3, True, "a b c d"), (4, False, "a b c")], "doc long, held_out boolean, body string")
+    blocks = language_model._with_totals(language_model._blocks(texts.repartition(4, "doc"))).localCheckpoint()
+    repeated = [r.customers for r in language_model._repeated_pairs(blocks).collect()]
+    # The pairs with d occur once in training texts.
+    assert blocks.count() > 1 and sorted(repeated) == [2, 2, 3, 3]
+    assert language_model._first_restaurants(blocks).groupBy().sum("count", "tables", "ordered").first()[:] == (12, 6, 6)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, held_out boolean")
     assert near_duplicates(spark, docs).count() == removed_lines(spark, docs).count() == score_texts(spark, docs).count() == scan_licences(docs).count() == 0
