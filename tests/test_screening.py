@@ -73,3 +73,10 @@ def test_a_mood_of_one_half_calls_nothing(spark):
     rows = [(1, "a", 0, "buy"), (2, "a", 86400, "sell|puts"), (3, "a", 0, "buy sell"), (4, "b", 0, ""), (5, "", -1, "up")]
     calls = fo.market_calls(spark.createDataFrame(rows, "comment_id long, author string, created_utc long, body string"))
     assert _rows(calls) == [("", D(1969, 12, 31), 1), ("a", D(1970, 1, 1), 1), ("a", D(1970, 1, 2), -1)]
+
+
+def test_moods_are_scored_once_however_often_they_are_named(spark):
+    comments = spark.createDataFrame([(1, "a", 0, "buy")], "comment_id long, author string, created_utc long, body string")
+    plan = fo.market_calls(comments.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the result, and at most once for each of the two conditions on it.
+    assert 1 <= plan.count("split(") <= 3
