@@ -114,3 +114,11 @@ def test_training_reports_accuracy_on_new_texts(spark, data_root, scratch):
     assert sorted(r.comment_content for r in scored.collect()) == sorted(texts(2024) - texts(2023))
     report = spark.read.option("header", True).csv(f"{scratch}/report").first()
     assert 0 <= float(report.accuracy) <= 1 and float(report.commoner_label_accuracy) >= 0.5
+
+
+def test_companies_with_one_symbol_share_their_mentions(spark):
+    comments = spark.createDataFrame([(1, 0, "$AB up"), (2, 0, "$ab and $CD")], "comment_id long, created_utc long, body string")
+    symbols = spark.createDataFrame([("AB", f"made-up company {i}") for i in range(50)] + [("AB", "both"), ("cd", "both")], "symbol string, company_name string")
+    shared = fo.listing_mentions(comments, fo.company_listings(symbols))
+    assert sorted((r.symbols, r.comment_id) for r in shared.collect()) == [(["AB"], 1), (["AB"], 2), (["AB", "CD"], 1), (["AB", "CD"], 2)]
+    assert fo.company_mentions(comments, symbols).count() == 2 * 51
