@@ -36,7 +36,7 @@ SWEEPS, AVERAGED = 4, 2
 #: Concentration of the previous words' restaurants and of their parent.
 STRENGTH, PARENT_STRENGTH = 1.0, 1.0
 #: Tokens of a block.
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 #: The word that ends each text; a text's first word follows it.
 END = 0
 _BLOCK = "block long, docs array<long>, held_out array<boolean>, counts binary, tokens binary, words binary"
@@ -99,13 +99,23 @@ class _Block:
 
 
 class _Pairs:
-    """The distinct pairs of words in a block: numbers of ``before`` and ``own`` word in its vocabulary, the pair of each token and a hash."""
+    """The distinct pairs of words in a block: the numbers of the word ``before`` and the ``own`` one in its vocabulary."""
 
     def __init__(self, block: _Block, words: np.ndarray):
-        tokens = block.tokens.astype(np.int64)
-        distinct, self.of_token = np.unique(np.roll(tokens, 1) << 32 | tokens, return_inverse=True)
-        self.before, self.own = distinct >> 32, distinct & 0xFFFFFFFF
-        self.key = pair_key(words[self.before], words[self.own])
+        self._block, self._words = block, words
+        self._distinct = arrays.distinct(self._of_tokens())
+        self.before, self.own = self._distinct >> 32, self._distinct & 0xFFFFFFFF
+
+    def _of_tokens(self) -> np.ndarray:
+        tokens = self._block.tokens.astype(np.int64)
+        return np.roll(tokens, 1) << 32 | tokens
+
+    def of_token(self) -> np.ndarray:
+        """Which pair each token ends."""
+        return np.searchsorted(self._distinct, self._of_tokens())
+
+    def key(self) -> np.ndarray:
+        return pair_key(self._words[self.before], self._words[self.own])
 
 
 def pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -123,9 +133,10 @@ def _with_totals(blocks: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, pairs in _rows(batches):
-            customers = np.bincount(pairs.of_token[_Block.of(row).learns()], minlength=len(pairs.key))
-            order = np.argsort(pairs.key)
-            key, customers = pairs.key[order], customers[order].astype(np.int32)
+            key = pairs.key()
+            customers = np.bincount(pairs.of_token()[_Block.of(row).learns()], minlength=len(key))
+            order = np.argsort(key)
+            key, customers = key[order], customers[order].astype(np.int32)
             edges = np.searchsorted((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
             held = [(part, key[i:j].tobytes(), customers[i:j].tobytes()) for part, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if i < j]
             columns = [pa.array([x[c] for x in held], kind) for c, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))]
@@ -142,8 +153,8 @@ def _with_totals(blocks: DataFrame) -> DataFrame:
 
     def attach(block: pa.Table, answers: pa.Table) -> pa.Table:
         (_, pairs), = _rows(iter(block.combine_chunks().to_batches()))
-        totals = np.empty(len(pairs.key), np.int64)
-        totals[np.argsort(pairs.key)] = np.concatenate([np.frombuffer(zstandard.decompress(x.as_py()), np.int64) for x in answers.sort_by("part")["totals"]])
+        totals = np.empty(len(pairs.own), np.int64)
+        totals[np.argsort(pairs.key())] = np.concatenate([np.frombuffer(zstandard.decompress(x.as_py()), np.int64) for x in answers.sort_by("part")["totals"]])
         return block.append_column("totals", pa.array([zstandard.compress(totals.tobytes())], pa.binary()))
 
     dealt = blocks.mapInArrow(deal, "part long, keys binary, customers binary, block long")
@@ -340,13 +351,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
         chance = customers.astype(np.float64)
         repeated = np.flatnonzero(customers > 1)
         chance[customers == 1] -= discount
-        before, word = pairs.before[repeated], pairs.own[repeated]
+        before, word, key = pairs.before[repeated], pairs.own[repeated], pairs.key()[repeated]
         for i in range(AVERAGED):
-            seated = seat(customers[repeated], new_table[before, i] * parent[word, i], discount, pairs.key[repeated], SWEEPS - AVERAGED + 1 + i)
+            seated = seat(customers[repeated], new_table[before, i] * parent[word, i], discount, key, SWEEPS - AVERAGED + 1 + i)
             chance[repeated] -= discount * seated / AVERAGED
         for i in range(1, AVERAGED + 1):
             chance += new_table[pairs.before, i] * parent[pairs.own, i] / AVERAGED
-        chance = (chance / (STRENGTH + count[pairs.before]))[pairs.of_token]
+        chance = (chance / (STRENGTH + count[pairs.before]))[pairs.of_token()]
         edges = np.cumsum(own.counts) - own.counts
         per_text = lambda values: np.add.reduceat(values, edges)
         base = np.log10((count + 1) / (tokens + 1 * (words + 1)))
