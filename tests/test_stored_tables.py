@@ -13,6 +13,9 @@ def _rows(df):
 
 
 def test_a_failed_rebuild_leaves_the_old_tables(spark):
+    # Temporary views of other tests would be listed with every database's tables.
+    for view in [t.name for t in spark.catalog.listTables() if t.isTemporary]:
+        spark.catalog.dropTempView(view)
     spark.sql("CREATE DATABASE IF NOT EXISTS safe_db")
     old = {f"safe_db.{name}": spark.range(n) for name, n in (("first", 2), ("second", 3))}
     rebuild_tables(old)
