@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import stats
 from marketlens.plans import analysis, forum, fundamentals, panels, quotes, sentiment, volatility
 from marketlens.session import has_marker, new_run_dir, write_marker
-
+from marketlens.sources.files import read_csv_exports
 from marketlens.sources.sinks import write_csv, write_per_symbol
 
 STAGE_MARKER = "_STAGE_DONE"
@@ -79,7 +79,7 @@ def stages(out_root: str) -> list[Stage]:
         return panels.panel_correlations(stored("analytics/yield_panel")(spark, d))
 
     def price_matches(spark, _d):
-        read = lambda name, columns: spark.read.option("header", True).schema(columns).csv(_stage_root(out_root, name))
+        read = lambda name, columns: read_csv_exports(spark, _stage_root(out_root, name), columns)
         ratios = read("statements/ratios", ", ".join(f"{c} {'string' if c == 'company_name' else 'date' if c == 'base_dt' else 'double'}" for c in fundamentals.RATIO_COLUMNS))
         prices = read("quotes/usd_prices", "company_name string, base_date date, stock_price double")
         return analysis.match_prices(ratios, prices.select("company_name", "base_date", "stock_price"))
@@ -122,7 +122,7 @@ def stages(out_root: str) -> list[Stage]:
 
 def _count(spark: SparkSession, path: str, fmt: str) -> int:
     if fmt == "csv":
-        return spark.read.option("header", True).csv(path).count()
+        return read_csv_exports(spark, path).count()
     return spark.read.parquet(path).count()
 
 

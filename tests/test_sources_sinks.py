@@ -27,6 +27,22 @@ def _write(path, text, newline="\n"):
         fh.write(text.replace("\n", newline))
 
 
+def test_many_symbol_folders_are_listed_by_few_tasks(spark, scratch):
+    symbols = spark.sparkContext.defaultParallelism + 40
+    write_per_symbol(spark.range(symbols).select(F.format_string("s%d", "id").alias("company_name"), F.lit(1.5).alias("stock_price")), f"{scratch}/prices")
+    setting = spark.conf.get(files.LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        prices = files.read_csv_exports(spark, f"{scratch}/prices", "company_name string, stock_price double")
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= spark.sparkContext.defaultParallelism
+    assert {(r.company_name, r.stock_price) for r in prices.collect()} == {(f"s{i}", 1.5) for i in range(symbols)}
+    assert spark.conf.get(files.LISTING_TASKS) == setting
+
+
 def test_read_quote_exports(spark, scratch):
     folder = f"{scratch}/exports"
     os.makedirs(folder)
