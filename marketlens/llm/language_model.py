@@ -12,13 +12,15 @@ Texts are tokenized once into blocks with a vocabulary of their own. Each block
 distinct pairs of words, as arrays of hashes, to parts that add up all blocks' counts and
 answer with the totals. From then on only pairs that occur more than once are rows, and
 only until the last sweep: a seating follows from a pair's count and its two restaurants,
-so blocks repeat the seatings of their own pairs when they score.
+so blocks repeat the seatings of their own pairs when they score. They get the restaurants
+of their words the same way as the totals: as arrays, from parts that hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,6 +41,8 @@ STRENGTH, PARENT_STRENGTH = 1.0, 1.0
 BLOCK_TOKENS = 1 << 20
 #: The word that ends each text; a text's first word follows it.
 END = 0
+#: What a restaurant's row counts.
+_COUNTS = ("count", "tables", "ordered", "parent_tables")
 _BLOCK = "block long, docs array<long>, held_out array<boolean>, counts binary, tokens binary, words binary"
 
 
@@ -67,16 +71,21 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(block, _BLOCK)
 
 
-def _packed(tokens: np.ndarray) -> bytes:
-    """Token numbers in few bytes: all lowest bytes first, then the next ones, compressed."""
-    return zstandard.compress(tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+def _packed(rows: np.ndarray) -> bytes:
+    """Rows of integers in few bytes: the first byte of all rows, then the next ones, compressed."""
+    return zstandard.compress(np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1).T.tobytes())
+
+
+def _unpacked(data: bytes, kind: str, columns: int = 1) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(columns * np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind)
 
 
 def _as_row(number: int, held: list) -> pa.RecordBatch:
     tokens, words = pd.factorize(np.concatenate([x[1] for x in held]))
     lists = [[x for part, _, _ in held for x in part.column(c).to_pylist()] for c in ("doc", "held_out")]
     counts = np.concatenate([x[2] for x in held]).astype(np.int64)
-    values = [number, *lists, counts.tobytes(), _packed(tokens), words.tobytes()]
+    values = [number, *lists, counts.tobytes(), _packed(tokens.astype("<i4")), words.tobytes()]
     kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], ["block", "docs", "held_out", "counts", "tokens", "words"])
 
@@ -91,8 +100,7 @@ class _Block:
 
     @classmethod
     def of(cls, row: dict) -> _Block:
-        planes = np.frombuffer(zstandard.decompress(row["tokens"]), np.uint8).reshape(4, -1)
-        return cls(np.ascontiguousarray(planes.T).view("<i4")[:, 0], np.frombuffer(row["counts"], np.int64), np.array(row["held_out"], bool))
+        return cls(_unpacked(row["tokens"], "<i4")[:, 0], np.frombuffer(row["counts"], np.int64), np.array(row["held_out"], bool))
 
     def learns(self) -> np.ndarray:
         return np.repeat(~self.held_out, self.counts)
@@ -127,6 +135,11 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, _Pairs]]:
         yield row, _Pairs(_Block.of(row), np.frombuffer(row["words"], np.int64))
 
 
+def _part_edges(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where the keys of each part begin in sorted ``keys``, and where the last ones end."""
+    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
+
+
 def _with_totals(blocks: DataFrame) -> DataFrame:
     """``blocks`` with ``totals``: for each distinct pair of a block, twice its number of customers in all training texts, and one more in one of its blocks."""
     parts = max(1, blocks.count())
@@ -137,24 +150,24 @@ def _with_totals(blocks: DataFrame) -> DataFrame:
             customers = np.bincount(pairs.of_token()[_Block.of(row).learns()], minlength=len(key))
             order = np.argsort(key)
             key, customers = key[order], customers[order].astype(np.int32)
-            edges = np.searchsorted((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1))
-            held = [(part, key[i:j].tobytes(), customers[i:j].tobytes()) for part, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if i < j]
+            edges = _part_edges(key, parts)
+            held = [(part, _packed(key[i:j]), _packed(customers[i:j])) for part, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if i < j]
             columns = [pa.array([x[c] for x in held], kind) for c, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(held), row["block"]), pa.int64())], ["part", "keys", "customers", "block"])
 
     def add_up(part: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in part["keys"]]
-        customers = np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in part["customers"]]).astype(np.int64)
+        keys = [_unpacked(x.as_py(), "<u8")[:, 0] for x in part["keys"]]
+        customers = np.concatenate([_unpacked(x.as_py(), "<i4")[:, 0] for x in part["customers"]]).astype(np.int64)
         _, first, of_key = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         totals = 2 * np.bincount(of_key, weights=customers).astype(np.int64)[of_key]
         totals[first] += 1
         answers = np.split(totals, np.cumsum([len(x) for x in keys])[:-1])
-        return pa.table({"block": part["block"], "part": part["part"], "totals": pa.array([zstandard.compress(x.tobytes()) for x in answers], pa.binary())})
+        return pa.table({"block": part["block"], "part": part["part"], "totals": pa.array([_packed(x) for x in answers], pa.binary())})
 
     def attach(block: pa.Table, answers: pa.Table) -> pa.Table:
         (_, pairs), = _rows(iter(block.combine_chunks().to_batches()))
         totals = np.empty(len(pairs.own), np.int64)
-        totals[np.argsort(pairs.key())] = np.concatenate([np.frombuffer(zstandard.decompress(x.as_py()), np.int64) for x in answers.sort_by("part")["totals"]])
+        totals[np.argsort(pairs.key())] = np.concatenate([_unpacked(x.as_py(), "<i8")[:, 0] for x in answers.sort_by("part")["totals"]])
         return block.append_column("totals", pa.array([zstandard.compress(totals.tobytes())], pa.binary()))
 
     dealt = blocks.mapInArrow(deal, "part long, keys binary, customers binary, block long")
@@ -235,13 +248,13 @@ class _Totals:
         """The parent's appeal of a new table for any one word, unseen ones being one word more."""
         return (PARENT_STRENGTH + self.parent_discount * self.parent_tables) / (self.words + 1)
 
-    def probability(self) -> Column:
-        """The parent's probability of each row of the restaurants as a word."""
-        return (F.col("ordered") - self.parent_discount * F.col("parent_tables") + self.even()) / (PARENT_STRENGTH + self.ordered)
+    def probability[T: (Column, np.ndarray)](self, ordered: T, parent_tables: T) -> T:
+        """The parent's probability of words that were ``ordered`` so often and have so many tables there."""
+        return (ordered - self.parent_discount * parent_tables + self.even()) / (PARENT_STRENGTH + self.ordered)
 
-    def new_table(self) -> Column:
-        """The weight of a new table in each row of the restaurants."""
-        return STRENGTH + self.discount * F.col("tables")
+    def new_table[T: (Column, np.ndarray)](self, tables: T) -> T:
+        """The weight of a new table in restaurants that have ``tables``."""
+        return STRENGTH + self.discount * tables
 
 
 def _by_word(pairs: DataFrame, tables: Column) -> DataFrame:
@@ -285,8 +298,9 @@ def _seat_pairs(repeated: DataFrame, restaurants: DataFrame, totals: _Totals, se
             tables = seat(customers, appeal, totals.discount, pair_key(context, word), seed).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(x[tables > 1]) for x in (context, word, tables)], ["context", "word", "tables"])
 
-    rooms = restaurants.select(F.col("word").alias("context"), totals.new_table().alias("new_table"))
-    joined = repeated.join(rooms, "context").join(restaurants.select("word", totals.probability().alias("probability")), "word")
+    rooms = restaurants.select(F.col("word").alias("context"), totals.new_table(F.col("tables")).alias("new_table"))
+    chances = restaurants.select("word", totals.probability(F.col("ordered"), F.col("parent_tables")).alias("probability"))
+    joined = repeated.join(rooms, "context").join(chances, "word")
     appeal = (F.col("new_table") * F.col("probability")).alias("appeal")
     return joined.select("context", "word", "customers", appeal).mapInArrow(sample, "context long, word long, tables long")
 
@@ -296,6 +310,38 @@ def _with_sums(totals: _Totals, restaurants: DataFrame) -> _Totals:
     return replace(totals, ordered=ordered or 0, parent_tables=parent_tables or 0)
 
 
+def _restaurants_of_blocks(blocks: DataFrame, samples: list[DataFrame]) -> DataFrame:
+    """Per block and part of its words, in order of their hashes: the ``_COUNTS`` of each word in every sample, 0 for unknown words."""
+    parts, times = blocks.count() // 8 + 1, len(samples)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, own in zip(batch.column("block").to_pylist(), batch.column("words"), strict=True):
+                words = np.sort(np.frombuffer(own.as_buffer(), np.uint64))
+                edges = _part_edges(words, parts)
+                held = [(part, words[i:j].tobytes()) for part, (i, j) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if i < j]
+                columns = [pa.array([x[c] for x in held], kind) for c, kind in enumerate((pa.int64(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(held), number), pa.int64())], ["part", "words", "block"])
+
+    def look_up(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        known, at = np.unique(rows["word"].to_numpy().view(np.uint64), return_inverse=True)
+        counts = np.zeros((len(known) + 1, times, len(_COUNTS)), np.int64)
+        for c, name in enumerate(_COUNTS):
+            counts[at, rows["sample"].to_numpy(), c] = rows[name].to_numpy()
+        answers = []
+        for words in asked["words"]:
+            words = np.frombuffer(words.as_buffer(), np.uint64)
+            place = np.searchsorted(known, words)
+            place[np.append(known, 0)[place] != words] = len(known)
+            answers.append(_packed(counts[place]))
+        return pa.table({"block": asked["block"], "part": asked["part"], "counts": pa.array(answers, pa.binary())})
+
+    part = F.shiftrightunsigned(F.shiftrightunsigned("word", 32) * parts, 32).alias("part")
+    rows = reduce(DataFrame.unionByName, (sample.select(part, F.lit(i).alias("sample"), "word", *_COUNTS) for i, sample in enumerate(samples)))
+    dealt = blocks.select("block", "words").mapInArrow(deal, "part long, words binary, block long")
+    return dealt.groupBy("part").cogroup(rows.groupBy("part")).applyInArrow(look_up, "block long, part long, counts binary")
+
+
 def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text: str = "text", held_out: str = "held_out") -> DataFrame:
     """Per row: ``id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``perplexity``.
 
@@ -308,45 +354,39 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
     A null text counts as empty and is one end. Repeated rows each count. Without
     training rows every word is equally likely. Other columns are ignored.
     """
-    stage = Stage(spark, "language-model")
+    stage, sweeps = Stage(spark, "language-model"), Stage(spark, "language-model-sweeps")
     rows = docs.select(F.col(id).cast("long").alias("doc"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("body"))
     renew = stage.versions("blocks")
     blocks = renew(_with_totals(renew(_blocks(rows))))
-    repeated = stage.table(_repeated_pairs(blocks), "repeated-pairs")
-    first = stage.table(_first_restaurants(blocks), "first-restaurants")
+    repeated = sweeps.table(_repeated_pairs(blocks), "repeated-pairs")
+    first = sweeps.table(_first_restaurants(blocks), "first-restaurants")
     words, tokens, pairs, ordered = (x or 0 for x in first.agg(F.count("*"), F.sum("count"), F.sum("tables"), F.sum("ordered")).first())
     discount = _discount(pairs - repeated.count(), _times(repeated, "customers", 2))
     totals = _Totals(words, ordered, words, discount, _discount(_times(first, "ordered", 1), _times(first, "ordered", 2)))
-    restaurants = stage.table(_seat_words(first, totals, 0), "restaurants")
+    restaurants = sweeps.table(_seat_words(first, totals, 0), "restaurants")
     totals = _with_sums(totals, restaurants)
     samples = [(restaurants, totals)]
     for sweep in range(1, SWEEPS + 1):
         more = _by_word(_seat_pairs(repeated, restaurants, totals, sweep), F.col("tables") - 1)
-        restaurants = stage.table(_seat_words(_summed(first.unionByName(more)), totals, sweep), "restaurants")
+        restaurants = sweeps.table(_seat_words(_summed(first.unionByName(more)), totals, sweep), "restaurants")
         totals = _with_sums(totals, restaurants)
         samples = [*samples, (restaurants, totals)][-AVERAGED - 1 :]
 
     # Each averaged sweep seated the pairs by the restaurants of the sweep before it.
-    known = first.select("word", F.col("count").cast("double").alias("value"))
-    for i, (sample, sums) in enumerate(samples):
-        known = known.join(sample.select("word", sums.probability().alias(f"parent{i}"), sums.new_table().alias(f"new_table{i}")), "word")
-    known = known.select("word", "value", F.array(*(f"{c}{i}" for c in ("parent", "new_table") for i in range(len(samples)))).alias("chances"))
-    unseen = np.array([sums.even() / (PARENT_STRENGTH + sums.ordered) for _, sums in samples] + [STRENGTH] * len(samples))
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, own in zip(batch.column("block").to_pylist(), batch.column("words"), strict=True):
-                own = np.frombuffer(own.as_buffer(), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), number)), pa.array(np.arange(len(own))), pa.array(own)], ["block", "at", "word"])
+    restaurants_of = stage.table(_restaurants_of_blocks(blocks, [sample for sample, _ in samples]), "restaurants-of-blocks")
+    sweeps.delete()
+    sums = [each for _, each in samples]
 
-    def score(block: pa.Table, entries: pa.Table) -> pa.Table:
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         (row, pairs), = _rows(iter(block.combine_chunks().to_batches()))
         own, (customers, _) = _Block.of(row), _totals_of(row)
-        size, place = len(row["words"]) // 8, entries["at"].to_numpy()
-        count, chances = np.zeros(size), np.tile(unseen, (size, 1))
-        count[place] = entries["value"].to_numpy()
-        chances[place] = entries["chances"].combine_chunks().flatten().to_numpy().reshape(-1, len(unseen))
-        parent, new_table = chances[:, : AVERAGED + 1], chances[:, AVERAGED + 1 :]
+        found = np.concatenate([_unpacked(x.as_py(), "<i8", len(sums) * len(_COUNTS)) for x in answers.sort_by("part")["counts"]])
+        counts = np.empty_like(found)
+        counts[np.argsort(np.frombuffer(row["words"], np.uint64))] = found
+        count, tables, ordered, parent_tables = np.moveaxis(counts.reshape(-1, len(sums), len(_COUNTS)), 2, 0)
+        count = count[:, 0].astype(np.float64)
+        parent = np.stack([each.probability(ordered[:, i], parent_tables[:, i]) for i, each in enumerate(sums)], axis=1)
+        new_table = np.stack([each.new_table(tables[:, i]) for i, each in enumerate(sums)], axis=1)
 
         chance = customers.astype(np.float64)
         repeated = np.flatnonzero(customers > 1)
@@ -367,6 +407,5 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
             "base_score": per_text(base[own.tokens]), "score": total, "perplexity": 10 ** np.minimum(-total / own.counts, 300),
         })
 
-    entries = blocks.select("block", "words").mapInArrow(members, "block long, at long, word long").join(known, "word").select("block", "at", "value", "chances")
-    result = blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double, perplexity double")
+    result = blocks.groupBy("block").cogroup(restaurants_of.groupBy("block")).applyInArrow(score, "doc long, held_out boolean, n_tokens long, n_known long, base_score double, score double, perplexity double")
     return result.select(F.col("doc").alias(id), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")

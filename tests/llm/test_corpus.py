@@ -3,6 +3,7 @@
 All texts and pages are made up for the tests.
 """
 
+import glob
 import hashlib
 import math
 import random
@@ -22,6 +23,7 @@ from marketlens.llm.near_links import link_similar
 from marketlens.llm.staging import Stage
 from marketlens.llm.top_products import top_products
 from marketlens.llm.web_archives import archive_records, find_records, read_bundles, write_bundles
+from marketlens.session import checkpoint_dir
 
 
 def _groups(ids, linked):
@@ -169,6 +171,14 @@ def test_queries_keep_only_their_best_partners_of_each_tile(spark, monkeypatch):
     assert candidates[-1].groupBy("query_id").count().where("count > 2 * 3").count() == 0
 
 
+def test_language_model_keeps_no_tables_of_its_sweeps(spark):
+    tables = lambda: set(glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/runs/language-model*/*"))
+    before = tables()
+    docs = spark.createDataFrame([(1, "a b a b", False), (2, "b c", True)], "doc_id long, text string, held_out boolean")
+    assert score_texts(spark, docs).count() == 2
+    assert sorted(path.split("/")[-1].lstrip("0123456789-") for path in tables() - before) == ["blocks", "restaurants-of-blocks"]
+
+
 def test_language_model_counts_and_prefers_known_phrases(spark):
     texts = [(i, "the cat sat on the mat", False) for i in range(30)] + [(50, None, False), (98, "mat the on sat cat the", True), (99, "The cat sat on the mat", True), (100, "unseen words", True)]
     rows = {r.doc_id: r for r in score_texts(spark, spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")).collect()}
