@@ -55,9 +55,13 @@ def word_lines(docs: DataFrame, id: str, text: str) -> DataFrame:
 
 
 def _nodes(classes: DataFrame) -> DataFrame:
-    """Each class of lines as one node per shingle length it is compared with: ``line``, ``id``, ``shingle`` and ``body``."""
-    short = F.when(F.length("body") < SHORT_BELOW, F.struct(F.col("line").alias("id"), F.lit(SHORT_SHINGLE).alias("shingle")))
-    long = F.when(F.length("body") >= LONG_FROM, F.struct(F.xxhash64("line").alias("id"), F.lit(LONG_SHINGLE).alias("shingle")))
+    """Each class of lines as one node per shingle length it is compared with: ``line``, ``id``, ``shingle`` and ``body``.
+
+    Ids come from the classes' numbers: they have few digits that differ, so the many rows
+    that hold one, such as those of the bands, take less room on disk than with hashes.
+    """
+    short = F.when(F.length("body") < SHORT_BELOW, F.struct((F.col("number") * 2).alias("id"), F.lit(SHORT_SHINGLE).alias("shingle")))
+    long = F.when(F.length("body") >= LONG_FROM, F.struct((F.col("number") * 2 + 1).alias("id"), F.lit(LONG_SHINGLE).alias("shingle")))
     return classes.select("line", "body", F.explode(F.array_compact(F.array(short, long))).alias("node")).select("line", "node.id", "node.shingle", "body")
 
 
@@ -134,12 +138,13 @@ def removed_lines(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text
     lines = word_lines(docs, id, text)
     found = stage.table(lines.drop("body"), "lines")
     place = F.struct(F.col("doc").isNull().alias("nameless"), "doc", "line_no")
-    classes = stage.table(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("places"), F.first("body").alias("body")), "classes")
+    classes = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("places"), F.first("body").alias("body"))
+    classes = stage.table(classes.withColumn("number", F.monotonically_increasing_id()), "classes")
     nodes = _nodes(classes)
     linked = _linked_lines(nodes, link_similar(_band_keys(nodes), lambda ids: _fetch_lines(nodes, ids), stage, WIDTH, members=_sets_of), stage)
 
     similar = classes.join(linked, "line", "left").where(F.col("component").isNotNull() | (F.col("places") > 1))
-    similar = similar.select("line", F.coalesce("component", "line").alias("component"), "first")
+    similar = similar.select("line", F.coalesce("component", F.col("number") * 2).alias("component"), "first")
     kept = similar.groupBy("component").agg(F.min("first").alias("kept"))
     repeated = similar.join(kept, "component").select("line", "kept")
     gone = found.select("doc", "line_no", "line").join(repeated, "line").where(~place.eqNullSafe(F.col("kept")))

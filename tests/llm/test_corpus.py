@@ -17,7 +17,7 @@ from marketlens.llm.language_id import fit_languages, identify_languages
 from marketlens.llm.language_model import score_texts
 from marketlens.llm.licence_scan import scan_licences
 from marketlens.llm.licence_templates import NOTICES
-from marketlens.llm.line_dedup import drop_lines, removed_lines
+from marketlens.llm.line_dedup import _nodes, drop_lines, removed_lines
 from marketlens.llm.near_dedup import WIDTH, _fetch_sets, near_duplicates, sketch_documents
 from marketlens.llm.near_links import link_similar
 from marketlens.llm.staging import Stage
@@ -91,6 +91,11 @@ def test_near_lines_go_and_the_first_stays(spark):
     assert left == {1: f"{line}\nshort", 2: "Something else that is long enough to be compared with others", 4: None}
 
 
+def test_lines_are_compared_under_short_ids(spark):
+    classes = spark.createDataFrame([(-(1 << 62), "short", 0), (1 << 62, "long " * 60, 1), (7, "middle " * 30, 2)], "line long, body string, number long")
+    assert sorted((r.line, r.id, r.shingle) for r in _nodes(classes).collect()) == [(-(1 << 62), 0, 4), (7, 4, 4), (7, 5, 8), (1 << 62, 3, 8)]
+
+
 def test_equal_lines_of_any_length_go(spark):
     docs = spark.createDataFrame([(1, "a\n\nHome page\nab"), (2, "home page \n\nA\nabc\n \t"), (3, "日\nb"), (4, "日\n\t")], "doc_id long, text string")
     assert sorted(map(tuple, removed_lines(spark, docs).collect())) == [(2, 0, 1, 2), (2, 2, 1, 0), (4, 0, 3, 0)]
