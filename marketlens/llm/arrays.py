@@ -48,11 +48,12 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Spread 64-bit values over the whole range (the finaliser of splitmix64)."""
     x = x + np.uint64((seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 64))
-    x ^= x >> np.uint64(30)
+    high = x >> np.uint64(30)
+    x ^= high
     x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
+    x ^= np.right_shift(x, np.uint64(27), out=high)
     x *= np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
+    x ^= np.right_shift(x, np.uint64(31), out=high)
     return x
 
 

@@ -30,6 +30,8 @@ SHORT_SHINGLE, LONG_SHINGLE = 4, 8
 LONG_FROM, SHORT_BELOW = 192, 256
 #: 28 bands of 6 of the 168 coordinates find a pair of similarity 0.8 with probability 0.9998.
 BANDS, WIDTH = 28, 6
+#: Band keys that a bucket holds on average, that a task deals out at once, and that travel in one row at most.
+BUCKET_KEYS, DEALT_KEYS, PACK = 1 << 19, 1 << 20, 256
 #: Matches texts with a word.
 WORD = r"[^\x20\x09-\x0D]"
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -42,7 +44,9 @@ def character_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndar
     codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32).astype(np.uint64)
     sizes = pc.utf8_length(column).to_numpy().astype(np.int64)
     for turn in range(size.bit_length() - 1):
-        codes = codes[: -(1 << turn)] * _FACTORS[turn] + codes[1 << turn :]
+        later = codes[1 << turn :]
+        codes = codes[: -(1 << turn)] * _FACTORS[turn]
+        codes += later
     counts = sizes - size + 1
     return arrays.mix(codes[ragged(np.cumsum(sizes) - sizes, counts)]), np.repeat(np.arange(len(sizes)), counts)
 
@@ -73,16 +77,67 @@ def _by_shingle(batch: pa.RecordBatch, **limits: int) -> Iterator[tuple[int, pa.
                 yield size, own
 
 
-def _band_keys(nodes: DataFrame) -> DataFrame:
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+
+
+def _dealt(keys: np.ndarray, ids: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pairs of a key and an id in packs of up to ``PACK`` that belong to one bucket."""
+    bucket = _bucket(keys, buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bucket, pairs = bucket[order], np.column_stack([keys.view(np.int64), ids])[order]
+    starts = np.union1d(np.arange(0, len(keys), PACK), np.flatnonzero(bucket[1:] != bucket[:-1]) + 1)
+    ends = np.append(starts, len(keys)).astype(np.int32) * np.int32(pairs.itemsize * 2)
+    packs = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(pairs)])
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int64)), packs], ["bucket", "pairs"])
+
+
+def _band_keys(nodes: DataFrame, buckets: int) -> DataFrame:
+    """``key`` and ``id`` of every band whose key several nodes have.
+
+    Nearly all keys have one node only. So keys travel in packs, those of one of the
+    ``buckets`` together, and only the ones that meet another become rows.
+    """
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, held = [], [], 0
         for batch in batches:
-            for size, part in _by_shingle(batch, rows=2048, size=1 << 18):
+            for size, part in _by_shingle(batch, rows=2048, size=1 << 17):
                 shingles, rows = character_shingles(part.column("body"), size)
                 # The 56 bits that the lines' stored sketches rest on too.
-                keys = sketches.band_keys(sketches.fill_bins(shingles >> np.uint64(8), rows, part.num_rows, BANDS * WIDTH), BANDS, WIDTH)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1)), pa.array(np.repeat(part.column("id").to_numpy(), BANDS))], ["key", "id"])
-
-    return nodes.select("id", "shingle", "body").mapInArrow(sketch, "key long, id long")
+                bins = sketches.fill_bins(shingles >> np.uint64(8), rows, part.num_rows, BANDS * WIDTH)
+                keys.append(sketches.band_keys(bins, BANDS, WIDTH).reshape(-1).view(np.uint64))
+                ids.append(np.repeat(part.column("id").to_numpy(), BANDS))
+                held += len(keys[-1])
+                if held >= DEALT_KEYS:
+                    yield _dealt(np.concatenate(keys), np.concatenate(ids), buckets)
+                    keys, ids, held = [], [], 0
+        if held:
+            yield _dealt(np.concatenate(keys), np.concatenate(ids), buckets)
+
+    packs = nodes.select("id", "shingle", "body").mapInArrow(sketch, "bucket long, pairs binary")
+    return packs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(lambda batches: _meeting_keys(batches, buckets), "key long, id long")
+
+
+def _meeting_keys(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose key another pair has too, from packs in the order of their buckets."""
+    keys, ids, given = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+    for batch in batches:
+        pairs = arrays.text_bytes(batch.column("pairs"))[0].view(np.int64).reshape(-1, 2)
+        keys, ids = np.concatenate([keys, pairs[:, 0].view(np.uint64)]), np.concatenate([ids, pairs[:, 1]])
+        given = np.append(given, np.zeros(len(pairs), bool))
+        order = np.argsort(keys)
+        keys, ids, given = keys[order], ids[order], given[order]
+        first = np.ones(len(keys), bool)
+        first[1:] = keys[1:] != keys[:-1]
+        several = ~first
+        several[:-1] |= ~first[1:]
+        new = several & ~given
+        yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), pa.array(ids[new])], ["key", "id"])
+        # One pair of each key waits for the rest of the last bucket.
+        own = _bucket(keys, buckets)
+        stay = first & (own == own.max(initial=0))
+        keys, ids, given = keys[stay], ids[stay], (given | several)[stay]
 
 
 def _fetch_lines(nodes: DataFrame, ids: DataFrame) -> DataFrame:
@@ -141,7 +196,8 @@ def removed_lines(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text
     classes = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("places"), F.first("body").alias("body"))
     classes = stage.table(classes.withColumn("number", F.monotonically_increasing_id()), "classes")
     nodes = _nodes(classes)
-    linked = _linked_lines(nodes, link_similar(_band_keys(nodes), lambda ids: _fetch_lines(nodes, ids), stage, WIDTH, members=_sets_of), stage)
+    bands = _band_keys(nodes, 1 + classes.count() * BANDS // BUCKET_KEYS)
+    linked = _linked_lines(nodes, link_similar(bands, lambda ids: _fetch_lines(nodes, ids), stage, WIDTH, members=_sets_of), stage)
 
     similar = classes.join(linked, "line", "left").where(F.col("component").isNotNull() | (F.col("places") > 1))
     similar = similar.select("line", F.coalesce("component", F.col("number") * 2).alias("component"), "first")

@@ -14,35 +14,41 @@ import numpy as np
 
 from marketlens.llm.arrays import mix
 
-_LOW = np.uint64((1 << 52) - 1)
 _EMPTY = np.uint64((1 << 64) - 1)
 
 
 def fill_bins(elements: np.ndarray, rows: np.ndarray, n_rows: int, size: int) -> np.ndarray:
-    """Sketches (``n_rows`` x ``size``) of the sets whose elements and row numbers are given.
+    """Sketches (``n_rows`` x ``size``) of the sets whose elements (random 56-bit or 64-bit hashes) and row numbers are given.
 
     Rows without elements keep the largest value everywhere.
     """
     bins = np.full((n_rows, size), _EMPTY, np.uint64)
-    open_rows, part = np.arange(n_rows), bins
+    open_rows, part, at = np.arange(n_rows), bins, rows * size
+    factors = mix(np.arange(2 * size, dtype=np.uint64), 21) | np.uint64(1)
+    # All rounds write to the same two arrays: new memory costs more than the arithmetic.
+    hashed, place = np.empty(len(elements), np.uint64), np.empty(len(elements), np.int64)
     for turn in range(2 * size):
         if len(elements) == 0:
             break
-        hashed = mix(elements, turn + 1)
+        hashed, place = hashed[: len(elements)], place[: len(elements)]
+        np.multiply(elements, factors[turn], out=hashed)
+        hashed >>= np.uint64(32)
+        hashed *= np.uint64(size)
         if turn < size:
-            place = (((hashed >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)).astype(np.int64)
-            hashed *= np.uint64(0x9FB21C651E98DF25)
-            hashed ^= hashed >> np.uint64(32)
+            np.right_shift(hashed, np.uint64(32), out=place.view(np.uint64))
+            place += at
         else:
-            place = turn - size
-        hashed &= _LOW
-        hashed |= np.uint64(turn << 52)
-        np.minimum.at(part.reshape(-1), rows * size + place, hashed)
-        bins[open_rows] = part
-        still = (part == _EMPTY).any(axis=1)
+            np.add(at, turn - size, out=place)
+        hashed |= np.uint64(turn << 48)
+        np.minimum.at(part.reshape(-1), place, hashed)
+        still = part.max(axis=1) == _EMPTY
         rest = still[rows]
-        elements, rows = elements[rest], (np.cumsum(still) - 1)[rows[rest]]
-        open_rows, part = open_rows[still], part[still]
+        # Full rows lose nothing in further rounds, so they are only sorted out when they are many.
+        if 4 * np.count_nonzero(rest) <= 3 * len(rest):
+            bins[open_rows] = part
+            elements, rows = elements[rest], (np.cumsum(still) - 1)[rows[rest]]
+            open_rows, part, at = open_rows[still], part[still], rows * size
+    bins[open_rows] = part
     return bins
 
 

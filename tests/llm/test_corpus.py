@@ -9,6 +9,8 @@ import math
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlens.llm import language_model
@@ -17,7 +19,7 @@ from marketlens.llm.language_id import fit_languages, identify_languages
 from marketlens.llm.language_model import score_texts
 from marketlens.llm.licence_scan import scan_licences
 from marketlens.llm.licence_templates import NOTICES
-from marketlens.llm.line_dedup import _nodes, drop_lines, removed_lines
+from marketlens.llm.line_dedup import _band_keys, _dealt, _meeting_keys, _nodes, drop_lines, removed_lines
 from marketlens.llm.near_dedup import WIDTH, _fetch_sets, near_duplicates, sketch_documents
 from marketlens.llm.near_links import link_similar
 from marketlens.llm.staging import Stage
@@ -96,6 +98,27 @@ def test_lines_are_compared_under_short_ids(spark):
     assert sorted((r.line, r.id, r.shingle) for r in _nodes(classes).collect()) == [(-(1 << 62), 0, 4), (7, 4, 4), (7, 5, 8), (1 << 62, 3, 8)]
 
 
+def test_only_shared_band_keys_become_rows(spark):
+    line = "the quick brown fox jumps over the lazy dog near the old river bank every single morning"
+    nodes = spark.createDataFrame([(0, 4, line), (2, 4, f"{line}!"), (4, 4, "nothing that any of the others would have in common with it")], "id long, shingle int, body string")
+    ids = {}
+    for row in _band_keys(nodes, 3).collect():
+        ids.setdefault(row.key, []).append(row.id)
+    assert ids and all(sorted(x) == [0, 2] for x in ids.values())
+
+
+def test_band_keys_meet_across_packs():
+    draw = np.random.default_rng(6)
+    keys, ids = draw.choice(draw.integers(0, 1 << 64, 3000, np.uint64), 4000), np.arange(4000)
+    packs = pa.Table.from_batches([_dealt(keys[i : i + 1000], ids[i : i + 1000], 5) for i in range(0, 4000, 1000)]).sort_by("bucket")
+    values, counts = np.unique(keys, return_counts=True)
+    wanted = sorted(ids[np.isin(keys, values[counts > 1])].tolist())
+    for size in (1, 7, 1000):
+        found = pa.Table.from_batches(_meeting_keys(iter(packs.to_batches(max_chunksize=size)), 5))
+        assert sorted(found.column("id").to_pylist()) == wanted
+        assert (keys[found.column("id").to_numpy()].view(np.int64) == found.column("key").to_numpy()).all()
+
+
 def test_equal_lines_of_any_length_go(spark):
     docs = spark.createDataFrame([(1, "a\n\nHome page\nab"), (2, "home page \n\nA\nabc\n \t"), (3, "日\nb"), (4, "日\n\t")], "doc_id long, text string")
     assert sorted(map(tuple, removed_lines(spark, docs).collect())) == [(2, 0, 1, 2), (2, 2, 1, 0), (4, 0, 3, 0)]
