forum_trending_words: find the words of each comment once

Symptom: The query took 3 to 4 times the CPU that one pass over the comments' words needs.
Evidence: The plan searched each text for words up to six times. The self-join with the week before repeated the whole count, and exploding a column of words made Spark infer filters that searched the text again. In the event log of a run over 566,424 comments two stages took 98 and 89 of 207 CPU seconds.
Fix: The words are exploded where they are found, and a window over each word's weeks gives the count of the week before. The numbers of comments per week, one row per calendar week, are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1373 -> 452 s, shuffle 1.06 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 43 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6452 -> 1610 s, shuffle 6.37 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1138 -> 446 s, shuffle 1.06 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import lower_each, utc_date_of_epoch
@@ -339,13 +339,14 @@ def weekly_words(comments: DataFrame, top: int = 20) -> DataFrame:
     that did not rise, and weeks after one without comments, give no rows.
     """
     week = F.trunc(utc_date_of_epoch("created_utc"), "week").alias("week_start")
-    words = comments.select(week, F.array_distinct(F.regexp_extract_all(lower_each("body"), F.lit(r"\p{L}+"), F.lit(0))).alias("_words"))
-    sizes = words.groupBy("week_start").agg(F.count(F.lit(1)).alias("_n"))
-    counts = words.select("week_start", F.explode("_words").alias("word")).groupBy("week_start", "word").agg(F.count(F.lit(1)).alias("comments"))
-    shifted = F.date_add("week_start", 7).alias("week_start")
-    before = counts.select(shifted, "word", F.col("comments").alias("previous_comments"))
-    weeks = sizes.join(sizes.select(shifted, F.col("_n").alias("_m")), "week_start")
-    rows = counts.join(weeks, "week_start").join(before, ["week_start", "word"], "left").fillna(0, ["previous_comments"])
+    # Exploded where they are found: for a column of words Spark infers a filter that finds them again.
+    words = comments.select(week, F.explode(F.array_distinct(F.regexp_extract_all(lower_each("body"), F.lit(r"\p{L}+"), F.lit(0)))).alias("word"))
+    counts = words.groupBy("week_start", "word").agg(F.count(F.lit(1)).alias("comments"))
+    sizes = comments.groupBy(week).agg(F.count(F.lit(1)).alias("_n"))
+    # A word has one row per week, and there is one size per week, so both windows are bounded by the calendar.
+    before = lambda column, *keys: F.sum(column).over(Window.partitionBy(*keys).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7))
+    weeks = sizes.select("week_start", "_n", before("_n").alias("_m")).filter(F.col("_m").isNotNull())
+    rows = counts.withColumn("previous_comments", F.coalesce(before("comments", "word"), F.lit(0))).join(F.broadcast(weeks), "week_start")
     a, b, n, m = (F.col(c).cast("double") for c in ("comments", "previous_comments", "_n", "_m"))
     share = (a + b) / (n + m)
     score = F.when(share < 1, F.round((a / n - b / m) / F.sqrt(share * (1 - share) * (1 / n + 1 / m)), 6))

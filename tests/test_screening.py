@@ -69,6 +69,21 @@ def test_words_rise_from_week_to_week(spark):
     assert found == [(monday, 1, "moon", 8, 0, z(8, 0)), (monday, 2, "café", 2, 0, z(2, 0))]
 
 
+def test_words_are_found_once_per_comment(spark):
+    comments = spark.createDataFrame([(0, "moon")], "created_utc long, body string").repartition(2)
+    plan = fo.weekly_words(comments)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
+
+
+def test_comments_without_time_or_text_have_no_trending_words(spark):
+    # Made-up comments; repeated ones each count, and a null text still counts as a comment of its week.
+    week = 7 * 86400
+    rows = [(4 * 86400, "old")] * 2 + [(4 * 86400 + week, "moon")] * 2 + [(4 * 86400 + week, None)] * 2 + [(None, "moon")] * 3 + [(None, None), (4 * 86400 + week, "")]
+    found = fo.weekly_words(spark.createDataFrame(rows, "created_utc long, body string")).collect()
+    share = 2 / 7
+    assert [tuple(r) for r in found] == [(D(1970, 1, 12), 1, "moon", 2, 0, round(0.4 / (share * (1 - share) * (1 / 5 + 1 / 2)) ** 0.5, 6))]
+
+
 def test_a_mood_of_one_half_calls_nothing(spark):
     rows = [(1, "a", 0, "buy"), (2, "a", 86400, "sell|puts"), (3, "a", 0, "buy sell"), (4, "b", 0, ""), (5, "", -1, "up")]
     calls = fo.market_calls(spark.createDataFrame(rows, "comment_id long, author string, created_utc long, body string"))
