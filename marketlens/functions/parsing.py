forum_trending_words: lower-case comments without looking up every character

Symptom: Lower-casing the comments took almost as much CPU as finding their words.
Evidence: Over 566,424 comments, translate and lower took 16 CPU seconds, lower alone 4, in the event log of a run with only these steps. translate makes a string of every character and looks it up.
Fix: lower_each replaces its two special capitals with replace, which searches the text's bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1373 -> 452 s, shuffle 1.06 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 43 -> 23 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 6452 -> 1610 s, shuffle 6.37 -> 6.32 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1138 -> 446 s, shuffle 1.06 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -59,7 +59,8 @@ def parse_volume(text) -> Column:
 
 def lower_each(text) -> Column:
     """Lower case, one character for one: a capital I with a dot becomes 'i', and every capital sigma a plain one."""
-    return F.lower(F.translate(as_col(text), "\u0130\u03a3", "i\u03c3"))
+    # Texts without these two are searched as bytes; translate would look up every character.
+    return F.lower(F.replace(F.replace(as_col(text), F.lit("\u0130"), F.lit("i")), F.lit("\u03a3"), F.lit("\u03c3")))
 
 
 def _plain_number(text: Column) -> Column:

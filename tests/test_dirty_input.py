@@ -61,8 +61,10 @@ def test_a_body_is_one_object_and_nothing_else(spark):
 
 
 def test_lower_case_keeps_one_character_for_one(spark):
-    row = spark.createDataFrame([("\u0130\u03a3 \u039f\u03a3 A\u00c9",)], "t string").select(lower_each("t")).first()
-    assert row[0] == "i\u03c3 \u03bf\u03c3 a\u00e9"
+    texts = ["\u0130\u03a3 \u039f\u03a3 A\u00c9", "\u0130\u0130\u03a3\u03a3", "\U0001f680 MOON", "", None]
+    lowered = spark.createDataFrame([(t,) for t in texts], "t string").select(lower_each("t"))
+    assert [r[0] for r in lowered.collect()] == ["i\u03c3 \u03bf\u03c3 a\u00e9", "ii\u03c3\u03c3", "\U0001f680 moon", "", None]
+    assert "translate(" not in lowered._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_an_empty_name_is_a_commenter(spark):
