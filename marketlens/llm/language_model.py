@@ -6,7 +6,8 @@ occurrences after a previous word; tables they open are customers of the parent.
 Seatings are sampled in sweeps: given the tables of the sweep before, the seatings of
 different pairs of words are independent, so a sweep joins the pairs with the table of
 restaurants and sums their new tables. Probabilities are averaged over the last sweeps.
-A pair that occurs once always has one table and takes no part in the sweeps.
+A pair that occurs once always has one table and takes no part in the sweeps. Nor does
+a word that occurs once: its restaurant has one customer, and it is ordered by one table.
 
 Texts are tokenized once into blocks with a vocabulary of their own. Each block deals its
 distinct pairs of words, as arrays of hashes, to parts that add up all blocks' counts and
@@ -305,13 +306,17 @@ def _seat_pairs(repeated: DataFrame, restaurants: DataFrame, totals: _Totals, se
     return joined.select("context", "word", "customers", appeal).mapInArrow(sample, "context long, word long, tables long")
 
 
-def _with_sums(totals: _Totals, restaurants: DataFrame) -> _Totals:
+def _with_sums(totals: _Totals, restaurants: DataFrame, once: int) -> _Totals:
+    """``totals`` with the sums over ``restaurants`` and over ``once`` words that occur once."""
     ordered, parent_tables = restaurants.agg(F.sum("ordered"), F.sum("parent_tables")).first()
-    return replace(totals, ordered=ordered or 0, parent_tables=parent_tables or 0)
+    return replace(totals, ordered=(ordered or 0) + once, parent_tables=(parent_tables or 0) + once)
 
 
-def _restaurants_of_blocks(blocks: DataFrame, samples: list[DataFrame]) -> DataFrame:
-    """Per block and part of its words, in order of their hashes: the ``_COUNTS`` of each word in every sample, 0 for unknown words."""
+def _restaurants_of_blocks(blocks: DataFrame, samples: list[DataFrame], once: DataFrame) -> DataFrame:
+    """Per block and part of its words, in order of their hashes: the ``_COUNTS`` of each word in every sample.
+
+    They are 0 for unknown words, and 1 in all samples for words that occur ``once``.
+    """
     parts, times = blocks.count() // 8 + 1, len(samples)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,8 +331,10 @@ def _restaurants_of_blocks(blocks: DataFrame, samples: list[DataFrame]) -> DataF
     def look_up(asked: pa.Table, rows: pa.Table) -> pa.Table:
         known, at = np.unique(rows["word"].to_numpy().view(np.uint64), return_inverse=True)
         counts = np.zeros((len(known) + 1, times, len(_COUNTS)), np.int64)
+        sample = rows["sample"].to_numpy()
         for c, name in enumerate(_COUNTS):
-            counts[at, rows["sample"].to_numpy(), c] = rows[name].to_numpy()
+            counts[at, sample, c] = rows[name].to_numpy()
+        counts[at[sample < 0]] = 1
         answers = []
         for words in asked["words"]:
             words = np.frombuffer(words.as_buffer(), np.uint64)
@@ -337,7 +344,8 @@ def _restaurants_of_blocks(blocks: DataFrame, samples: list[DataFrame]) -> DataF
         return pa.table({"block": asked["block"], "part": asked["part"], "counts": pa.array(answers, pa.binary())})
 
     part = F.shiftrightunsigned(F.shiftrightunsigned("word", 32) * parts, 32).alias("part")
-    rows = reduce(DataFrame.unionByName, (sample.select(part, F.lit(i).alias("sample"), "word", *_COUNTS) for i, sample in enumerate(samples)))
+    known = [*enumerate(samples), (-1, once.withColumn("parent_tables", F.lit(1).cast("long")))]
+    rows = reduce(DataFrame.unionByName, (sample.select(part, F.lit(i).alias("sample"), "word", *_COUNTS) for i, sample in known))
     dealt = blocks.select("block", "words").mapInArrow(deal, "part long, words binary, block long")
     return dealt.groupBy("part").cogroup(rows.groupBy("part")).applyInArrow(look_up, "block long, part long, counts binary")
 
@@ -361,19 +369,21 @@ def score_texts(spark: SparkSession, docs: DataFrame, id: str = "doc_id", text:
     repeated = sweeps.table(_repeated_pairs(blocks), "repeated-pairs")
     first = sweeps.table(_first_restaurants(blocks), "first-restaurants")
     words, tokens, pairs, ordered = (x or 0 for x in first.agg(F.count("*"), F.sum("count"), F.sum("tables"), F.sum("ordered")).first())
+    once, first_again = first.where(F.col("count") == 1), first.where(F.col("count") > 1)
+    n_once = once.count()
     discount = _discount(pairs - repeated.count(), _times(repeated, "customers", 2))
     totals = _Totals(words, ordered, words, discount, _discount(_times(first, "ordered", 1), _times(first, "ordered", 2)))
-    restaurants = sweeps.table(_seat_words(first, totals, 0), "restaurants")
-    totals = _with_sums(totals, restaurants)
+    restaurants = sweeps.table(_seat_words(first_again, totals, 0), "restaurants")
+    totals = _with_sums(totals, restaurants, n_once)
     samples = [(restaurants, totals)]
     for sweep in range(1, SWEEPS + 1):
         more = _by_word(_seat_pairs(repeated, restaurants, totals, sweep), F.col("tables") - 1)
-        restaurants = sweeps.table(_seat_words(_summed(first.unionByName(more)), totals, sweep), "restaurants")
-        totals = _with_sums(totals, restaurants)
+        restaurants = sweeps.table(_seat_words(_summed(first_again.unionByName(more)), totals, sweep), "restaurants")
+        totals = _with_sums(totals, restaurants, n_once)
         samples = [*samples, (restaurants, totals)][-AVERAGED - 1 :]
 
     # Each averaged sweep seated the pairs by the restaurants of the sweep before it.
-    restaurants_of = stage.table(_restaurants_of_blocks(blocks, [sample for sample, _ in samples]), "restaurants-of-blocks")
+    restaurants_of = stage.table(_restaurants_of_blocks(blocks, [sample for sample, _ in samples], once), "restaurants-of-blocks")
     sweeps.delete()
     sums = [each for _, each in samples]
 

@@ -218,6 +218,22 @@ def test_language_model_counts_and_prefers_known_phrases(spark):
     assert rows[99].score > rows[98].score
 
 
+def test_words_that_occur_once_take_no_part_in_sweeps(spark, monkeypatch):
+    seated, seat_pairs = [], language_model._seat_pairs
+
+    def spy(repeated, restaurants, totals, seed):
+        seated.append((sorted(r["count"] for r in restaurants.collect()), totals.ordered, totals.parent_tables >= 4))
+        return seat_pairs(repeated, restaurants, totals, seed)
+
+    monkeypatch.setattr(language_model, "_seat_pairs", spy)
+    # "a" and the end occur twice, "b" and "c" once; their five pairs have a table or more.
+    texts = [(1, "a b", False), (1, "a c", False), (2, None, True), (None, "b d", True)]
+    rows = score_texts(spark, spark.createDataFrame(texts, "doc_id long, text string, held_out boolean")).collect()
+    assert [counts for counts, _, _ in seated] == [[2, 2]] * language_model.SWEEPS
+    assert all(ordered >= 5 and parent for _, ordered, parent in seated)
+    assert sorted((r.n_tokens, r.n_known) for r in rows) == [(1, 1), (3, 2), (3, 3), (3, 3)]
+
+
 def test_rare_previous_words_have_a_restaurant_of_their_own(spark):
     # Made-up phrases: 200 previous words, all equally common, each with one follower of its own.
     texts = [(i, " ".join(f"a{i % 200} b{i % 200}" for _ in range(3)), False) for i in range(800)]
